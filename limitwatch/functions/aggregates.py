@@ -1,4 +1,4 @@
-"""Aggregate expressions that several reports share. All of them combine before the shuffle."""
+"""Expressions that several reports aggregate with."""
 
 from __future__ import annotations
 
@@ -11,10 +11,10 @@ def total(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
-def latest_value(value: str, date: str) -> Column:
-    """A log's latest non-null value: by date (null lowest), then load time, then the value.
+def log_entry(value: str, date: str) -> Column:
+    """A log's value as a struct whose maximum is the latest non-null one.
 
-    The order is total, so the result does not depend on how rows are split or retried.
+    Entries rank by date (null lowest), then load time, then the value. That order is total, so
+    the maximum does not depend on how rows are split or retried.
     """
-    entry = F.when(F.col(value).isNotNull(), F.struct(date, "loaded_at", value))
-    return F.max(entry)[value]
+    return F.when(F.col(value).isNotNull(), F.struct(date, "loaded_at", value))

@@ -18,3 +18,8 @@ def month_of(date: Column | str) -> Column:
 def month_label(date: Column | str) -> Column:
     """The date's month, written `yyyy-MM`."""
     return F.date_format(date, "yyyy-MM")
+
+
+def month_folder(date: Column | str) -> Column:
+    """The month to store a row under: its `month_label`, or 'none' without a date."""
+    return F.coalesce(month_label(date), F.lit("none"))

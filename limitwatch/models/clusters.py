@@ -17,7 +17,7 @@ from limitwatch.sources.tables import read_tables
 
 _TRAITS = ("credit_limit", "balance", "risk_score")
 # Points are pooled on a grid of this many cells per standard deviation before centres are fitted.
-_CELLS_PER_DEVIATION = 8
+_CELLS_PER_DEVIATION = 6
 
 
 def _measures() -> dict[str, Column]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from limitwatch.functions.aggregates import latest_value
+from limitwatch.functions.aggregates import log_entry
 from limitwatch.functions.checks import is_decided
 from limitwatch.operators.account_days import DAY, account_days, dated, in_day_order, last_day_with
 from limitwatch.operators.accounts import ACCOUNT, accounts_of, by_account, with_account
@@ -78,7 +78,7 @@ def undecided_callers(base: DataFrame, call_record: DataFrame, decision: DataFra
             F.count("*").alias("calls"),
             F.min("call_date").alias("first_call_date"),
             F.max("call_date").alias("last_call_date"),
-            latest_value("call_note", "call_date").alias("last_note"),
+            F.max(log_entry("call_note", "call_date"))["call_note"].alias("last_note"),
         )
     )
     waiting = accounts_of(base).join(

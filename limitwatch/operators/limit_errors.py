@@ -101,9 +101,8 @@ def limit_cases(base: DataFrame, decision: DataFrame, change_record: DataFrame)
     changes = with_account(change_record, "credit_limit_after", "change_date").where(
         F.col("credit_limit_after").isNotNull()
     )
-    approved = approved_accounts(decision).withColumn("approved", F.lit(True))
-    cases = join_by_account(changes.distinct(), required=[offers.distinct()], summaries=[approved])
-    return cases.where("approved").drop("approved")
+    approved = approved_accounts(decision)
+    return join_by_account(changes.distinct(), required=[offers.distinct()], among=approved)
 
 
 def _money_total(amounts: Column) -> Column:

@@ -30,7 +30,11 @@ _LOG_COLUMNS = (*DECISION_COLUMNS, *LETTER_COLUMNS)
 
 
 def monitoring_report(
-    base: DataFrame, decision: DataFrame, letter: DataFrame, change_record: DataFrame
+    base: DataFrame,
+    decision: DataFrame,
+    letter: DataFrame,
+    change_record: DataFrame,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Every offer with its decisions, letters, limit changes and three flags, each '1' or '0'.
 
@@ -41,6 +45,8 @@ def monitoring_report(
 
     All columns of the offer list are passed on. Nothing is deduplicated: two decisions and three
     letters give six rows. `account_audit_summary` has the same findings in one row per account.
+
+    `among`, a list of distinct `acct_num`, limits the report to those accounts.
     """
     offer = offer_columns(base, beside=(*_LOG_COLUMNS, "credit_limit_after", *FLAG_COLUMNS))
     logs = [
@@ -48,7 +54,7 @@ def monitoring_report(
         by_account(letter, *LETTER_COLUMNS),
         by_account(change_record, "credit_limit_after"),
     ]
-    return join_by_account(base, optional=logs).select(
+    return join_by_account(base, optional=logs, among=among).select(
         *offer,
         *_LOG_COLUMNS,
         "credit_limit_after",

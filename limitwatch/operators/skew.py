@@ -8,7 +8,8 @@ side of an outer join, nor a chain of joins on one key, nor a window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,18 +29,29 @@ _PROBES_PER_SLICE = 1000
 _COPIES_PER_CHUNK = 10_000
 
 
-def hot_accounts(*tables: DataFrame) -> DataFrame | None:
-    """The accounts whose rows, joined across the tables, are too many for one task; or None.
+class _Side(NamedTuple):
+    rows: DataFrame
+    join_type: str
+    can_repeat: bool
 
-    `_hot_side` is the position of the table that holds most rows of `_hot_account`, and
-    `_hot_slices` the number of tasks it deserves. Sizes are estimated from a thin probe of the
-    key columns. An estimate only decides where rows are processed, never whether they are.
+
+def hot_accounts(table: DataFrame) -> DataFrame | None:
+    """The accounts with too many rows for one task, to be given to `mark_hot`; or None."""
+    return _hot_accounts({0: table})
+
+
+def _hot_accounts(sides: Mapping[int, DataFrame]) -> DataFrame | None:
+    """The accounts whose rows, joined across the numbered tables, are too many for one task.
+
+    `_hot_side` is the table that holds most rows of `_hot_account`, and `_hot_slices` the number
+    of tasks it deserves. Sizes are estimated from a thin probe of the key columns. An estimate
+    only decides where rows are processed, never whether they are.
     """
-    if sum(map(_input_bytes, tables)) < _setting(tables[0], MIN_INPUT_BYTES):
+    keys = stack(*(rows.select(ACCOUNT, F.lit(n).alias("side")) for n, rows in sides.items()))
+    if _input_bytes(keys) < _setting(keys, MIN_INPUT_BYTES):
         return None
-    slice_rows = _setting(tables[0], ROWS_PER_SLICE)
+    slice_rows = _setting(keys, ROWS_PER_SLICE)
     share = min(1.0, _PROBES_PER_SLICE / slice_rows)
-    keys = stack(*(t.select(ACCOUNT, F.lit(side).alias("side")) for side, t in enumerate(tables)))
     rows = F.col("count") / share
     hot = (
         keys.sample(share, seed=0)
@@ -70,27 +82,35 @@ def join_by_account(
     required: Sequence[DataFrame] = (),
     optional: Sequence[DataFrame] = (),
     summaries: Sequence[DataFrame] = (),
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Join tables on `acct_num`, shuffling each once. Repeats multiply; nulls match nothing.
 
-    `required` tables are inner-joined to the hub and `optional` ones left-joined. `summaries`
-    are left-joined too, and are known to hold at most one row per account.
+    `required` tables are inner-joined to the hub and `optional` ones left-joined. The last two
+    arguments hold at most one row per account: `summaries` are left-joined, and `among` lists the
+    only accounts wanted.
 
     A hot account is cut into slices: the table that holds most of its rows deals them out, and
     the other tables copy theirs to every slice.
     """
     named = F.col(ACCOUNT).isNotNull()
-    logs = [hub, *(table.where(named) for table in [*required, *optional])]
-    kinds = ["inner"] * len(required) + ["left"] * (len(optional) + len(summaries))
-    hot = hot_accounts(*logs)
+    sides = [
+        _Side(hub, "hub", can_repeat=True),
+        *([] if among is None else [_Side(among, "left_semi", can_repeat=False)]),
+        *(_Side(table.where(named), "inner", can_repeat=True) for table in required),
+        *(_Side(table.where(named), "left", can_repeat=True) for table in optional),
+        *(_Side(table, "left", can_repeat=False) for table in summaries),
+    ]
+    hot = _hot_accounts({n: side.rows for n, side in enumerate(sides) if side.can_repeat})
     if hot is None:
-        return _join_all([*logs, *summaries], kinds, [ACCOUNT])
+        return _join_all(sides, [ACCOUNT])
 
-    sliced = [_slice(table, side, hot) for side, table in enumerate([*logs, *summaries])]
-    joined = _join_all(sliced, kinds, [ACCOUNT, "_slice"])
+    sliced = [side._replace(rows=_slice(side.rows, n, hot)) for n, side in enumerate(sides)]
+    joined = _join_all(sliced, [ACCOUNT, "_slice"])
     # A slice that was dealt no row holds only copies, and must not pass for "no match".
-    marks = [f"_dealt_{side}" for side in range(len(sliced))]
-    return joined.where(F.coalesce(*marks)).drop("_slice", *marks)
+    marks = [f"_dealt_{n}" for n, side in enumerate(sides) if side.can_repeat]
+    helpers = ["_slice", *(f"_dealt_{n}" for n in range(len(sides)))]
+    return joined.where(F.coalesce(*marks)).drop(*helpers)
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
@@ -128,10 +148,10 @@ def _slice(table: DataFrame, side: int, hot: DataFrame) -> DataFrame:
     )
 
 
-def _join_all(tables: Sequence[DataFrame], kinds: Sequence[str], keys: list[str]) -> DataFrame:
-    joined = tables[0]
-    for table, kind in zip(tables[1:], kinds, strict=True):
-        joined = joined.join(table, keys, kind)
+def _join_all(sides: Sequence[_Side], keys: list[str]) -> DataFrame:
+    joined = sides[0].rows
+    for side in sides[1:]:
+        joined = joined.join(side.rows, keys, side.join_type)
     return joined
 
 

@@ -7,15 +7,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limitwatch.functions.dates import month_label
+from limitwatch.functions.dates import month_folder
 from limitwatch.operators.account_audit import FAULTS
 from limitwatch.operators.accounts import ACCOUNT
 from limitwatch.operators.monitoring import run_monitoring_report
 from limitwatch.runtime import output_folder
 from limitwatch.sources.store import StoredTable
 
-NO_MONTH = "none"
-
 
 def published_report(spark: SparkSession, out_dir: str) -> StoredTable:
     """The published table. Rows without a decision date are in the month 'none'."""
@@ -28,8 +26,7 @@ def publish_report(report: DataFrame, out_dir: str, months: Collection[str] | No
     Every task writes its share of each month. Gathering a month in one task first would give that
     task half of the report, since half of all offers are never decided.
     """
-    month = F.coalesce(month_label("decision_date"), F.lit(NO_MONTH))
-    rows = report.withColumn("decision_month", month)
+    rows = report.withColumn("decision_month", month_folder("decision_date"))
     table = published_report(report.sparkSession, out_dir)
     if months is None:
         table.replace(rows)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limitwatch.operators.accounts import ACCOUNT, account_column, accounts_of, by_account, stack
+from limitwatch.operators.accounts import ACCOUNT, accounts_of, by_account, stack
 from limitwatch.operators.monitoring import REPORT_TABLES, monitoring_report
 from limitwatch.operators.skew import join_by_account
 from limitwatch.runtime import output_folder
@@ -51,13 +51,8 @@ def refresh_report(table: MergedTable, base: DataFrame, *logs: DataFrame) -> Non
     loaded_before = arrivals.agg(just_after.cast("string")).first()[0]
     if loaded_before is None:
         return
-    touched = accounts_of(arrivals).select(F.col(ACCOUNT).alias("_touched"))
-
-    def of_touched(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, F.col(account_column(rows)) == F.col("_touched"), "left_semi")
-
     refresh_no = table.progress["refresh_no"] + 1
-    report = monitoring_report(*map(of_touched, (base, *logs)))
+    report = monitoring_report(base, *logs, among=accounts_of(arrivals))
     table.upsert(
         report.withColumn("refresh_no", F.lit(refresh_no)),
         refresh_no=refresh_no,

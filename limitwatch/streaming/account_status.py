@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from limitwatch.functions.aggregates import latest_value
+from limitwatch.functions.aggregates import log_entry, total
 from limitwatch.functions.checks import is_approved, is_decided
 from limitwatch.operators.accounts import ACCOUNT, stack, with_account
 from limitwatch.runtime import output_folder
 from limitwatch.sources.feeds import read_feeds
 from limitwatch.sources.store import MergedTable
-from limitwatch.streaming.sinks import table_in, write_to_table
+from limitwatch.streaming.sinks import start, table_in, table_writer
 
 _FEEDS = {
     "call_record": [ACCOUNT],
@@ -20,17 +20,17 @@ _FEEDS = {
     "change_record": ["account_number", "credit_limit_after", "change_date", "loaded_at"],
     "letter": ["account_number", "letter_code", "letter_trigger_date", "loaded_at"],
 }
-_STATUS_COLUMNS = ("calls", "decision_status", "credit_limit_after", "letter_code", "stage")
+_LATEST = ("decision", "change", "letter")
 
 
-def _newest_statuses(layers: DataFrame) -> DataFrame:
-    status = F.struct(*_STATUS_COLUMNS, "batch_id")
-    newest = layers.groupBy(ACCOUNT).agg(F.max_by(status, "batch_id").alias("status"))
-    return newest.select(ACCOUNT, "status.*")
+def _account_totals(entries: DataFrame) -> DataFrame:
+    """Per account, its calls and latest entries. Applied to its own results, it merges them."""
+    latest = [F.max(name).alias(name) for name in _LATEST]
+    return entries.groupBy(ACCOUNT).agg(total("calls").alias("calls"), *latest)
 
 
 def _status_table(spark: SparkSession, folder: str) -> MergedTable:
-    return MergedTable(spark, table_in(folder), _newest_statuses)
+    return MergedTable(spark, table_in(folder), _account_totals)
 
 
 def start_account_status(
@@ -41,41 +41,37 @@ def start_account_status(
     folder: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each account's calls, latest status, limit and letter, and the stage they amount to.
+    """Keep each account's number of calls and its latest status, limit and letter.
 
-    The stage is the first that applies of 'undecided', 'awaiting_change', 'awaiting_letter' and
-    'complete'. The state is one short row per account, and a batch writes only those it changed.
+    Each batch upserts one row per account that it names. Sums and maxima merge in any order, so
+    the table is all the state there is.
     """
+    decision = log_entry("decision_status", "decision_date").alias("decision")
     entries = stack(
-        with_account(calls, F.lit(True).alias("is_call")),
-        with_account(decisions, "decision_status", "decision_date", "loaded_at"),
-        with_account(changes, "credit_limit_after", "change_date", "loaded_at"),
-        with_account(letters, "letter_code", "letter_trigger_date", "loaded_at"),
-    )
-    accounts = entries.groupBy(ACCOUNT).agg(
-        F.count("is_call").alias("calls"),
-        latest_value("decision_status", "decision_date").alias("decision_status"),
-        latest_value("credit_limit_after", "change_date").alias("credit_limit_after"),
-        latest_value("letter_code", "letter_trigger_date").alias("letter_code"),
-    )
-    stage = (
-        F.when(~is_decided(), "undecided")
-        .when(is_approved() & F.col("credit_limit_after").isNull(), "awaiting_change")
-        .when(F.col("letter_code").isNull(), "awaiting_letter")
-        .otherwise("complete")
+        with_account(calls, F.lit(1).alias("calls")),
+        with_account(decisions, decision),
+        with_account(changes, log_entry("credit_limit_after", "change_date").alias("change")),
+        with_account(letters, log_entry("letter_code", "letter_trigger_date").alias("letter")),
     )
     table = _status_table(calls.sparkSession, folder)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
+        table.upsert(_account_totals(batch), batch_id=batch_id)
 
-    statuses = accounts.withColumn("stage", stage)
-    return write_to_table(statuses, "update", table, write, folder, every)
+    return start(calls.sparkSession, table_writer(entries, table, write), folder, every)
 
 
 def read_account_status(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored statuses, one row per account seen in any feed."""
-    return _status_table(spark, folder).read().drop("batch_id")
+    """One row per account seen in any feed, with the stage that its values amount to."""
+    stage = (
+        F.when(~is_decided(), "undecided")
+        .when(is_approved() & F.col("credit_limit_after").isNull(), "awaiting_change")
+        .when(F.col("letter_code").isNull(), "awaiting_letter")
+        .otherwise("complete")
+    )
+    values = ["decision.decision_status", "change.credit_limit_after", "letter.letter_code"]
+    accounts = _status_table(spark, folder).read().select(ACCOUNT, "calls", *values)
+    return accounts.withColumn("stage", stage)
 
 
 def run_stream_account_status(

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from limitwatch.functions.checks import is_approved, is_wrong_language, right_template, target_limit
 from limitwatch.operators.accounts import ACCOUNT, accounts_of, approved_accounts, with_account
-from limitwatch.runtime import output_folder
+from limitwatch.runtime import cached, output_folder
 from limitwatch.sources.feeds import read_feed, read_feeds
 from limitwatch.sources.schemas import TABLES
 from limitwatch.sources.tables import read_table
-from limitwatch.streaming.sinks import append_to_files, table_in
+from limitwatch.streaming.sinks import DISK_STATE, file_writer, start, table_in
 
 _LIMIT_FEEDS = {
     "decision": ["acct_decision_id", "decision_status"],
@@ -24,23 +24,36 @@ _LIMIT_ALERT = (
 _LETTER_COLUMNS = tuple(TABLES["letter"].required)
 
 
+def distinct_targets(base: DataFrame) -> DataFrame:
+    """Each account's distinct `should_up_to`, partitioned for the join that every batch makes."""
+    targets = with_account(base, target_limit().alias("should_up_to"))
+    return targets.dropna().distinct().repartition(ACCOUNT)
+
+
 def start_limit_alerts(
-    base: DataFrame, decisions: DataFrame, changes: DataFrame, folder: str, every: str | None = None
+    targets: DataFrame,
+    decisions: DataFrame,
+    changes: DataFrame,
+    folder: str,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append one alert per account, target and wrong limit, once the account is approved.
 
-    The change may come before or after the approval, by any distance. Both streams are made
-    distinct before they meet, so the join remembers one row per approved account and one per
-    wrong limit, and no alert can come twice. A later correction withdraws nothing.
+    `targets` comes from `distinct_targets` and is best cached. The change may come before or after
+    the approval, by any distance. Both streams are made distinct before they meet, so the join
+    remembers one row per approved account and one per wrong limit, and no alert can come twice.
+    A later correction withdraws nothing.
     """
-    targets = with_account(base, target_limit().alias("should_up_to")).distinct()
-    limits = with_account(changes, F.col("credit_limit_after").alias("set_limit"))
-    mismatch = F.col("should_up_to") - F.col("set_limit")
-    wrong = limits.dropna().distinct().join(targets, ACCOUNT).where(mismatch != 0)
-    alerts = wrong.join(approved_accounts(decisions), ACCOUNT).select(
-        ACCOUNT, "should_up_to", "set_limit", mismatch.alias("mismatch")
+    wrong_limits = (
+        with_account(changes, F.col("credit_limit_after").alias("set_limit"))
+        .join(targets, ACCOUNT)
+        .select(ACCOUNT, "should_up_to", "set_limit")
+        .withColumn("mismatch", F.col("should_up_to") - F.col("set_limit"))
+        .where(F.col("mismatch") != 0)
+        .distinct()
     )
-    return append_to_files(alerts, folder, every)
+    alerts = wrong_limits.join(approved_accounts(decisions), ACCOUNT)
+    return start(alerts.sparkSession, file_writer(alerts, folder), folder, every, DISK_STATE)
 
 
 def read_limit_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,18 +68,22 @@ def run_stream_limit_mismatch_alerts(
     base = read_table(spark, data_dir, "base")
     folder = f"{output_folder(spark, out_dir, 'stream')}/limit_alerts"
     feeds = read_feeds(spark, data_dir, _LIMIT_FEEDS, folder)
-    start_limit_alerts(base, *feeds, folder).awaitTermination()
+    with cached(distinct_targets(base)) as targets:
+        start_limit_alerts(targets, *feeds, folder).awaitTermination()
     return read_limit_alerts(spark, folder)
 
 
 def start_language_alerts(
-    base: DataFrame, letters: DataFrame, folder: str, every: str | None = None
+    offered: DataFrame, letters: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append one alert per wrong-language letter to an offered account. No state is needed."""
-    offered = accounts_of(base).withColumnRenamed(ACCOUNT, "account_number")
-    wrong = letters.where(is_wrong_language()).join(offered, "account_number")
+    """Append one alert per wrong-language letter to an offered account. No state is needed.
+
+    `offered` comes from `accounts_of(base)` and is best cached.
+    """
+    is_offered = F.col("account_number") == F.col(ACCOUNT)
+    wrong = letters.where(is_wrong_language()).join(offered, is_offered)
     alerts = wrong.select(*_LETTER_COLUMNS, right_template().alias("right_code"))
-    return append_to_files(alerts, folder, every)
+    return start(alerts.sparkSession, file_writer(alerts, folder), folder, every)
 
 
 def read_language_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,5 +99,6 @@ def run_stream_wrong_language_alerts(
     base = read_table(spark, data_dir, "base")
     folder = f"{output_folder(spark, out_dir, 'stream')}/language_alerts"
     letters = read_feed(spark, data_dir, "letter", _LETTER_COLUMNS, folder)
-    start_language_alerts(base, letters, folder).awaitTermination()
+    with cached(accounts_of(base)) as offered:
+        start_language_alerts(offered, letters, folder).awaitTermination()
     return read_language_alerts(spark, folder)

@@ -12,7 +12,7 @@ from limitwatch.runtime import output_folder
 from limitwatch.sources.feeds import read_feed
 from limitwatch.sources.schemas import TABLES
 from limitwatch.sources.store import StoredTable
-from limitwatch.streaming.sinks import table_in, write_to_table
+from limitwatch.streaming.sinks import start, table_in, table_writer
 
 
 def _weekly_rates(days: DataFrame) -> DataFrame:
@@ -50,7 +50,8 @@ def start_approval_rates(
     def write(batch: DataFrame, batch_id: int) -> None:
         table.replace(_weekly_rates(batch), batch_id=batch_id)
 
-    return write_to_table(days, "complete", table, write, folder, every)
+    writer = table_writer(days, table, write).outputMode("complete")
+    return start(days.sparkSession, writer, folder, every)
 
 
 def read_approval_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from limitwatch.functions.dates import month_label
+from limitwatch.functions.dates import month_folder
 from limitwatch.operators.accounts import ACCOUNT
 from limitwatch.runtime import output_folder
 from limitwatch.sources.feeds import read_feed
 from limitwatch.sources.schemas import TABLES
 from limitwatch.sources.store import MergedTable
-from limitwatch.streaming.sinks import append_to_files, table_in, write_to_table
+from limitwatch.streaming.sinks import DISK_STATE, file_writer, start, table_in, table_writer
 
 # What makes a call: rows that agree in these are deliveries of the same one.
 CALL_COLUMNS = (ACCOUNT, "call_date", "call_seconds", "call_note")
@@ -24,13 +24,13 @@ def start_landing_calls(calls: DataFrame, folder: str, every: str | None = None)
     The stream remembers a SHA-256 digest of each note rather than the note, so its state stays
     small while the stored notes stay whole.
     """
-    digest = F.unhex(F.sha2("call_note", 256))
     new_calls = (
-        calls.withColumn("note_digest", digest)
+        calls.withColumn("note_digest", F.unhex(F.sha2("call_note", 256)))
         .dropDuplicates([ACCOUNT, "call_date", "call_seconds", "note_digest"])
-        .select(*CALL_COLUMNS, F.coalesce(month_label("call_date"), F.lit("none")).alias("call_month"))
+        .select(*CALL_COLUMNS, month_folder("call_date").alias("call_month"))
     )
-    return append_to_files(new_calls, folder, every, split_by="call_month")
+    writer = file_writer(new_calls, folder).partitionBy("call_month")
+    return start(calls.sparkSession, writer, folder, every, DISK_STATE)
 
 
 def read_landed_calls(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,8 @@ def start_daily_responders(
     def write(batch: DataFrame, batch_id: int) -> None:
         table.upsert(_day_totals(batch), batch_id=batch_id)
 
-    return write_to_table(changed, "update", table, write, folder, every)
+    writer = table_writer(changed, table, write).outputMode("update")
+    return start(calls.sparkSession, writer, folder, every, DISK_STATE)
 
 
 def read_daily_responders(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from limitwatch.runtime import output_folder
 from limitwatch.sources.feeds import read_feeds
 from limitwatch.sources.schemas import LOGS, TABLES
 from limitwatch.sources.store import StoredTable
-from limitwatch.streaming.sinks import table_in, write_to_table
+from limitwatch.streaming.sinks import start, table_in, table_writer
 
 ON_TIME_DAYS = 1
 
@@ -51,7 +51,8 @@ def start_feed_lateness(
     def write(batch: DataFrame, batch_id: int) -> None:
         table.replace(batch, batch_id=batch_id)
 
-    return write_to_table(days, "complete", table, write, folder, every)
+    writer = table_writer(days, table, write).outputMode("complete")
+    return start(days.sparkSession, writer, folder, every)
 
 
 def read_feed_lateness(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from limitwatch.functions.checks import holds, is_decided
 from limitwatch.operators.accounts import ACCOUNT, by_account, stack
-from limitwatch.runtime import output_folder
+from limitwatch.runtime import cached, output_folder
 from limitwatch.sources.feeds import read_feeds
 from limitwatch.sources.store import StoredTable
-from limitwatch.streaming.sinks import table_in, write_to_table
+from limitwatch.streaming.sinks import DISK_STATE, start, table_in, table_writer
 
 GRACE_DAYS = 10
 _CASE_COLUMNS = ("acct_decision_id", "decision_status", "decision_date")
@@ -26,37 +26,39 @@ _FEEDS = {
 }
 
 
-def _account_states(decisions: DataFrame, letters: DataFrame) -> DataFrame:
-    """Per account: its cases (at most one per day and status), last letter date and last load."""
-    is_case = F.col("acct_decision_id").isNotNull() & is_decided() & F.isnotnull("decision_date")
-    case = F.when(is_case, F.struct("decision_status", "decision_date"))
+def _news(decisions: DataFrame, letters: DataFrame) -> DataFrame:
+    """A stream of two kinds of rows: cases as they arrive, and accounts that got any new row.
+
+    An account's row has no status. It holds the date of the account's last letter and last load,
+    from all batches so far; those two dates are the only state.
+    """
     entries = stack(
-        by_account(decisions, case.alias("case"), "loaded_at"),
-        by_account(letters, "letter_trigger_date", "loaded_at"),
+        by_account(decisions, "loaded_at"), by_account(letters, "letter_trigger_date", "loaded_at")
     )
-    return entries.groupBy(F.col(ACCOUNT).alias("acct_decision_id")).agg(
-        F.collect_set("case").alias("cases"),
+    accounts = entries.groupBy(F.col(ACCOUNT).alias("acct_decision_id")).agg(
         F.max("letter_trigger_date").alias("last_letter_date"),
-        F.max("loaded_at").cast("date").alias("load_date"),
+        F.max(F.col("loaded_at").cast("date")).alias("load_date"),
     )
+    return stack(decisions.select(*_CASE_COLUMNS).dropna(), accounts)
 
 
-def _update_open_cases(table: StoredTable, changed: DataFrame, batch_id: int) -> None:
-    """Swap in the open cases of the changed accounts, and age all cases to the new today."""
+def _update_open_cases(table: StoredTable, news: DataFrame, batch_id: int) -> None:
+    """Add the new cases, drop all that are answered, and age the rest to the new today."""
     last_today = F.lit(table.progress.get("today")).cast("date")
-    today = changed.agg(F.greatest(F.max("load_date"), last_today).cast("string")).first()[0]
-    cases = (
-        changed.select("*", F.inline("cases"))
-        .where(~holds(F.col("last_letter_date") >= F.col("decision_date")))
-        .select(*_CASE_COLUMNS)
-    )
+    today = news.agg(F.greatest(F.max("load_date"), last_today).cast("string")).first()[0]
+    cases = news.where(is_decided()).select(*_CASE_COLUMNS)
     if table.exists:
-        unchanged = table.read().join(changed, "acct_decision_id", "left_anti")
-        cases = unchanged.select(*_CASE_COLUMNS).unionByName(cases)
+        cases = table.read().select(*_CASE_COLUMNS).unionByName(cases)
+    last_letters = news.select("acct_decision_id", "last_letter_date").dropna()
     waiting = F.datediff(F.lit(today).cast("date"), "decision_date")
     standing = F.when(waiting > GRACE_DAYS, "overdue").otherwise("waiting")
-    cases = cases.withColumns({"days_waiting": waiting, "standing": standing})
-    table.replace(cases, batch_id=batch_id, today=today)
+    still_open = (
+        cases.distinct()
+        .join(last_letters, "acct_decision_id", "left")
+        .where(~holds(F.col("last_letter_date") >= F.col("decision_date")))
+        .select(*_CASE_COLUMNS, waiting.alias("days_waiting"), standing.alias("standing"))
+    )
+    table.replace(still_open, batch_id=batch_id, today=today)
 
 
 def start_overdue_letters(
@@ -66,16 +68,15 @@ def start_overdue_letters(
 
     A batch costs its own rows plus the open cases; answered cases are never read again.
     """
-    table = StoredTable(decisions.sparkSession, table_in(folder), split_by="standing")
+    spark = decisions.sparkSession
+    table = StoredTable(spark, table_in(folder), split_by="standing")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        try:
-            _update_open_cases(table, batch.persist(), batch_id)
-        finally:
-            batch.unpersist()
+        with cached(batch) as news:
+            _update_open_cases(table, news, batch_id)
 
-    states = _account_states(decisions, letters)
-    return write_to_table(states, "update", table, write, folder, every)
+    writer = table_writer(_news(decisions, letters), table, write).outputMode("update")
+    return start(spark, writer, folder, every, DISK_STATE)
 
 
 def read_overdue_letters(spark: SparkSession, folder: str) -> DataFrame:

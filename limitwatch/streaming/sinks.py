@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
@@ -12,14 +12,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from limitwatch.runtime import runs_locally
 from limitwatch.sources.store import StoredTable
 
-# Used unless the session says otherwise. State is kept on disk rather than in the heap, and a
-# batch uploads only its changes to it.
-STATE_DEFAULTS = {
+# For streams with an entry per account or call. Their state is kept on disk rather than in the
+# heap, in one store per partition, and a batch uploads only its changes to it.
+DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 _STARTING = Lock()
 
@@ -29,24 +30,14 @@ def table_in(folder: str) -> str:
     return f"{folder}/table"
 
 
-def append_to_files(
-    rows: DataFrame, folder: str, every: str | None, split_by: str | None = None
-) -> StreamingQuery:
+def file_writer(rows: DataFrame, folder: str) -> DataStreamWriter:
     """Append to Parquet files. Spark's own log of that folder hides those of unfinished batches."""
-    writer = rows.writeStream.format("parquet").option("path", table_in(folder))
-    if split_by:
-        writer = writer.partitionBy(split_by)
-    return _start(rows.sparkSession, writer, folder, every)
+    return rows.writeStream.format("parquet").option("path", table_in(folder))
 
 
-def write_to_table(
-    rows: DataFrame,
-    output_mode: str,
-    table: StoredTable,
-    write: Callable[[DataFrame, int], None],
-    folder: str,
-    every: str | None,
-) -> StreamingQuery:
+def table_writer(
+    rows: DataFrame, table: StoredTable, write: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     """Call `write(batch, batch_id)` once per batch; it must commit `batch_id` to the table.
 
     After a stop Spark delivers its last batch again. If the table already has it, the batch is
@@ -60,27 +51,35 @@ def write_to_table(
         elif batch_id == stored:
             batch.write.format("noop").mode("append").save()
         else:
-            raise RuntimeError(f"the table and the checkpoint in {folder} do not belong together")
+            raise RuntimeError(f"got batch {batch_id}, but the table holds batches up to {stored}")
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_once)
-    return _start(rows.sparkSession, writer, folder, every)
+    return rows.writeStream.foreachBatch(write_once)
 
 
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None
+def start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    folder: str,
+    every: str | None,
+    defaults: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Run a batch at the interval `every`, such as '1 minute'; without one, catch up and stop."""
+    """Run a batch at the interval `every`, such as '1 minute'; without one, catch up and stop.
+
+    `defaults` apply to this stream alone, and only where the session has no setting of its own.
+    """
+    defaults = dict(defaults or {})
+    if runs_locally(spark):
+        # A stream never merges its partitions, and Spark's default of 200 would crawl on a laptop.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _STARTING, _stream_defaults(spark):
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    with _STARTING, _filled_in(spark, defaults):
+        return writer.start()
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _filled_in(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for as long as it takes a starting stream to copy them."""
-    defaults = dict(STATE_DEFAULTS)
-    if runs_locally(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
         for key in unset:
