@@ -43,17 +43,18 @@ def _centres(accounts: DataFrame, point: list[Column], k: int, seed: int) -> lis
 
     Every account counts, but the accounts are read once rather than once per iteration.
     """
-    cell = [F.floor(x * _CELLS_PER_DEVIATION).alias(f"cell_{i}") for i, x in enumerate(point)]
+    grid = [F.floor(x * _CELLS_PER_DEVIATION).alias(f"cell_{i}") for i, x in enumerate(point)]
     cells = cut_lineage(
-        accounts.groupBy(*cell).agg(
+        accounts.groupBy(*grid).agg(
             array_to_vector(F.array(*map(F.avg, point))).alias("features"),
             F.count("*").alias("accounts"),
         )
     )
-    if cells.isEmpty():
-        return [[0.0] * len(point)]
-    fitted = KMeans(k=k, seed=seed, weightCol="accounts", maxIter=60, tol=0.01).fit(cells)
-    return sorted(centre.tolist() for centre in fitted.clusterCenters())
+    centres = [cell.features for cell in cells.take(k + 1)]
+    if len(centres) > k:
+        k_means = KMeans(k=k, seed=seed, weightCol="accounts", maxIter=60, tol=0.01)
+        centres = k_means.fit(cells).clusterCenters()
+    return sorted(list(map(float, centre)) for centre in centres) or [[0.0] * len(point)]
 
 
 def account_clusters(

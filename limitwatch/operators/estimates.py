@@ -70,7 +70,8 @@ def approx_frequent_callers(call_record: DataFrame, share: float = 0.001) -> Dat
             F.count("*").alias("calls"),
         )
     )
-    merged = groups.agg(
+    # Grouping by a constant gives no row for an empty log; Spark cannot combine zero summaries.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("summary"), tracked).alias("summary"),
         F.sum("calls").alias("total_calls"),
     )

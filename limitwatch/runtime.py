@@ -46,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """Where a job stores its tables: `out_dir`, or else a new folder in the shared one."""
     if out_dir:
-        return out_dir.rstrip("/")
+        return str(out_dir).rstrip("/")
     return f"{shared_folder(spark)}/limitwatch/{job}-{uuid.uuid4().hex}"
 
 

@@ -7,6 +7,7 @@ An empty field is null, and `""` is empty text. Spaces and line breaks in a fiel
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +46,15 @@ def csv_path(csv_dir: str, name: str) -> str:
     return f"{str(csv_dir).rstrip('/')}/{name}.csv"
 
 
+def check_width(columns: Sequence[str]) -> None:
+    """Refuse files of one column, where a null would be a blank line and readers skip those."""
+    if len(columns) < 2:
+        raise ValueError(f"a CSV file needs at least two columns to keep all rows, not {columns}")
+
+
 def write_csv_table(table: DataFrame, csv_dir: str, name: str) -> None:
     """Export a table as a new folder of CSV files."""
+    check_width(table.columns)
     table.write.options(**WRITE_OPTIONS).csv(csv_path(csv_dir, name))
 
 

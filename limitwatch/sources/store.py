@@ -78,8 +78,9 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Replaced and unfinished folders, which the owner may clear while no job is writing."""
-        needed = {"commits", *map(_part_of, self._commit["folders"])}
-        return [f"{self._root.path}/{name}" for name in self._root.names() if name not in needed]
+        parts = {name for name in self._root.names() if name.startswith("part-")}
+        unused = parts - set(map(_part_of, self._commit["folders"]))
+        return [f"{self._root.path}/{name}" for name in sorted(unused)]
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -115,6 +116,8 @@ class StoredTable:
         layout = {"format": self._format, "split_by": self._split_by}
         if kept:
             self._check_fit(rows, layout)
+        if self._format == "csv":
+            csv_files.check_width([name for name in rows.columns if name != self._split_by])
         number = self._commit["number"] + 1
         part = f"part-{number:06d}-{uuid.uuid4().hex[:8]}"
         target = self._root / part

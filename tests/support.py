@@ -6,16 +6,20 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from limitwatch import catalog
 from limitwatch.operators import skew
 from limitwatch.runtime import small_table
+from limitwatch.sources.files import Location
 from limitwatch.sources.schemas import TABLES
 
 Rows = Sequence[tuple]
@@ -119,3 +123,25 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(RuntimeError):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopped_at_commit(table_name: str, number: int, *, after: bool = False) -> Iterator[None]:
+    """Stop a job once it has written a table's files, just before or after it commits them."""
+    commit = Location.create_text
+
+    def commit_or_stop(folder: Location, name: str, text: str) -> None:
+        is_due = folder.path.endswith(f"/{table_name}/commits") and int(Path(name).stem) == number
+        if after or not is_due:
+            commit(folder, name, text)
+        if is_due:
+            raise Stopped
+
+    with mock.patch.object(Location, "create_text", commit_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException)) as stop:
+            yield
+    assert stop.type is Stopped or "Stopped" in str(stop.value)
