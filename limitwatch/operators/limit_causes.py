@@ -1,6 +1,6 @@
 """Why and when limits were set wrongly, so that the process gets fixed and not just the accounts.
 
-Both reports count `limit_errors.limit_cases`.
+A case is a distinct change of an approved account, judged against the account's latest offer.
 """
 
 from __future__ import annotations
@@ -9,13 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limitwatch.functions.checks import is_wrong_limit, limit_error, target_limit
-from limitwatch.operators.accounts import ACCOUNT
-from limitwatch.operators.limit_errors import limit_cases
+from limitwatch.operators.accounts import ACCOUNT, approved_accounts, latest_offers, with_account
 from limitwatch.operators.limits import LIMIT_TABLES
+from limitwatch.operators.skew import join_by_account
 from limitwatch.operators.spikes import mark_spikes
 from limitwatch.sources.tables import read_tables
 
 
+def _cases(base: DataFrame, decision: DataFrame, change_record: DataFrame) -> DataFrame:
+    changes = with_account(change_record, "credit_limit_after", "change_date").distinct()
+    offers, approved = latest_offers(base), approved_accounts(decision)
+    cases = join_by_account(changes, summaries=[offers], among=approved)
+    return cases.where(limit_error().isNotNull())
+
+
 def _likely_cause() -> Column:
     """The first of the usual keying mistakes that would give the limit that was set."""
     limit, offer = F.col("credit_limit_after"), F.col("offer_amount")
@@ -31,7 +38,7 @@ def _likely_cause() -> Column:
 
 def limit_error_causes(base: DataFrame, decision: DataFrame, change_record: DataFrame) -> DataFrame:
     """Per likely cause: the wrong cases, their accounts, dates and summed absolute error."""
-    wrong = limit_cases(base, decision, change_record).where(is_wrong_limit())
+    wrong = _cases(base, decision, change_record).where(is_wrong_limit())
     return wrong.groupBy(_likely_cause().alias("cause")).agg(
         F.count("*").alias("cases"),
         F.count_distinct(ACCOUNT).alias("accounts"),
@@ -51,7 +58,7 @@ def wrong_limit_spike_days(
 ) -> DataFrame:
     """Per change date, the share of wrong limits against the four weeks before."""
     days = (
-        limit_cases(base, decision, change_record.where(F.col("change_date").isNotNull()))
+        _cases(base, decision, change_record.where(F.col("change_date").isNotNull()))
         .groupBy("change_date")
         .agg(F.count("*").alias("cases"), F.count_if(is_wrong_limit()).alias("wrong_limits"))
     )

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from limitwatch.functions.aggregates import total
-from limitwatch.functions.checks import holds, is_approved, is_decided, limit_error, target_limit
+from limitwatch.functions.checks import holds, is_approved, is_decided, target_limit
 from limitwatch.functions.dates import month_label, month_of
 from limitwatch.operators.account_days import DAY, dated
 from limitwatch.operators.accounts import (
@@ -17,9 +16,13 @@ from limitwatch.operators.accounts import (
     with_account,
 )
 from limitwatch.operators.limits import LIMIT_TABLES
-from limitwatch.operators.skew import join_by_account
+from limitwatch.operators.sequences import AccountSequence, RunningTotal, Total
+from limitwatch.operators.skew import hot_accounts, join_by_account
 from limitwatch.sources.tables import read_tables
 
+# Kinds of points on an account's scale of amounts. An offer comes before a change that equals it.
+_OFFER, _CHANGE, _APPROVAL = range(3)
+
 
 def approvals_without_change(
     base: DataFrame, decision: DataFrame, change_record: DataFrame
@@ -92,21 +95,42 @@ def run_unapproved_limit_changes(spark: SparkSession, data_dir: str) -> DataFram
     return unapproved_limit_changes(*read_tables(spark, data_dir, *LIMIT_TABLES))
 
 
-def limit_cases(base: DataFrame, decision: DataFrame, change_record: DataFrame) -> DataFrame:
-    """Each distinct offer of an approved account with each distinct change, all amounts known.
+def _changes_among_targets(
+    base: DataFrame, decision: DataFrame, change_record: DataFrame
+) -> DataFrame:
+    """Each distinct change of an approved account, placed among the account's distinct offers.
 
-    Repeats are dropped before the join, so they never multiply.
+    Offers and changes are ordered together by amount. Running totals then say how many `offers`
+    have a target that the change has `met` or hit `exactly`, so the two are never paired.
     """
-    offers = with_account(base, "credit_limit", "offer_amount").where(target_limit().isNotNull())
-    changes = with_account(change_record, "credit_limit_after", "change_date").where(
-        F.col("credit_limit_after").isNotNull()
+    offers = with_account(base, target_limit().alias("amount"), "credit_limit")
+    changes = with_account(change_record, F.col("credit_limit_after").alias("amount"), "change_date")
+    approvals = with_account(decision.where(is_approved()), F.lit(0).alias("amount"))
+    points = stack(
+        offers.withColumn("kind", F.lit(_OFFER)),
+        changes.withColumn("kind", F.lit(_CHANGE)),
+        approvals.withColumn("kind", F.lit(_APPROVAL)),
+    ).where(F.col("amount").isNotNull())
+    amount, kind = F.col("amount"), F.col("kind")
+    sequence = AccountSequence(["amount", "kind"], F.floor(amount / 100), hot_accounts(points))
+
+    def of_offer(value: Column | int) -> Column:
+        return F.when(kind == _OFFER, value).otherwise(0)
+
+    placed = sequence.add(
+        points.distinct(),
+        approvals=Total((kind == _APPROVAL).cast("int")),
+        offers=Total(of_offer(1)),
+        old_limits=Total(of_offer(F.col("credit_limit"))),
+        targets=Total(of_offer(amount)),
+        met=RunningTotal(of_offer(1)),
+        met_targets=RunningTotal(of_offer(amount)),
+    )
+    return (
+        placed.where((F.col("approvals") > 0) & (F.col("offers") > 0))
+        .withColumn("exactly", F.sum(of_offer(1)).over(Window.partitionBy(ACCOUNT, "amount")))
+        .where(kind == _CHANGE)
     )
-    approved = approved_accounts(decision)
-    return join_by_account(changes.distinct(), required=[offers.distinct()], among=approved)
-
-
-def _money_total(amounts: Column) -> Column:
-    return total(amounts).cast("decimal(28,2)")
 
 
 def limit_error_exposure(
@@ -114,19 +138,23 @@ def limit_error_exposure(
 ) -> DataFrame:
     """Per month of change: the credit granted, and the amounts set too low and too high.
 
-    It counts `limit_cases`, exactly to the cent; undated changes form a row of their own.
+    A case is a distinct offer of an approved account with one of its distinct changes, all three
+    amounts known. Sums are exact to the cent; undated changes form a row of their own.
     """
-    error = limit_error()
+    limit, offers, met = F.col("amount"), F.col("offers"), F.col("met")
+    money = {
+        "granted": limit * offers - F.col("old_limits"),
+        "shortfall": F.col("targets") - F.col("met_targets") - limit * (offers - met),
+        "excess": limit * met - F.col("met_targets"),
+    }
     months = (
-        limit_cases(base, decision, change_record)
+        _changes_among_targets(base, decision, change_record)
         .groupBy(month_of("change_date").alias("change_month"))
         .agg(
-            F.count("*").alias("cases"),
-            F.count_if(error > 0).alias("too_low"),
-            F.count_if(error < 0).alias("too_high"),
-            _money_total(F.col("credit_limit_after") - F.col("credit_limit")).alias("granted"),
-            _money_total(F.when(error > 0, error)).alias("shortfall"),
-            _money_total(F.when(error < 0, -error)).alias("excess"),
+            F.sum(offers).alias("cases"),
+            F.sum(offers - met).alias("too_low"),
+            F.sum(met - F.col("exactly")).alias("too_high"),
+            *(F.sum(amounts).cast("decimal(28,2)").alias(name) for name, amounts in money.items()),
         )
     )
     return months.withColumn("change_month", month_label("change_month"))

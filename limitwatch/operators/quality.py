@@ -14,6 +14,14 @@ from limitwatch.sources.tables import read_audited_tables
 
 PREVIEW_ROWS = 20
 _ISO_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_COLUMN_FIGURES = """struct(
+    coalesce(sum(n) FILTER (WHERE is_{value}), 0) AS row_count,
+    coalesce(sum(n) FILTER (WHERE is_{value} AND {value} IS NULL), 0) AS null_count,
+    count({value}) AS distinct_count,
+    coalesce(max(n) FILTER (WHERE {value} IS NOT NULL), 0) AS top_count,
+    string(min({value})) AS min_value,
+    string(max({value})) AS max_value
+)"""
 
 
 def _content_columns(table: DataFrame) -> list[str]:
@@ -48,28 +56,24 @@ def run_preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _profile(name: str, table: DataFrame) -> DataFrame:
+    """One grouping set per column counts its values; a second aggregation sums those counts up."""
     columns = _content_columns(table)
-    frequencies = table.groupingSets([[column] for column in columns], *columns).agg(
-        F.grouping_id().alias("_left_out"), F.count("*").alias("_rows")
+    values = [f"c{position}" for position in range(len(columns))]
+    frequencies = (
+        table.drop("loaded_at")
+        .toDF(*values)
+        .groupingSets([[value] for value in values], *values)
+        .agg(F.count("*").alias("n"), *(F.expr(f"grouping({v}) = 0 AS is_{v}") for v in values))
+    )
+    profiles = F.map_from_arrays(
+        F.lit([column.lower() for column in columns]),
+        F.array(*(F.expr(_COLUMN_FIGURES.format(value=value)) for value in values)),
+    )
+    return (
+        frequencies.agg(profiles.alias("profiles"))
+        .select(F.explode("profiles").alias("column_name", "figures"))
+        .select(F.lit(name).alias("table_name"), "column_name", "figures.*")
     )
-    left_out, rows = F.col("_left_out"), F.col("_rows")
-
-    def figures(position: int, column: str) -> Column:
-        value = F.col(column)
-        is_counted = left_out.bitwiseAND(1 << (len(columns) - 1 - position)) == 0
-        return F.struct(
-            F.lit(name).alias("table_name"),
-            F.lit(column.lower()).alias("column_name"),
-            total(F.when(is_counted, rows)).alias("row_count"),
-            total(F.when(is_counted & value.isNull(), rows)).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            F.coalesce(F.max(F.when(value.isNotNull(), rows)), F.lit(0)).alias("top_count"),
-            F.min(value).cast("string").alias("min_value"),
-            F.max(value).cast("string").alias("max_value"),
-        )
-
-    profiles = F.array(*(figures(position, column) for position, column in enumerate(columns)))
-    return frequencies.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,13 +8,26 @@ Every pass is checkpointed, and only the unfinished numbers enter the next one.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limitwatch.operators.accounts import ACCOUNT, accounts_of, stack, with_account
-from limitwatch.runtime import cut_lineage
+from limitwatch.runtime import cut_lineage, written_copy
 from limitwatch.sources.tables import read_tables
 
+_PASSES_PER_WRITTEN_COPY = 10
+
+
+def _saved(walks: DataFrame, pass_no: int) -> DataFrame:
+    """Store a pass's result.
+
+    A checkpoint keeps its plan's estimated size, which each self-join squares, until the planner
+    chokes on the number's digits. Writing files now and then resets it.
+    """
+    return cut_lineage(walks) if pass_no % _PASSES_PER_WRITTEN_COPY else written_copy(walks)
+
 
 def _successors(account_reissue: DataFrame) -> DataFrame:
     return account_reissue.select(
@@ -43,20 +56,18 @@ def current_account_numbers(account_reissue: DataFrame) -> DataFrame:
         )
     )
     ended, walking = walks.where("ended"), walks.where(~F.col("ended"))
-    unfinished, before = walking.count(), None
-    # While any walk can still end, every pass ends one. Those left over can only be loops.
-    while unfinished and unfinished != before:
+    before = None
+    for pass_no in itertools.count(1):
+        unfinished = walking.count()
+        # While any walk can still end, every pass ends one. Those left over can only be loops.
+        if unfinished in (0, before):
+            break
         known = _looked_up(stack(ended, walking), "ahead", "hops", "ended")
-        walks = cut_lineage(
-            walking.join(known, "ahead").select(
-                "number",
-                "there.ahead",
-                (F.col("hops") + F.col("there.hops")).alias("hops"),
-                "there.ended",
-            )
-        )
+        hops = (F.col("hops") + F.col("there.hops")).alias("hops")
+        moved = walking.join(known, "ahead").select("number", "there.ahead", hops, "there.ended")
+        walks = _saved(moved, pass_no)
         ended, walking = stack(ended, walks.where("ended")), walks.where(~F.col("ended"))
-        unfinished, before = walking.count(), unfinished
+        before = unfinished
     return stack(ended, walking).select(
         F.col("number").alias("old_account_number"),
         F.when(F.col("ended"), F.col("ahead")).alias("current_account_number"),
@@ -111,8 +122,8 @@ def offered_forerunners(base: DataFrame, account_reissue: DataFrame) -> DataFram
         )
     )
     walking, finished, stride, hit_before = start, [], 1, None
-    while True:
-        state = cut_lineage(_double_stride(walking, stride))
+    for pass_no in itertools.count(1):
+        state = _saved(_double_stride(walking, stride), pass_no)
         walking = state.where(F.col("ahead").isNotNull())
         finished.append(state.where(F.col("ahead").isNull()))
         left, hit, fell = state.agg(F.count("ahead"), F.count("hit"), F.count_if("fell")).first()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,10 +17,41 @@ from pyspark.sql import functions as F
 from limitwatch.operators.accounts import ACCOUNT
 from limitwatch.operators.skew import mark_hot
 
+_ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+class Measure(Protocol):
+    """A value per row that depends on the account's other rows."""
+
+    def within_block(self, rows: WindowSpec) -> Column:
+        """The value as far as the rows of the row's own block tell."""
+
+    def from_other_blocks(self, position: Column, blocks: WindowSpec) -> Column:
+        """What the other blocks add: a window function over an aggregate per block."""
+
+    def combine(self, within: Column, carried: Column) -> Column:
+        """The value from those two parts; `carried` is null if there is none."""
+
+
+@dataclass(frozen=True)
+class Total:
+    """The sum of `amount`, which must not be null, over all rows of the account."""
+
+    amount: Column
+
+    def within_block(self, rows: WindowSpec) -> Column:
+        return F.sum(self.amount).over(rows.rowsBetween(*_ALL))
+
+    def from_other_blocks(self, position: Column, blocks: WindowSpec) -> Column:
+        return F.sum(F.sum(self.amount)).over(blocks.rowsBetween(*_ALL)) - F.sum(self.amount)
+
+    def combine(self, within: Column, carried: Column) -> Column:
+        return within + F.coalesce(carried, F.lit(0))
+
 
 @dataclass(frozen=True)
 class RunningTotal:
-    """The sum of `amount` over the row and all rows before it."""
+    """The sum of `amount`, which must not be null, over the row and all rows before it."""
 
     amount: Column
 
@@ -78,7 +110,7 @@ class AccountSequence:
     block: Column
     hot: DataFrame | None
 
-    def add(self, rows: DataFrame, **measures: RunningTotal | Previous | Following) -> DataFrame:
+    def add(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """The rows, which all have an account, with one more column per measure."""
         if self.hot is None:
             window = Window.partitionBy(ACCOUNT).orderBy(*self.order)

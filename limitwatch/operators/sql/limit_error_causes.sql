@@ -1,7 +1,16 @@
-WITH cases AS (
+WITH latest_offers AS (
+    SELECT *
+    FROM base
+    WHERE acct_num IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY acct_num
+        ORDER BY offer_date DESC NULLS LAST, credit_limit DESC NULLS LAST,
+                 offer_amount DESC NULLS LAST
+    ) = 1
+), cases AS (
     SELECT DISTINCT acct_num, credit_limit, offer_amount, credit_limit_after, change_date,
            credit_limit + offer_amount - credit_limit_after AS error
-    FROM base
+    FROM latest_offers
     JOIN decision ON acct_decision_id = acct_num AND decision_status = 'AP'
     JOIN change_record ON account_number = acct_num
     WHERE error IS NOT NULL

@@ -144,13 +144,14 @@ def load_extracts(extract_line: DataFrame, out_dir: str) -> None:
     spark = extract_line.sparkSession
     rejected = F.col("reject_reason").isNotNull()
     # Lines are parsed once, into one folder per destination; each table then reads only its own.
-    staged = StoredTable(spark, output_folder(spark, None, "parsed_lines"), split_by="destination")
+    staging = output_folder(spark, None, "parsed_lines")
     routing = {
         "destination": F.when(rejected, QUARANTINE).otherwise(F.col("feed")),
         "line_text": F.when(rejected, F.col("line_text")),
     }
-    staged.replace(parse_extract_lines(extract_line).withColumns(routing))
-    parsed = staged.read()
+    routed = parse_extract_lines(extract_line).withColumns(routing)
+    routed.write.partitionBy("destination").parquet(staging)
+    parsed = spark.read.schema(routed.schema).parquet(staging)
 
     def load(name: str) -> None:
         if name == QUARANTINE:

@@ -59,6 +59,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_copy(rows: DataFrame) -> DataFrame:
+    """Like `cut_lineage`, but as Parquet files, whose true size replaces Spark's estimate."""
+    folder = output_folder(rows.sparkSession, None, "copy")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while they are used repeatedly. Lost blocks are computed again."""

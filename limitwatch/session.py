@@ -6,6 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even when the next step then needs another shuffle.
@@ -24,7 +29,7 @@ def build_session(
 
     The defaults only affect speed: every job gives the same result in any session.
     """
-    builder = SparkSession.builder.appName("limitwatch").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("limitwatch").config(map=_STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(settings or {})).getOrCreate()

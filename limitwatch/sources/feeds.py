@@ -17,7 +17,7 @@ from limitwatch.sources.tables import read_table, table_path
 # in more if a batch would exceed the byte limit.
 BACKLOG_BATCHES = 3
 MAX_BATCH_BYTES = 8 * 1024**3
-_MAX_ROWS_PER_PIECE = 1_000_000
+_MAX_ROWS_PER_PIECE = 250_000
 
 
 def read_feed(

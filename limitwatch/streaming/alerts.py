@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from limitwatch.functions.checks import is_approved, is_wrong_language, right_template, target_limit
-from limitwatch.operators.accounts import ACCOUNT, accounts_of, approved_accounts, with_account
+from limitwatch.operators.accounts import ACCOUNT, accounts_of, with_account
 from limitwatch.runtime import cached, output_folder
 from limitwatch.sources.feeds import read_feed, read_feeds
 from limitwatch.sources.schemas import TABLES
 from limitwatch.sources.tables import read_table
+from limitwatch.streaming.repeats import thin_out_repeats
 from limitwatch.streaming.sinks import DISK_STATE, file_writer, start, table_in
 
 _LIMIT_FEEDS = {
@@ -45,14 +46,15 @@ def start_limit_alerts(
     A later correction withdraws nothing.
     """
     wrong_limits = (
-        with_account(changes, F.col("credit_limit_after").alias("set_limit"))
+        thin_out_repeats(with_account(changes, F.col("credit_limit_after").alias("set_limit")))
         .join(targets, ACCOUNT)
         .select(ACCOUNT, "should_up_to", "set_limit")
         .withColumn("mismatch", F.col("should_up_to") - F.col("set_limit"))
         .where(F.col("mismatch") != 0)
         .distinct()
     )
-    alerts = wrong_limits.join(approved_accounts(decisions), ACCOUNT)
+    approved = thin_out_repeats(with_account(decisions.where(is_approved()))).distinct()
+    alerts = wrong_limits.join(approved, ACCOUNT)
     return start(alerts.sparkSession, file_writer(alerts, folder), folder, every, DISK_STATE)
 
 

@@ -12,6 +12,7 @@ from limitwatch.runtime import output_folder
 from limitwatch.sources.feeds import read_feed
 from limitwatch.sources.schemas import TABLES
 from limitwatch.sources.store import MergedTable
+from limitwatch.streaming.repeats import thin_out_repeats
 from limitwatch.streaming.sinks import DISK_STATE, file_writer, start, table_in, table_writer
 
 # What makes a call: rows that agree in these are deliveries of the same one.
@@ -25,7 +26,8 @@ def start_landing_calls(calls: DataFrame, folder: str, every: str | None = None)
     small while the stored notes stay whole.
     """
     new_calls = (
-        calls.withColumn("note_digest", F.unhex(F.sha2("call_note", 256)))
+        thin_out_repeats(calls.select(*CALL_COLUMNS))
+        .withColumn("note_digest", F.unhex(F.sha2("call_note", 256)))
         .dropDuplicates([ACCOUNT, "call_date", "call_seconds", "note_digest"])
         .select(*CALL_COLUMNS, month_folder("call_date").alias("call_month"))
     )

@@ -1,0 +1,24 @@
+"""Keep a flood of equal rows away from a stream's state."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def thin_out_repeats(rows: DataFrame) -> DataFrame:
+    """The same distinct rows, but each at most once in every few thousand that a task reads.
+
+    On a stream, `dropDuplicates` does not combine rows before its shuffle, so a feed that is stuck
+    on one row would send every copy to one task. This goes in front of it.
+    """
+
+    # Defined here so that it travels with the query, and executors need not have this package.
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_per_batch, rows.schema)

@@ -22,7 +22,7 @@ def random_successors(seed: int) -> dict[int, int]:
 SHAPES = {
     "one step": {1: 2},
     "self pointer": {1: 1, 2: 1},
-    "long chain": chain(range(130)),
+    "long chain": chain(range(1100)),
     "long ring": chain([*range(37), 0]),
     "ring of a power of two": chain([*range(16, 0, -1), 16]) | {20: 3},
     "long tail into a short ring": chain([*range(40), 38]),
@@ -34,10 +34,11 @@ every_shape = pytest.mark.parametrize("successors", SHAPES.values(), ids=SHAPES)
 
 def walk(successors: dict[int, int], number: int) -> list[int]:
     """The distinct numbers from `number` on, until the chain ends or repeats."""
-    visited = [number]
-    while visited[-1] in successors and successors[visited[-1]] not in visited:
-        visited.append(successors[visited[-1]])
-    return visited
+    visited = {}
+    while number is not None and number not in visited:
+        visited[number] = True
+        number = successors.get(number)
+    return list(visited)
 
 
 @every_shape
