@@ -22,8 +22,8 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: catalog.Job)
             continue
         takes_list = parameter.default is None
         shape = {"nargs": "+"} if takes_list else {"type": type(parameter.default)}
-        option = "--" + parameter.name.replace("_", "-")
-        command.add_argument(option, default=parameter.default, help="default: %(default)s", **shape)
+        flag = "--" + parameter.name.replace("_", "-")
+        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **shape)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -95,7 +95,7 @@ def cluster_profiles(clustered: DataFrame) -> DataFrame:
 def run_account_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Sort offered accounts into six groups by limit, its use and risk, and store their profiles."""
+    """Sort offered accounts into six groups by limit, its use and risk, and profile each group."""
     clustered = account_clusters(*read_tables(spark, data_dir, "base", "call_record"))
     out_dir = output_folder(spark, out_dir, "model")
     members = StoredTable(spark, f"{out_dir}/cluster_members")

@@ -1,7 +1,7 @@
 """The letter checks: was a letter sent after the decision, and in the holder's language?
 
 The row-level reports keep every combination of an account's offer, decision and letter rows, so
-repeats multiply. They judge timing by calendar month; the monitoring report judges it by day.
+repeats multiply. They compare calendar months; the monitoring report compares days.
 `letter_follow_up` assigns each letter to a single decision instead.
 """
 

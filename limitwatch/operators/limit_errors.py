@@ -104,7 +104,8 @@ def _changes_among_targets(
     have a target that the change has `met` or hit `exactly`, so the two are never paired.
     """
     offers = with_account(base, target_limit().alias("amount"), "credit_limit")
-    changes = with_account(change_record, F.col("credit_limit_after").alias("amount"), "change_date")
+    new_limit = F.col("credit_limit_after").alias("amount")
+    changes = with_account(change_record, new_limit, "change_date")
     approvals = with_account(decision.where(is_approved()), F.lit(0).alias("amount"))
     points = stack(
         offers.withColumn("kind", F.lit(_OFFER)),

@@ -20,8 +20,9 @@ def day_percentiles(rows: DataFrame, keys: Sequence[str], days: str, **percents:
     histogram = histogram.withColumns(
         {"reached": measured.over(group.orderBy(days)), "measured": measured.over(group)}
     )
+    reached, value = F.col("reached") * 100, F.col(days)
     percentiles = [
-        F.min(F.when(F.col("reached") * 100 >= F.col("measured") * percent, F.col(days))).alias(name)
+        F.min(F.when(reached >= F.col("measured") * percent, value)).alias(name)
         for name, percent in percents.items()
     ]
     return histogram.groupBy(*keys).agg(

@@ -95,7 +95,10 @@ def _double_stride(walking: DataFrame, stride: int) -> DataFrame:
     )
     farther = F.col("nearest").withField("hops", F.col("nearest.hops") + stride)
     passed_on = walking.select(
-        F.col("ahead").alias("number"), "offered", farther.alias("nearest"), F.lit(True).alias("hit")
+        F.col("ahead").alias("number"),
+        "offered",
+        farther.alias("nearest"),
+        F.lit(True).alias("hit"),
     )
     own_values = [F.max(name).alias(name) for name in ("ahead", "lowest", "ring", "fell", "hit")]
     return (

@@ -16,7 +16,8 @@ WITH distinct_rows (table_name, account, copies) AS (
     GROUP BY account_number, letter_code, language, letter_trigger_date
 ), keys AS (
     SELECT table_name, account, sum(copies) AS n, sum(copies - 1) AS surplus,
-           account IS NOT NULL AND NOT EXISTS (SELECT 1 FROM base WHERE acct_num = account) AS orphan
+           account IS NOT NULL
+           AND NOT EXISTS (SELECT 1 FROM base WHERE acct_num = account) AS orphan
     FROM distinct_rows
     GROUP BY table_name, account
 ), names AS (

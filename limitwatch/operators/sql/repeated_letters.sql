@@ -1,8 +1,8 @@
 WITH numbered AS (
     SELECT *,
-           letter_trigger_date - (dense_rank()
-               OVER (PARTITION BY account_number, letter_code ORDER BY letter_trigger_date))::INTEGER
-               AS streak
+           letter_trigger_date - (dense_rank() OVER (
+               PARTITION BY account_number, letter_code ORDER BY letter_trigger_date
+           ))::INTEGER AS streak
     FROM letter
     WHERE account_number IS NOT NULL AND letter_code IS NOT NULL AND letter_trigger_date IS NOT NULL
 ), measured AS (

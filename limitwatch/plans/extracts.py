@@ -105,11 +105,12 @@ def parse_extract_lines(extract_line: DataFrame) -> DataFrame:
     max_pieces = max(map(len, FEED_FIELDS.values())) + 1
     pieces = F.split(F.coalesce("line_text", F.lit("")), ",", max_pieces)
     texts = {field: F.col(f"{field}_text") for field in _FIELD_READERS}
+    values = {f: read(texts[f]) if read else texts[f] for f, read in _FIELD_READERS.items()}
     lines = (
         extract_line.where(_is_data_line())
         .withColumn("pieces", pieces)
         .withColumns({f"{field}_text": _field_text(field) for field in texts})
-        .withColumns({f: read(texts[f]) if read else texts[f] for f, read in _FIELD_READERS.items()})
+        .withColumns(values)
     )
     expected = _per_feed({feed: len(names) for feed, names in FEED_FIELDS.items()})
     unreadable = [text.isNotNull() & F.col(field).isNull() for field, text in texts.items()]

@@ -19,6 +19,9 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
+    def is_local(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
     def is_folder(self) -> bool:
         return self._system.getFileStatus(self._target).isDirectory()
 

@@ -140,7 +140,7 @@ class StoredTable:
         stored = T.StructType.fromJson(self._commit["schema"])
         same_layout = all(self._commit[key] == value for key, value in layout.items())
         if not same_layout or stored.simpleString() != rows.schema.simpleString():
-            raise ValueError(f"the rows do not fit the table in {self._root.path}; replace it whole")
+            raise ValueError(f"the rows do not fit the table in {self._root.path}; replace it")
 
     def _remove_own_leftovers(self) -> None:
         number, live = self._commit["number"], set(map(_part_of, self._commit["folders"]))

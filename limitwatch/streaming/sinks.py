@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from limitwatch.runtime import runs_locally
+from limitwatch.sources.files import Location
 from limitwatch.sources.store import StoredTable
 
 # For streams with an entry per account or call. Their state is kept on disk rather than in the
@@ -22,6 +23,13 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
+# On a local disk, Spark's usual way to rename a checkpoint file starts a shell command each time.
+_LOCAL_FILES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 _STARTING = Lock()
 
 
@@ -68,6 +76,8 @@ def start(
     `defaults` apply to this stream alone, and only where the session has no setting of its own.
     """
     defaults = dict(defaults or {})
+    if Location(spark, folder).is_local():
+        defaults |= _LOCAL_FILES
     if runs_locally(spark):
         # A stream never merges its partitions, and Spark's default of 200 would crawl on a laptop.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)

@@ -15,7 +15,8 @@ WITH accounts (acct_num) AS (
             FROM change_record
             WHERE account_number = acct_num AND credit_limit_after IS NOT NULL)
                AS credit_limit_after,
-           (SELECT last(letter_code ORDER BY letter_trigger_date NULLS FIRST, loaded_at, letter_code)
+           (SELECT last(letter_code
+                        ORDER BY letter_trigger_date NULLS FIRST, loaded_at, letter_code)
             FROM letter
             WHERE account_number = acct_num AND letter_code IS NOT NULL) AS letter_code
     FROM accounts a

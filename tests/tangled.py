@@ -34,15 +34,13 @@ _CODES = ["AE001", "AE002", "RE001", "RE002"] * 3 + ["ae001", " RE002 ", "AE001\
 _LANGUAGES = ["English", "French"] * 4 + ["FRENCH", " english", "Engliſh", "French ", ""]
 _NOTES = ["", " ", 'said "no", twice', "a\\b\r\nc", "très bien 🙂", "￮", "🙂", "\\N", "x" * 5000]
 
-_NUMBERS = ["12", "007", " 34 ", "", "9" * 18] * 3 + ["9" * 19, "-1", "+1", "1.0", "１２", "5\n", "\t5"]
-_AMOUNTS = ["10", "-0.5", "9999999999.99", " "] * 3 + ["1.", ".5", "1.234", "1e3", "1" * 11]
-_DAYS = ["2024-02-29", "1900-01-01", "9999-12-31", ""] * 3 + [
-    "2023-02-29",
-    "1899-12-31",
-    "2024-1-05",
-    "2024-13-01",
-    "2024-01-05T10:00",
-]
+# Fields of delivered lines: mostly readable ones, then deliberately corrupted ones.
+_NUMBERS = ["12", "007", " 34 ", "", "9" * 18] * 3
+_NUMBERS += ["9" * 19, "-1", "+1", "1.0", "１２", "5\n", "\t5"]
+_AMOUNTS = ["10", "-0.5", "9999999999.99", " "] * 3
+_AMOUNTS += ["1.", ".5", "1.234", "1e3", "1" * 11]
+_DAYS = ["2024-02-29", "1900-01-01", "9999-12-31", ""] * 3
+_DAYS += ["2023-02-29", "1899-12-31", "2024-1-05", "2024-13-01", "2024-01-05T10:00"]
 _FEED_VALUES = {
     "base": [_NUMBERS, _AMOUNTS, _AMOUNTS],
     "call_record": [_NUMBERS, _DAYS],
@@ -61,7 +59,8 @@ def _extract_lines(rng: random.Random) -> list[tuple]:
         texts = ["header"]
         for _ in range(size):
             text = ",".join(map(rng.choice, _FEED_VALUES[feed]))
-            texts.append(rng.choice([text] * 12 + [text + ",", text + ",,,,x", None, "", "TRAILER"]))
+            spoiled = [text + ",", text + ",,,,x", None, "", "TRAILER"]
+            texts.append(rng.choice([text] * 12 + spoiled))
         counts = [size] * 6 + [size + 1, "", f"{size} ", f"{size}\n", "9" * 19]
         texts += [f"TRAILER,{rng.choice(counts)}" for _ in range(rng.choice([0, 1, 1, 1, 2]))]
         for line_no, text in enumerate(texts, start=1):

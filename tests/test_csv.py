@@ -15,7 +15,7 @@ from limitwatch.sources.tables import SchemaError, read_audited_tables
 from tests.support import assert_same_rows, table
 
 # Made up for the test: characters that CSV readers tend to drop, trim or take for syntax.
-AWKWARD = ['"', ",", "\\", "\n", "\r", " ", "\t", "N", "#", "'", "\0", "﻿", " ", "é", "🙂"]
+AWKWARD = "\",\\\n\r \tN#'\0\ufeff\u2028é🙂"
 
 
 def test_any_text_survives(spark, tmp_path):

@@ -58,7 +58,8 @@ def assert_frequent_callers(call_record):
     calls = dict(call_record.dropna(subset="acct_num").groupBy("acct_num").count().collect())
     total = sum(calls.values())
     reported = estimates.approx_frequent_callers(call_record).collect()
-    assert {account for account, n in calls.items() if n * 1000 >= total} <= {r[0] for r in reported}
+    frequent = {account for account, n in calls.items() if n * 1000 >= total}
+    assert frequent <= {row.acct_num for row in reported}
     for account, estimate, total_calls in reported:
         assert total_calls == total
         assert calls[account] * 2000 >= total

@@ -120,7 +120,8 @@ def test_every_complete_account_is_in_one_cluster(spark, any_dir):
 def test_clusters_are_tight_and_their_profiles_are_stored(spark, sample_dir, tmp_path):
     accounts = clusters.run_account_clusters(spark, sample_dir, tmp_path).toPandas()
     limit, cluster = accounts.credit_limit.astype(float), accounts.cluster_id.to_numpy()
-    raw = np.column_stack([np.log(limit), accounts.balance.astype(float) / limit, accounts.risk_score])
+    limit_use = accounts.balance.astype(float) / limit
+    raw = np.column_stack([np.log(limit), limit_use, accounts.risk_score])
     points = (raw - raw.mean(axis=0)) / raw.std(axis=0)
     centres = np.array([points[cluster == k].mean(axis=0) for k in range(6)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -137,7 +138,8 @@ def test_clusters_are_tight_and_their_profiles_are_stored(spark, sample_dir, tmp
 
 def test_equal_accounts_form_one_cluster(spark):
     offers = [(n, Decimal(900), None, None, None, None, Decimal(7), 700) for n in range(9)]
-    clustered = clusters.account_clusters(table(spark, "base", offers), table(spark, "call_record", []))
+    base, calls = table(spark, "base", offers), table(spark, "call_record", [])
+    clustered = clusters.account_clusters(base, calls)
     assert [row.cluster_id for row in clustered.collect()] == [0] * 9
 
 

@@ -7,7 +7,10 @@ import re
 import pytest
 
 from limitwatch import catalog
-from tests.support import settings
+from limitwatch.operators.accounts import account_column
+from limitwatch.operators.monitoring import REPORT_TABLES, monitoring_report
+from limitwatch.sources.tables import conform, read_tables
+from tests.support import assert_matches_sql, settings
 
 REPORTS = {name: job for name, job in catalog.jobs().items() if ".operators." in job.__module__}
 
@@ -62,3 +65,15 @@ def test_filters_and_column_choices_reach_the_files(plan):
 @pytest.mark.parametrize("name", ["largest_limit_errors", "audit_sample"])
 def test_rankings_are_cut_down_before_the_shuffle(plan, name):
     assert re.search("WindowGroupLimit .* Partial", plan(name))
+
+
+def test_tables_bucketed_by_account_are_joined_without_a_shuffle(spark, tangled_dir, capsys):
+    tables = []
+    for name, rows in zip(REPORT_TABLES, read_tables(spark, tangled_dir, *REPORT_TABLES)):
+        rows.write.bucketBy(4, account_column(rows)).saveAsTable(f"bucketed_{name}")
+        tables.append(conform(spark.table(f"bucketed_{name}"), name))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = monitoring_report(*tables)
+        report.explain()
+        assert "Exchange" not in capsys.readouterr().out
+        assert_matches_sql(report, REPORTS["monitoring_report"], tangled_dir)

@@ -46,8 +46,10 @@ def test_current_numbers(spark, successors):
     expected = []
     for old in successors:
         path = walk(successors, old)
-        is_loop = path[-1] in successors
-        expected.append((old, None, None, True) if is_loop else (old, path[-1], len(path) - 1, False))
+        if path[-1] in successors:
+            expected.append((old, None, None, True))
+        else:
+            expected.append((old, path[-1], len(path) - 1, False))
     reissues = table(spark, "account_reissue", list(successors.items()))
     assert_same_rows(current_account_numbers(reissues), expected)
 
