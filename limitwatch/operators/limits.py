@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limitwatch.functions.checks import flag, is_approved, is_wrong_limit, limit_error, target_limit
+from limitwatch.functions import codes
+from limitwatch.functions.checks import flag, is_approved, is_wrong_limit, target_limit
 from limitwatch.operators.accounts import ACCOUNT, by_account, offer_columns
 from limitwatch.operators.skew import join_by_account
 from limitwatch.sources.tables import read_tables
@@ -18,17 +19,12 @@ from limitwatch.sources.tables import read_tables
 LIMIT_TABLES = ("base", "decision", "change_record")
 
 
-def _wrong_limits(offers: DataFrame, decision: DataFrame, change_record: DataFrame) -> DataFrame:
-    approvals = by_account(decision.where(is_approved()), "decision_status")
-    changes = by_account(change_record, "credit_limit_after")
-    return join_by_account(offers, required=[changes, approvals]).where(is_wrong_limit())
-
-
 def limit_mismatches(base: DataFrame, decision: DataFrame, change_record: DataFrame) -> DataFrame:
     """Wrong limits of approved accounts: the whole offer row, the target and the limit set."""
-    beside = ("decision_status", "credit_limit_after", "should_up_to", "set_limit")
-    offer = offer_columns(base, beside)
-    return _wrong_limits(base, decision, change_record).select(
+    offer = offer_columns(base, beside=("credit_limit_after", "should_up_to", "set_limit"))
+    changes = by_account(change_record, "credit_limit_after")
+    rows = join_by_account(base, required=[changes, by_account(decision.where(is_approved()))])
+    return rows.where(is_wrong_limit()).select(
         *offer,
         target_limit().alias("should_up_to"),
         F.col("credit_limit_after").alias("set_limit"),
@@ -40,14 +36,24 @@ def run_limit_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return limit_mismatches(*read_tables(spark, data_dir, *LIMIT_TABLES))
 
 
+def signed_errors(mismatches: DataFrame) -> DataFrame:
+    """The amounts in `limit_mismatches` with their difference; positive means set too low."""
+    return mismatches.select(
+        ACCOUNT,
+        "credit_limit",
+        "offer_amount",
+        F.lit(codes.APPROVED).alias("decision_status"),
+        F.col("set_limit").alias("credit_limit_after"),
+        (F.col("should_up_to") - F.col("set_limit")).alias("mismatch"),
+    )
+
+
 def limit_mismatch_amounts(
     base: DataFrame, decision: DataFrame, change_record: DataFrame
 ) -> DataFrame:
-    """The rows of `limit_mismatches` with the signed error; positive means set too low."""
+    """Wrong limits of approved accounts, as `signed_errors`."""
     offers = by_account(base, "credit_limit", "offer_amount")
-    return _wrong_limits(offers, decision, change_record).select(
-        *offers.columns, "decision_status", "credit_limit_after", limit_error().alias("mismatch")
-    )
+    return signed_errors(limit_mismatches(offers, decision, change_record))
 
 
 def run_limit_mismatch_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limitwatch.operators.accounts import ACCOUNT, stack
 from limitwatch.runtime import small_table
 
 # Session settings and their defaults. An account is hot when it gives more rows than one slice
-# holds. Inputs below the byte size cannot overload a task, and are not searched for hot accounts.
+# holds. Inputs below the byte size fit into one task, and are not searched for hot accounts.
 ROWS_PER_SLICE = "spark.limitwatch.skew.rowsPerSlice"
 MIN_INPUT_BYTES = "spark.limitwatch.skew.minInputBytes"
 _DEFAULTS = {ROWS_PER_SLICE: 1_000_000, MIN_INPUT_BYTES: 128 * 1024 * 1024}
@@ -47,14 +47,18 @@ def _hot_accounts(sides: Mapping[int, DataFrame]) -> DataFrame | None:
     of tasks it deserves. Sizes are estimated from a thin probe of the key columns. An estimate
     only decides where rows are processed, never whether they are.
     """
-    keys = stack(*(rows.select(ACCOUNT, F.lit(n).alias("side")) for n, rows in sides.items()))
-    if _input_bytes(keys) < _setting(keys, MIN_INPUT_BYTES):
+    spark = sides[0].sparkSession
+    if sum(map(_input_bytes, sides.values())) < _setting(spark, MIN_INPUT_BYTES):
         return None
-    slice_rows = _setting(keys, ROWS_PER_SLICE)
+    slice_rows = _setting(spark, ROWS_PER_SLICE)
     share = min(1.0, _PROBES_PER_SLICE / slice_rows)
+    probes = [
+        table.select(ACCOUNT, F.lit(side).alias("side")).sample(share, seed=side)
+        for side, table in sides.items()
+    ]
     rows = F.col("count") / share
     hot = (
-        keys.sample(share, seed=0)
+        stack(*probes)
         .groupBy(ACCOUNT, "side")
         .count()
         .where(F.col("count") > 1)
@@ -67,7 +71,7 @@ def _hot_accounts(sides: Mapping[int, DataFrame]) -> DataFrame | None:
         .orderBy(F.desc("_hot_slices"))
     )
     found = hot.take(MAX_HOT_ACCOUNTS)
-    return small_table(hot.sparkSession, found, hot.schema) if found else None
+    return small_table(spark, found, hot.schema) if found else None
 
 
 def mark_hot(rows: DataFrame, hot: DataFrame) -> DataFrame:
@@ -155,8 +159,8 @@ def _join_all(sides: Sequence[_Side], keys: list[str]) -> DataFrame:
     return joined
 
 
-def _setting(rows: DataFrame, key: str) -> int:
-    return int(rows.sparkSession.conf.get(key, str(_DEFAULTS[key])))
+def _setting(spark: SparkSession, key: str) -> int:
+    return int(spark.conf.get(key, str(_DEFAULTS[key])))
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -18,18 +18,19 @@ from limitwatch.runtime import output_folder, side_by_side, small_table
 from limitwatch.sources.store import StoredTable
 from limitwatch.sources.tables import read_audited_tables, table_path
 
-# Each result's report and the tables it takes. The heaviest come first, so that they start first.
+# Each result's report, and the source tables or stored results it takes. The heaviest start first.
 RESULTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
     "monitoring_report": (monitoring.monitoring_report, monitoring.REPORT_TABLES),
     "letter_timing_decided": (letters.letter_timing_decided, letters.LETTER_TABLES),
     "limit_mismatches": (limits.limit_mismatches, limits.LIMIT_TABLES),
-    "limit_mismatch_amounts": (limits.limit_mismatch_amounts, limits.LIMIT_TABLES),
+    "limit_mismatch_amounts": (limits.signed_errors, ("limit_mismatches",)),
     "wrong_language_letters": (letters.wrong_language_letters, letters.LETTER_TABLES),
     "early_letters": (letters.early_letters, ("decision", "letter")),
     "daily_responders": (response.daily_responders, ("call_record",)),
     "decision_rates": (decisions.decision_rates, ("decision",)),
     "approval_decline_rates": (decisions.approval_decline_rates, ("decision",)),
 }
+_MANIFEST = "result_name string, row_count bigint"
 
 
 def _input_stamp(spark: SparkSession, data_dir: str, names: Iterable[str]) -> int:
@@ -48,6 +49,7 @@ def run_campaign_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = read_audited_tables(spark, data_dir)
     out_dir = output_folder(spark, out_dir, "campaign_audit")
     stamp = _input_stamp(spark, data_dir, tables)
+    available = dict(tables)
 
     def store(folder: str, compute: Callable[[], DataFrame]) -> StoredTable:
         stored = StoredTable(spark, f"{out_dir}/{folder}")
@@ -60,12 +62,15 @@ def run_campaign_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def store_result(name: str) -> tuple[str, int]:
         report, inputs = RESULTS[name]
-        stored = store(name, lambda: report(*(tables[table] for table in inputs)))
-        return name, stored.read().count()
+        available[name] = store(name, lambda: report(*map(available.get, inputs))).read()
+        return name, available[name].count()
 
     def deliver() -> DataFrame:
         side_by_side(spark, store_preview, tables)
-        counts = side_by_side(spark, store_result, RESULTS)
-        return small_table(spark, counts, "result_name string, row_count bigint").coalesce(1)
+        counts: dict[str, int] = {}
+        while missing := [name for name in RESULTS if name not in counts]:
+            ready = [name for name in missing if available.keys() >= set(RESULTS[name][1])]
+            counts.update(side_by_side(spark, store_result, ready))
+        return small_table(spark, counts.items(), _MANIFEST).coalesce(1)
 
     return store("manifest", deliver).read()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limitwatch.functions.aggregates import total
-from limitwatch.operators.accounts import account_column, stack
+from limitwatch.operators.accounts import accounts_of, stack
 from limitwatch.runtime import output_folder, side_by_side
 from limitwatch.sources.csv_files import read_csv_table
 from limitwatch.sources.schemas import AUDITED_TABLES, TABLES
@@ -22,15 +22,17 @@ def _table_totals(name: str, table: DataFrame) -> DataFrame:
     date = F.col(date_column) if date_column in table.columns else F.lit(None).cast("date")
     amount = F.col(amount_column) if amount_column else F.lit(None)
     characters = [total(F.length(column)) for column, kind in table.dtypes if kind == "string"]
-    return table.agg(
-        F.lit(name).alias("table_name"),
+    totals = table.agg(
         F.count("*").alias("row_count"),
-        F.count_distinct(account_column(table)).alias("accounts"),
         F.min(date).alias("first_date"),
         F.max(date).alias("last_date"),
         F.sum(amount.cast("decimal(18,2)")).alias("amount_total"),
         sum(characters, F.lit(0).cast("long")).alias("text_chars"),
     )
+    # Counted apart, so that only the account is shuffled and not all totals along with it.
+    accounts = accounts_of(table).agg(F.count("*")).scalar().alias("accounts")
+    row_count, *others = totals.columns
+    return totals.select(F.lit(name).alias("table_name"), row_count, accounts, *others)
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
