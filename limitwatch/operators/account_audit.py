@@ -19,6 +19,7 @@ from limitwatch.functions.checks import (
 )
 from limitwatch.operators.accounts import ACCOUNT, by_account, stack, with_account
 from limitwatch.operators.monitoring import REPORT_TABLES
+from limitwatch.operators.reissues import current_account_numbers, under_current_numbers
 from limitwatch.sources.tables import read_tables
 
 FAULTS = ("mismatch", "missing_letter", "wrong_letter")
@@ -88,6 +89,21 @@ def run_account_audit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_audit_summary(*read_tables(spark, data_dir, *REPORT_TABLES))
 
 
+def audit_across_reissues(account_reissue: DataFrame, *tables: DataFrame) -> DataFrame:
+    """`account_audit_summary` of the four tables, with every account under its current number.
+
+    The offer list keeps an account's first number while the logs move on to its successor. The
+    plain audit then reports letters as missing that were sent, and overlooks wrong limits.
+    """
+    mapping = current_account_numbers(account_reissue)
+    return account_audit_summary(*(under_current_numbers(table, mapping) for table in tables))
+
+
+def run_audit_across_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum the audit up per card holder, following account numbers that were replaced."""
+    return audit_across_reissues(*read_tables(spark, data_dir, "account_reissue", *REPORT_TABLES))
+
+
 def flag_changes_since_cutoff(
     base: DataFrame, decision: DataFrame, letter: DataFrame, change_record: DataFrame, cutoff: str
 ) -> DataFrame:

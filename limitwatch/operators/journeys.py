@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from limitwatch.functions import codes
+from limitwatch.functions.aggregates import total
 from limitwatch.functions.checks import is_approved, is_decided
 from limitwatch.operators.account_days import DAY, dated
 from limitwatch.operators.accounts import ACCOUNT, stack, with_account
 from limitwatch.operators.percentiles import day_percentiles
 from limitwatch.operators.sequences import AccountSequence, Previous, RunningTotal
 from limitwatch.operators.skew import hot_accounts
+from limitwatch.runtime import small_table
 from limitwatch.sources.schemas import AUDITED_TABLES, TABLES
 from limitwatch.sources.tables import read_tables
 
@@ -20,17 +22,19 @@ STEPS = ("offer", "call", "decision", "change", "letter")
 _STEP_DATES = tuple(TABLES[name].date_column for name in AUDITED_TABLES)
 _STEP_DETAILS = ("offer_amount", None, "decision_status", "credit_limit_after", "letter_code")
 
-FUNNEL_STAGES = ("offered", "called", "decided", "approved", "changed", "notified")
+# The stages that follow the offer.
+FUNNEL_STAGES = ("called", "decided", "approved", "changed", "notified")
 _STAGE_BITS = {stage: 1 << position for position, stage in enumerate(FUNNEL_STAGES)}
 
 
 def _funnel_counts() -> list[Column]:
-    """Aggregates: the accounts whose `reached` has a stage's bit and all bits below it."""
+    """Aggregates: the `accounts` whose `reached` has a stage's bit and all bits below it."""
     masks = {stage: 2 * bit - 1 for stage, bit in _STAGE_BITS.items()}
-    return [
-        F.count_if(F.col("reached").bitwiseAND(mask) == mask).alias(stage)
+    stages = [
+        total(F.when(F.col("reached").bitwiseAND(mask) == mask, F.col("accounts"))).alias(stage)
         for stage, mask in masks.items()
     ]
+    return [total("accounts").alias("offered"), *stages]
 
 
 def campaign_funnel(
@@ -53,18 +57,27 @@ def campaign_funnel(
     outcome = F.when(is_approved(), bits["decided"] | bits["approved"]).otherwise(bits["decided"])
     approval_letters = letter.where(F.col("letter_code").isin(*codes.APPROVAL_TEMPLATES))
     marks = stack(
-        reaching(base, bits["offered"]),
         reaching(call_record, bits["called"]),
         reaching(decision.where(is_decided()), outcome),
         reaching(change_record, bits["changed"]),
         reaching(approval_letters, bits["notified"]),
     )
-    accounts = marks.groupBy(ACCOUNT).agg(F.bit_or("reached").alias("reached"))
-    members = with_account(base, "segment").distinct().join(accounts, ACCOUNT)
-    funnel = stack(
-        members.groupBy(F.lit(False).alias("is_total"), "segment").agg(*_funnel_counts()),
-        accounts.agg(F.lit(True).alias("is_total"), *_funnel_counts()),
+    progress = marks.groupBy(ACCOUNT).agg(F.bit_or("reached").alias("reached"))
+    # Each listing of an account counts for its segment, and the first one for the total as well.
+    is_first = F.row_number().over(Window.partitionBy(ACCOUNT).orderBy(ACCOUNT)) == 1
+    rows_to_count_in = F.when(F.col("is_first"), F.lit([False, True])).otherwise(F.lit([False]))
+    counts = (
+        with_account(base, "segment")
+        .distinct()
+        .join(progress, ACCOUNT, "left")
+        .withColumn("is_first", is_first)
+        .groupBy("segment", "reached", "is_first")
+        .agg(F.count("*").alias("accounts"))
+        .withColumn("is_total", F.explode(rows_to_count_in))
     )
+    empty_total = small_table(base.sparkSession, [(True,)], "is_total boolean")
+    segment = F.when(~F.col("is_total"), F.col("segment")).alias("segment")
+    funnel = stack(counts, empty_total).groupBy("is_total", segment).agg(*_funnel_counts())
     return funnel.withColumn("conversion", F.try_divide("notified", "offered"))
 
 
@@ -73,6 +86,10 @@ def run_campaign_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_funnel(*read_tables(spark, data_dir, *AUDITED_TABLES))
 
 
+def _step_name(step: Column) -> Column:
+    return F.get(F.lit(list(STEPS)), step.cast("int"))
+
+
 def _events(*tables: DataFrame) -> DataFrame:
     """All dated rows of the five tables as account, day, position in `STEPS` and detail."""
     events = []
@@ -108,7 +125,7 @@ def account_timeline(
         ACCOUNT,
         F.col("step_no").cast("int"),
         F.col(DAY).alias("event_date"),
-        F.lit(list(STEPS))[F.col("step")].alias("kind"),
+        _step_name(F.col("step")).alias("kind"),
         "detail",
         F.col("count").alias("source_rows"),
         F.datediff(DAY, "previous_day").alias("days_since_previous"),
@@ -137,18 +154,16 @@ def process_paths(
         for step, name in enumerate(STEPS)
     ]
     events = _events(base, call_record, decision, change_record, letter)
-    visits = F.array(
-        *(
-            F.struct(F.col(name).alias(DAY), F.lit(step).alias("step"), F.lit(name).alias("name"))
-            for step, name in enumerate(STEPS)
-        )
-    )
-    in_order = F.sort_array(F.filter(visits, lambda visit: visit[DAY].isNotNull()))
+    # A step's date and position as one number, which sorts like the pair and is far cheaper.
+    steps = len(STEPS)
+    visits = [F.unix_date(name).cast("long") * steps + step for step, name in enumerate(STEPS)]
+    names = [_step_name(F.pmod(F.col("visits")[place], F.lit(steps))) for place in range(steps)]
     accounts = (
         events.groupBy(ACCOUNT)
         .agg(*firsts)
+        .withColumn("visits", F.sort_array(F.array(*visits)))
         .select(
-            F.array_join(in_order["name"], ">").alias("path"),
+            F.concat_ws(">", *names).alias("path"),
             F.datediff(F.greatest(*STEPS), F.least(*STEPS)).alias("duration"),
         )
     )

@@ -8,15 +8,9 @@ from pyspark.sql import functions as F
 from limitwatch.functions.checks import holds, is_approved, is_decided, target_limit
 from limitwatch.functions.dates import month_label, month_of
 from limitwatch.operators.account_days import DAY, dated
-from limitwatch.operators.accounts import (
-    ACCOUNT,
-    approved_accounts,
-    by_account,
-    stack,
-    with_account,
-)
+from limitwatch.operators.accounts import ACCOUNT, by_account, stack, with_account
 from limitwatch.operators.limits import LIMIT_TABLES
-from limitwatch.operators.sequences import AccountSequence, RunningTotal, Total
+from limitwatch.operators.sequences import AccountSequence, Measure, RunningTotal, Total
 from limitwatch.operators.skew import hot_accounts, join_by_account
 from limitwatch.sources.tables import read_tables
 
@@ -95,43 +89,37 @@ def run_unapproved_limit_changes(spark: SparkSession, data_dir: str) -> DataFram
     return unapproved_limit_changes(*read_tables(spark, data_dir, *LIMIT_TABLES))
 
 
+def _of_offer(value: Column | int) -> Column:
+    return F.when(F.col("kind") == _OFFER, value).otherwise(0)
+
+
 def _changes_among_targets(
-    base: DataFrame, decision: DataFrame, change_record: DataFrame
+    base: DataFrame, decision: DataFrame, changes: DataFrame, **measures: Measure
 ) -> DataFrame:
-    """Each distinct change of an approved account, placed among the account's distinct offers.
+    """The distinct `changes` of approved accounts, each placed among its account's targets.
 
-    Offers and changes are ordered together by amount. Running totals then say how many `offers`
-    have a target that the change has `met` or hit `exactly`, so the two are never paired.
+    Distinct offers and changes are ordered together by `amount`, the target or the new limit, so
+    the two are never paired. A change gets the number of its account's `offers`, which is never 0,
+    the number that it meets `exactly`, and the given measures along that order.
     """
     offers = with_account(base, target_limit().alias("amount"), "credit_limit")
-    new_limit = F.col("credit_limit_after").alias("amount")
-    changes = with_account(change_record, new_limit, "change_date")
     approvals = with_account(decision.where(is_approved()), F.lit(0).alias("amount"))
+    changes = changes.withColumnRenamed("credit_limit_after", "amount")
     points = stack(
         offers.withColumn("kind", F.lit(_OFFER)),
         changes.withColumn("kind", F.lit(_CHANGE)),
         approvals.withColumn("kind", F.lit(_APPROVAL)),
     ).where(F.col("amount").isNotNull())
-    amount, kind = F.col("amount"), F.col("kind")
-    sequence = AccountSequence(["amount", "kind"], F.floor(amount / 100), hot_accounts(points))
-
-    def of_offer(value: Column | int) -> Column:
-        return F.when(kind == _OFFER, value).otherwise(0)
-
-    placed = sequence.add(
+    block, kind = F.floor(F.col("amount") / 100), F.col("kind")
+    sequence = AccountSequence(["amount", "kind"], block, hot_accounts(points))
+    counted = sequence.add(
         points.distinct(),
         approvals=Total((kind == _APPROVAL).cast("int")),
-        offers=Total(of_offer(1)),
-        old_limits=Total(of_offer(F.col("credit_limit"))),
-        targets=Total(of_offer(amount)),
-        met=RunningTotal(of_offer(1)),
-        met_targets=RunningTotal(of_offer(amount)),
-    )
-    return (
-        placed.where((F.col("approvals") > 0) & (F.col("offers") > 0))
-        .withColumn("exactly", F.sum(of_offer(1)).over(Window.partitionBy(ACCOUNT, "amount")))
-        .where(kind == _CHANGE)
+        offers=Total(_of_offer(1)),
     )
+    eligible = counted.where((F.col("approvals") > 0) & (F.col("offers") > 0))
+    exactly = F.sum(_of_offer(1)).over(Window.partitionBy(ACCOUNT, "amount"))
+    return sequence.add(eligible, **measures).withColumn("exactly", exactly).where(kind == _CHANGE)
 
 
 def limit_error_exposure(
@@ -143,20 +131,26 @@ def limit_error_exposure(
     amounts known. Sums are exact to the cent; undated changes form a row of their own.
     """
     limit, offers, met = F.col("amount"), F.col("offers"), F.col("met")
+    changes = _changes_among_targets(
+        base,
+        decision,
+        with_account(change_record, "credit_limit_after", "change_date"),
+        old_limits=Total(_of_offer(F.col("credit_limit"))),
+        targets=Total(_of_offer(F.col("amount"))),
+        # The offers whose target the new limit reaches or exceeds.
+        met=RunningTotal(_of_offer(1)),
+        met_targets=RunningTotal(_of_offer(F.col("amount"))),
+    )
     money = {
         "granted": limit * offers - F.col("old_limits"),
         "shortfall": F.col("targets") - F.col("met_targets") - limit * (offers - met),
         "excess": limit * met - F.col("met_targets"),
     }
-    months = (
-        _changes_among_targets(base, decision, change_record)
-        .groupBy(month_of("change_date").alias("change_month"))
-        .agg(
-            F.sum(offers).alias("cases"),
-            F.sum(offers - met).alias("too_low"),
-            F.sum(met - F.col("exactly")).alias("too_high"),
-            *(F.sum(amounts).cast("decimal(28,2)").alias(name) for name, amounts in money.items()),
-        )
+    months = changes.groupBy(month_of("change_date").alias("change_month")).agg(
+        F.sum(offers).alias("cases"),
+        F.sum(offers - met).alias("too_low"),
+        F.sum(met - F.col("exactly")).alias("too_high"),
+        *(F.sum(amounts).cast("decimal(28,2)").alias(name) for name, amounts in money.items()),
     )
     return months.withColumn("change_month", month_label("change_month"))
 
@@ -218,20 +212,13 @@ def limit_error_corrections(
     A dated change is right if it meets any of the account's targets. The current limit is that of
     the change with the greatest date, then load time, then amount.
     """
-    targets = with_account(base, target_limit().alias("amount"), F.lit(True).alias("right"))
-    targets = targets.where(F.col("amount").isNotNull())
-    changes = (
-        dated(change_record, "change_date", "credit_limit_after", "loaded_at")
-        .where(F.col("credit_limit_after").isNotNull())
-        .groupBy(ACCOUNT, DAY, F.col("credit_limit_after").alias("amount"))
-        .agg(F.max("loaded_at").alias("loaded_at"))
-    )
+    changes = dated(change_record, "change_date", "credit_limit_after", "loaded_at")
     days = (
-        changes.join(targets.distinct(), [ACCOUNT, "amount"], "left")
-        .withColumn("wrong", F.col("right").isNull())
+        _changes_among_targets(base, decision, changes)
+        .withColumn("wrong", F.col("exactly") == 0)
         .groupBy(ACCOUNT, DAY)
         .agg(
-            F.bool_or("right").alias("right"),
+            F.bool_or(~F.col("wrong")).alias("right"),
             F.bool_or("wrong").alias("wrong"),
             F.max(F.struct("loaded_at", "amount", "wrong")).alias("last"),
         )
@@ -246,13 +233,12 @@ def limit_error_corrections(
             F.max_by("last", DAY).alias("current"),
         )
     )
-    eligible = approved_accounts(decision).join(targets.select(ACCOUNT).distinct(), ACCOUNT)
-    return spoiled.join(eligible, ACCOUNT).select(
+    return spoiled.select(
         ACCOUNT,
         "first_wrong_date",
         "corrected_date",
         F.datediff("corrected_date", "first_wrong_date").alias("days_to_correct"),
-        F.col("current.amount").alias("current_limit"),
+        F.col("current.amount").cast("decimal(12,2)").alias("current_limit"),
         F.col("current.wrong").alias("still_wrong"),
     )
 

@@ -13,7 +13,8 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limitwatch.operators.accounts import ACCOUNT, accounts_of, stack, with_account
+from limitwatch.operators.accounts import ACCOUNT, account_column, accounts_of, stack, with_account
+from limitwatch.operators.skew import join_by_account
 from limitwatch.runtime import cut_lineage, written_copy
 from limitwatch.sources.tables import read_tables
 
@@ -76,6 +77,20 @@ def current_account_numbers(account_reissue: DataFrame) -> DataFrame:
     )
 
 
+def under_current_numbers(table: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The table with its account, now called `acct_num`, replaced by the number in use.
+
+    `mapping` comes from `current_account_numbers`. A number caught in a loop stays as it is.
+    """
+    rows = table.withColumnRenamed(account_column(table), ACCOUNT)
+    current = mapping.select(F.col("old_account_number").alias(ACCOUNT), "current_account_number")
+    return (
+        join_by_account(rows, summaries=[current])
+        .withColumn(ACCOUNT, F.coalesce("current_account_number", ACCOUNT))
+        .drop("current_account_number")
+    )
+
+
 def _double_stride(walking: DataFrame, stride: int) -> DataFrame:
     """One pass of `offered_forerunners`.
 

@@ -101,9 +101,9 @@ class Following:
 class AccountSequence:
     """An order of each account's rows.
 
-    The `order` columns tell any two rows of an account apart. `block` is a coarser position that
-    is never null and never falls along that order, such as the day of a timestamp. `hot` comes
-    from `skew.hot_accounts`.
+    Rows that tie in the `order` columns come in any order. `block` is a coarser position that is
+    never null and never falls along that order, such as the day of a timestamp. `hot` comes from
+    `skew.hot_accounts`.
     """
 
     order: Sequence[str]
@@ -112,7 +112,7 @@ class AccountSequence:
 
     def add(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """The rows, which all have an account, with one more column per measure."""
-        if self.hot is None:
+        if self.hot is None or not measures:
             window = Window.partitionBy(ACCOUNT).orderBy(*self.order)
             return rows.withColumns({name: m.within_block(window) for name, m in measures.items()})
 

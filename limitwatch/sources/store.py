@@ -172,10 +172,11 @@ class MergedTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._merge(super().read())
+        layers = super().read()
+        return self._merge(layers) if len(self.folders) > 1 else layers
 
     def upsert(self, changes: DataFrame, **progress: Any) -> None:
-        """Merge `changes` into the table."""
+        """Merge `changes`, which must need no merging among themselves, into the table."""
         if len(self.folders) < self._max_layers:
             self.append(changes, **progress)
         else:

@@ -52,3 +52,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_audited_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The offer list and the four logs, by name."""
     return dict(zip(AUDITED_TABLES, read_tables(spark, data_dir, *AUDITED_TABLES)))
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make the offer list and the four logs available to `spark.sql` under their own names."""
+    for name, table in read_audited_tables(spark, data_dir).items():
+        table.createOrReplaceTempView(name)

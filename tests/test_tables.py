@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from limitwatch.operators.drilldown import run_offer_preview
 from limitwatch.operators.quality import preview_table, preview_tables, run_preview_tables
 from limitwatch.sources.schemas import AUDITED_TABLES
-from limitwatch.sources.tables import SchemaError, conform, read_audited_tables, read_table
-from tests.support import assert_same_rows, bag, table
+from limitwatch.sources.tables import (
+    SchemaError,
+    conform,
+    read_audited_tables,
+    read_table,
+    register_views,
+)
+from tests.support import assert_matches, assert_same_rows, bag, table
 
 
 def test_names_take_their_declared_spelling(spark):
@@ -26,6 +32,12 @@ def test_all_problems_of_a_table_are_named(spark):
         conform(base.withColumn("credit_limit", F.lit(1.5)), "base")
 
 
+def test_tables_can_be_queried_by_name(spark, tangled_dir):
+    register_views(spark, tangled_dir)
+    for name in AUDITED_TABLES:
+        assert_matches(spark.sql(f"SELECT * FROM {name}"), f"FROM {name}", tangled_dir)
+
+
 def test_previews_show_twenty_numbered_rows_of_each_table(spark, sample_dir):
     shown = run_preview_tables(spark, sample_dir)
     assert shown.dtypes == [("table_name", "string"), ("row_no", "int"), ("row_json", "string")]
