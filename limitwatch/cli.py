@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from limitwatch import catalog
@@ -33,7 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in catalog.jobs().items():
+    for name, job in sorted(catalog.jobs().items()):
         _add_job(commands, name, job)
     return parser
 
@@ -45,6 +46,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """
     options = vars(build_parser().parse_args(arguments))
     name, out_dir = options.pop("job"), options.pop("out_dir")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
     job = catalog.jobs()[name]
     if "out_dir" in inspect.signature(job).parameters:

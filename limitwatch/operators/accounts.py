@@ -53,7 +53,12 @@ def offer_columns(base: DataFrame, beside: tuple[str, ...]) -> list[Column]:
     clashes = [name for name in base.columns if name.lower() in beside]
     if clashes:
         raise ValueError(f"rename these columns of base, the report needs their names: {clashes}")
-    return [F.col("`" + name.replace("`", "``") + "`") for name in base.columns]
+    return [column_named(name) for name in base.columns]
+
+
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def stack(*tables: DataFrame) -> DataFrame:

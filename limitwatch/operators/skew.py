@@ -8,13 +8,14 @@ side of an outer join, nor a chain of joins on one key, nor a window.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limitwatch.operators.accounts import ACCOUNT, stack
+from limitwatch.operators.accounts import ACCOUNT, column_named, stack
 from limitwatch.runtime import small_table
 
 # Session settings and their defaults. An account is hot when it gives more rows than one slice
@@ -28,6 +29,8 @@ MAX_HOT_ACCOUNTS = 10_000
 _PROBES_PER_SLICE = 1000
 _COPIES_PER_CHUNK = 10_000
 
+_log = logging.getLogger(__name__)
+
 
 class _Side(NamedTuple):
     rows: DataFrame
@@ -71,6 +74,7 @@ def _hot_accounts(sides: Mapping[int, DataFrame]) -> DataFrame | None:
         .orderBy(F.desc("_hot_slices"))
     )
     found = hot.take(MAX_HOT_ACCOUNTS)
+    _log.info("hot accounts to split: %d", len(found))
     return small_table(spark, found, hot.schema) if found else None
 
 
@@ -128,10 +132,9 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     return (
         rows.where(count > 0)
         .withColumn("_start", F.explode(starts))
-        .withColumn("_lot", F.xxhash64("*"))
-        .repartition("_lot")
+        .repartition(_row_hash(rows, F.col("_start")))
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), chunk_size)))
-        .drop(copies, "_start", "_lot", "_copy")
+        .drop(copies, "_start", "_copy")
     )
 
 
@@ -139,7 +142,7 @@ def _slice(table: DataFrame, side: int, hot: DataFrame) -> DataFrame:
     """Add `_slice`, and a mark on the rows that went to one slice rather than to all."""
     # Exact copies of a row hash alike, so the input partition goes into the hash as well. Unlike
     # a random number or a row counter, it is the same when a lost task is run again.
-    own_slice = F.pmod(F.xxhash64("*", F.spark_partition_id()), "_hot_slices")
+    own_slice = F.pmod(_row_hash(table, F.spark_partition_id()), "_hot_slices")
     dealt = F.col("_hot_side").isNull() | (F.col("_hot_side") == side)
     slices = F.when(dealt, F.array(F.coalesce(own_slice, F.lit(0)))).otherwise(
         F.sequence(F.lit(0), F.col("_hot_slices") - 1)
@@ -152,6 +155,12 @@ def _slice(table: DataFrame, side: int, hot: DataFrame) -> DataFrame:
     )
 
 
+def _row_hash(table: DataFrame, extra: Column) -> Column:
+    """A hash of `extra` and the table's columns, but for maps and variants, which have none."""
+    names = [name for name, kind in table.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(*map(column_named, names), extra)
+
+
 def _join_all(sides: Sequence[_Side], keys: list[str]) -> DataFrame:
     joined = sides[0].rows
     for side in sides[1:]:

@@ -13,6 +13,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection
 from itertools import groupby
@@ -33,6 +34,8 @@ KEPT_COMMITS = 20
 _WRITE_OPTIONS = {"parquet": {}, "csv": csv_files.WRITE_OPTIONS}
 _READ_OPTIONS = {"parquet": {}, "csv": csv_files.READ_OPTIONS}
 
+_log = logging.getLogger(__name__)
+
 
 class StoredTable:
     """A table under `path`, as of its latest commit when it was opened or last written.
@@ -132,6 +135,7 @@ class StoredTable:
         }
         commit_file = f"{number:012d}.json"
         (self._root / "commits").create_text(commit_file, json.dumps(commit, indent=1))
+        _log.info("%s: commit %d, progress %s", self._root.path, number, progress)
         self._commit = commit
         self._made |= {part: number, f"commits/{commit_file}": number}
         self._remove_own_leftovers()

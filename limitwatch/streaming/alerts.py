@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from limitwatch.sources.feeds import read_feed, read_feeds
 from limitwatch.sources.schemas import TABLES
 from limitwatch.sources.tables import read_table
 from limitwatch.streaming.repeats import thin_out_repeats
-from limitwatch.streaming.sinks import DISK_STATE, file_writer, start, table_in
+from limitwatch.streaming.sinks import DISK_STATE, file_writer, start, stream_partitions, table_in
 
 _LIMIT_FEEDS = {
     "decision": ["acct_decision_id", "decision_status"],
@@ -25,10 +27,14 @@ _LIMIT_ALERT = (
 _LETTER_COLUMNS = tuple(TABLES["letter"].required)
 
 
+def held_for_joins(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Cache a fixed table by account, so that no batch has to read or shuffle it again."""
+    return cached(rows.repartition(stream_partitions(rows.sparkSession), ACCOUNT))
+
+
 def distinct_targets(base: DataFrame) -> DataFrame:
-    """Each account's distinct `should_up_to`, partitioned for the join that every batch makes."""
-    targets = with_account(base, target_limit().alias("should_up_to"))
-    return targets.dropna().distinct().repartition(ACCOUNT)
+    """Each offered account's distinct values of `should_up_to`."""
+    return with_account(base, target_limit().alias("should_up_to")).dropna().distinct()
 
 
 def start_limit_alerts(
@@ -40,10 +46,10 @@ def start_limit_alerts(
 ) -> StreamingQuery:
     """Append one alert per account, target and wrong limit, once the account is approved.
 
-    `targets` comes from `distinct_targets` and is best cached. The change may come before or after
-    the approval, by any distance. Both streams are made distinct before they meet, so the join
-    remembers one row per approved account and one per wrong limit, and no alert can come twice.
-    A later correction withdraws nothing.
+    `targets` comes from `distinct_targets`, best `held_for_joins`. The change may come before or
+    after the approval, by any distance. Both streams are made distinct before they meet, so the
+    join remembers one row per approved account and one per wrong limit, and no alert can come
+    twice. A later correction withdraws nothing.
     """
     wrong_limits = (
         thin_out_repeats(with_account(changes, F.col("credit_limit_after").alias("set_limit")))
@@ -70,7 +76,7 @@ def run_stream_limit_mismatch_alerts(
     base = read_table(spark, data_dir, "base")
     folder = f"{output_folder(spark, out_dir, 'stream')}/limit_alerts"
     feeds = read_feeds(spark, data_dir, _LIMIT_FEEDS, folder)
-    with cached(distinct_targets(base)) as targets:
+    with held_for_joins(distinct_targets(base)) as targets:
         start_limit_alerts(targets, *feeds, folder).awaitTermination()
     return read_limit_alerts(spark, folder)
 
@@ -80,7 +86,7 @@ def start_language_alerts(
 ) -> StreamingQuery:
     """Append one alert per wrong-language letter to an offered account. No state is needed.
 
-    `offered` comes from `accounts_of(base)` and is best cached.
+    `offered` comes from `accounts_of(base)`, best `held_for_joins`.
     """
     is_offered = F.col("account_number") == F.col(ACCOUNT)
     wrong = letters.where(is_wrong_language()).join(offered, is_offered)
@@ -101,6 +107,6 @@ def run_stream_wrong_language_alerts(
     base = read_table(spark, data_dir, "base")
     folder = f"{output_folder(spark, out_dir, 'stream')}/language_alerts"
     letters = read_feed(spark, data_dir, "letter", _LETTER_COLUMNS, folder)
-    with cached(accounts_of(base)) as offered:
+    with held_for_joins(accounts_of(base)) as offered:
         start_language_alerts(offered, letters, folder).awaitTermination()
     return read_language_alerts(spark, folder)

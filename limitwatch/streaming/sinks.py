@@ -30,6 +30,7 @@ _LOCAL_FILES = {
         ".FileSystemBasedCheckpointFileManager"
     ),
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
 
 
@@ -38,6 +39,16 @@ def table_in(folder: str) -> str:
     return f"{folder}/table"
 
 
+def stream_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a new stream shuffles into.
+
+    A stream never merges small partitions, so Spark's default of 200 would crawl on one machine.
+    """
+    if runs_locally(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS))
+
+
 def file_writer(rows: DataFrame, folder: str) -> DataStreamWriter:
     """Append to Parquet files. Spark's own log of that folder hides those of unfinished batches."""
     return rows.writeStream.format("parquet").option("path", table_in(folder))
@@ -75,12 +86,9 @@ def start(
 
     `defaults` apply to this stream alone, and only where the session has no setting of its own.
     """
-    defaults = dict(defaults or {})
+    defaults = {_PARTITIONS: str(stream_partitions(spark)), **(defaults or {})}
     if Location(spark, folder).is_local():
         defaults |= _LOCAL_FILES
-    if runs_locally(spark):
-        # A stream never merges its partitions, and Spark's default of 200 would crawl on a laptop.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
     with _STARTING, _filled_in(spark, defaults):

@@ -12,6 +12,14 @@ from limitwatch.sources.schemas import TABLES
 from tests.support import write_tables
 from tests.tangled import tangled_campaign
 
+# The tests run thousands of tiny queries, so planning and compiling cost more than computing.
+QUICK_SMALL_QUERIES = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "1m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,6 +30,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=QUICK_SMALL_QUERIES)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

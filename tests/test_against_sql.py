@@ -1,26 +1,37 @@
 """Every job that has a defining SQL statement returns exactly its columns, types and rows."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from limitwatch import catalog
 from tests.support import AS_IF_HUGE, assert_matches_sql, settings
 
 DEFINED = {name: job for name, job in catalog.jobs().items() if catalog.defining_sql(job)}
-every_defined_job = pytest.mark.parametrize("job", DEFINED.values(), ids=DEFINED)
+# Each campaign's fixture and session settings. One of the dirty campaign's load times does not
+# exist in Toronto, which must make no difference.
+CAMPAIGNS = {
+    "sample_dir": {},
+    "tangled_dir": AS_IF_HUGE | {"spark.sql.session.timeZone": "America/Toronto"},
+    "empty_dir": {},
+}
 
 
-@every_defined_job
-def test_sample_campaign(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), job, sample_dir)
+@pytest.fixture(scope="module", params=CAMPAIGNS)
+def comparisons(request, spark) -> dict[str, Future]:
+    """The selected jobs' comparisons, run side by side because tiny queries leave cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = request.session.items
+    cases = [test.callspec.params for test in tests if test.module is request.module]
+    selected = [case["name"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(job: catalog.Job) -> None:
+        assert_matches_sql(job(spark, data_dir), job, data_dir)
 
-@every_defined_job
-def test_dirty_campaign_with_hot_accounts_split(spark, tangled_dir, job):
-    # One of the load times does not exist in this zone, which must make no difference.
-    with settings(spark, AS_IF_HUGE | {"spark.sql.session.timeZone": "America/Toronto"}):
-        assert_matches_sql(job(spark, tangled_dir), job, tangled_dir)
+    with settings(spark, CAMPAIGNS[request.param]), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, DEFINED[name]) for name in selected}
 
 
-@every_defined_job
-def test_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), job, empty_dir)
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from limitwatch.operators import skew
 from limitwatch.operators.sequences import AccountSequence, Following, Previous, RunningTotal
-from limitwatch.runtime import small_table
+from limitwatch.runtime import cut_lineage, small_table
 from tests.support import AS_IF_HUGE, assert_same_rows, settings
 
 ROWS = 90_000
@@ -57,6 +57,20 @@ def test_offers_without_an_account_are_spread_and_kept(spark):
         assert largest_task_share(joined) < 0.12
 
 
+def test_a_retried_task_deals_its_rows_to_the_same_slices(spark):
+    # A task that is run again may read its rows in another order.
+    hub = spark.range(10).toDF("acct_num")
+    log = cut_lineage(spark.range(600, numPartitions=4).select(F.lit(7).alias("acct_num"), "id"))
+
+    def placement(rows: DataFrame) -> DataFrame:
+        return skew.join_by_account(hub, optional=[rows]).select("id", F.spark_partition_id())
+
+    with settings(spark, LARGE | {skew.ROWS_PER_SLICE: "20"}):
+        assert placement(log).dropna().drop("id").distinct().count() > 10
+        reordered = cut_lineage(log.sortWithinPartitions(F.rand(1)))
+        assert_same_rows(placement(reordered), placement(log))
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_sliced_joins_equal_plain_joins(spark, seed):
     rng = random.Random(seed)

@@ -12,7 +12,15 @@ from limitwatch.sources.feeds import read_feed
 from limitwatch.sources.schemas import LOGS
 from limitwatch.sources.store import StoredTable
 from limitwatch.streaming import alerts, approval_rates, call_feed, overdue_letters, sinks
-from tests.support import assert_matches_sql, assert_same_rows, deliver, stopped_at_commit
+from limitwatch.streaming.repeats import thin_out_repeats
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    bag,
+    deliver,
+    stopped_at_commit,
+    table,
+)
 from tests.tangled import tangled_campaign
 
 MONITORS = {name: job for name, job in catalog.jobs().items() if name.startswith("stream_")}
@@ -90,6 +98,13 @@ def test_a_live_monitor_follows_its_folder_and_leaves_the_session_alone(spark, t
     assert_same_rows(call_feed.read_daily_responders(spark, folder), [(day, 2, 3)])
 
 
+def test_a_flood_of_copies_is_thinned_out_and_no_row_is_lost(spark):
+    rows = [call[:4] for call in CAMPAIGN["call_record"]]
+    thinned = bag(thin_out_repeats(table(spark, "call_record", rows + rows[:1] * 30_000)))
+    assert thinned.keys() == set(rows)
+    assert thinned[rows[0]] < 100
+
+
 def test_a_table_from_another_checkpoint_is_refused(spark, tangled_dir, tmp_path):
     StoredTable(spark, tmp_path / "weekly_rates/table").replace(spark.range(1), batch_id=5)
     with pytest.raises(StreamingQueryException, match="holds batches up to 5"):

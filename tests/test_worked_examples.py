@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from limitwatch import catalog
-from limitwatch.operators import decisions, limits, monitoring
+from limitwatch.operators import decisions, limits, monitoring, skew
 from limitwatch.operators.accounts import account_column
 from limitwatch.sources.tables import read_tables
-from tests.support import assert_same_rows, table, write_tables
+from tests.support import AS_IF_HUGE, assert_same_rows, settings, table, write_tables
 
 
 def jan(day: int) -> date:
@@ -141,14 +141,16 @@ def test_accounts_may_be_text(spark, example_dir):
 
 def test_unknown_offer_columns_are_passed_on_in_their_order(spark, example_dir):
     base, decision, letter, changes = read_tables(spark, example_dir, *monitoring.REPORT_TABLES)
-    base = base.select(F.lit("north").alias("branch.name"), "*", F.lit(0).alias("account_number"))
-    for report in (
-        monitoring.monitoring_report(base, decision, letter, changes),
-        monitoring.monitoring_report_composed(base, decision, letter, changes),
-        limits.limit_mismatches(base, decision, changes),
-    ):
-        assert report.columns[: len(base.columns)] == base.columns
-        assert report.first()[0] == "north"
+    tags = F.create_map(F.lit("channel"), F.lit("mail")).alias("account_number")
+    base = base.select(F.lit("north").alias("branch.name"), "*", tags)
+    with settings(spark, AS_IF_HUGE | {skew.ROWS_PER_SLICE: "1"}):
+        for report in (
+            monitoring.monitoring_report(base, decision, letter, changes),
+            monitoring.monitoring_report_composed(base, decision, letter, changes),
+            limits.limit_mismatches(base, decision, changes),
+        ):
+            assert report.columns[: len(base.columns)] == base.columns
+            assert report.first()[0] == "north"
 
 
 def test_an_offer_column_may_not_take_a_report_column_s_name(spark, example_dir):
