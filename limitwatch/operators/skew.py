@@ -19,10 +19,10 @@ from limitwatch.operators.accounts import ACCOUNT, column_named, stack
 from limitwatch.runtime import small_table
 
 # Session settings and their defaults. An account is hot when it gives more rows than one slice
-# holds. Inputs below the byte size fit into one task, and are not searched for hot accounts.
+# holds. Below the byte size, finding and splitting hot accounts takes longer than it saves.
 ROWS_PER_SLICE = "spark.limitwatch.skew.rowsPerSlice"
 MIN_INPUT_BYTES = "spark.limitwatch.skew.minInputBytes"
-_DEFAULTS = {ROWS_PER_SLICE: 1_000_000, MIN_INPUT_BYTES: 128 * 1024 * 1024}
+_DEFAULTS = {ROWS_PER_SLICE: 1_000_000, MIN_INPUT_BYTES: 512 * 1024 * 1024}
 
 # Bounds the broadcast list of hot accounts. Lesser ones are joined whole, like any other account.
 MAX_HOT_ACCOUNTS = 10_000
