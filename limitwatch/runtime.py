@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from limitwatch.sources.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
@@ -66,6 +68,58 @@ def written_copy(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class Scratch:
+    """Tables that a job needs only while it runs, in a new folder inside the shared one.
+
+    They outlive any executor. Leaving the `with` block removes them, so a result that reads them
+    has to be stored elsewhere first.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark = spark
+        self._folder = Location(spark, output_folder(spark, None, job))
+        self._tables: dict[DataFrame, Location] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def new_path(self) -> str:
+        """A path that nothing uses yet."""
+        return (self._folder / uuid.uuid4().hex).path
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once, and return them as read from their files."""
+        path = self.new_path()
+        rows.write.parquet(path, compression="zstd")
+        stored = self._spark.read.schema(rows.schema).parquet(path)
+        self._tables[stored] = Location(self._spark, path)
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `table` returned, ahead of the rest."""
+        for stored in tables:
+            self._tables.pop(stored).remove()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session, and put them back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while they are used repeatedly. Lost blocks are computed again."""

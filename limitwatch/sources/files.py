@@ -19,6 +19,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full address, which means the same on every machine."""
+        return self._system.makeQualified(self._target).toUri().toASCIIString()
+
     def is_local(self) -> bool:
         return self._system.getUri().getScheme() == "file"
 
