@@ -41,5 +41,7 @@ def defining_sql(job: Job) -> str | None:
     tests hold the jobs to them.
     """
     package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{job.__name__.removeprefix(_PREFIX)}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -90,10 +90,10 @@ class Scratch:
         """A path that nothing uses yet."""
         return (self._folder / uuid.uuid4().hex).path
 
-    def table(self, rows: DataFrame) -> DataFrame:
+    def table(self, rows: DataFrame, split_by: str | None = None) -> DataFrame:
         """Compute `rows` once, and return them as read from their files."""
         path = self.new_path()
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(path, partitionBy=split_by, compression="zstd")
         stored = self._spark.read.schema(rows.schema).parquet(path)
         self._tables[stored] = Location(self._spark, path)
         return stored
