@@ -73,26 +73,28 @@ class Segmenter:
         unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
         # The last score is that of number -1, which stands for no piece at all.
         self._scores = np.float32([*map(scores.get, self.pieces), unknown_score, _NEVER])
-        points, offsets = _code_points(self.pieces)
+        # The beginnings of pieces have keys too, so that a probe can stop at its first miss.
+        numbers = {piece[:size]: -1 for piece in self.pieces for size in range(1, len(piece))}
+        numbers |= {piece: number for number, piece in enumerate(self.pieces)}
+        points, offsets = _code_points(list(numbers))
         lengths = np.diff(offsets)
         self._longest = int(lengths.max())
-        keys = np.zeros(len(self.pieces), np.uint64)
+        keys = np.zeros(len(numbers), np.uint64)
         for at in range(self._longest):
             longer = np.flatnonzero(lengths > at)
             keys[longer] = chain(keys[longer], points[offsets[longer] + at])
         order = np.argsort(keys)
-        self._keys, self._numbers = keys[order], np.append(order, -1)
+        self._keys, self._numbers = keys[order], np.array([*numbers.values()])[order]
 
     def segment(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The numbers of all words' pieces, the last character of each, and the words' offsets."""
         points, offsets = _code_points(words)
         lattice = self._lattice(points, offsets)
-        follows = self._allowed_steps(lattice) if self._by_merging else None
         chosen = np.full(len(points), -1)
         lengths = np.diff(offsets)
         by_length = np.argsort(lengths, kind="stable")
         for equal in np.split(by_length, run_offsets(lengths[by_length])[1:-1]):
-            self._search(lattice, follows, offsets[equal], lengths[equal[0]], chosen)
+            self._search(lattice, offsets[equal], lengths[equal[0]], chosen)
         ends = np.flatnonzero(chosen >= 0)
         return chosen[ends], points[ends], np.searchsorted(ends, offsets)
 
@@ -103,36 +105,24 @@ class Segmenter:
         ends, keys = np.arange(len(points)), np.zeros(len(points), np.uint64)
         for column in range(self._longest):
             keys = chain(keys, points[ends])
-            lattice[ends, column] = self._numbers[find(self._keys, keys)]
-            goes_on = ends + 1 < word_ends[ends]
+            places = find(self._keys, keys)
+            lattice[ends, column] = np.where(places >= 0, self._numbers[places], -1)
+            goes_on = (places >= 0) & (ends + 1 < word_ends[ends])
             ends, keys = ends[goes_on] + 1, keys[goes_on]
         lattice[lattice[:, 0] < 0, 0] = self.unknown
         return lattice
 
-    def _allowed_steps(self, lattice: np.ndarray) -> np.ndarray:
-        """At [i, m, n - 1], whether that lattice piece may follow one of m characters (0: none)."""
-        follows = np.zeros((len(lattice), self._longest + 1, self._longest), bool)
-        follows[:, 0] = True
-        ends, columns = np.nonzero(lattice >= 0)
-        borders = ends - columns - 1
-        for before in range(self._longest):
-            pairs = np.flatnonzero((borders >= 0) & (lattice[borders, before] >= 0))
-            apart = pairs[self._stay_apart(lattice, borders[pairs], before, columns[pairs])]
-            follows[ends[apart], before + 1, columns[apart]] = True
-        return follows
-
     def _stay_apart(
-        self, lattice: np.ndarray, borders: np.ndarray, left_column: int, right_columns: np.ndarray
+        self, lattice: np.ndarray, borders: np.ndarray, before: np.ndarray, after: np.ndarray
     ) -> np.ndarray:
-        """Whether two pieces that meet after `borders` are finished with no merge across it.
+        """Whether the pieces that meet after each border are finished with no merge across it.
 
         The two symbols at the border grow in the order of their stages' scores. They merge if
         together they beat what both sides would do next, where a tie goes to the left.
         """
         left_stages, left_lengths, left_scores = self._last_symbol
         right_stages, right_lengths, right_scores = self._first_symbol
-        left = left_stages[lattice[borders, left_column]]
-        right = right_stages[lattice[borders + right_columns + 1, right_columns]]
+        left, right = left_stages[before], right_stages[after]
         apart, pairs = np.zeros(len(borders), bool), np.arange(len(borders))
         while len(pairs):
             width = left_lengths[left] + right_lengths[right]
@@ -148,23 +138,23 @@ class Segmenter:
         return apart
 
     def _search(
-        self,
-        lattice: np.ndarray,
-        follows: np.ndarray | None,
-        starts: np.ndarray,
-        length: int,
-        chosen: np.ndarray,
+        self, lattice: np.ndarray, starts: np.ndarray, length: int, chosen: np.ndarray
     ) -> None:
-        """Enter the best paths of words of one length in `chosen`, at each piece's last character."""
+        """Enter the best paths of equally long words in `chosen`, where their pieces end."""
         best = np.zeros((len(starts), length + 1))
         back = np.zeros((len(starts), length + 1), np.int16)
         for end in range(1, length + 1):
             reach = min(end, self._longest)
             # The longest piece comes first, and so wins a tie.
-            at, columns = starts[:, None] + end - 1, np.arange(reach - 1, -1, -1)
-            totals = best[:, end - reach : end] + self._scores[lattice[at, columns]]
-            if follows is not None:
-                totals[~follows[at, back[:, end - reach : end], columns]] = _NEVER
+            pieces = lattice[starts + end - 1, reach - 1 :: -1]
+            totals = best[:, end - reach : end] + self._scores[pieces]
+            if self._by_merging:
+                begins = np.arange(end - reach, end)
+                words, steps = np.nonzero((pieces >= 0) & (begins > 0))
+                borders = starts[words] + begins[steps] - 1
+                before = lattice[borders, back[words, begins[steps]] - 1]
+                merges = ~self._stay_apart(lattice, borders, before, pieces[words, steps])
+                totals[words[merges], steps[merges]] = _NEVER
             best[:, end], back[:, end] = totals.max(axis=1), reach - totals.argmax(axis=1)
         words, ends = np.arange(len(starts)), np.full(len(starts), length)
         while len(words):

@@ -31,7 +31,7 @@ from limitwatch.llm.tables import ids_and_texts, read_corpus_table, tokenizer_pa
 from limitwatch.llm.word_memo import Ragged, WordMemo, as_strings
 
 _SPACE = "▁"
-_BYTES_PER_SEARCH = 1 << 16
+_BYTES_PER_SEARCH = 1 << 19
 _IDS_PER_DECODE = 1 << 18
 # Field numbers and codes of the model file, which is a protocol buffer.
 _PIECES_FIELD, _TRAINER_FIELD, _TYPE_FIELD = 1, 2, 3

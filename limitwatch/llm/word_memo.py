@@ -13,12 +13,10 @@ from limitwatch.llm.words import hash_spans, is_space
 
 MAX_MEMO_BYTES = 48 << 20
 
-# The white space that Unicode knows beyond ASCII, and the four ASCII separators.
-_OTHER_SPACE = "\x1c\x1d\x1e\x1f\x85\xa0     　" + "".join(
-    map(chr, range(0x2000, 0x200B))
-)
+# The code points beyond ASCII that Unicode counts as white space.
+_OTHER_SPACE = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _MAY_END_SPACE = is_space(np.arange(256))
-_MAY_END_SPACE[[character.encode()[-1] for character in _OTHER_SPACE]] = True
+_MAY_END_SPACE[[chr(point).encode()[-1] for point in _OTHER_SPACE]] = True
 _PROBE = "It's  one of the\ttests, 12 345.\n\n  Ünd so\r\non... "
 
 Ragged = tuple[np.ndarray, np.ndarray]
