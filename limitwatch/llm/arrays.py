@@ -61,6 +61,14 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(starts_run(*columns)), len(columns[0]))
 
 
+def merge_spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join overlapping spans that are sorted by start: each result's first span, start and stop."""
+    reach = np.maximum.accumulate(stops)
+    is_first = np.ones(len(starts), bool)
+    is_first[1:] = starts[1:] >= reach[:-1]
+    return np.flatnonzero(is_first), starts[is_first], reach[np.roll(is_first, -1)]
+
+
 def hash_order(hashes: np.ndarray) -> np.ndarray:
     """The stable sorting order of 64-bit hashes.
 

@@ -26,6 +26,6 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Total
     return salted.join(merged, [key, "salt"]).drop("salt")
 
 
-def seniority() -> Column:
-    """Orders rows by `doc_id`, null last, and then by their unique number `row`."""
-    return F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "row")
+def seniority(name: str = "doc_id") -> Column:
+    """Orders rows by their id, null last, and then by their unique number `row`."""
+    return F.struct(F.isnull(name).alias("is_unnamed"), name, "row")

@@ -13,6 +13,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def input_version(table: DataFrame) -> str:
+    """A value that changes whenever a file of the table is added, removed or rewritten."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return str(table.select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0])
+
+
 def tokenizer_path(name: str) -> str:
     """The file itself if `name` is absolute, else the file of that name in `$TOKENIZER_DIR`."""
     return os.path.join(os.environ.get("TOKENIZER_DIR", ""), name)

@@ -1,7 +1,7 @@
 """Run array code inside Spark tasks, on pieces of bounded size.
 
 The functions that are handed in take Arrow data and return their result as a sequence of columns,
-in the order of the schema.
+in the order of the schema. No columns at all stand for no rows.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 def _table_maker(spark: SparkSession, schema: Schema) -> Callable[[Columns], pa.Table]:
     supply_library(spark)
     fields = to_arrow_schema(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    return lambda columns: pa.Table.from_arrays(list(columns), schema=fields)
+    return lambda columns: pa.Table.from_arrays([*columns] or [[]] * len(fields), schema=fields)
 
 
 def map_partitions(
