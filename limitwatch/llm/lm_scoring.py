@@ -2,7 +2,7 @@
 
 1. All n-grams are counted in shards, and the counts of counts give the Good-Turing discounts.
 2. Each block is told the counts of its n-grams. For each context, it adds up what the discounts
-   free and what the shorter context gives to the same words. An n-gram that occurs c times adds
+   leave and what the shorter context gives to the same words. An n-gram that occurs c times adds
    one c-th of both each time, so no task needs to see all successors of a context.
 3. The shards total these sums, and their ratio is the backoff weight that makes each context's
    probabilities add up to exactly 1.
@@ -51,6 +51,27 @@ _TEXT_BYTES_PER_SHARD_AND_ORDER = 8 << 20
 _SPECTRUM_SIZE = LARGEST_DISCOUNTED + 3
 _COUNTED = f"{parcels.ADDRESS}, counts binary, entries binary, spectra array<long>"
 
+# All columns of `run_lm_scoring` but the model's own score, for a DuckDB that is given `crc32`.
+BASE_SCORES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 7 = 2 AS held_out,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                         'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), tokens AS (
+    SELECT doc_id, held_out,
+           unnest(regexp_extract_all(text, '[^\x20\x09-\x0D]+') || ['end of text']) AS token
+    FROM texts
+), counts AS (
+    SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
+       (SELECT sum(c) FROM counts)::BIGINT AS train_tokens,
+       sum(log10((coalesce(c, 0) + 1) / (SELECT sum(c) + count(*) + 1 FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token)
+GROUP BY doc_id, held_out
+"""
+
 
 def good_turing_discounts(spectrum: np.ndarray) -> list[float]:
     """Katz's discount for each count from 0 to one past the largest discounted.
@@ -118,40 +139,40 @@ def _discounted_model(counted: DataFrame, folder: str, order: int, n_shards: int
 
 
 def _context_sums(model: KatzModel, block: Block, replies: pa.Table) -> tasks.Columns:
-    """Per context, this block's part of the count `freed` and of the lower probability `taken`."""
+    """Per context, this block's part of the count `kept` and of the lower probability `taken`."""
     grams = Grams.of(block.rows["text"], model.order)
     counts = parcels.answers(replies, "counts", np.int64)
-    freed, taken = np.zeros((2, len(grams.keys)))
+    kept, taken = np.zeros((2, len(grams.keys)))
     positions = grams.predicted()
     lower = model.word_probability(counts[grams.places[0, positions]])
     for level in range(1, model.order):
         count = counts[grams.places[level, positions]]
         positions, lower, count = positions[count > 0], lower[count > 0], count[count > 0]
-        context, given_up = grams.places[level - 1, positions - 1], model.freed(level, count)
-        np.add.at(freed, context, given_up / count)
+        context, discounted = grams.places[level - 1, positions - 1], count - model.freed(level, count)
+        np.add.at(kept, context, discounted / count)
         np.add.at(taken, context, lower / count)
-        lower = (count - given_up) / counts[context]
+        lower = discounted / counts[context]
     used = np.flatnonzero(taken)
-    return parcels.send(block.number, model.n_shards, grams.keys[used], freed[used], taken[used])
+    return parcels.send(block.number, model.n_shards, grams.keys[used], kept[used], taken[used])
 
 
 def _with_backoffs(shard: pa.Table, sums: pa.Table) -> tasks.Columns:
     """Finish a shard: what a context frees goes to the words that it leaves to the shorter one."""
     entries = unpack_entries(shard["entries"][0].as_py())
     contexts, places = distinct_hashes(parcels.contents(sums, "keys", np.uint64))
-    freed, taken = (
-        np.bincount(places, parcels.contents(sums, name, np.float64)) for name in ("freed", "taken")
+    kept, taken = (
+        np.bincount(places, parcels.contents(sums, name, np.float64)) for name in ("kept", "taken")
     )
     at = find(entries["key"].copy(), contexts)
-    untaken = np.maximum(1 - taken, np.finfo(float).eps)
-    entries["backoff"][at] = np.log10(freed / entries["count"][at] / untaken)
+    freed, untaken = np.maximum([1 - kept / entries["count"][at], 1 - taken], np.finfo(float).eps)
+    entries["backoff"][at] = np.log10(freed / untaken)
     return shard["shard"], [pack_entries(entries)]
 
 
 def _summed(blocks: Blocks, counted: DataFrame, model: KatzModel, wave: int, waves: int) -> DataFrame:
     """The sums of one wave of the blocks, with the `wave` of the shard that they are for."""
     replies = counted.where(F.col("wave") == wave).select("shard", "block", "counts")
-    schema = f"{parcels.ADDRESS}, keys binary, freed binary, taken binary"
+    schema = f"{parcels.ADDRESS}, keys binary, kept binary, taken binary"
     some = blocks.where(wave_of("block", waves) == wave)
     sums = some.map_with(replies, partial(_context_sums, model), schema)
     return sums.withColumn("wave", F.col("shard") % waves)
