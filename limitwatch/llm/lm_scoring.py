@@ -233,5 +233,12 @@ def run_lm_scoring(
     held_out = is_held_out(_FOLDS, _HELD_OUT_FOLD)
     folder = f"{output_folder(spark, out_dir, 'language_model')}/katz_model"
     model = train_katz_model(documents.where(~held_out), folder, order)
-    scores = score_documents(documents, model)
-    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
