@@ -7,6 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from limitwatch.runtime import shuffle_partitions
+
+# Salts reach partitions by their hash, so a handful of them would spread unevenly.
+_LEAST_SALTS = 64
+
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
@@ -16,7 +21,7 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Total
     Each group is salted by the column `spread_by` over all shuffle partitions, so only one row
     per salt ever meets in a task. `key` must not be null, and `rows` is read twice.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = max(shuffle_partitions(rows.sparkSession), _LEAST_SALTS)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     parts = salted.groupBy(key, "salt").agg(
         *(total(column).alias(name) for name, (total, column) in totals.items())
