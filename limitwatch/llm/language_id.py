@@ -46,7 +46,7 @@ _N_FEATURES = 1 << _FEATURE_BITS
 _GRAM_BYTES = (2, 3, 4)
 _TEXTS_PER_BATCH = 128
 _FOLDS, _HELD_OUT_FOLD = 4, 2
-_PENALTY, _EPOCHS = 1.0, 10
+_PENALTY, _TOLERANCE, _MAX_EPOCHS = 1.0, 1e-3, 100
 # A win by the machine's full margin of 1 counts as 95% sure.
 _SURENESS_PER_MARGIN = 3.0
 # Keeps letters and every byte beyond ASCII; digits, punctuation and white space become a space.
@@ -80,13 +80,16 @@ def fit_svm(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
     curvature = np.einsum("ij,ij->i", features, features) + slack
     weights, duals = np.zeros(features.shape[1], np.float32), np.zeros(len(signs))
     random = np.random.default_rng(0)
-    for _ in range(_EPOCHS):
+    for _ in range(_MAX_EPOCHS):
+        before = duals.copy()
         for row in random.permutation(len(signs)):
             gradient = signs[row] * (features[row] @ weights) - 1 + slack[row] * duals[row]
             step = max(-duals[row], -gradient / curvature[row])
             if step:
                 duals[row] += step
                 weights += np.float32(step * signs[row]) * features[row]
+        if np.abs(duals - before).max() < _TOLERANCE:
+            break
     return weights
 
 
