@@ -37,8 +37,10 @@ _IDS_PER_DECODE = 1 << 18
 _PIECES_FIELD, _TRAINER_FIELD, _TYPE_FIELD = 1, 2, 3
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
-# Each byte that is not UTF-8 is decoded as one replacement character.
-_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), 0xFFFD)
+# A control id reads as this byte, which UTF-8 never uses, so that no character is spelt across it.
+# It is then dropped, while every other stray byte becomes a replacement character.
+_BREAK, _STRAY = b"\xff", b"\xfe"
+_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDCFF), 0xFFFD) | {0xDCFF: None}
 
 
 def _read_number(message: bytes, at: int) -> tuple[int, int]:
@@ -100,8 +102,10 @@ class PieceCodec:
     def _surfaces(self, id_: int, kind: int) -> tuple[bytes, bytes]:
         """What a piece reads as within a text, and at its start, where a space may be dropped."""
         piece, at_start = self._model.id_to_piece(id_), self._model.decode([id_]).encode()
+        if kind == _CONTROL:
+            return _BREAK, _BREAK
         if kind == _BYTE:
-            return (bytes.fromhex(piece[3:5]),) * 2
+            return (bytes.fromhex(piece[3:5]).replace(_BREAK, _STRAY),) * 2
         return piece.replace(_SPACE, " ").encode() if kind == _NORMAL else at_start, at_start
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -152,11 +156,11 @@ class PieceCodec:
 
     def _spell(self, lists: pa.ListArray) -> list[bytes]:
         ids, offsets = from_lists(lists)
-        is_read = ~np.isnan(ids)
+        ids, offsets = ids[~np.isnan(ids)], offsets_of(~np.isnan(ids))[offsets]
         ids = np.where((ids >= 0) & (ids < len(self._is_control)), ids, self._ids[-1]).astype(int)
-        is_read &= ~self._is_control[ids]
-        ids, offsets = ids[is_read], offsets_of(is_read)[offsets]
-        ids[offsets[:-1][np.diff(offsets) > 0]] += len(self._is_control)
+        visible = np.append(np.flatnonzero(~self._is_control[ids]), len(ids))
+        firsts = visible[np.searchsorted(visible, offsets[:-1])]
+        ids[firsts[firsts < offsets[1:]]] += len(self._is_control)
         data, piece_offsets = to_bytes(self._surfaces_by_place.take(ids))
         return from_bytes(data, piece_offsets[offsets]).to_pylist()
 
