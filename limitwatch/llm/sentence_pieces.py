@@ -7,6 +7,7 @@ and decoding are done here on whole batches, and give what that package gives.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +23,7 @@ from limitwatch.llm.arrays import (
     from_lists,
     offsets_of,
     portions,
-    ranges,
+    sums,
     to_bytes,
     to_lists,
 )
@@ -76,6 +77,18 @@ def _as_text(data: bytes) -> str:
         return data.decode(errors="surrogateescape").translate(_STRAY_BYTES)
 
 
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
+def _borders(pieces: Iterable[str]) -> np.ndarray:
+    """For each pair of bytes, whether it lies between two characters that no piece joins."""
+    is_border = np.arange(1 << 16) & 0xC0 != 0x80
+    spelt = np.frombuffer(_BREAK.join(map(str.encode, pieces)), np.uint8)
+    is_border[_byte_pairs(spelt)] = False
+    return is_border
+
+
 class PieceCodec:
     """A model file's encoder and decoder. Its pieces must lie within words and be of its own."""
 
@@ -94,6 +107,7 @@ class PieceCodec:
         self._segmenter = Segmenter(scores, by_merging=algorithm == _BPE)
         self._ids = np.array([*map(normal.get, self._segmenter.pieces), model.unk_id()])
         self._byte_ids = np.flatnonzero(np.array(kinds) == _BYTE)
+        self._is_border = _borders(normal)
         self._memo = WordMemo(self._encode_words)
         self._is_control = np.array(kinds) == _CONTROL
         surfaces = [self._surfaces(id_, kind) for id_, kind in enumerate(kinds)]
@@ -112,15 +126,24 @@ class PieceCodec:
         """The ids of each text, without begin or end ids."""
         normalised = [self._model.normalize(text) for text in texts.cast(pa.binary()).to_pylist()]
         data, offsets = to_bytes(pa.array(normalised, pa.binary()))
+        cuts = self._word_offsets(data, offsets)
+        ids, word_offsets = self._memo(from_bytes(data, cuts))
+        offsets = word_offsets[np.searchsorted(cuts, offsets)]
+        # A run of unknown characters is one unknown id.
+        unknown = np.flatnonzero(ids == self._model.unk_id())
+        repeats = np.setdiff1d(unknown[1:][np.diff(unknown) == 1], offsets)
+        return to_lists(np.delete(ids, repeats), offsets - np.searchsorted(repeats, offsets))
+
+    def _word_offsets(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Cut where no piece can reach across: before each run of spaces, and at other borders."""
         first, second, third = _SPACE.encode()
         spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces] = True
         is_cut[spaces + 3] = False
+        is_cut[1:-1] |= self._is_border[_byte_pairs(data)]
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        ids, word_offsets = self._memo(from_bytes(data, cuts))
-        return to_lists(ids, word_offsets[np.searchsorted(cuts, offsets)])
+        return np.flatnonzero(is_cut)
 
     def _encode_words(self, words: pa.Array) -> Ragged:
         stretches = portions(to_bytes(words)[1], _BYTES_PER_SEARCH, len(words))
@@ -128,25 +151,17 @@ class PieceCodec:
         return np.concatenate(ids), offsets_of(np.concatenate(lengths))
 
     def _search(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The words' ids and how many each has.
-
-        Unknown characters are spelt in bytes if the model has pieces for that. If not, each run of
-        them is one unknown id.
-        """
+        """The words' ids and how many each has. Unknown characters become bytes if they can."""
         pieces, characters, offsets = self._segmenter.segment(as_strings(words))
+        if not len(self._byte_ids):
+            return self._ids[pieces], np.diff(offsets)
         is_unknown = pieces == self._segmenter.unknown
-        counts = np.ones(len(pieces), np.int64)
         spellings = [chr(character).encode() for character in characters[is_unknown]]
-        if len(self._byte_ids):
-            counts[is_unknown] = [*map(len, spellings)]
-        else:
-            counts[1:][is_unknown[1:] & is_unknown[:-1]] = 0
-            counts[offsets[:-1]] = 1
-        ids = np.repeat(self._ids[pieces], counts)
-        if len(self._byte_ids):
-            spelt = np.frombuffer(b"".join(spellings), np.uint8)
-            ids[np.repeat(is_unknown, counts)] = self._byte_ids[spelt]
-        return ids, np.diff(offsets_of(counts)[offsets])
+        counts = np.ones(len(pieces), np.int64)
+        counts[is_unknown] = [*map(len, spellings)]
+        ids, spelt = np.repeat(self._ids[pieces], counts), np.frombuffer(b"".join(spellings), "u1")
+        ids[np.repeat(is_unknown, counts)] = self._byte_ids[spelt]
+        return ids, sums(counts, offsets)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Control ids and null ids read as nothing."""
