@@ -9,24 +9,21 @@ side of an outer join, nor a chain of joins on one key, nor a window.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limitwatch.operators.accounts import ACCOUNT, column_named, stack
-from limitwatch.runtime import small_table
+from limitwatch.operators.accounts import ACCOUNT, by_account, column_named, stack
+from limitwatch.runtime import shuffle_partitions, small_table, written_copy
 
-# Session settings and their defaults. An account is hot when it gives more rows than one slice
-# holds. Below the byte size, finding and splitting hot accounts takes longer than it saves.
+# A session setting. An account is hot when it gives more rows than one slice holds.
 ROWS_PER_SLICE = "spark.limitwatch.skew.rowsPerSlice"
-MIN_INPUT_BYTES = "spark.limitwatch.skew.minInputBytes"
-_DEFAULTS = {ROWS_PER_SLICE: 1_000_000, MIN_INPUT_BYTES: 512 * 1024 * 1024}
-
-# Bounds the broadcast list of hot accounts. Lesser ones are joined whole, like any other account.
-MAX_HOT_ACCOUNTS = 10_000
-_PROBES_PER_SLICE = 1000
+_DEFAULT_ROWS_PER_SLICE = 1_000_000
+# A list of hot accounts up to this length travels with the plan. A longer one is a written table.
+SHORT_LIST = 10_000
 _COPIES_PER_CHUNK = 10_000
 
 _log = logging.getLogger(__name__)
@@ -35,53 +32,51 @@ _log = logging.getLogger(__name__)
 class _Side(NamedTuple):
     rows: DataFrame
     join_type: str
-    can_repeat: bool
-
-
-def hot_accounts(table: DataFrame) -> DataFrame | None:
-    """The accounts with too many rows for one task, to be given to `mark_hot`; or None."""
-    return _hot_accounts({0: table})
 
 
-def _hot_accounts(sides: Mapping[int, DataFrame]) -> DataFrame | None:
-    """The accounts whose rows, joined across the numbered tables, are too many for one task.
+def hot_accounts(*tables: DataFrame, powers: Sequence[int] | None = None) -> DataFrame | None:
+    """All accounts whose rows, joined across the tables, are too many for one task; or None.
 
-    `_hot_side` is the table that holds most rows of `_hot_account`, and `_hot_slices` the number
-    of tasks it deserves. Sizes are estimated from a thin probe of the key columns. An estimate
-    only decides where rows are processed, never whether they are.
+    They are found from exact counts of the key columns. `powers` says how often each table enters
+    the join, if not once. `_hot_side` is the number of the table that holds most rows of
+    `_hot_account`, and `_hot_slices` the number of tasks it deserves.
     """
-    spark = sides[0].sparkSession
-    if sum(map(_input_bytes, sides.values())) < _setting(spark, MIN_INPUT_BYTES):
-        return None
-    slice_rows = _setting(spark, ROWS_PER_SLICE)
-    share = min(1.0, _PROBES_PER_SLICE / slice_rows)
-    probes = [
-        table.select(ACCOUNT, F.lit(side).alias("side")).sample(share, seed=side)
-        for side, table in sides.items()
-    ]
-    rows = F.col("count") / share
+    spark, sides = tables[0].sparkSession, range(len(tables))
+    slice_rows = int(spark.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
+    keys = stack(*(by_account(table, F.lit(side).alias("side")) for side, table in enumerate(tables)))
+    counts = [F.greatest(F.count_if(F.col("side") == side), F.lit(1)) for side in sides]
+    joined = math.prod(map(F.pow, counts, powers or [1] * len(tables)))
+    most = F.array_max(F.array(*counts))
     hot = (
-        stack(*probes)
-        .groupBy(ACCOUNT, "side")
-        .count()
-        .where(F.col("count") > 1)
-        .groupBy(F.col(ACCOUNT).alias("_hot_account"))
+        keys.groupBy(F.col(ACCOUNT).alias("_hot_account"))
         .agg(
-            F.max_by("side", "count").alias("_hot_side"),
-            F.ceil(F.least(F.product(rows) / slice_rows, F.max(rows))).alias("_hot_slices"),
+            (F.array_position(F.array(*counts), most) - 1).alias("_hot_side"),
+            F.ceil(F.least(joined / slice_rows, most)).alias("_hot_slices"),
+            joined.alias("_joined"),
         )
-        .where(F.col("_hot_slices") > 1)
-        .orderBy(F.desc("_hot_slices"))
+        .where(F.col("_joined") > slice_rows)
+        .drop("_joined")
     )
-    found = hot.take(MAX_HOT_ACCOUNTS)
-    _log.info("hot accounts to split: %d", len(found))
-    return small_table(spark, found, hot.schema) if found else None
+    found = hot.orderBy("_hot_account").take(SHORT_LIST + 1)
+    if not found:
+        return None
+    _log.info("splitting hot accounts, such as %s", found[0][0])
+    return small_table(spark, found, hot.schema) if len(found) <= SHORT_LIST else written_copy(hot)
 
 
 def mark_hot(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    """Add `_hot_side` and `_hot_slices` to the rows; both are null for ordinary accounts."""
+    """Add `_hot_side` and `_hot_slices` to the rows; both are null for ordinary accounts.
+
+    A list too long to broadcast is joined under a salt, so that the marking has no hot key either.
+    """
     same_account = F.col(ACCOUNT).eqNullSafe(F.col("_hot_account"))
-    return rows.join(F.broadcast(hot), same_account, "left").drop("_hot_account")
+    if not hot.inputFiles():
+        return rows.join(F.broadcast(hot), same_account, "left").drop("_hot_account")
+    salts = shuffle_partitions(rows.sparkSession)
+    hot = hot.withColumn("_hot_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    marked = rows.join(hot, same_account & (F.col("_salt") == F.col("_hot_salt")), "left")
+    return marked.drop("_hot_account", "_hot_salt", "_salt")
 
 
 def join_by_account(
@@ -96,29 +91,32 @@ def join_by_account(
 
     `required` tables are inner-joined to the hub and `optional` ones left-joined. The last two
     arguments hold at most one row per account: `summaries` are left-joined, and `among` lists the
-    only accounts wanted.
+    only accounts wanted, to which every table is narrowed before it is joined.
 
     A hot account is cut into slices: the table that holds most of its rows deals them out, and
     the other tables copy theirs to every slice.
     """
     named = F.col(ACCOUNT).isNotNull()
-    sides = [
-        _Side(hub, "hub", can_repeat=True),
-        *([] if among is None else [_Side(among, "left_semi", can_repeat=False)]),
-        *(_Side(table.where(named), "inner", can_repeat=True) for table in required),
-        *(_Side(table.where(named), "left", can_repeat=True) for table in optional),
-        *(_Side(table, "left", can_repeat=False) for table in summaries),
+    repeating = [
+        _Side(hub, "hub"),
+        *(_Side(table.where(named), "inner") for table in required),
+        *(_Side(table.where(named), "left") for table in optional),
     ]
-    hot = _hot_accounts({n: side.rows for n, side in enumerate(sides) if side.can_repeat})
+    if among is not None:
+        repeating = [_Side(rows.join(among, ACCOUNT, "semi"), how) for rows, how in repeating]
+    sides = [*repeating, *(_Side(table, "left") for table in summaries)]
+    hot = hot_accounts(*(side.rows for side in repeating))
     if hot is None:
         return _join_all(sides, [ACCOUNT])
 
+    keys = [ACCOUNT, "_slice"]
     sliced = [side._replace(rows=_slice(side.rows, n, hot)) for n, side in enumerate(sides)]
-    joined = _join_all(sliced, [ACCOUNT, "_slice"])
+    # Slices are small until they are joined. A fixed number of partitions keeps them apart.
+    spread = sliced[0].rows.repartition(shuffle_partitions(hub.sparkSession), *keys)
+    joined = _join_all([sliced[0]._replace(rows=spread), *sliced[1:]], keys)
     # A slice that was dealt no row holds only copies, and must not pass for "no match".
-    marks = [f"_dealt_{n}" for n, side in enumerate(sides) if side.can_repeat]
-    helpers = ["_slice", *(f"_dealt_{n}" for n in range(len(sides)))]
-    return joined.where(F.coalesce(*marks)).drop(*helpers)
+    marks = [f"_dealt_{n}" for n in range(len(sides))]
+    return joined.where(F.coalesce(*marks[: len(repeating)])).drop("_slice", *marks)
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
@@ -132,7 +130,7 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     return (
         rows.where(count > 0)
         .withColumn("_start", F.explode(starts))
-        .repartition(_row_hash(rows, F.col("_start")))
+        .repartition(shuffle_partitions(rows.sparkSession), _row_hash(rows), "_start")
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), chunk_size)))
         .drop(copies, "_start", "_copy")
     )
@@ -140,25 +138,35 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
 
 def _slice(table: DataFrame, side: int, hot: DataFrame) -> DataFrame:
     """Add `_slice`, and a mark on the rows that went to one slice rather than to all."""
-    # Exact copies of a row hash alike, so the input partition goes into the hash as well. Unlike
-    # a random number or a row counter, it is the same when a lost task is run again.
-    own_slice = F.pmod(_row_hash(table, F.spark_partition_id()), "_hot_slices")
+    # Rows are dealt in turn, so that exact copies part too. Sorting them first makes the turns the
+    # same when a lost task is run again and reads its rows in another order.
+    is_own = F.col("_hot_side") == side
+    in_turn = (
+        mark_hot(table, hot)
+        .sortWithinPartitions(F.when(is_own, F.col(ACCOUNT)), F.when(is_own, _row_hash(table)))
+        .withColumn("_turn", F.monotonically_increasing_id() + F.hash(F.spark_partition_id()))
+    )
+    own_slice = F.pmod("_turn", "_hot_slices")
     dealt = F.col("_hot_side").isNull() | (F.col("_hot_side") == side)
     slices = F.when(dealt, F.array(F.coalesce(own_slice, F.lit(0)))).otherwise(
         F.sequence(F.lit(0), F.col("_hot_slices") - 1)
     )
     return (
-        mark_hot(table, hot)
-        .select("*", slices.alias("_slice"), F.when(dealt, True).alias(f"_dealt_{side}"))
+        in_turn.select("*", slices.alias("_slice"), F.when(dealt, True).alias(f"_dealt_{side}"))
         .withColumn("_slice", F.explode("_slice"))
-        .drop("_hot_side", "_hot_slices")
+        .drop("_hot_side", "_hot_slices", "_turn")
     )
 
 
-def _row_hash(table: DataFrame, extra: Column) -> Column:
-    """A hash of `extra` and the table's columns, but for maps and variants, which have none."""
-    names = [name for name, kind in table.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.xxhash64(*map(column_named, names), extra)
+def _row_hash(table: DataFrame) -> Column:
+    """A hash of the table's columns. Maps and variants, which have none, go in as text."""
+    return F.xxhash64(
+        *(
+            column_named(name).cast("string") if "map<" in kind or "variant" in kind
+            else column_named(name)
+            for name, kind in table.dtypes
+        )
+    )
 
 
 def _join_all(sides: Sequence[_Side], keys: list[str]) -> DataFrame:
@@ -166,13 +174,3 @@ def _join_all(sides: Sequence[_Side], keys: list[str]) -> DataFrame:
     for side in sides[1:]:
         joined = joined.join(side.rows, keys, side.join_type)
     return joined
-
-
-def _setting(spark: SparkSession, key: str) -> int:
-    return int(spark.conf.get(key, str(_DEFAULTS[key])))
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the files behind a DataFrame. Spark reports unknown sizes as huge."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))

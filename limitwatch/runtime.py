@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from limitwatch.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_ACTIONS = 8
 
 Item = TypeVar("Item")
@@ -29,6 +30,16 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions for a shuffle whose small partitions Spark will not merge.
+
+    Spark's default of 200 would then crawl on one machine.
+    """
+    if runs_locally(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
 

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Remove this session's checkpoints once no DataFrame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -18,6 +18,7 @@ QUICK_SMALL_QUERIES = {
     "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.sql.ui.explainMode": "simple",
     "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
 
 
@@ -40,6 +41,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A campaign of 15,000 offers with the usual amount of dirt."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -26,7 +26,6 @@ Rows = Sequence[tuple]
 
 # Every account with a handful of rows counts as hot, and no join is broadcast on its size alone.
 AS_IF_HUGE = {
-    skew.MIN_INPUT_BYTES: "0",
     skew.ROWS_PER_SLICE: "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
@@ -110,21 +109,6 @@ def assert_matches_sql(result: DataFrame, job: catalog.Job, data_dir: str) -> No
     assert_matches(result, catalog.defining_sql(job), data_dir)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class Stopped(RuntimeError):
     """Stands in for a job being killed."""
 

@@ -5,7 +5,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from limitwatch import catalog
-from tests.support import AS_IF_HUGE, assert_matches_sql, settings
+from limitwatch.runtime import session_settings
+from tests.support import AS_IF_HUGE, assert_matches_sql
 
 DEFINED = {name: job for name, job in catalog.jobs().items() if catalog.defining_sql(job)}
 # Each campaign's fixture and session settings. One of the dirty campaign's load times does not
@@ -28,7 +29,7 @@ def comparisons(request, spark) -> dict[str, Future]:
     def compare(job: catalog.Job) -> None:
         assert_matches_sql(job(spark, data_dir), job, data_dir)
 
-    with settings(spark, CAMPAIGNS[request.param]), ThreadPoolExecutor(4) as pool:
+    with session_settings(spark, CAMPAIGNS[request.param]), ThreadPoolExecutor(4) as pool:
         return {name: pool.submit(compare, DEFINED[name]) for name in selected}
 
 

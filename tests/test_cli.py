@@ -7,14 +7,15 @@ import pytest
 from limitwatch import catalog, cli, runtime, session
 from limitwatch.operators.estimates import run_audit_sample
 from limitwatch.plans.publish import published_report
+from limitwatch.runtime import session_settings
 from limitwatch.sources.store import StoredTable
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
 def main(spark):
     # The command line joins the tests' session; this takes its settings out again afterwards.
-    with settings(spark, session.SQL_DEFAULTS):
+    with session_settings(spark, session.SQL_DEFAULTS):
         yield cli.main
 
 

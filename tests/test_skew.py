@@ -2,14 +2,16 @@
 
 import random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from limitwatch.operators import skew
 from limitwatch.operators.sequences import AccountSequence, Following, Previous, RunningTotal
-from limitwatch.runtime import cut_lineage, small_table
-from tests.support import AS_IF_HUGE, assert_same_rows, settings
+from limitwatch.runtime import cut_lineage, session_settings, small_table
+from tests.support import AS_IF_HUGE, assert_same_rows
 
 ROWS = 90_000
 LARGE = AS_IF_HUGE | {
@@ -32,18 +34,34 @@ def with_a_hot_third(spark, account: int | None) -> DataFrame:
     )
 
 
-def test_small_files_are_not_searched(spark, sample_dir):
-    calls = spark.read.parquet(f"{sample_dir}/call_record.parquet")
-    with settings(spark, {skew.ROWS_PER_SLICE: "1000"}):
-        assert skew.hot_accounts(calls) is None
-        with settings(spark, {skew.MIN_INPUT_BYTES: "0"}):
-            assert skew.hot_accounts(calls).count() == 1
+def test_hot_accounts_are_found_by_their_exact_size_however_many_they_are(spark):
+    def rows_each(count: int) -> DataFrame:
+        return spark.range(count * 12_000).select((F.col("id") % 12_000).alias("acct_num"))
+
+    with session_settings(spark, {skew.ROWS_PER_SLICE: "4"}):
+        assert skew.hot_accounts(rows_each(2), rows_each(2)) is None
+        assert skew.hot_accounts(rows_each(2), rows_each(3)).count() == 12_000 > skew.SHORT_LIST
+        joined = skew.join_by_account(rows_each(2), optional=[rows_each(3)])
+        assert_same_rows(joined, rows_each(6))
+
+
+def test_an_account_that_is_large_only_once_joined_is_spread_by_default(spark):
+    logs = [spark.range(300).select(F.lit(7).alias("acct_num"), F.col("id").alias(c)) for c in "abc"]
+    hub = spark.range(10, numPartitions=1).toDF("acct_num")
+    assert largest_task_share(skew.join_by_account(hub, optional=logs)) < 0.3
+
+
+def test_millions_of_equal_rows_in_one_file_are_spread_by_default(spark, tmp_path):
+    pq.write_table(pa.table({"acct_num": pa.repeat(7, 4_000_000)}), tmp_path / "log.parquet")
+    log = spark.read.parquet(str(tmp_path))
+    hub = spark.range(10, numPartitions=1).toDF("acct_num")
+    assert largest_task_share(skew.join_by_account(hub, optional=[log])) <= 0.51
 
 
 @pytest.mark.parametrize("role", ["required", "optional"])
 def test_a_hot_account_in_a_log_is_spread(spark, role):
     hub = spark.range(ROWS).toDF("acct_num")
-    with settings(spark, LARGE):
+    with session_settings(spark, LARGE):
         joined = skew.join_by_account(hub, **{role: [with_a_hot_third(spark, 7)]})
         assert joined.where("acct_num = 7").count() == ROWS // 3 + 1
         assert largest_task_share(joined) < 0.12
@@ -51,7 +69,7 @@ def test_a_hot_account_in_a_log_is_spread(spark, role):
 
 def test_offers_without_an_account_are_spread_and_kept(spark):
     log = spark.range(ROWS).toDF("acct_num")
-    with settings(spark, LARGE):
+    with session_settings(spark, LARGE):
         joined = skew.join_by_account(with_a_hot_third(spark, None), optional=[log])
         assert joined.count() == ROWS
         assert largest_task_share(joined) < 0.12
@@ -65,7 +83,7 @@ def test_a_retried_task_deals_its_rows_to_the_same_slices(spark):
     def placement(rows: DataFrame) -> DataFrame:
         return skew.join_by_account(hub, optional=[rows]).select("id", F.spark_partition_id())
 
-    with settings(spark, LARGE | {skew.ROWS_PER_SLICE: "20"}):
+    with session_settings(spark, LARGE | {skew.ROWS_PER_SLICE: "20"}):
         assert placement(log).dropna().drop("id").distinct().count() > 10
         reordered = cut_lineage(log.sortWithinPartitions(F.rand(1)))
         assert_same_rows(placement(reordered), placement(log))
@@ -89,7 +107,7 @@ def test_sliced_joins_equal_plain_joins(spark, seed):
         return rows
 
     sides = {"optional": [first, second], "summaries": [summary]}
-    with settings(spark, AS_IF_HUGE):
+    with session_settings(spark, AS_IF_HUGE):
         assert_same_rows(skew.join_by_account(hub, **sides), left_joined(hub))
         assert_same_rows(
             skew.join_by_account(hub, required=[inner], among=wanted, **sides),
@@ -99,7 +117,7 @@ def test_sliced_joins_equal_plain_joins(spark, seed):
 
 def test_repeated_rows_are_exact_and_spread(spark):
     counts = {"none": 0, "one": 1, "chunk": 10_000, "chunk and one": 10_001, "huge": 1_234_567}
-    with settings(spark, LARGE):
+    with session_settings(spark, LARGE):
         rows = skew.repeat_rows(small_table(spark, counts.items(), "name string, n bigint"), "n")
         assert rows.columns == ["name"]
         assert dict(rows.groupBy("name").count().collect()) | {"none": 0} == counts
@@ -109,7 +127,7 @@ def test_repeated_rows_are_exact_and_spread(spark):
 def test_a_hot_account_s_sequence_is_scanned_in_blocks(spark):
     rows = spark.range(ROWS).select(F.lit(7).alias("acct_num"), F.col("id").alias("at"))
     at = F.col("at")
-    with settings(spark, LARGE):
+    with session_settings(spark, LARGE):
         sequence = AccountSequence(["at"], F.floor(at / 500), skew.hot_accounts(rows))
         scanned = sequence.add(rows, sum=RunningTotal(at), before=Previous(at), after=Following(at))
         expected = [

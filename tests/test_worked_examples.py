@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from limitwatch import catalog
 from limitwatch.operators import decisions, limits, monitoring, skew
 from limitwatch.operators.accounts import account_column
+from limitwatch.runtime import session_settings
 from limitwatch.sources.tables import read_tables
-from tests.support import AS_IF_HUGE, assert_same_rows, settings, table, write_tables
+from tests.support import AS_IF_HUGE, assert_same_rows, table, write_tables
 
 
 def jan(day: int) -> date:
@@ -143,7 +144,7 @@ def test_unknown_offer_columns_are_passed_on_in_their_order(spark, example_dir):
     base, decision, letter, changes = read_tables(spark, example_dir, *monitoring.REPORT_TABLES)
     tags = F.create_map(F.lit("channel"), F.lit("mail")).alias("account_number")
     base = base.select(F.lit("north").alias("branch.name"), "*", tags)
-    with settings(spark, AS_IF_HUGE | {skew.ROWS_PER_SLICE: "1"}):
+    with session_settings(spark, AS_IF_HUGE | {skew.ROWS_PER_SLICE: "1"}):
         for report in (
             monitoring.monitoring_report(base, decision, letter, changes),
             monitoring.monitoring_report_composed(base, decision, letter, changes),
