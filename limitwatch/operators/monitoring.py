@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from limitwatch.functions.checks import (
     flag,
     holds,
     is_approved,
+    is_decided,
     is_notified,
     is_wrong_language,
     is_wrong_limit,
 )
-from limitwatch.operators.accounts import ACCOUNT, by_account, offer_columns
+from limitwatch.operators.accounts import ACCOUNT, by_account, offer_columns, stack
 from limitwatch.operators.letters import (
     DECISION_COLUMNS,
     LETTER_COLUMNS,
@@ -21,7 +24,7 @@ from limitwatch.operators.letters import (
     is_missing_by_month,
 )
 from limitwatch.operators.limits import limit_flags
-from limitwatch.operators.skew import join_by_account, repeat_rows
+from limitwatch.operators.skew import hot_accounts, join_by_account, mark_hot, repeat_rows
 from limitwatch.sources.tables import read_tables
 
 REPORT_TABLES = ("base", "decision", "letter", "change_record")
@@ -69,54 +72,109 @@ def run_monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring_report(*read_tables(spark, data_dir, *REPORT_TABLES))
 
 
-def _tally(fault: Column, otherwise: str | None) -> Column:
-    """Aggregate: how many of a check's rows carry the flag '1', and how many the other value."""
-    flagged = F.count_if(fault)
-    return F.array(
-        F.struct(F.lit("1").alias("flag"), flagged.alias("rows")),
-        F.struct(F.lit(otherwise).alias("flag"), (F.count("*") - flagged).alias("rows")),
+def _tally(
+    listed: Column, fault: Column, otherwise: str | None, count: Callable[[Column], Column]
+) -> Column:
+    """How many of a list's rows carry the flag '1' and how many the other value; null if none."""
+    n_listed, n_flagged = count(listed), count(listed & fault)
+    counts = F.array(
+        F.struct(F.lit("1").alias("flag"), n_flagged.alias("rows")),
+        F.struct(F.lit(otherwise).alias("flag"), (n_listed - n_flagged).alias("rows")),
     )
+    return F.when(n_listed > 0, counts)
 
 
-def monitoring_report_composed(
+def _letter_tallies(listed: Column, count: Callable[[Column], Column]) -> list[Column]:
+    return [
+        _tally(listed, is_missing_by_month(), None, count).alias("missing_letter_flag"),
+        _tally(listed, is_wrong_language(), "0", count).alias("wrong_letter_flag"),
+    ]
+
+
+def _tallied_in_place(
     base: DataFrame, decision: DataFrame, letter: DataFrame, change_record: DataFrame
 ) -> DataFrame:
-    """Every offer with its decisions and letters, joined by account to the three flag lists.
-
-    The lists are `limit_flags`, `missing_letter_flags` and `wrong_letter_flags`. Unlike
-    `monitoring_report`, letters are judged by month, flags can be null, and a flag may stem from
-    another of the account's rows: one decision with n letters gives n cubed rows.
+    """Offers, decisions and letters with the three tallies, for accounts that fit into a task.
 
-    The lists are reduced to counts per account, and rows are only multiplied out in the last
-    step, which spreads them evenly over the cluster.
+    One join of the four tables holds every list: its rows of an account's first letter are those
+    of the limit list, and its rows of the first change those of the letter lists.
     """
-    offer = offer_columns(base, beside=(*_LOG_COLUMNS, *FLAG_COLUMNS))
-    limit_tallies = (
-        limit_flags(base, decision, change_record)
-        .groupBy(F.col("acc").alias(ACCOUNT))
-        .agg(_tally(F.col("mismatch_flag") == "1", None).alias("mismatch_flag"))
-    )
-    letter_tallies = (
-        decided_letters(base, decision, letter)
-        .groupBy(ACCOUNT)
-        .agg(
-            _tally(is_missing_by_month(), None).alias("missing_letter_flag"),
-            _tally(is_wrong_language(), "0").alias("wrong_letter_flag"),
-        )
+    account = Window.partitionBy(ACCOUNT)
+    is_further = F.row_number().over(account.orderBy(ACCOUNT)) > 1
+    letters = by_account(letter, *LETTER_COLUMNS).withColumn("_further_letter", is_further)
+    changes = by_account(change_record, "credit_limit_after").withColumn("_further_change", is_further)
+    first_letter, first_change = (~holds(F.col(f"_further_{log}")) for log in ("letter", "change"))
+
+    def count(condition: Column) -> Column:
+        return F.count(F.when(condition, True)).over(account)
+
+    limits = _tally(first_letter & is_approved(), is_wrong_limit(), None, count)
+    return (
+        base.join(by_account(decision, *DECISION_COLUMNS), ACCOUNT, "left")
+        .join(letters, ACCOUNT, "left")
+        .join(changes, ACCOUNT, "left")
+        .select("*", limits.alias("mismatch_flag"), *_letter_tallies(first_change & is_decided(), count))
+        .where(first_change)
     )
-    rows = join_by_account(
+
+
+def _tallied_apart(
+    base: DataFrame, decision: DataFrame, letter: DataFrame, change_record: DataFrame
+) -> DataFrame:
+    """The same rows for accounts of any size: each list is joined in slices and then counted."""
+    every_row = F.lit(True)
+    limits = _tally(every_row, F.col("mismatch_flag") == "1", None, F.count_if)
+    limit_list = limit_flags(base, decision, change_record).withColumnRenamed("acc", ACCOUNT)
+    letter_list = decided_letters(base, decision, letter)
+    return join_by_account(
         base,
         optional=[by_account(decision, *DECISION_COLUMNS), by_account(letter, *LETTER_COLUMNS)],
-        summaries=[limit_tallies, letter_tallies],
+        summaries=[
+            limit_list.groupBy(ACCOUNT).agg(limits.alias("mismatch_flag")),
+            letter_list.groupBy(ACCOUNT).agg(*_letter_tallies(every_row, F.count_if)),
+        ],
     )
+
+
+def _with_copies(tallied: DataFrame, offer: list[Column]) -> DataFrame:
+    """Each row once per combination of flags, with the number of `_copies` that it stands for."""
     copies = F.lit(1)
     for name in FLAG_COLUMNS:
         entries = F.coalesce(F.col(name)["rows"], F.lit(1))
-        rows = rows.withColumn(name, F.explode_outer(name)).where(entries > 0)
+        tallied = tallied.withColumn(name, F.explode_outer(name)).where(entries > 0)
         copies = copies * entries
     flags = [F.col(name)["flag"].alias(name) for name in FLAG_COLUMNS]
-    counted = rows.select(*offer, *_LOG_COLUMNS, *flags, copies.alias("_copies"))
-    return repeat_rows(counted, "_copies")
+    return tallied.select(*offer, *_LOG_COLUMNS, *flags, copies.alias("_copies"))
+
+
+def monitoring_report_composed(
+    base: DataFrame, decision: DataFrame, letter: DataFrame, change_record: DataFrame
+) -> DataFrame:
+    """Every offer with its decisions and letters, joined by account to the three flag lists.
+
+    The lists are `limit_flags`, `missing_letter_flags` and `wrong_letter_flags`. Unlike
+    `monitoring_report`, letters are judged by month, flags can be null, and a flag may stem from
+    another of the account's rows: one decision with n letters gives n cubed rows.
+
+    The lists are reduced to counts per account, and rows are only multiplied out in the last step.
+    Ordinary accounts take one shuffle of each table. Hot ones are spread over the cluster.
+    """
+    offer = offer_columns(base, beside=(*_LOG_COLUMNS, "credit_limit_after", *FLAG_COLUMNS))
+    tables = [
+        base,
+        by_account(decision, *DECISION_COLUMNS),
+        by_account(letter, *LETTER_COLUMNS),
+        by_account(change_record, "credit_limit_after"),
+    ]
+    parts = []
+    if (hot := hot_accounts(*tables, powers=(4, 4, 3, 1))) is not None:
+        marked = [mark_hot(table, hot).drop("_hot_slices") for table in tables]
+        tables = [table.where("_hot_side IS NULL").drop("_hot_side") for table in marked]
+        large = [table.where("_hot_side IS NOT NULL").drop("_hot_side") for table in marked]
+        parts.append(repeat_rows(_with_copies(_tallied_apart(*large), offer), "_copies"))
+    copy = F.explode(F.array_repeat(F.lit(True), F.col("_copies").cast("int")))
+    ordinary = _with_copies(_tallied_in_place(*tables), offer).withColumn("_copies", copy)
+    return stack(ordinary.drop("_copies"), *parts)
 
 
 def run_monitoring_report_composed(spark: SparkSession, data_dir: str) -> DataFrame:

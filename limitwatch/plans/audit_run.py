@@ -7,14 +7,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limitwatch.operators import decisions, letters, limits, monitoring, response
+from limitwatch.operators.accounts import account_column
 from limitwatch.operators.quality import preview_table
-from limitwatch.runtime import output_folder, side_by_side, small_table
+from limitwatch.operators.skew import hot_accounts
+from limitwatch.runtime import cached, output_folder, shuffle_partitions, side_by_side, small_table
 from limitwatch.sources.store import StoredTable
 from limitwatch.sources.tables import read_audited_tables, table_path
 
@@ -40,6 +43,27 @@ def _input_stamp(spark: SparkSession, data_dir: str, names: Iterable[str]) -> in
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
+@contextmanager
+def partitioned_by_account(tables: dict[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
+    """Shuffle each table by account once and hold it, so that no join shuffles it again.
+
+    A table with a hot account stays as it is, since each join has to slice that account anyway.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    with ExitStack() as held:
+
+        def hold(table: DataFrame) -> DataFrame:
+            account = account_column(table)
+            if hot_accounts(table) is not None:
+                return table
+            rows = held.enter_context(cached(table.repartition(shuffle_partitions(spark), account)))
+            # Spark plans with the layout of a cached table only once it has been computed.
+            rows.count()
+            return rows
+
+        yield dict(zip(tables, side_by_side(spark, hold, tables.values())))
+
+
 def run_campaign_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the nine audit reports, store each in full, and return the manifest.
 
@@ -68,9 +92,12 @@ def run_campaign_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     def deliver() -> DataFrame:
         side_by_side(spark, store_preview, tables)
         counts: dict[str, int] = {}
-        while missing := [name for name in RESULTS if name not in counts]:
-            ready = [name for name in missing if available.keys() >= set(RESULTS[name][1])]
-            counts.update(side_by_side(spark, store_result, ready))
+        joined = {name: tables[name] for name in monitoring.REPORT_TABLES}
+        with partitioned_by_account(joined) as partitioned:
+            available.update(partitioned)
+            while missing := [name for name in RESULTS if name not in counts]:
+                ready = [name for name in missing if available.keys() >= set(RESULTS[name][1])]
+                counts.update(side_by_side(spark, store_result, ready))
         return small_table(spark, counts.items(), _MANIFEST).coalesce(1)
 
     return store("manifest", deliver).read()
