@@ -9,6 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NO_MONTH = "none"
+# What the logs hold in place of an unknown date: this day or an earlier one.
+LAST_PLACEHOLDER_DATE = "1970-01-01"
+
 
 def month_of(date: Column | str) -> Column:
     """The first day of the date's month."""
@@ -22,4 +26,4 @@ def month_label(date: Column | str) -> Column:
 
 def month_folder(date: Column | str) -> Column:
     """The month to store a row under: its `month_label`, or 'none' without a date."""
-    return F.coalesce(month_label(date), F.lit("none"))
+    return F.coalesce(month_label(date), F.lit(NO_MONTH))

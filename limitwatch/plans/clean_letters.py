@@ -9,7 +9,7 @@ from limitwatch.functions import codes
 from limitwatch.functions.checks import holds
 from limitwatch.functions.text import respell
 from limitwatch.operators.accounts import stack
-from limitwatch.runtime import cut_lineage, output_folder
+from limitwatch.runtime import Scratch, output_folder
 from limitwatch.sources.store import StoredTable
 from limitwatch.sources.tables import read_table
 
@@ -39,11 +39,13 @@ def run_standardize_letters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store a clean letter table and a quarantine of unusable letters; return both together."""
-    letters = cut_lineage(standardize_letters(read_table(spark, data_dir, "letter")))
+    letter = read_table(spark, data_dir, "letter")
     out_dir = output_folder(spark, out_dir, "clean_letters")
     accepted = F.col("reject_reason").isNull()
     clean = StoredTable(spark, f"{out_dir}/clean_letters")
     quarantine = StoredTable(spark, f"{out_dir}/rejected_letters")
-    quarantine.replace(letters.where(~accepted))
-    clean.replace(letters.where(accepted).drop("reject_reason"))
+    with Scratch(spark, "letters") as scratch:
+        letters = scratch.table(standardize_letters(letter))
+        quarantine.replace(letters.where(~accepted))
+        clean.replace(letters.where(accepted).drop("reject_reason"))
     return stack(clean.read(), quarantine.read())

@@ -1,7 +1,6 @@
 """Work lists for the print shop and the mailing team, as CSV files with headers.
 
-A new export takes the place of the previous one in a single step. `StoredTable.folders` names the
-folders to hand over.
+A new export takes the place of the previous one, so a list's folder can be handed over as it is.
 """
 
 from __future__ import annotations
@@ -13,14 +12,15 @@ from limitwatch.functions import codes
 from limitwatch.functions.checks import holds, is_wrong_language, right_template, target_limit
 from limitwatch.operators.account_days import DAY, dated
 from limitwatch.operators.accounts import ACCOUNT, accounts_of, by_account, latest_offers, stack
-from limitwatch.runtime import cut_lineage, output_folder
+from limitwatch.runtime import Scratch, output_folder
+from limitwatch.sources.published import PublishedTable
 from limitwatch.sources.store import StoredTable
 from limitwatch.sources.tables import read_table, read_tables
 
 
-def _export(rows: DataFrame, path: str, split_by: str) -> DataFrame:
+def _export(rows: DataFrame, out_dir: str, name: str, split_by: str) -> DataFrame:
     """Write one folder per value of a column, and return the rows as read back from the files."""
-    table = StoredTable(rows.sparkSession, path, split_by=split_by, file_format="csv")
+    table = PublishedTable(rows.sparkSession, out_dir, name, split_by, file_format="csv")
     # Rebalancing gives a small folder one file and still spreads a large one over many tasks.
     table.replace(rows.hint("rebalance", split_by))
     return table.read()
@@ -55,7 +55,7 @@ def run_export_resend_list(
 ) -> DataFrame:
     """Export the letters to print again in the right language, one folder per language."""
     owed = resend_list(read_table(spark, data_dir, "letter"))
-    return _export(owed, f"{output_folder(spark, out_dir, 'resend')}/resend_list", "language")
+    return _export(owed, output_folder(spark, out_dir, "resend"), "resend_list", "language")
 
 
 def non_responders(base: DataFrame, call_record: DataFrame, decision: DataFrame) -> DataFrame:
@@ -83,8 +83,9 @@ def run_export_reminder_list(
     """
     tables = read_tables(spark, data_dir, "base", "call_record", "decision")
     out_dir = output_folder(spark, out_dir, "reminder")
-    silent = cut_lineage(non_responders(*tables))
     is_usable = F.col("problem").isNull()
-    StoredTable(spark, f"{out_dir}/unusable_offers").replace(silent.where(~is_usable))
-    reminders = silent.where(is_usable).drop("credit_limit", "problem")
-    return _export(reminders, f"{out_dir}/reminder_list", "offer_date")
+    with Scratch(spark, "non_responders") as scratch:
+        silent = scratch.table(non_responders(*tables))
+        StoredTable(spark, f"{out_dir}/unusable_offers").replace(silent.where(~is_usable))
+        reminders = silent.where(is_usable).drop("credit_limit", "problem")
+        return _export(reminders, out_dir, "reminder_list", "offer_date")

@@ -2,36 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import operator
+from collections.abc import Collection, Sequence
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limitwatch.functions.dates import month_folder
+from limitwatch.functions.dates import NO_MONTH, month_folder
 from limitwatch.operators.account_audit import FAULTS
-from limitwatch.operators.accounts import ACCOUNT
-from limitwatch.operators.monitoring import run_monitoring_report
-from limitwatch.runtime import output_folder
-from limitwatch.sources.store import StoredTable
+from limitwatch.operators.accounts import ACCOUNT, accounts_of
+from limitwatch.operators.monitoring import REPORT_TABLES, monitoring_report
+from limitwatch.runtime import Scratch, output_folder
+from limitwatch.sources.published import PublishedTable
+from limitwatch.sources.tables import read_tables
 
 
-def published_report(spark: SparkSession, out_dir: str) -> StoredTable:
+def published_report(spark: SparkSession, out_dir: str) -> PublishedTable:
     """The published table. Rows without a decision date are in the month 'none'."""
-    return StoredTable(spark, f"{out_dir}/published_report", split_by="decision_month")
+    return PublishedTable(spark, out_dir, "published_report", "decision_month")
 
 
-def publish_report(report: DataFrame, out_dir: str, months: Collection[str] | None = None) -> None:
+def _is_decided_in(month: str) -> Column:
+    first, day = F.lit(date.fromisoformat(f"{month}-01")), F.col("decision_date")
+    return (day >= first) & (day < F.add_months(first, 1))
+
+
+def report_covering(
+    tables: Sequence[DataFrame], months: Collection[str] | None, scratch: Scratch
+) -> DataFrame:
+    """A report with all rows of these months, from as little of the `REPORT_TABLES` as can be.
+
+    Dated months need only their own decisions, and the other rows of those accounts. The month
+    'none' has every undecided offer, and so needs everything.
+    """
+    if months is None or NO_MONTH in months:
+        return monitoring_report(*tables)
+    base, decision, *others = tables
+    decision = decision.where(reduce(operator.or_, map(_is_decided_in, months), F.lit(False)))
+    return monitoring_report(base, decision, *others, among=scratch.table(accounts_of(decision)))
+
+
+def publish_report(
+    tables: Sequence[DataFrame], out_dir: str, months: Collection[str] | None = None
+) -> None:
     """Publish the whole report, or replace only the given months (`yyyy-MM` or 'none').
 
     Every task writes its share of each month. Gathering a month in one task first would give that
     task half of the report, since half of all offers are never decided.
     """
-    rows = report.withColumn("decision_month", month_folder("decision_date"))
-    table = published_report(report.sparkSession, out_dir)
-    if months is None:
-        table.replace(rows)
-    else:
-        table.replace_splits(rows, months)
+    spark = tables[0].sparkSession
+    with Scratch(spark, "publish") as scratch:
+        report = report_covering(tables, months, scratch)
+        rows = report.withColumn("decision_month", month_folder("decision_date"))
+        published_report(spark, out_dir).replace(rows, only=months)
 
 
 def monthly_flag_totals(published: DataFrame) -> DataFrame:
@@ -50,7 +75,7 @@ def run_publish_monitoring_report(
     months: list[str] | None = None,
 ) -> DataFrame:
     """Store the monitoring report split by decision month, and return each month's flag totals."""
-    report = run_monitoring_report(spark, data_dir)
+    tables = read_tables(spark, data_dir, *REPORT_TABLES)
     out_dir = output_folder(spark, out_dir, "publish")
-    publish_report(report, out_dir, months)
+    publish_report(tables, out_dir, months)
     return monthly_flag_totals(published_report(spark, out_dir).read())

@@ -17,7 +17,11 @@ class Location:
         self._system = self._target.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.path}/{name}")
+        return self.at(f"{self.path}/{name}")
+
+    def at(self, path: str) -> Location:
+        """Any other location of the same session."""
+        return Location(self._spark, path)
 
     def uri(self) -> str:
         """The full address, which means the same on every machine."""
@@ -26,6 +30,14 @@ class Location:
     def is_local(self) -> bool:
         return self._system.getUri().getScheme() == "file"
 
+    def exists(self) -> bool:
+        return self._system.exists(self._target)
+
+    def version(self) -> str:
+        """A text that changes when the file is written again."""
+        status = self._system.getFileStatus(self._target)
+        return f"{status.getLen()} bytes at {status.getModificationTime()}"
+
     def is_folder(self) -> bool:
         return self._system.getFileStatus(self._target).isDirectory()
 
@@ -35,7 +47,7 @@ class Location:
 
     def names(self) -> list[str]:
         """The folder's entries in order, without hidden ones; none if it does not exist."""
-        if not self._system.exists(self._target):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._system.listStatus(self._target))
         return sorted(name for name in names if not name.startswith(("_", ".")))
@@ -55,10 +67,18 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(final._target):
-            raise FileExistsError(final.path)
-        if not self._system.rename(draft._target, final._target):
-            raise OSError(f"could not create {final.path}")
+        draft.move_to(final)
+
+    def create_folder(self) -> None:
+        self._system.mkdirs(self._target)
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder, replacing nothing."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._system.mkdirs(target._target.getParent())
+        if not self._system.rename(self._target, target._target):
+            raise OSError(f"could not move {self.path} to {target.path}")
 
     def remove(self) -> None:
         """Remove a file or folder that the caller itself has just made."""

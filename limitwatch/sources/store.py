@@ -15,10 +15,9 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from itertools import groupby
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
@@ -64,6 +63,10 @@ class StoredTable:
         if commits:
             self._commit = json.loads((self._root / f"commits/{commits[-1]}").read_text())
 
+    @property
+    def path(self) -> str:
+        return self._root.path
+
     @property
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -87,16 +90,17 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        if not self.exists:
-            raise FileNotFoundError(f"no table is stored in {self._root.path}")
-        schema = T.StructType.fromJson(self._commit["schema"])
-        if not self._commit["split_by"]:
-            return self._reader(schema).load(self.folders)
-        rows = small_table(self._spark, [], schema)
+        if not self._commit.get("split_by"):
+            return self._reader().load(self.folders)
+        rows = small_table(self._spark, [], self._schema())
         for part, folders in groupby(self.folders, key=lambda folder: folder.rpartition("/")[0]):
-            rows = rows.unionByName(self._reader(schema).load(list(folders), basePath=part))
+            rows = rows.unionByName(self._reader().load(list(folders), basePath=part))
         return rows
 
+    def read_from(self, folder: str) -> DataFrame:
+        """The rows in another folder, whose files have this table's format and columns."""
+        return self._reader().load(folder).to(self._schema().toNullable())
+
     def replace(self, rows: DataFrame, **progress: Any) -> None:
         """Make `rows` the whole table."""
         self._write(rows, [], progress)
@@ -105,15 +109,18 @@ class StoredTable:
         """Add `rows` to the table."""
         self._write(rows, self._commit["folders"], progress)
 
-    def replace_splits(self, rows: DataFrame, values: Collection[str], **progress: Any) -> None:
-        """Replace the rows whose split column has one of `values`, and touch no others."""
-        names = {f"{self._split_by}={value}" for value in values}
-        kept = [f for f in self._commit["folders"] if unquote(f.partition("/")[2]) not in names]
-        self._write(rows.where(rows[self._split_by].isin(list(values))), kept, progress)
+    def record(self, **progress: Any) -> None:
+        """Commit new progress for a table that exists, and leave its rows as they are."""
+        self._publish(self._commit | {"number": self._commit["number"] + 1, "progress": progress})
 
-    def _reader(self, schema: T.StructType) -> DataFrameReader:
-        name = self._commit["format"]
-        return self._spark.read.format(name).schema(schema).options(**_READ_OPTIONS[name])
+    def _schema(self) -> T.StructType:
+        if not self.exists:
+            raise FileNotFoundError(f"no table is stored in {self._root.path}")
+        return T.StructType.fromJson(self._commit["schema"])
+
+    def _reader(self) -> DataFrameReader:
+        reader, name = self._spark.read.schema(self._schema()), self._commit["format"]
+        return reader.format(name).options(**_READ_OPTIONS[name])
 
     def _write(self, rows: DataFrame, kept: list[str], progress: dict[str, Any]) -> None:
         layout = {"format": self._format, "split_by": self._split_by}
@@ -133,11 +140,16 @@ class StoredTable:
             "folders": kept + written,
             "progress": progress,
         }
+        self._made[part] = number
+        self._publish(commit)
+
+    def _publish(self, commit: dict[str, Any]) -> None:
+        number = commit["number"]
         commit_file = f"{number:012d}.json"
         (self._root / "commits").create_text(commit_file, json.dumps(commit, indent=1))
-        _log.info("%s: commit %d, progress %s", self._root.path, number, progress)
+        _log.info("%s: commit %d, progress %s", self._root.path, number, commit["progress"])
         self._commit = commit
-        self._made |= {part: number, f"commits/{commit_file}": number}
+        self._made[f"commits/{commit_file}"] = number
         self._remove_own_leftovers()
 
     def _check_fit(self, rows: DataFrame, layout: dict[str, Any]) -> None:

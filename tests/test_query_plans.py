@@ -9,8 +9,10 @@ import pytest
 from limitwatch import catalog
 from limitwatch.operators.accounts import account_column
 from limitwatch.operators.monitoring import REPORT_TABLES, monitoring_report
+from limitwatch.plans import audit_run, publish
+from limitwatch.runtime import Scratch, session_settings
 from limitwatch.sources.tables import conform, read_tables
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql
 
 REPORTS = {name: job for name, job in catalog.jobs().items() if ".operators." in job.__module__}
 
@@ -23,7 +25,7 @@ def plan(spark, sample_dir):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.maxMetadataStringLength": "1000",
         }
-        with settings(spark, as_for_large_tables), contextlib.redirect_stdout(printed):
+        with session_settings(spark, as_for_large_tables), contextlib.redirect_stdout(printed):
             REPORTS[name](spark, sample_dir).explain()
         return printed.getvalue()
 
@@ -39,6 +41,7 @@ def test_no_python_no_cross_join_and_no_forced_broadcast(plan, name):
     ("name", "shuffles"),
     [
         ("monitoring_report", 4),
+        ("monitoring_report_composed", 4),
         ("limit_mismatches", 3),
         ("decided_limit_changes", 3),
         ("letter_timing_all", 3),
@@ -72,8 +75,32 @@ def test_tables_bucketed_by_account_are_joined_without_a_shuffle(spark, tangled_
     for name, rows in zip(REPORT_TABLES, read_tables(spark, tangled_dir, *REPORT_TABLES)):
         rows.write.bucketBy(4, account_column(rows)).saveAsTable(f"bucketed_{name}")
         tables.append(conform(spark.table(f"bucketed_{name}"), name))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         report = monitoring_report(*tables)
         report.explain()
         assert "Exchange" not in capsys.readouterr().out
         assert_matches_sql(report, REPORTS["monitoring_report"], tangled_dir)
+
+
+def test_the_audit_s_joins_need_no_shuffle_of_their_own(spark, tangled_dir, capsys):
+    tables = dict(zip(REPORT_TABLES, read_tables(spark, tangled_dir, *REPORT_TABLES)))
+    joins = [entry for entry in audit_run.RESULTS.values() if len(entry[1]) > 1]
+    no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, audit_run.partitioned_by_account(tables) as held:
+        for report, inputs in joins:
+            report(*map(held.get, inputs)).explain()
+            printed = capsys.readouterr().out
+            assert "Join" in printed and "ENSURE_REQUIREMENTS" not in printed
+
+
+def test_a_report_of_one_month_narrows_every_table_before_joining_it(spark, sample_dir, capsys):
+    tables = read_tables(spark, sample_dir, *REPORT_TABLES)
+    in_full = session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"})
+    with in_full, Scratch(spark, "month") as scratch:
+        publish.report_covering(tables, ["2024-01"], scratch).explain()
+    printed = capsys.readouterr().out
+    assert "GreaterThanOrEqual(decision_date,2024-01-01)" in printed
+    assert "LessThan(decision_date,2024-02-01)" in printed
+    for name in REPORT_TABLES:
+        after_last_join = printed[: printed.index(f"/{name}.parquet")].rpartition("Join ")[2]
+        assert "LeftSemi" in after_last_join and "Exchange" not in after_last_join

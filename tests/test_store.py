@@ -1,15 +1,19 @@
 """Stored tables change only by whole commits, and never lose what they did not write."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from limitwatch.runtime import small_table
+from limitwatch.runtime import Scratch, small_table
 from limitwatch.sources import store
+from limitwatch.sources.files import Location
+from limitwatch.sources.published import PublishedTable
+from limitwatch.sources.row_sets import RowSet
 from limitwatch.sources.store import MergedTable, StoredTable
-from tests.support import assert_same_rows
+from tests.support import Stopped, assert_same_rows
 
 
 @pytest.fixture
@@ -48,12 +52,43 @@ def test_csv_files_that_would_lose_null_rows_are_refused(spark, tmp_path, rows):
 
 
 def test_replacing_splits_touches_no_others(spark, tmp_path, rows):
-    table = StoredTable(spark, tmp_path, split_by="month")
+    table = PublishedTable(spark, tmp_path, "table", "month")
     table.replace(rows(("kept", 1), ("a:b", 2), ("emptied", 3)))
-    kept = [folder for folder in table.folders if folder.endswith("=kept")]
-    table.replace_splits(rows(("kept", 9), ("a:b", 9)), ["a:b", "emptied"])
+    kept = set(tmp_path.glob("table/month=kept/*"))
+    table.replace(rows(("kept", 9), ("a:b", 9)), only=["a:b", "emptied"])
     assert_same_rows(table.read(), [("kept", 1), ("a:b", 9)])
-    assert set(kept) < set(table.folders)
+    assert kept and set(tmp_path.glob("table/month=kept/*")) == kept
+
+
+def test_a_publication_that_stops_between_two_folders_is_finished_later(spark, tmp_path, rows):
+    table, move = PublishedTable(spark, tmp_path, "table", "month"), Location.move_to
+    table.replace(rows(("a", 1), ("b", 1), ("c", 1)))
+
+    def move_or_stop(source: Location, target: Location) -> None:
+        if target.path == f"{tmp_path}/table/month=b":
+            raise Stopped
+        move(source, target)
+
+    with mock.patch.object(Location, "move_to", move_or_stop), pytest.raises(Stopped):
+        table.replace(rows(("a", 2), ("b", 2)))
+    assert_same_rows(PublishedTable(spark, tmp_path, "table", "month").read(), [("a", 2), ("b", 2)])
+
+
+@pytest.mark.parametrize("split_by", [None, "month"])
+def test_a_row_set_holds_each_row_once(spark, tmp_path, rows, split_by):
+    stored = RowSet(spark, f"{tmp_path}/set", rows().schema, split_by)
+    assert stored.read().isEmpty()
+    stored.add(rows(("01", 1), ("01", 1), ("01", None)))
+    stored.add(rows(("01", None), ("02", 1)))
+    assert_same_rows(stored.read(), [("01", 1), ("01", None), ("02", 1)])
+
+
+def test_scratch_tables_go_even_if_their_job_fails(spark, rows):
+    with pytest.raises(Stopped), Scratch(spark, "job") as scratch:
+        file = Location(spark, scratch.table(rows(("01", 1))).inputFiles()[0])
+        assert file.exists()
+        raise Stopped
+    assert not file.exists()
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path, rows):
