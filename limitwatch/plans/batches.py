@@ -1,44 +1,72 @@
-"""Take a growing log into a stored table, batch by batch, each row exactly once."""
+"""Take a growing log into a stored table, batch by batch, each row exactly once.
+
+Each commit records the position that it has reached, such as a load time, and how many rows the
+log had up to there. Positions are not unique, so that count is checked again on the next run:
+
+- Further rows at the last position are told from the known ones by a stored copy of these.
+- Further rows before it cannot be told apart, so the table is built again.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from limitwatch.sources.store import StoredTable
+from limitwatch.sources.store import MergedTable, StoredTable
 
 DEFAULT_BATCHES = 3
 
+_log = logging.getLogger(__name__)
 
-def pending_batches(
-    log: DataFrame, position: str, table: StoredTable, batches: int
-) -> Iterator[tuple[DataFrame, str | None]]:
-    """Cut the rows that the table has not taken yet into about equal, consecutive batches.
 
-    `position` is a column that is never null and rises as rows arrive, such as a load time. Each
-    batch comes with its last position, which the caller commits as the progress `through`. Rows
-    with equal positions share a batch. A new table gets at least one batch, even an empty one.
-    """
-    kind = log.schema[position].dataType
+def take_pending(
+    log: DataFrame,
+    position: str,
+    table: StoredTable,
+    batches: int = 1,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    *,
+    is_serial_number: bool = False,
+) -> None:
+    """Add the rows that the table has not taken yet, in about equal, consecutive batches.
 
-    def beyond(done: str | None) -> DataFrame:
-        return log if done is None else log.where(F.col(position) > F.lit(done).cast(kind))
+    `position` is a column that is never null and rises as rows arrive. If it `is_serial_number`,
+    a row with a position that was already reached is a second delivery, and is skipped. `prepare`
+    turns a batch into rows for the table. A new table is created even if the log is empty.
+    """
+    at, kind = F.col(position), log.schema[position].dataType
 
-    done = table.progress.get("through")
-    ends = _batch_ends(beyond(done), position, batches)
-    if not ends and not table.exists:
-        yield log.limit(0), None
-    for end in ends:
-        yield beyond(done).where(F.col(position) <= F.lit(end).cast(kind)), end
-        done = end
+    def value(text: str) -> Column:
+        return F.lit(text).cast(kind)
 
+    add = write = table.upsert if isinstance(table, MergedTable) else table.append
+    last_rows = StoredTable(log.sparkSession, f"{table.path}/last_rows")
+    pending = log
+    if (done := table.progress.get("through")) is not None:
+        pending = log.where(at > value(done))
+        taken = table.progress["taken"]
+        if not is_serial_number and log.where(at <= value(done)).count() > taken:
+            is_current = last_rows.progress == table.progress
+            if is_current and log.where(at < value(done)).count() + last_rows.read().count() == taken:
+                pending = pending.union(log.where(at == value(done)).exceptAll(last_rows.read()))
+            else:
+                _log.warning("%s: rows arrived before %s; starting over", table.path, done)
+                pending, write = log, table.replace
 
-def append_pending(log: DataFrame, position: str, table: StoredTable) -> None:
-    """Append the rows that the table has not taken yet, as one batch."""
-    for batch, through in pending_batches(log, position, table, batches=1):
-        table.append(batch, through=through)
+    ends = _batch_ends(pending, position, batches)
+    if not ends:
+        if not table.exists:
+            write(prepare(log.limit(0)))
+        return
+    counts = log.agg(*(F.count_if(at <= value(end)) for end in ends)).first()
+    for end, taken in zip(ends, counts):
+        write(prepare(pending.where(at <= value(end))), through=end, taken=taken)
+        pending, write = pending.where(at > value(end)), add
+    if not is_serial_number:
+        last_rows.replace(log.where(at == value(ends[-1])), **table.progress)
 
 
 def _batch_ends(rows: DataFrame, position: str, batches: int) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limitwatch.functions.checks import is_decided
-from limitwatch.plans.batches import DEFAULT_BATCHES, append_pending, pending_batches
+from limitwatch.plans.batches import DEFAULT_BATCHES, take_pending
 from limitwatch.runtime import output_folder
 from limitwatch.sources.store import MergedTable, StoredTable
 from limitwatch.sources.tables import read_table
@@ -35,7 +35,7 @@ def current_decisions(spark: SparkSession, out_dir: str) -> MergedTable:
 def upsert_current_decisions(
     decision: DataFrame, out_dir: str, batches: int = DEFAULT_BATCHES
 ) -> None:
-    """Take in the log rows loaded since the last complete batch.
+    """Take in the log rows that no complete batch has covered, whatever their `loaded_at`.
 
     A late row with an older date never replaces a newer decision. Rows without an account or a
     status go to `<out_dir>/unusable_decisions`.
@@ -43,11 +43,10 @@ def upsert_current_decisions(
     spark = decision.sparkSession
     is_usable = F.col("acct_decision_id").isNotNull() & is_decided()
     quarantine = StoredTable(spark, f"{out_dir}/unusable_decisions")
-    append_pending(decision.where(~is_usable), "loaded_at", quarantine)
+    take_pending(decision.where(~is_usable), "loaded_at", quarantine)
     table = current_decisions(spark, out_dir)
     usable = decision.where(is_usable).withColumn("decision_rows", F.lit(1))
-    for batch, through in pending_batches(usable, "loaded_at", table, batches):
-        table.upsert(_latest_decisions(batch), through=through)
+    take_pending(usable, "loaded_at", table, batches, _latest_decisions)
 
 
 def run_upsert_current_decisions(

@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from limitwatch.functions.checks import holds
 from limitwatch.functions.text import parse_amount, parse_date, parse_digits
 from limitwatch.operators.accounts import stack
-from limitwatch.runtime import output_folder, side_by_side
+from limitwatch.runtime import Scratch, output_folder, side_by_side
 from limitwatch.sources.schemas import TABLES
 from limitwatch.sources.store import StoredTable
 from limitwatch.sources.tables import read_table
 
 TRAILER = "TRAILER,"
 QUARANTINE = "quarantine"
+# Line ids start again with each delivery, so a line is known by its file as well.
+_LINE_KEY = ["line_id", "file_name"]
+# What every stored row remembers of its line.
+LINE_COLUMNS = (*_LINE_KEY, "line_hash")
 
 # The fields of each feed's lines, in the order of its table's required columns.
 FEED_FIELDS = {
@@ -136,34 +140,44 @@ def _column_names(feed: str) -> dict[str, str]:
     return dict(zip(FEED_FIELDS[feed], TABLES[feed].required, strict=True))
 
 
+def _refuse_changed_lines(parsed: DataFrame, tables: list[StoredTable]) -> None:
+    known = [table.read().select(*LINE_COLUMNS) for table in tables if table.exists]
+    if not known:
+        return
+    before = stack(*known).withColumnRenamed("line_hash", "known_hash")
+    if line := parsed.join(before, _LINE_KEY).where("line_hash != known_hash").first():
+        raise ValueError(f"line {line.line_id} of {line.file_name} was loaded with other content")
+
+
 def load_extracts(extract_line: DataFrame, out_dir: str) -> None:
     """Add accepted lines to their feed's table and rejected ones to the quarantine.
 
-    Each table skips the line ids it already holds, so a delivery can be loaded again after a stop
-    or by mistake.
+    Each table skips the lines it already holds, so a delivery can be loaded again after a stop or
+    by mistake. A known line that comes back with other content stops the load before it writes.
     """
     spark = extract_line.sparkSession
+    tables = {name: loaded_table(spark, out_dir, name) for name in [*FEED_FIELDS, QUARANTINE]}
     rejected = F.col("reject_reason").isNotNull()
-    # Lines are parsed once, into one folder per destination; each table then reads only its own.
-    staging = output_folder(spark, None, "parsed_lines")
     routing = {
         "destination": F.when(rejected, QUARANTINE).otherwise(F.col("feed")),
+        "line_hash": F.xxhash64("feed", "line_text"),
         "line_text": F.when(rejected, F.col("line_text")),
     }
-    routed = parse_extract_lines(extract_line).withColumns(routing)
-    routed.write.partitionBy("destination").parquet(staging)
-    parsed = spark.read.schema(routed.schema).parquet(staging)
 
     def load(name: str) -> None:
         if name == QUARANTINE:
-            columns = [*TABLES["extract_line"].required, "reject_reason"]
+            columns = [*TABLES["extract_line"].required, "reject_reason", "line_hash"]
         else:
-            columns = ["line_id", *(F.col(f).alias(c) for f, c in _column_names(name).items())]
-        rows = parsed.where(F.col("destination") == name).select(*columns)
-        table = loaded_table(spark, out_dir, name)
-        table.append(rows.join(table.read(), "line_id", "left_anti") if table.exists else rows)
+            columns = [*LINE_COLUMNS, *(F.col(f).alias(c) for f, c in _column_names(name).items())]
+        rows, table = parsed.where(F.col("destination") == name).select(*columns), tables[name]
+        table.append(rows.join(table.read(), _LINE_KEY, "left_anti") if table.exists else rows)
 
-    side_by_side(spark, load, [*FEED_FIELDS, QUARANTINE])
+    with Scratch(spark, "parsed_lines") as scratch:
+        # Lines are parsed once, into one folder per destination; each table reads only its own.
+        routed = parse_extract_lines(extract_line).withColumns(routing)
+        parsed = scratch.table(routed, split_by="destination")
+        _refuse_changed_lines(parsed, list(tables.values()))
+        side_by_side(spark, load, tables)
 
 
 def loaded_lines(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -171,7 +185,7 @@ def loaded_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     accepted = [
         loaded_table(spark, out_dir, feed)
         .read()
-        .toDF("line_id", *fields)
+        .toDF(*LINE_COLUMNS, *fields)
         .withColumn("feed", F.lit(feed))
         for feed, fields in FEED_FIELDS.items()
     ]

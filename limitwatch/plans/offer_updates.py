@@ -9,7 +9,7 @@ from limitwatch.functions.checks import holds
 from limitwatch.operators.accounts import ACCOUNT, latest_offers
 from limitwatch.operators.sequences import AccountSequence, Following, Previous, RunningTotal
 from limitwatch.operators.skew import hot_accounts
-from limitwatch.plans.batches import DEFAULT_BATCHES, append_pending, pending_batches
+from limitwatch.plans.batches import DEFAULT_BATCHES, take_pending
 from limitwatch.runtime import output_folder
 from limitwatch.sources.store import MergedTable, StoredTable
 from limitwatch.sources.tables import read_table, read_tables
@@ -51,11 +51,11 @@ def merge_base_updates(
         }
         table.replace(latest_offers(base).withColumns(uncorrected).select(ACCOUNT, *_ENTRY_COLUMNS))
     quarantine = StoredTable(spark, f"{out_dir}/unknown_updates")
-    append_pending(base_update.where(~_is_known_kind()), "update_id", quarantine)
+    unknown = base_update.where(~_is_known_kind())
+    take_pending(unknown, "update_id", quarantine, is_serial_number=True)
     known = base_update.where(_is_known_kind())
     known = known.withColumn("deleted", F.col("update_kind") == DELETE)
-    for batch, through in pending_batches(known, "update_id", table, batches):
-        table.upsert(_winning_entries(batch), through=through)
+    take_pending(known, "update_id", table, batches, _winning_entries, is_serial_number=True)
 
 
 def current_offers(spark: SparkSession, out_dir: str) -> DataFrame:

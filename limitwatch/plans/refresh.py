@@ -1,18 +1,22 @@
 """Keep a stored monitoring report current by recomputing only the accounts with new log rows.
 
-The offer list is taken as fixed, and rows are taken to reach the logs in order of `loaded_at`.
-Each stored row carries the number of the refresh that computed it, 0 for the first build.
+The offer list is taken as fixed. Each log has a mark: a load time, and how many of its rows from
+before and at that time are in the report. Rows that turn up at or behind a mark change these counts,
+and so are not missed. Each stored row carries the number of the refresh that computed it, 0 for the
+first build.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limitwatch.operators.accounts import ACCOUNT, accounts_of, by_account, stack
 from limitwatch.operators.monitoring import REPORT_TABLES, monitoring_report
 from limitwatch.operators.skew import join_by_account
-from limitwatch.runtime import output_folder
+from limitwatch.runtime import Scratch, output_folder, side_by_side
 from limitwatch.sources.store import MergedTable
 from limitwatch.sources.tables import read_tables
 
@@ -25,39 +29,65 @@ def _newest_rows(layers: DataFrame) -> DataFrame:
 
 
 def current_report(spark: SparkSession, out_dir: str) -> MergedTable:
-    """The stored report. Its progress says up to which load time the logs are in it."""
+    """The stored report. Its progress holds the marks of the three logs."""
     return MergedTable(spark, f"{out_dir}/current_report", _newest_rows)
 
 
-def _loaded_before(time: str) -> Column:
-    return F.col("loaded_at") < F.lit(time).cast("timestamp_ntz")
+class _Mark(NamedTuple):
+    time: str
+    rows_before: int
+    rows_at: int
+
+
+def _instant(time: str) -> Column:
+    return F.lit(time).cast("timestamp_ntz")
+
+
+def _mark_at(log: DataFrame, time: str) -> _Mark:
+    loaded_at = F.col("loaded_at")
+    counts = F.count_if(loaded_at < _instant(time)), F.count_if(loaded_at == _instant(time))
+    return _Mark(time, *log.agg(*counts).first())
+
+
+def _news(log: DataFrame, mark: _Mark) -> tuple[DataFrame, _Mark]:
+    """Rows that include all those that the mark does not cover, and the log's new mark."""
+    now = _mark_at(log, mark.time)
+    latest = log.agg(F.greatest(F.max("loaded_at"), _instant(mark.time)).cast("string")).first()[0]
+    if now.rows_before > mark.rows_before:
+        rows = log
+    elif now.rows_at > mark.rows_at:
+        rows = log.where(F.col("loaded_at") >= _instant(mark.time))
+    else:
+        rows = log.where(F.col("loaded_at") > _instant(mark.time))
+    return by_account(rows), _mark_at(log, latest)
 
 
 def build_report(table: MergedTable, base: DataFrame, *logs: DataFrame, cutoff: str) -> None:
     """Store the report from the decisions, letters and changes loaded before `cutoff`."""
-    report = monitoring_report(base, *(log.where(_loaded_before(cutoff)) for log in logs))
-    table.replace(report.withColumn("refresh_no", F.lit(0)), refresh_no=0, loaded_before=cutoff)
+    logs = [log.where(F.col("loaded_at") < _instant(cutoff)) for log in logs]
+    marks = side_by_side(base.sparkSession, lambda log: _Mark(cutoff, log.count(), 0), logs)
+    report = monitoring_report(base, *logs).withColumn("refresh_no", F.lit(0))
+    table.replace(report, refresh_no=0, marks=marks)
 
 
 def refresh_report(table: MergedTable, base: DataFrame, *logs: DataFrame) -> None:
     """Replace the rows of the accounts that newly loaded log rows name, and record the progress.
 
     Rows and progress are committed together: a stopped refresh has no effect, and a repeated one
-    finds nothing to do.
+    finds nothing to do. A new row with an old load time cannot be told from the old rows, so it
+    costs a refresh of all the accounts in its log.
     """
-    arrivals = stack(*(by_account(log, "loaded_at") for log in logs))
-    arrivals = arrivals.where(~_loaded_before(table.progress["loaded_before"]))
-    just_after = F.max("loaded_at") + F.expr("INTERVAL 1 MICROSECOND")
-    loaded_before = arrivals.agg(just_after.cast("string")).first()[0]
-    if loaded_before is None:
-        return
-    refresh_no = table.progress["refresh_no"] + 1
-    report = monitoring_report(base, *logs, among=accounts_of(arrivals))
-    table.upsert(
-        report.withColumn("refresh_no", F.lit(refresh_no)),
-        refresh_no=refresh_no,
-        loaded_before=loaded_before,
-    )
+    spark = base.sparkSession
+    known = zip(logs, map(_Mark._make, table.progress["marks"]))
+    arrivals, marks = zip(*side_by_side(spark, lambda entry: _news(*entry), known))
+    with Scratch(spark, "refresh") as scratch:
+        # Once the accounts are stored Spark knows their size, and broadcasts them if they are few.
+        changed = scratch.table(accounts_of(stack(*arrivals)))
+        if changed.isEmpty():
+            return
+        number = table.progress["refresh_no"] + 1
+        report = monitoring_report(base, *logs, among=changed)
+        table.upsert(report.withColumn("refresh_no", F.lit(number)), refresh_no=number, marks=marks)
 
 
 def run_refresh_monitoring_report(

@@ -78,16 +78,17 @@ def test_the_audit_writes_nothing_if_a_column_is_absent(spark, data, out):
 
 def test_republishing_a_month_leaves_the_others_untouched(spark, tangled_dir, out):
     totals = publish.run_publish_monitoring_report(spark, tangled_dir, out).collect()
-    before = publish.published_report(spark, out).folders
+    live = out / "published_report"
+    before = files_in(live)
     with stopped_at_commit("published_report", 2):
         publish.run_publish_monitoring_report(spark, tangled_dir, out, ["2024-01"])
-    assert publish.published_report(spark, out).folders == before
+    assert files_in(live) == before
 
     again = publish.run_publish_monitoring_report(spark, tangled_dir, out, ["2024-01"])
-    table = publish.published_report(spark, out)
     assert_same_rows(again, totals)
-    assert [Path(f).name for f in before if f not in table.folders] == ["decision_month=2024-01"]
-    assert_matches_sql(table.read().drop("decision_month"), run_monitoring_report, tangled_dir)
+    assert {file.parent.name for file in before ^ files_in(live)} == {"decision_month=2024-01"}
+    as_anyone_reads_it = spark.read.parquet(str(live)).drop("decision_month")
+    assert_matches_sql(as_anyone_reads_it, run_monitoring_report, tangled_dir)
 
 
 def test_successive_refreshes_equal_a_full_rebuild(spark, data, out):
@@ -95,7 +96,7 @@ def test_successive_refreshes_equal_a_full_rebuild(spark, data, out):
     deliver(data, CAMPAIGN | {n: [r for r in CAMPAIGN[n] if r[-1] < last_load] for n in logs})
     with stopped_at_commit("current_report", 2):
         refresh.run_refresh_monitoring_report(spark, data, out)
-    assert refresh.current_report(spark, out).progress["loaded_before"] == "2024-09-01"
+    assert refresh.current_report(spark, out).progress["refresh_no"] == 0
     refresh.run_refresh_monitoring_report(spark, data, out)
 
     newest = {name: [row for row in CAMPAIGN[name] if row[-1] == last_load] for name in logs}
@@ -109,6 +110,23 @@ def test_successive_refreshes_equal_a_full_rebuild(spark, data, out):
     assert files_in(out) == complete
 
 
+def test_a_refresh_takes_in_rows_at_and_before_its_last_load_time(spark, data, out):
+    day, loaded, limit = date(2024, 9, 5), datetime(2024, 9, 6), Decimal(1000)
+
+    def missing_after(delivery: dict) -> set[int]:
+        report = refresh.run_refresh_monitoring_report(spark, deliver(data, delivery), out)
+        return {row.acct_num for row in report.where("missing_letter_flag = '1'").collect()}
+
+    def letter(account: int, loaded_at: datetime) -> dict:
+        return {"letter": [(account, "AE001", "English", day, loaded_at)]}
+
+    offers = {"base": [(account, limit, limit) for account in (1, 2, 3)], "change_record": []}
+    decisions = {"decision": [(account, "AP", day, loaded) for account in (1, 2, 3)]}
+    assert missing_after(offers | decisions | letter(1, loaded)) == {2, 3}
+    assert missing_after(letter(2, loaded)) == {3}
+    assert missing_after(letter(3, datetime(2024, 1, 1))) == set()
+
+
 def test_corrections_are_merged_across_stops_and_deliveries(spark, data, out):
     updates = CAMPAIGN["base_update"]
     deliver(data, CAMPAIGN | {"base_update": [row for row in updates if row[0] < 150]})
@@ -145,6 +163,32 @@ def test_decisions_are_counted_once_across_a_stop(spark, tangled_dir, out, after
     assert_matches(StoredTable(spark, out / "unusable_decisions").read(), unusable, tangled_dir)
 
 
+def test_decisions_at_and_before_the_last_load_time_are_counted_once(spark, data, out):
+    loaded = datetime(2024, 1, 9)
+    approval, unusable = (1, "AP", date(2024, 1, 1), loaded), (None, "AP", None, loaded)
+    tied = [approval, unusable, (1, "DL", date(2024, 1, 2), loaded), (2, "AP", None, loaded)]
+    older = [(3, "AP", None, datetime(2024, 1, 1))]
+    for delivery, layers in (([approval, unusable], 1), (tied, 2), ([], 2), (older, 1)):
+        current = run_upsert_current_decisions(spark, deliver(data, {"decision": delivery}), out, 1)
+        assert_matches_sql(current, run_upsert_current_decisions, data)
+        assert len(current_decisions(spark, out).folders) == layers
+    assert_same_rows(StoredTable(spark, out / "unusable_decisions").read(), [unusable] * 2)
+
+
+def test_another_file_may_reuse_line_ids_but_a_known_line_may_not_change(spark, data, out):
+    def load(file_name: str, text: str):
+        lines = [(1, file_name, "change_record", 2, text), (2, file_name, "change_record", 3, "?")]
+        loaded = extracts.run_load_extracts(spark, write_tables(data, {"extract_line": lines}), out)
+        return loaded.select("line_id", "acct_num")
+
+    load("jan.csv", "11,100")
+    assert_same_rows(load("feb.csv", "22,200"), [(1, 11), (2, None), (1, 22), (2, None)])
+    complete = files_in(out)
+    with pytest.raises(ValueError, match="line 1 of jan.csv"):
+        load("jan.csv", "11,999")
+    assert files_in(out) == complete
+
+
 def test_a_delivery_can_be_loaded_again(spark, data, out):
     lines = CAMPAIGN["extract_line"]
     with stopped_at_commit("letter", 1):
@@ -153,7 +197,7 @@ def test_a_delivery_can_be_loaded_again(spark, data, out):
     assert_matches_sql(loaded, extracts.run_load_extracts, data)
 
     for feed in AUDITED_TABLES:
-        stored = extracts.loaded_table(spark, out, feed).read().drop("line_id")
+        stored = extracts.loaded_table(spark, out, feed).read().drop(*extracts.LINE_COLUMNS)
         assert stored.schema == TABLES[feed].schema(*TABLES[feed].required)
     rejected = extracts.loaded_table(spark, out, extracts.QUARANTINE).read().collect()
     assert rejected and all(row[:5] == lines[row.line_id] and row.reject_reason for row in rejected)
@@ -169,11 +213,11 @@ def test_clean_letters_and_rejected_ones_are_stored_apart(spark, tangled_dir, ou
 
 def test_a_new_resend_list_replaces_the_previous_one(spark, tangled_dir, data, out):
     exports.run_export_resend_list(spark, tangled_dir, out)
-    assert len(StoredTable(spark, out / "resend_list").folders) == 2
+    assert len(list(out.glob("resend_list/*"))) == 2
     write_tables(data, {"letter": [(5, "RE001", "French", date(2024, 1, 2))]})
     exports.run_export_resend_list(spark, data, out)
 
-    (folder,) = map(Path, StoredTable(spark, out / "resend_list").folders)
+    (folder,) = out.glob("resend_list/*")
     (file,) = folder.glob("*.csv")
     assert folder.name == "language=French"
     assert file.read_text() == "account_number,resend_code,last_wrong_date\n5,RE002,2024-01-02\n"
@@ -184,7 +228,6 @@ def test_reminders_never_fall_back_on_an_older_offer(spark, data, out):
     offers = [(1, limit, limit, first), (2, limit, limit, first), (2, limit, Decimal(0), second)]
     write_tables(data, {"base": offers, "call_record": [], "decision": []})
     assert_same_rows(exports.run_export_reminder_list(spark, data, out), [(1, first, 1000, 2000)])
-    folders = StoredTable(spark, out / "reminder_list").folders
-    assert [Path(folder).name for folder in folders] == ["offer_date=2024-01-01"]
+    assert [folder.name for folder in out.glob("reminder_list/*")] == ["offer_date=2024-01-01"]
     unusable = StoredTable(spark, out / "unusable_offers").read()
     assert_same_rows(unusable.select("acct_num", "problem"), [(2, "no_amount")])
