@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from limitwatch.runtime import side_by_side
 from limitwatch.sources.files import Location
+from limitwatch.sources.row_sets import add_files
 from limitwatch.sources.schemas import TABLES
 from limitwatch.sources.store import StoredTable
 from limitwatch.sources.tables import read_table, table_path
@@ -31,13 +32,14 @@ def read_feed(
     """The given columns of a log as a stream, checked against the declared schema.
 
     A log that is a folder is followed in place, and files added later are picked up. A log that is
-    one file counts as a closed archive: it is cut into pieces under `work_dir`, once, so that it
-    too can be taken in several batches.
+    one file is cut into pieces under `work_dir`, so that it too can be taken in several batches.
+    If the file has grown by the next call, its new rows become further pieces. If it has lost rows
+    that were already passed on, the call fails.
     """
     log = read_table(spark, data_dir, name).select(*columns)
     folder = table_path(data_dir, name)
     if not Location(spark, folder).is_folder():
-        folder = _cut_into_pieces(log, f"{work_dir}/archives/{name}")
+        folder = _cut_into_pieces(log, Location(spark, folder), f"{work_dir}/archives/{name}")
     if batch_bytes is None:
         backlog = Location(spark, folder).size()
         batch_bytes = min(backlog // BACKLOG_BATCHES + 1, MAX_BATCH_BYTES)
@@ -54,11 +56,17 @@ def read_feeds(
     )
 
 
-def _cut_into_pieces(log: DataFrame, path: str) -> str:
-    spark = log.sparkSession
+def _cut_into_pieces(log: DataFrame, file: Location, path: str) -> str:
+    spark, version = log.sparkSession, file.version()
     pieces = StoredTable(spark, path)
     if not pieces.exists:
         rows = min(math.ceil(log.count() / BACKLOG_BATCHES), _MAX_ROWS_PER_PIECE)
         pieces = StoredTable(spark, path, write_options={"maxRecordsPerFile": str(rows)})
-        pieces.replace(log)
+        pieces.replace(log, version=version)
+    elif pieces.progress.get("version") != version:
+        if not pieces.read().exceptAll(log).isEmpty():
+            raise RuntimeError(f"{file.path} has lost rows; start the monitor in a new folder")
+        added, folder = log.exceptAll(pieces.read()), file.at(pieces.folders[0])
+        add_files(added, folder, maxRecordsPerFile=_MAX_ROWS_PER_PIECE)
+        pieces.record(version=version)
     return pieces.folders[0]

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from limitwatch.functions.checks import is_approved, is_wrong_language, right_template, target_limit
-from limitwatch.operators.accounts import ACCOUNT, accounts_of, with_account
-from limitwatch.runtime import cached, output_folder
+from limitwatch.operators.accounts import ACCOUNT, accounts_of, stack, with_account
+from limitwatch.operators.skew import repeat_rows
+from limitwatch.runtime import cached, output_folder, shuffle_partitions, side_by_side
 from limitwatch.sources.feeds import read_feed, read_feeds
+from limitwatch.sources.row_sets import RowSet
 from limitwatch.sources.schemas import TABLES
+from limitwatch.sources.store import MergedTable
 from limitwatch.sources.tables import read_table
-from limitwatch.streaming.repeats import thin_out_repeats
-from limitwatch.streaming.sinks import DISK_STATE, file_writer, start, stream_partitions, table_in
+from limitwatch.streaming.sinks import start, table_in, table_writer
 
 _LIMIT_FEEDS = {
     "decision": ["acct_decision_id", "decision_status"],
@@ -29,7 +31,7 @@ _LETTER_COLUMNS = tuple(TABLES["letter"].required)
 
 def held_for_joins(rows: DataFrame) -> AbstractContextManager[DataFrame]:
     """Cache a fixed table by account, so that no batch has to read or shuffle it again."""
-    return cached(rows.repartition(stream_partitions(rows.sparkSession), ACCOUNT))
+    return cached(rows.repartition(shuffle_partitions(rows.sparkSession), ACCOUNT))
 
 
 def distinct_targets(base: DataFrame) -> DataFrame:
@@ -37,6 +39,10 @@ def distinct_targets(base: DataFrame) -> DataFrame:
     return with_account(base, target_limit().alias("should_up_to")).dropna().distinct()
 
 
+def _limit_alerts(spark: SparkSession, folder: str) -> RowSet:
+    return RowSet(spark, table_in(folder), _LIMIT_ALERT)
+
+
 def start_limit_alerts(
     targets: DataFrame,
     decisions: DataFrame,
@@ -47,26 +53,43 @@ def start_limit_alerts(
     """Append one alert per account, target and wrong limit, once the account is approved.
 
     `targets` comes from `distinct_targets`, best `held_for_joins`. The change may come before or
-    after the approval, by any distance. Both streams are made distinct before they meet, so the
-    join remembers one row per approved account and one per wrong limit, and no alert can come
-    twice. A later correction withdraws nothing.
+    after the approval, by any distance. The approved accounts and the wrong limits are each kept
+    in a set, and each batch is matched with both. The alerts are a set too, so none can come twice.
+    A later correction withdraws nothing.
     """
-    wrong_limits = (
-        thin_out_repeats(with_account(changes, F.col("credit_limit_after").alias("set_limit")))
-        .join(targets, ACCOUNT)
-        .select(ACCOUNT, "should_up_to", "set_limit")
-        .withColumn("mismatch", F.col("should_up_to") - F.col("set_limit"))
-        .where(F.col("mismatch") != 0)
-        .distinct()
+    spark = targets.sparkSession
+    approved = RowSet(spark, f"{folder}/approved", f"{ACCOUNT} bigint")
+    wrong_limits = RowSet(spark, f"{folder}/wrong_limits", _LIMIT_ALERT)
+
+    def match(batch: DataFrame, _batch_id: int) -> None:
+        with cached(batch.distinct()) as events:
+            approvals = events.where("is_approval").select(ACCOUNT)
+            errors = (
+                targets.join(events, ACCOUNT)
+                .select(ACCOUNT, "should_up_to", "set_limit")
+                .withColumn("mismatch", F.col("should_up_to") - F.col("set_limit"))
+                .where(F.col("mismatch") != 0)
+            )
+            additions = {approved: approvals, wrong_limits: errors}
+            side_by_side(spark, lambda rows: rows.add(additions[rows]), additions)
+            approved_before = approved.read().join(events, ACCOUNT, "semi")
+            _limit_alerts(spark, folder).add(
+                stack(
+                    wrong_limits.read().join(approvals, ACCOUNT, "semi"),
+                    errors.join(approved_before, ACCOUNT, "semi"),
+                )
+            )
+
+    events = stack(
+        with_account(decisions.where(is_approved()), F.lit(True).alias("is_approval")),
+        with_account(changes, F.col("credit_limit_after").alias("set_limit")),
     )
-    approved = thin_out_repeats(with_account(decisions.where(is_approved()))).distinct()
-    alerts = wrong_limits.join(approved, ACCOUNT)
-    return start(alerts.sparkSession, file_writer(alerts, folder), folder, every, DISK_STATE)
+    return start(spark, events.writeStream.foreachBatch(match), folder, every)
 
 
 def read_limit_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The stored alerts; a positive `mismatch` means the limit was set too low."""
-    return spark.read.schema(_LIMIT_ALERT).parquet(table_in(folder))
+    return _limit_alerts(spark, folder).read()
 
 
 def run_stream_limit_mismatch_alerts(
@@ -81,23 +104,33 @@ def run_stream_limit_mismatch_alerts(
     return read_limit_alerts(spark, folder)
 
 
+def _language_alerts(spark: SparkSession, folder: str) -> MergedTable:
+    return MergedTable(spark, table_in(folder), lambda alerts: alerts)
+
+
 def start_language_alerts(
     offered: DataFrame, letters: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Append one alert per wrong-language letter to an offered account. No state is needed.
 
-    `offered` comes from `accounts_of(base)`, best `held_for_joins`.
+    `offered` comes from `accounts_of(base)`, best `held_for_joins`. Equal letters go through the
+    join as one row with their count, so the calendar bounds what one account brings to it.
     """
-    is_offered = F.col("account_number") == F.col(ACCOUNT)
-    wrong = letters.where(is_wrong_language()).join(offered, is_offered)
-    alerts = wrong.select(*_LETTER_COLUMNS, right_template().alias("right_code"))
-    return start(alerts.sparkSession, file_writer(alerts, folder), folder, every)
+    table = _language_alerts(offered.sparkSession, folder)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.groupBy(*_LETTER_COLUMNS).count()
+        alerts = offered.join(counted, F.col("account_number") == F.col(ACCOUNT)).drop(ACCOUNT)
+        alerts = alerts.withColumn("right_code", right_template())
+        table.upsert(repeat_rows(alerts, "count"), batch_id=batch_id)
+
+    writer = table_writer(letters.where(is_wrong_language()), table, write)
+    return start(offered.sparkSession, writer, folder, every)
 
 
 def read_language_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The stored alerts, each with the `right_code` to send instead."""
-    schema = TABLES["letter"].schema(*_LETTER_COLUMNS).add("right_code", "string")
-    return spark.read.schema(schema).parquet(table_in(folder))
+    return _language_alerts(spark, folder).read()
 
 
 def run_stream_wrong_language_alerts(

@@ -10,35 +10,37 @@ from limitwatch.functions.dates import month_folder
 from limitwatch.operators.accounts import ACCOUNT
 from limitwatch.runtime import output_folder
 from limitwatch.sources.feeds import read_feed
+from limitwatch.sources.row_sets import RowSet
 from limitwatch.sources.schemas import TABLES
 from limitwatch.sources.store import MergedTable
-from limitwatch.streaming.repeats import thin_out_repeats
-from limitwatch.streaming.sinks import DISK_STATE, file_writer, start, table_in, table_writer
+from limitwatch.streaming.sinks import DISK_STATE, start, table_in, table_writer
 
 # What makes a call: rows that agree in these are deliveries of the same one.
 CALL_COLUMNS = (ACCOUNT, "call_date", "call_seconds", "call_note")
 
 
+def _landed_calls(spark: SparkSession, folder: str) -> RowSet:
+    schema = TABLES["call_record"].schema(*CALL_COLUMNS).add("call_month", "string")
+    return RowSet(spark, table_in(folder), schema, split_by="call_month")
+
+
 def start_landing_calls(calls: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each call once, however often and late it is delivered, split by `call_month`.
 
-    The stream remembers a SHA-256 digest of each note rather than the note, so its state stays
-    small while the stored notes stay whole.
+    The table is the stream's only memory. A batch reads the digests of the months that it touches,
+    and adds one file to each unless it has more than a file's worth.
     """
-    new_calls = (
-        thin_out_repeats(calls.select(*CALL_COLUMNS))
-        .withColumn("note_digest", F.unhex(F.sha2("call_note", 256)))
-        .dropDuplicates([ACCOUNT, "call_date", "call_seconds", "note_digest"])
-        .select(*CALL_COLUMNS, month_folder("call_date").alias("call_month"))
-    )
-    writer = file_writer(new_calls, folder).partitionBy("call_month")
-    return start(calls.sparkSession, writer, folder, every, DISK_STATE)
+
+    def land(batch: DataFrame, _batch_id: int) -> None:
+        _landed_calls(batch.sparkSession, folder).add(batch)
+
+    filed = calls.select(*CALL_COLUMNS, month_folder("call_date").alias("call_month"))
+    return start(calls.sparkSession, filed.writeStream.foreachBatch(land), folder, every)
 
 
 def read_landed_calls(spark: SparkSession, folder: str) -> DataFrame:
     """The stored calls, with their `call_month`."""
-    schema = TABLES["call_record"].schema(*CALL_COLUMNS).add("call_month", "string")
-    return spark.read.schema(schema).parquet(table_in(folder))
+    return _landed_calls(spark, folder).read()
 
 
 def run_stream_land_calls(

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from limitwatch.runtime import runs_locally
+from limitwatch.runtime import PARTITIONS_SETTING, session_settings, shuffle_partitions
 from limitwatch.sources.files import Location
 from limitwatch.sources.store import StoredTable
 
@@ -21,7 +20,6 @@ DISK_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 # On a local disk, Spark's usual way to rename a checkpoint file starts a shell command each time.
 _LOCAL_FILES = {
@@ -30,7 +28,6 @@ _LOCAL_FILES = {
         ".FileSystemBasedCheckpointFileManager"
     ),
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
 
 
@@ -39,21 +36,6 @@ def table_in(folder: str) -> str:
     return f"{folder}/table"
 
 
-def stream_partitions(spark: SparkSession) -> int:
-    """The number of partitions that a new stream shuffles into.
-
-    A stream never merges small partitions, so Spark's default of 200 would crawl on one machine.
-    """
-    if runs_locally(spark) and spark.conf.get(_PARTITIONS, None) is None:
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(_PARTITIONS))
-
-
-def file_writer(rows: DataFrame, folder: str) -> DataStreamWriter:
-    """Append to Parquet files. Spark's own log of that folder hides those of unfinished batches."""
-    return rows.writeStream.format("parquet").option("path", table_in(folder))
-
-
 def table_writer(
     rows: DataFrame, table: StoredTable, write: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
@@ -86,23 +68,13 @@ def start(
 
     `defaults` apply to this stream alone, and only where the session has no setting of its own.
     """
-    defaults = {_PARTITIONS: str(stream_partitions(spark)), **(defaults or {})}
+    defaults = {PARTITIONS_SETTING: str(shuffle_partitions(spark)), **(defaults or {})}
     if Location(spark, folder).is_local():
         defaults |= _LOCAL_FILES
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
-    with _STARTING, _filled_in(spark, defaults):
-        return writer.start()
-
-
-@contextmanager
-def _filled_in(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for as long as it takes a starting stream to copy them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, defaults[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    # A starting stream copies the session's settings, which can be put back right after.
+    with _STARTING:
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        with session_settings(spark, unset):
+            return writer.start()

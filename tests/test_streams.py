@@ -12,14 +12,12 @@ from limitwatch.sources.feeds import read_feed
 from limitwatch.sources.schemas import LOGS
 from limitwatch.sources.store import StoredTable
 from limitwatch.streaming import alerts, approval_rates, call_feed, overdue_letters, sinks
-from limitwatch.streaming.repeats import thin_out_repeats
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
-    bag,
     deliver,
     stopped_at_commit,
-    table,
+    write_tables,
 )
 from tests.tangled import tangled_campaign
 
@@ -98,11 +96,25 @@ def test_a_live_monitor_follows_its_folder_and_leaves_the_session_alone(spark, t
     assert_same_rows(call_feed.read_daily_responders(spark, folder), [(day, 2, 3)])
 
 
-def test_a_flood_of_copies_is_thinned_out_and_no_row_is_lost(spark):
+def test_a_flood_of_copies_lands_once_and_in_one_file_per_month(spark, tmp_path):
     rows = [call[:4] for call in CAMPAIGN["call_record"]]
-    thinned = bag(thin_out_repeats(table(spark, "call_record", rows + rows[:1] * 30_000)))
-    assert thinned.keys() == set(rows)
-    assert thinned[rows[0]] < 100
+    data = deliver(tmp_path / "data", {"call_record": rows + rows[:1] * 30_000})
+    assert_same_rows(call_feed.run_stream_land_calls(spark, data, tmp_path / "out"), set(rows))
+    months = list(tmp_path.glob("out/landed_calls/table/*"))
+    assert months and all(len(list(month.glob("*.parquet"))) == 1 for month in months)
+
+
+def test_a_one_file_log_may_grow_but_not_shrink(spark, tmp_path):
+    day = date(2024, 1, 1)
+
+    def counts_with(*callers: int):
+        data = write_tables(tmp_path / "data", {"call_record": [(n, day) for n in callers]})
+        return call_feed.run_stream_daily_responders(spark, data, tmp_path / "out")
+
+    assert_same_rows(counts_with(1), [(day, 1, 1)])
+    assert_same_rows(counts_with(1, 1, 2, 3), [(day, 3, 4)])
+    with pytest.raises(RuntimeError, match="has lost rows"):
+        counts_with(2, 3)
 
 
 def test_a_table_from_another_checkpoint_is_refused(spark, tangled_dir, tmp_path):
