@@ -12,11 +12,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from limitwatch.functions.aggregates import total
+from limitwatch.functions.dates import LAST_PLACEHOLDER_DATE
 from limitwatch.operators.accounts import stack
 from limitwatch.runtime import cut_lineage
 from limitwatch.sources.tables import read_tables
 
-HISTORY_DAYS = 364
 # Days since a mailing, first and last of each range that gets a weight of its own.
 _MAILING_AGES = ((0, 1), (2, 3), (4, 6), (7, 9), (10, 13), (14, 20), (21, 27), (28, 55))
 
@@ -24,25 +25,19 @@ _MAILING_AGES = ((0, 1), (2, 3), (4, 6), (7, 9), (10, 13), (14, 20), (21, 27), (
 def _calendar(base: DataFrame, call_record: DataFrame, start: str, days: int) -> DataFrame:
     """One row per `day`, counted from `start`, with its calls and offers, 0 where there are none.
 
-    Dates before the history, such as the placeholder 1970-01-01, fall outside it.
+    It begins with the first call or offer that has a real date rather than a placeholder.
     """
-    first_day = -HISTORY_DAYS - _MAILING_AGES[-1][1]
 
     def on_day(table: DataFrame, date: str, kind: str) -> DataFrame:
         day = F.datediff(date, F.lit(start).cast("date"))
-        return table.select(day.alias("day"), F.lit(True).alias(kind))
+        dated = table.where((F.col(date) > F.lit(LAST_PLACEHOLDER_DATE).cast("date")) & (day < days))
+        return dated.groupBy(day.alias("day")).agg(F.count("*").alias(kind))
 
-    every_day = base.sparkSession.range(first_day, days, numPartitions=1)
-    entries = stack(
-        every_day.select(F.col("id").cast("int").alias("day")),
-        on_day(call_record, "call_date", "call"),
-        on_day(base, "offer_date", "offer"),
-    )
-    return (
-        entries.where(F.col("day").between(first_day, days - 1))
-        .groupBy("day")
-        .agg(F.count("call").alias("calls"), F.count("offer").alias("offers"))
-    )
+    counts = stack(on_day(call_record, "call_date", "calls"), on_day(base, "offer_date", "offers"))
+    span = F.sequence(F.least(F.min("day"), F.lit(0)), F.lit(days - 1))
+    every_day = counts.agg(span.alias("days")).select(F.explode("days").alias("day"))
+    totals = (total(kind).alias(kind) for kind in ("calls", "offers"))
+    return stack(counts, every_day).groupBy("day").agg(*totals)
 
 
 def _with_features(calendar: DataFrame) -> DataFrame:
@@ -54,9 +49,7 @@ def _with_features(calendar: DataFrame) -> DataFrame:
         for newest, oldest in _MAILING_AGES
     ]
     has_begun = F.sum("calls").over(in_order) > 0
-    days = calendar.withColumns(
-        {"mailed": F.array(*mailed), "is_history": day.between(-HISTORY_DAYS, -1) & has_begun}
-    )
+    days = calendar.withColumns({"mailed": F.array(*mailed), "is_history": (day < 0) & has_begun})
     usual = F.avg(F.when(F.col("is_history"), F.col("calls"))).over(Window.partitionBy(weekday))
     features = F.concat(
         F.transform("mailed", lambda offers: offers * F.col("usual_calls")),
@@ -71,7 +64,7 @@ def call_volume_forecast(
 ) -> DataFrame:
     """Forecast and actual calls for `days` days from `start`, an ISO date.
 
-    It learns from the calls before `start` and from the mailing schedule, which is known ahead.
+    It learns from all calls before `start` and from the mailing schedule, which is known ahead.
     Both tables are counted per day first, so the fit costs the same at any campaign size.
     """
     calendar = cut_lineage(_with_features(_calendar(base, call_record, start, days)))

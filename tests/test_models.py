@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from limitwatch.models import clusters, forecast, offer_size, propensity
 from limitwatch.models.propensity import PropensityModel
+from limitwatch.operators.accounts import account_column
 from limitwatch.sources.store import StoredTable
 from limitwatch.sources.tables import read_table, read_tables
 from tests.support import assert_matches, assert_same_rows, query, table
@@ -53,24 +54,45 @@ def test_held_out_accuracy_and_what_is_stored(spark, sample_dir, tmp_path, name,
     assert tuple(quality) == pytest.approx(measured, abs=1e-3)
     model = PropensityModel.load(spark, tmp_path / f"{name}_model/weights")
     offers = propensity.offer_profiles(read_table(spark, sample_dir, "base"))
-    assert_same_rows(offers.select("acct_num", model.score()), scores.select("acct_num", "score"))
+    again = model.scored(offers)
+    assert_same_rows(again.select("acct_num", "score"), scores.select("acct_num", "score"))
 
 
-def test_held_out_accounts_teach_the_model_nothing(spark, sample_dir):
-    base, calls = read_tables(spark, sample_dir, "base", "call_record")
+@pytest.mark.parametrize(
+    ("log_name", "with_label", "label"),
+    [
+        ("call_record", propensity.with_response, "responded"),
+        ("decision", propensity.with_approval, "approved"),
+    ],
+)
+def test_held_out_accounts_teach_the_model_nothing(spark, sample_dir, log_name, with_label, label):
+    base, log = read_tables(spark, sample_dir, "base", log_name)
+
+    def weights(rows):
+        return PropensityModel.fit(with_label(propensity.offer_profiles(base), rows), label).weights
+
+    assert weights(log.where(F.col(account_column(log)) % 5 != 0)) == weights(log)
 
-    def weights(call_record):
-        profiles = propensity.with_response(propensity.offer_profiles(base), call_record)
-        return PropensityModel.fit(profiles, "responded").weights
 
-    assert weights(calls.where("acct_num % 5 != 0")) == weights(calls)
+def test_each_of_many_segments_is_scored_at_its_own_rate(spark):
+    # Made-up accounts that differ only in their segment. The rarest segment responds most.
+    offers, calls, day, rates = [], [], date(2024, 1, 1), np.linspace(0.1, 0.9, 40)
+    for segment, rate in enumerate(rates):
+        accounts = range(1000 * segment, 1000 * segment + 400 - 5 * segment)
+        offers += [(a, Decimal(900), Decimal(90), day, str(segment), day, None, 700) for a in accounts]
+        calls += [(account, day) for account in accounts[: round(rate * len(accounts))]]
+    profiles = propensity.offer_profiles(table(spark, "base", offers))
+    profiles = propensity.with_response(profiles, table(spark, "call_record", calls))
+    scored = PropensityModel.fit(profiles, "responded").scored(profiles)
+    scores = dict(scored.select("segment", "score").distinct().collect())
+    assert [scores[str(segment)] for segment in range(40)] == pytest.approx(rates, abs=0.02)
 
 
 def test_a_campaign_that_nobody_answered_scores_zero(spark, tangled_dir):
     offers = propensity.offer_profiles(read_table(spark, tangled_dir, "base"))
     profiles = propensity.with_response(offers, table(spark, "call_record", []))
-    score = PropensityModel.fit(profiles, "responded").score()
-    assert {row[0] for row in profiles.select(score).collect()} == {0.0}
+    scored = PropensityModel.fit(profiles, "responded").scored(profiles)
+    assert {row.score for row in scored.collect()} == {0.0}
 
 
 def test_a_planted_offer_effect_is_recovered(spark):
@@ -95,7 +117,10 @@ def test_a_planted_offer_effect_is_recovered(spark):
     assert middling.larger_approval_change == pytest.approx(0, abs=0.01)
     assert middling.recommended_amount == 450 and middling.take_up_change > 0.05
     largest = effects.where("offer_amount = 600").first()
-    assert largest.larger_response_change is None and largest.recommended_amount <= 600
+    beyond = true_response(750) - true_response(600)
+    assert largest.larger_response_change == pytest.approx(beyond, abs=0.02)
+    assert largest.larger_extrapolated and not middling.larger_extrapolated
+    assert largest.recommended_amount <= 600
 
 
 def test_costly_credit_is_never_increased(spark, any_dir):
@@ -105,6 +130,8 @@ def test_costly_credit_is_never_increased(spark, any_dir):
     for row in effects:
         assert 0 <= row.response_chance <= 1 and 0 <= row.approval_chance <= 1
         assert row.offer_amount is None or 0 <= row.recommended_amount <= row.offer_amount
+        estimates = [row.smaller_response_change, row.larger_approval_change]
+        assert estimates.count(None) == (2 if row.problem else 0)
 
 
 def test_every_complete_account_is_in_one_cluster(spark, any_dir):
@@ -158,6 +185,16 @@ def test_the_forecast_beats_the_recent_average_without_seeing_the_future(spark,
     assert list(blind_calls) == pytest.approx(list(days.forecast_calls))
 
 
+def test_the_forecast_learns_from_all_history_but_not_from_placeholder_dates(spark):
+    # Made-up calls: three a day in the first year, and one a day in the second.
+    start = date(2024, 9, 1)
+    ages = [*range(1, 729), *range(365, 729), *range(365, 729)]
+    calls = [(1, date(1970, 1, 1)), *((1, start - timedelta(age)) for age in ages)]
+    tables = table(spark, "base", []), table(spark, "call_record", calls)
+    days = forecast.call_volume_forecast(*tables, str(start)).collect()
+    assert [day.forecast_calls for day in days] == pytest.approx([2] * 28)
+
+
 @pytest.mark.parametrize("start", ["2023-12-21", "2024-01-10", "2024-09-01"])
 def test_a_forecast_always_has_four_weeks_of_usable_numbers(spark, any_dir, start):
     days = forecast.run_call_volume_forecast(spark, any_dir, start).collect()
