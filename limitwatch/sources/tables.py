@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from limitwatch.runtime import side_by_side
 from limitwatch.sources.schemas import AUDITED_TABLES, TABLES
 
+# The session setting that says how dates are written where they come as text.
+DATE_FORMAT = "spark.limitwatch.dateFormat"
+_WHOLE_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 19}
+
 
 class SchemaError(ValueError):
     """A table lacks a required column, or has a column that an audit cannot work with."""
@@ -17,26 +23,70 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def conform(table: DataFrame, name: str) -> DataFrame:
-    """Check a DataFrame from any source against the table's declared columns.
+def _digits(kind: T.DataType) -> tuple[int, int] | None:
+    """The digits of an exact number type before and after the point; None for other types."""
+    if isinstance(kind, T.DecimalType):
+        return kind.precision - kind.scale, kind.scale
+    return (_WHOLE_DIGITS[kind], 0) if kind in _WHOLE_DIGITS else None
+
+
+def _always_fits(found: T.DataType, wanted: T.DataType) -> bool:
+    has, needs = _digits(found), _digits(wanted)
+    if not (has and needs) or has[1] > needs[1]:
+        return False
+    return has[0] < needs[0] or has[0] == needs[0] and isinstance(wanted, T.DecimalType)
+
+
+def _conversion(
+    column: str, found: T.DataType, wanted: T.DataType, date_format: str
+) -> tuple[Column, Column] | None:
+    """The column in the wanted type and whether that loses its value, or None if it has no such form."""
+    given = F.col(column)
+    if _digits(found) and _digits(wanted):
+        value = given.try_cast(wanted)
+        return value, ~value.try_cast(found).eqNullSafe(given)
+    if isinstance(found, T.StringType) and wanted == T.DateType():
+        value = F.try_to_date(given, date_format)
+        return value, given.isNotNull() & value.isNull()
+    return None
 
-    Names match whatever their case and take the declared spelling; undeclared columns pass
-    through. Nothing is cast or filled in, because an amount that lost a cent or a date that
-    became null would be reported as a fault of the campaign.
+
+def conform(table: DataFrame, name: str, date_format: str | None = None) -> DataFrame:
+    """Check a DataFrame from any source, and give its columns their declared names and types.
+
+    Names match whatever their case, and undeclared columns pass through. Whole and decimal numbers
+    of any size are accepted, and dates as text in `date_format`, which defaults to the setting
+    `DATE_FORMAT` or else `yyyy-MM-dd`. Where a type alone does not rule out a loss, all values are
+    checked at once, because an amount that lost a cent or a date that became null would be reported
+    as a fault of the campaign. Floating-point amounts are refused for the same reason.
     """
     spec = TABLES[name]
+    date_format = date_format or table.sparkSession.conf.get(DATE_FORMAT, "yyyy-MM-dd")
     found = {field.name.lower(): field for field in table.schema}
     declared = {column: found[column] for column in spec.columns if column in found}
+    respelled = {field.name: column for column, field in declared.items() if field.name != column}
+    table = table.withColumnsRenamed(respelled) if respelled else table
     problems = [f"{column} is absent" for column in spec.required if column not in found]
-    problems += [
-        f"{column} is {field.dataType.simpleString()}, not {spec.columns[column].simpleString()}"
-        for column, field in declared.items()
-        if field.dataType != spec.columns[column]
-    ]
+    converted, losses = {}, {}
+    for column, field in declared.items():
+        has, wanted = field.dataType, spec.columns[column]
+        if has == wanted:
+            continue
+        if conversion := _conversion(column, has, wanted, date_format):
+            converted[column], is_lost = conversion
+            if not _always_fits(has, wanted):
+                losses[column] = F.min(F.when(is_lost, F.col(column).cast("string")))
+        else:
+            problems.append(f"{column} is {has.simpleString()}, not {wanted.simpleString()}")
+    if losses:
+        problems += [
+            f"{column} holds {lost!r}, which is no {spec.columns[column].simpleString()}"
+            for column, lost in zip(losses, table.agg(*losses.values()).first())
+            if lost is not None
+        ]
     if problems:
         raise SchemaError(f"table {name}: {'; '.join(problems)}")
-    respelled = {field.name: column for column, field in declared.items() if field.name != column}
-    return table.withColumnsRenamed(respelled) if respelled else table
+    return table.withColumns(converted) if converted else table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from limitwatch.operators.drilldown import run_offer_preview
+from limitwatch.operators.monitoring import REPORT_TABLES, monitoring_report
 from limitwatch.operators.quality import preview_table, preview_tables, run_preview_tables
 from limitwatch.sources.schemas import AUDITED_TABLES
 from limitwatch.sources.tables import (
@@ -15,6 +16,7 @@ from limitwatch.sources.tables import (
     conform,
     read_audited_tables,
     read_table,
+    read_tables,
     register_views,
 )
 from tests.support import assert_matches, assert_same_rows, bag, table
@@ -32,6 +34,39 @@ def test_all_problems_of_a_table_are_named(spark):
         conform(base.withColumn("credit_limit", F.lit(1.5)), "base")
 
 
+def test_other_exact_types_and_text_dates_give_the_same_report(spark, tangled_dir):
+    def retyped(name: str, kind: str):
+        if kind == "date":
+            return F.date_format(name, "dd/MM/yyyy").alias(name)
+        return F.col(name).cast({"bigint": "int", "decimal(12,2)": "decimal(10,2)"}.get(kind, kind))
+
+    *tables, changes = read_tables(spark, tangled_dir, *REPORT_TABLES)
+    tables.append(changes.where("credit_limit_after < 1e8"))
+    conformed = [
+        conform(rows.select(*(retyped(*column) for column in rows.dtypes)), name, "dd/MM/yyyy")
+        for name, rows in zip(REPORT_TABLES, tables)
+    ]
+    assert [rows.dtypes for rows in conformed] == [rows.dtypes for rows in tables]
+    assert_same_rows(monitoring_report(*conformed), monitoring_report(*tables))
+
+
+@pytest.mark.parametrize(
+    ("column", "fitting", "lossy"),
+    [
+        ("credit_limit_after", Decimal("1.500"), Decimal("1.505")),
+        ("credit_limit_after", 10**9, 10**10),
+        ("account_number", Decimal(2**63 - 1), Decimal(2**63)),
+        ("change_date", "2024-02-29", "2023-02-29"),
+        ("change_date", "2024-02-29", "2024-02-29 or so"),
+    ],
+)
+def test_a_value_that_would_be_lost_is_refused_at_once(spark, column, fitting, lossy):
+    changes = table(spark, "change_record", [(1, None, None)])
+    assert conform(changes.withColumn(column, F.lit(fitting)), "change_record").first()[column]
+    with pytest.raises(SchemaError, match=f"{column} holds '{lossy}'"):
+        conform(changes.withColumn(column, F.lit(lossy)), "change_record")
+
+
 def test_tables_can_be_queried_by_name(spark, tangled_dir):
     register_views(spark, tangled_dir)
     for name in AUDITED_TABLES:
