@@ -5,21 +5,22 @@
 2. Compact windows group the regions' passages into intervals that share a band of min-hashes.
 3. Each interval is joined to the earliest one with its signature, and its passages are verified
    shingle by shingle. That settles a passage of any number of documents in linear time.
-4. Passages that fail, and that no cut has touched, are tried against ever more of the earlier
-   holders of their signatures, until none is left untried.
+4. The earliest holder of a signature may have only part of a passage. Wherever words are left over
+   like that, all holders of the signature are searched again, with every hash of a passage as its
+   signature. So no word-for-word repeat is ever missed, and no group is compared pair by pair.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,18 +33,18 @@ from limitwatch.llm.arrays import (
     owners,
     portions,
     ranges,
+    run_offsets,
     sums,
     to_bytes,
     to_lists,
 )
 from limitwatch.llm.blocks import Block, Blocks, block_of, workspace
-from limitwatch.llm.compact_windows import signature_intervals
+from limitwatch.llm.compact_windows import Intervals, signature_intervals
 from limitwatch.llm.groups import seniority
 from limitwatch.llm.tables import read_corpus_table, with_neutral_names
-from limitwatch.llm.words import word_spans
-from limitwatch.runtime import Scratch, small_table, written_copy
+from limitwatch.llm.words import Hashes, shingle_hashes, word_spans
+from limitwatch.runtime import Scratch, written_copy
 
-_MORE_SOURCES_PER_ROUND = 256
 _SHINGLES_PER_STEP = 1 << 17
 _REGION = "row long, doc_id long, start int, shingles binary"
 _INTERVAL = "signature long, region long, row long, doc_id long, anchor int, first int, last int"
@@ -60,7 +61,7 @@ class Passages:
 
     A run of `min_words` words repeats another if their shingles have a Jaccard similarity of at
     least `min_similarity`, and its first and last shingle are among those they share. With the
-    default bands, identical runs always meet, and runs at the threshold 98 times in 100.
+    default bands, runs at the threshold share a signature 98 times in 100.
     """
 
     min_words: int = 50
@@ -84,11 +85,15 @@ class Passages:
         return math.floor(self.width * (1 - self.min_similarity) / (1 + self.min_similarity) + 1e-9)
 
 
+def _run_starts(offsets: np.ndarray, width: int) -> np.ndarray:
+    return ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
+
+
 def _regions(options: Passages, block: Block, messages: pa.Table) -> tasks.Columns:
     """The stretches of a block's texts that are made of runs which could be repeats."""
     found, width = shingles.block_shingles(block, options.shingle_words), options.width
     is_shared = shingles.read_frequencies(found, messages) > 1
-    runs = ranges(found.offsets[:-1], np.maximum(np.diff(found.offsets) - width + 1, 0))
+    runs = _run_starts(found.offsets, width)
     runs = runs[is_shared[runs] & is_shared[runs + width - 1]]
     shared_before = offsets_of(is_shared)
     runs = runs[shared_before[runs + width] - shared_before[runs] >= width - options.slack]
@@ -113,12 +118,24 @@ def _steps(rows: pa.Table | pa.RecordBatch) -> Iterator:
         yield rows.slice(first, stop - first)
 
 
-def _intervals(options: Passages, batches: Iterable[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+def _by_bands(tokens: np.ndarray, offsets: np.ndarray, options: Passages) -> Iterator[Intervals]:
     seeds = mix(np.arange(options.bands * options.hashes_per_band, dtype=np.uint64))
+    for band in seeds.reshape(options.bands, -1):
+        yield signature_intervals(tokens, offsets, options.width, band)
+
+
+def _by_content(tokens: np.ndarray, offsets: np.ndarray, options: Passages) -> Iterator[Intervals]:
+    runs = _run_starts(offsets, options.width)
+    contents = shingle_hashes(Hashes(mix(tokens.astype(np.uint64)), offsets), options.width)
+    yield Intervals(contents.values.view(np.int64), runs, runs, runs)
+
+
+def _intervals(
+    sign: Callable, options: Passages, batches: Iterable[pa.RecordBatch]
+) -> Iterator[tasks.Columns]:
     for regions in (step for batch in batches for step in _steps(batch)):
         tokens, offsets = _tokens(regions)
-        for band in seeds.reshape(options.bands, -1):
-            signature, *positions = signature_intervals(tokens, offsets, options.width, band)
+        for signature, *positions in sign(tokens, offsets, options):
             region = np.searchsorted(offsets, positions[0], "right") - 1
             to_text = (regions["start"].to_numpy() - offsets[:-1])[region]
             holders = regions.select(["region", "row", "doc_id"]).take(region)
@@ -127,8 +144,8 @@ def _intervals(options: Passages, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 def _matching_runs(
     ours: np.ndarray, theirs: np.ndarray, offsets: np.ndarray, options: Passages
-) -> tuple[np.ndarray, np.ndarray]:
-    """Where runs start in pairs of equally long stretches, and whether ours repeats theirs there.
+) -> np.ndarray:
+    """In pairs of equally long stretches, the starts of the runs where ours repeats theirs.
 
     Shingles are paired one to one, nearest first. They may be out of line by up to the slack, which
     is as far as insertions and deletions can push them in a run that still matches.
@@ -146,9 +163,18 @@ def _matching_runs(
     leaves = np.minimum(paired, partner[paired]) + 1
     changes = np.bincount(enters, minlength=len(ours) + 1)
     common = np.cumsum(changes - np.bincount(leaves, minlength=len(ours) + 1))
-    runs = ranges(offsets[:-1], np.diff(offsets) - width + 1)
+    runs = _run_starts(offsets, width)
     has_both_ends = (partner[runs] >= 0) & (partner[runs + width - 1] >= 0)
-    return runs, has_both_ends & (common[runs] >= width - options.slack)
+    return runs[has_both_ends & (common[runs] >= width - options.slack)]
+
+
+def _is_cut_whole(is_repeat: np.ndarray, width: int) -> np.ndarray:
+    """Whether the repeated runs together cover all of the run that starts at each position."""
+    repeats = np.flatnonzero(is_repeat)
+    _, starts, stops = merge_spans(repeats, repeats + width)
+    is_covered = np.zeros(len(is_repeat), bool)
+    is_covered[ranges(starts, stops - starts - width + 1)] = True
+    return is_covered
 
 
 def _verify(options: Passages, regions: pa.Table, candidates: pa.Table) -> tasks.Columns:
@@ -159,62 +185,93 @@ def _verify(options: Passages, regions: pa.Table, candidates: pa.Table) -> tasks
     candidates = candidates.sort_by([("source_id", "descending")], null_placement="at_start")
     tokens, offsets = _tokens(regions)
     from_text = offsets[:-1] - regions["start"].to_numpy()
-    source, has_failed, done = np.full(len(tokens), -1), np.zeros(len(tokens), bool), 0
+    source, was_tried, done = np.full(len(tokens), -1), np.zeros(len(tokens), bool), 0
     for some in _steps(candidates):
         theirs, bounds = _tokens(some)
         region = np.searchsorted(regions["region"].to_numpy(), some["region"].to_numpy())
-        places = ranges(from_text[region] + some["first"].to_numpy(), np.diff(bounds))
-        runs, matches = _matching_runs(tokens[places], theirs, bounds, options)
-        np.maximum.at(source, places[runs[matches]], done + owners(bounds)[runs[matches]])
-        has_failed[places[runs[~matches]]] = True
+        first, last, start = (some[name].to_numpy() for name in ("first", "last", "start"))
+        places = ranges(from_text[region] + start, np.diff(bounds))
+        runs = _matching_runs(tokens[places], theirs, bounds, options)
+        np.maximum.at(source, places[runs], done + owners(bounds)[runs])
+        was_tried[ranges(from_text[region] + first, last - first + 1)] = True
         done += len(some)
-    repeats, failed = np.flatnonzero(source >= 0), np.flatnonzero(has_failed)
-    next_repeat = np.append(repeats, np.inf)[np.searchsorted(repeats, failed - options.width, "right")]
-    runs = np.union1d(repeats, failed[next_repeat >= failed + options.width])
-    _, first, stop = merge_spans(runs, runs + 2)
+    is_repeat = source >= 0
+    is_doubted = was_tried & ~_is_cut_whole(is_repeat, options.width)
+    bounds = run_offsets(is_repeat, is_doubted)
+    is_told = (is_repeat | is_doubted)[bounds[:-1]]
+    first, stop = bounds[:-1][is_told], bounds[1:][is_told]
     region = np.searchsorted(offsets, first, "right") - 1
     return (
         *regions.select(["region", "row"]).take(region).columns,
         first - from_text[region],
-        stop - 2 - from_text[region],
+        stop - 1 - from_text[region],
         candidates["source_id"].take(np.maximum(source[first], 0)),
-        source[first] >= 0,
+        is_repeat[first],
     )
 
 
-def _candidates(targets: DataFrame, sources: DataFrame) -> DataFrame:
-    """The stretches of runs to compare: one for each two regions and shift between them."""
+def _shingles_of_runs(first: Column, last: Column, width: int) -> Column:
+    """The part of a region's `shingles` under the runs that start from `first` to `last`."""
+    return F.substring("shingles", 4 * (first - F.col("start")) + 1, 4 * (last - first + width))
+
+
+def _candidates(intervals: DataFrame, scratch: Scratch) -> DataFrame:
+    """The runs to compare with an earliest holder: a stretch per two regions and shift."""
+    holder = F.struct(seniority().alias("age"), "region", "anchor")
+    summary = F.min(holder).alias("source"), F.count("*").alias("holders")
+    # Stored, so that Spark can split the join at the signatures of a very common passage.
+    earliest = scratch.table(intervals.groupBy("signature").agg(*summary).where("holders > 1"))
     shift = F.col("source.anchor") - F.col("anchor")
     return (
-        targets.join(sources.select("signature", "source"), "signature")
-        .where(F.col("source.age") < seniority())
+        intervals.join(earliest, "signature")
+        .where(F.col("source.age.row") != F.col("row"))
         .groupBy("row", "region", F.col("source.region").alias("origin"), shift.alias("shift"))
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
 
 
 def _verdicts(candidates: DataFrame, regions: DataFrame, options: Passages) -> DataFrame:
-    """Bring each source's shingles to the block of its target, and verify them there."""
+    """Bring each source's shingles to the block of its target, and verify them there.
+
+    A source's region may end before the stretch does. Its `shingles` line up with `start`.
+    """
     sources = regions.drop("row").withColumnsRenamed({"region": "origin", "doc_id": "source_id"})
-    earliest = F.col("start") - F.col("shift")
-    latest = earliest + F.shiftright(F.length("shingles"), 2) - options.width
-    first, last = F.greatest("first", earliest), F.least("last", latest)
-    theirs = F.substring("shingles", 4 * (first - earliest) + 1, 4 * (last - first + options.width))
-    fetched = (
-        candidates.join(sources, "origin")
-        .where(first <= last)
-        .select(block_of("row"), "region", first.alias("first"), "source_id", theirs.alias("shingles"))
+    shift = F.col("shift")
+    latest = F.col("start") + F.shiftright(F.length("shingles"), 2) - options.width
+    first, last = F.greatest("first", F.col("start") - shift), F.least("last", latest - shift)
+    theirs = F.when(first <= last, _shingles_of_runs(first + shift, last + shift, options.width))
+    fetched = candidates.join(sources, "origin").select(
+        block_of("row"),
+        "region",
+        "first",
+        "last",
+        "source_id",
+        first.alias("start"),
+        theirs.alias("shingles"),
     )
     targets = regions.select(block_of("row"), "*")
     return tasks.map_cogroups(targets, fetched, "block", partial(_verify, options), _VERDICT)
 
 
-def _in_doubt(intervals: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The parts of the intervals whose runs have neither matched nor been touched by a cut."""
+def _search(
+    regions: DataFrame, sign: Callable, options: Passages, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The regions' intervals under one way of signing them, and the verdicts on their runs."""
+    signed = tasks.map_partitions(regions, partial(_intervals, sign, options), _INTERVAL)
+    intervals = scratch.table(signed)
+    return intervals, scratch.table(_verdicts(_candidates(intervals, scratch), regions, options))
+
+
+def _contested(
+    regions: DataFrame, intervals: DataFrame, verdicts: DataFrame, width: int, scratch: Scratch
+) -> DataFrame:
+    """The parts of the regions that share a signature with a run that is still in doubt."""
     doubts = verdicts.where("NOT is_repeat").selectExpr("region", "first AS since", "last AS until")
-    clipped = {"first": F.greatest("first", "since"), "last": F.least("last", "until")}
-    overlaps = intervals.join(doubts, "region").withColumns(clipped).where("first <= last")
-    return overlaps.select(*intervals.columns)
+    doubted = intervals.join(doubts, "region").where("first <= until AND last >= since")
+    holders = intervals.join(scratch.table(doubted.select("signature").distinct()), "signature")
+    extents = holders.groupBy("region").agg(F.min("first").alias("lo"), F.max("last").alias("hi"))
+    part = {"start": F.col("lo"), "shingles": _shingles_of_runs(F.col("lo"), F.col("hi"), width)}
+    return regions.join(extents, "region").withColumns(part).select(*regions.columns)
 
 
 def _repeats(blocks: Blocks, options: Passages, scratch: Scratch) -> DataFrame:
@@ -222,25 +279,11 @@ def _repeats(blocks: Blocks, options: Passages, scratch: Scratch) -> DataFrame:
     frequencies = scratch.table(shingles.document_frequencies(blocks, options.shingle_words))
     regions = blocks.map_with(frequencies, partial(_regions, options), _REGION)
     regions = scratch.table(regions.withColumn("region", F.monotonically_increasing_id()))
-    intervals = scratch.table(tasks.map_partitions(regions, partial(_intervals, options), _INTERVAL))
-    holder = F.struct(seniority().alias("age"), "region", "anchor")
-    summary = F.min(holder).alias("source"), F.count("*").alias("holders")
-    earliest = scratch.table(intervals.groupBy("signature").agg(*summary).where("holders > 1"))
-
-    targets, sources, tried, rounds = intervals, earliest, 2, []
-    while not targets.isEmpty():
-        candidates = scratch.table(_candidates(targets, sources))
-        rounds.append(scratch.table(_verdicts(candidates, regions, options)))
-        untried = earliest.where(F.col("holders") > tried)
-        doubts = scratch.table(_in_doubt(intervals, rounds[-1]).join(untried, "signature"))
-        tried *= _MORE_SOURCES_PER_ROUND
-        signatures = doubts.select(*earliest.columns).distinct()
-        is_drawn = F.pmod(F.xxhash64("region", "anchor"), "holders") < tried
-        drawn = intervals.join(signatures, "signature").where(is_drawn | (holder == F.col("source")))
-        targets, sources = doubts.select(*intervals.columns), drawn.withColumn("source", holder)
-    scratch.release(frequencies, regions, intervals, earliest)
-    no_verdicts = small_table(blocks.table.sparkSession, [], _VERDICT)
-    return reduce(DataFrame.union, rounds, no_verdicts).where("is_repeat")
+    intervals, verdicts = _search(regions, _by_bands, options, scratch)
+    if not verdicts.where("NOT is_repeat").isEmpty():
+        contested = scratch.table(_contested(regions, intervals, verdicts, options.width, scratch))
+        verdicts = verdicts.union(_search(contested, _by_content, options, scratch)[1])
+    return verdicts.where("is_repeat")
 
 
 def _cut(min_words: int, block: Block, repeats: pa.Table) -> tasks.Columns:
@@ -264,7 +307,8 @@ def _cut(min_words: int, block: Block, repeats: pa.Table) -> tasks.Columns:
         ["first_word", "n_words", "source_id"],
     )
     rows = block.rows.set_column(block.rows.column_names.index("text"), "text", texts)
-    return *rows.columns, np.diff(first_words), sums(stops - starts, by_text), to_lists(spans, by_text)
+    removed = sums(stops - starts, by_text)
+    return *rows.columns, np.diff(first_words), removed, to_lists(spans, by_text)
 
 
 def _with_cuts(rows: DataFrame, options: Passages) -> DataFrame:

@@ -92,8 +92,28 @@ def test_passages_whose_earliest_holders_have_only_a_part_are_still_found(spark)
         planter.add(passage, is_cut=False)
         planter.add(passage, is_cut=True)
     found = repeated_passages(documents(spark, planter.rows), Passages(bands=1, hashes_per_band=1))
-    whole_holders = found.where("doc_id % 6 >= 4").select("doc_id", "text")
-    assert_same_rows(whole_holders, [row for row in planter.remaining if row[0] % 6 >= 4])
+    assert_same_rows(found.select("doc_id", "text"), planter.remaining)
+
+
+def test_in_a_patchwork_all_exact_repeats_go_and_only_near_ones(spark):
+    rng = random.Random(0)
+    cloth, texts = words(rng, 600), []
+    for _ in range(40):
+        starts = rng.sample(range(520), 3)
+        texts.append([word for at in starts for word in cloth[at : at + rng.randint(20, 80)]])
+    found = repeated_passages(documents(spark, list(enumerate(map(" ".join, texts)))))
+    earlier: set[frozenset] = set()
+    for text, row in zip(texts, found.orderBy("doc_id").collect(), strict=True):
+        shingles = [tuple(text[at : at + 5]) for at in range(len(text) - 4)]
+        runs = [frozenset(shingles[at : at + 46]) for at in range(len(text) - 49)]
+        common = [max((len(run & other) for other in earlier), default=0) for run in runs]
+        exact, near = (
+            {at + word for at, count in enumerate(common) if count >= least for word in range(50)}
+            for least in (46, 41)
+        )
+        cut = {span.first_word + word for span in row.spans for word in range(span.n_words)}
+        assert exact <= cut <= near
+        earlier.update(runs)
 
 
 def test_a_passage_must_be_longer_than_a_shingle():
