@@ -26,13 +26,18 @@ from limitwatch.runtime import Scratch, session_settings
 
 BLOCK_BYTES = 4 << 20
 _ROW_BITS, _BLOCK_BITS = 14, 20
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL = {
+    # Remove a step's shuffle files as soon as its result is stored.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Hand rows to Python a few blocks at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(3 * BLOCK_BYTES),
+}
 
 
 @contextmanager
 def workspace(spark: SparkSession, job: str) -> Iterator[Scratch]:
-    """Scratch tables for a job of many steps. A step's shuffle files go as soon as it is stored."""
-    with session_settings(spark, _FREE_SHUFFLE_FILES), Scratch(spark, job) as scratch:
+    """Scratch tables for a job of many steps, and settings that keep each step small."""
+    with session_settings(spark, _FRUGAL), Scratch(spark, job) as scratch:
         yield scratch
 
 
