@@ -74,7 +74,7 @@ def _unpack(stored: pa.RecordBatch | pa.Table) -> Iterator[Block]:
 
 @dataclass(frozen=True)
 class Blocks:
-    """The stored blocks, the schema of their rows, and how many rows and bytes of text they hold."""
+    """The stored blocks, the schema of their rows, and their total rows and bytes of text."""
 
     table: DataFrame
     schema: T.StructType

@@ -55,7 +55,8 @@ class RepeatFilter:
             rows.select("digest"), partial(_mark, 8 * n_bytes), "shard long, cells binary"
         )
         bits = np.zeros(n_bytes, np.uint8)
-        for shard, part in tasks.map_groups(marks, "shard", _merge, "shard long, bits binary").collect():
+        shards = tasks.map_groups(marks, "shard", _merge, "shard long, bits binary")
+        for shard, part in shards.collect():
             stretch = bits[shard * len(part) :][: len(part)]
             stretch[:] = np.frombuffer(part, np.uint8, len(stretch))
         self._bits = rows.sparkSession.sparkContext.broadcast(bits)

@@ -17,7 +17,7 @@ from limitwatch.llm.arrays import chain, mix, offsets_of, ranges, starts_run
 
 
 class Windows(NamedTuple):
-    """Stretches from `left` up to but not including `right`, with their smallest hash at `centre`."""
+    """Stretches from `left` to just before `right`, with their smallest hash at `centre`."""
 
     left: np.ndarray
     centre: np.ndarray
@@ -25,7 +25,7 @@ class Windows(NamedTuple):
 
 
 class Intervals(NamedTuple):
-    """The passages that start from `first` to `last` share a `signature`, and a token at `anchor`."""
+    """Passages that start from `first` to `last` share a `signature` and the token at `anchor`."""
 
     signature: np.ndarray
     anchor: np.ndarray

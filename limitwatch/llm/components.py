@@ -44,8 +44,8 @@ def _contracted(links: DataFrame, scratch: Scratch) -> DataFrame:
 def _is_stars(links: DataFrame) -> bool:
     """Whether no node has two parents, and no parent has one."""
     ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    roles = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
-    return roles.where("is_child = 1 AND links > 1").count() == 0
+    is_inner = (F.max("is_child") == 1) & (F.count("*") > 1)
+    return ends.groupBy("end").agg(is_inner.alias("is_inner")).where("is_inner").count() == 0
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:

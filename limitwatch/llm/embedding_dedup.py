@@ -65,7 +65,8 @@ def _verified(leaves: DataFrame, vectors: DataFrame, forest: Forest) -> DataFram
         .withColumn("tile", tile)
     )
     verify = partial(_verify_tile, forest.min_cosine)
-    return tasks.map_groups(tiles, "tile", verify, "row long, links long, root long").where("links > 0")
+    found = tasks.map_groups(tiles, "tile", verify, "row long, links long, root long")
+    return found.where("links > 0")
 
 
 def near_duplicate_vectors(embeddings: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -88,7 +89,8 @@ def near_duplicate_vectors(embeddings: DataFrame, forest: Forest = Forest()) ->
         originals = copies.where("row = original").join(rows, "row")
         vectors = scratch.table(originals.select("row", "embedding", "copies"))
 
-        found = scratch.table(_verified(candidate_leaves(vectors, forest, scratch), vectors, forest))
+        leaves = candidate_leaves(vectors, forest, scratch)
+        found = scratch.table(_verified(leaves, vectors, forest))
         links = copies.select("row", "original").union(found.select("row", "root"))
         components = connected_components(links.where("row != original"), scratch)
         counts = found.groupBy(F.col("row").alias("original")).agg(F.sum("links").alias("links"))
@@ -96,7 +98,8 @@ def near_duplicate_vectors(embeddings: DataFrame, forest: Forest = Forest()) ->
         linked = copies.join(scratch.table(counts), "original", "left").withColumn("links", n_links)
 
         members = with_component(rows.select("row", "vec_id"), components)
-        members = with_group_totals(members, "component", "row", keeper=(F.min, seniority("vec_id")))
+        keeper = F.min, seniority("vec_id")
+        members = with_group_totals(members, "component", "row", keeper=keeper)
         return written_copy(
             members.join(linked, "row", "left").select(
                 "vec_id",

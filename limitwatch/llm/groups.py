@@ -27,8 +27,8 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Total
         *(total(column).alias(name) for name, (total, column) in totals.items())
     )
     group = Window.partitionBy(key)
-    merged = parts.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})
-    return salted.join(merged, [key, "salt"]).drop("salt")
+    merged = {name: total(name).over(group) for name, (total, _) in totals.items()}
+    return salted.join(parts.withColumns(merged), [key, "salt"]).drop("salt")
 
 
 def seniority(name: str = "doc_id") -> Column:

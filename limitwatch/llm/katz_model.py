@@ -26,9 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limitwatch.llm import parcels, tasks
-from limitwatch.llm.arrays import find, offsets_of, sums, to_lists
+from limitwatch.llm.arrays import find, offsets_of, starts_run, sums, to_lists
 from limitwatch.llm.blocks import Block, Blocks, workspace
-from limitwatch.llm.ngrams import ENTRY, Grams, unpack_entries
+from limitwatch.llm.ngrams import ENTRY, Grams, ngram_keys, unpack_entries
 from limitwatch.llm.tables import ids_and_texts
 from limitwatch.runtime import output_folder
 from limitwatch.sources.files import Location
@@ -112,7 +112,8 @@ class KatzModel:
 
 
 def _ask(model: KatzModel, block: Block) -> tasks.Columns:
-    return parcels.send(block.number, model.n_shards, Grams.of(block.rows["text"], model.order).keys)
+    keys = np.sort(ngram_keys(block.rows["text"], model.order)[0], axis=None)
+    return parcels.send(block.number, model.n_shards, keys[starts_run(keys)])
 
 
 def _look_up(shard: pa.Table, requests: pa.Table) -> tasks.Columns:
@@ -124,7 +125,9 @@ def _look_up(shard: pa.Table, requests: pa.Table) -> tasks.Columns:
     return parcels.reply(requests, *(entries[name].copy()[places] for name in _ANSWERED))
 
 
-def _score_block(model: KatzModel, per_token: bool, block: Block, replies: pa.Table) -> tasks.Columns:
+def _score_block(
+    model: KatzModel, per_token: bool, block: Block, replies: pa.Table
+) -> tasks.Columns:
     grams = Grams.of(block.rows["text"], model.order)
     counts, backoffs = (parcels.answers(replies, name, ENTRY[name]) for name in _ANSWERED)
 
@@ -149,7 +152,10 @@ def _score_block(model: KatzModel, per_token: bool, block: Block, replies: pa.Ta
 
 
 def score_documents(
-    documents: DataFrame, model: KatzModel, per_token: bool = False, wave_bytes: int = MIN_WAVE_BYTES
+    documents: DataFrame,
+    model: KatzModel,
+    per_token: bool = False,
+    wave_bytes: int = MIN_WAVE_BYTES,
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
 

@@ -186,7 +186,8 @@ def train_language_model(
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     learned = _into_families(sizes, families)
-    duels = [duel for sides in (learned, *map(_members, learned)) for duel in combinations(sides, 2)]
+    tournaments = [learned, *map(_members, learned)]
+    duels = [duel for sides in tournaments for duel in combinations(sides, 2)]
     entries = [
         (number, language, sign, max(1, rows_per_class // len(side)))
         for number, duel in enumerate(duels)

@@ -148,7 +148,8 @@ def _context_sums(model: KatzModel, block: Block, replies: pa.Table) -> tasks.Co
     for level in range(1, model.order):
         count = counts[grams.places[level, positions]]
         positions, lower, count = positions[count > 0], lower[count > 0], count[count > 0]
-        context, discounted = grams.places[level - 1, positions - 1], count - model.freed(level, count)
+        context = grams.places[level - 1, positions - 1]
+        discounted = count - model.freed(level, count)
         np.add.at(kept, context, discounted / count)
         np.add.at(taken, context, lower / count)
         lower = discounted / counts[context]
@@ -169,7 +170,9 @@ def _with_backoffs(shard: pa.Table, sums: pa.Table) -> tasks.Columns:
     return shard["shard"], [pack_entries(entries)]
 
 
-def _summed(blocks: Blocks, counted: DataFrame, model: KatzModel, wave: int, waves: int) -> DataFrame:
+def _summed(
+    blocks: Blocks, counted: DataFrame, model: KatzModel, wave: int, waves: int
+) -> DataFrame:
     """The sums of one wave of the blocks, with the `wave` of the shard that they are for."""
     replies = counted.where(F.col("wave") == wave).select("shard", "block", "counts")
     schema = f"{parcels.ADDRESS}, keys binary, kept binary, taken binary"

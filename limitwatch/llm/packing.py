@@ -123,12 +123,15 @@ def pack_documents(
     with_ids: bool = False,
     pieces_per_pool: int = PIECES_PER_POOL,
 ) -> DataFrame:
-    """One row per piece: `doc_id`, `piece`, `start`, `length`, `ids_crc32`, `sequence_id`, `offset`.
+    """One row per piece of a document, with its `sequence_id` and its `offset` there.
 
-    Only documents longer than a sequence are cut, into full pieces and a rest. `with_ids` adds the
-    token `ids`, for `assemble_sequences`. A null or empty text is the end token alone. Each input
-    row is packed, also if its id is null or repeated; pieces of equal length go in order of id.
-    Other columns are ignored, and no rows give no rows.
+    Only documents longer than a sequence are cut, into full pieces and a rest. A piece has its
+    `doc_id`, its number `piece`, its `start` in the document, its `length` and `ids_crc32`.
+    `with_ids` adds the token `ids` themselves, for `assemble_sequences`.
+
+    A null or empty text is the end token alone. Each input row is packed, also if its id is null
+    or repeated; pieces of equal length go in order of id. Other columns are ignored, and no rows
+    give no rows.
     """
     spark = documents.sparkSession
     schema = f"{_PIECE}, ids array<int>" if with_ids else _PIECE
@@ -161,7 +164,10 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def run_best_fit_packing(
-    spark: SparkSession, data_dir: str, tokenizer: str = TOKENIZER, max_tokens: int = Capacity.tokens
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer: str = TOKENIZER,
+    max_tokens: int = Capacity.tokens,
 ) -> DataFrame:
     """Pack all documents into as few training sequences as possible, cutting only long ones."""
     documents = read_corpus_table(spark, data_dir, "documents")

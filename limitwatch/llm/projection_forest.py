@@ -80,7 +80,8 @@ def _projected(
         kinds = np.column_stack([batch["tree"], batch["embedding"].value_lengths()])
         for tree, length in np.unique(kinds, axis=0):
             rows = batch.filter((kinds == (tree, length)).all(axis=1))
-            directions = np.random.default_rng([tree, level]).normal(size=(length, _LEVELS_PER_PASS))
+            random = np.random.default_rng([tree, level])
+            directions = random.normal(size=(length, _LEVELS_PER_PASS))
             yield rows, unit_vectors(rows["embedding"]) @ directions
 
 
@@ -152,7 +153,8 @@ def candidate_leaves(vectors: DataFrame, forest: Forest, scratch: Scratch) -> Da
     trees = F.explode(F.sequence(F.lit(1), F.lit(forest.n_trees(vectors.count()))))
     members = vectors.select("row", "embedding", trees.alias("tree"))
     members = members.withColumn("node", F.xxhash64("tree", F.size("embedding")))
-    fits, is_tight = F.col("size") <= forest.vectors_per_task, F.col("spread") <= forest.link_distance
+    fits = F.col("size") <= forest.vectors_per_task
+    is_tight = F.col("spread") <= forest.link_distance
     level, found = 0, []
     while True:
         nodes = scratch.table(_node_summaries(members, level))

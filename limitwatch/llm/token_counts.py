@@ -50,8 +50,8 @@ class TokenCounter:
         return sums(self._memo(words)[0], first_words)
 
     def _count_words(self, words: pa.Array) -> Ragged:
-        split, merge = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.model.tokenize
-        counts = []
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        merge, counts = self._tokenizer.model.tokenize, []
         for word in as_strings(words):
             between_specials = self._special.split(word)
             count = len(between_specials) - 1
@@ -80,7 +80,10 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, limit: int = TOKEN_L
 
 
 def run_token_counts(
-    spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json", limit: int = TOKEN_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer: str = "byte_bpe_50k.json",
+    limit: int = TOKEN_LIMIT,
 ) -> DataFrame:
     """Count each document's bytes and tokens, and flag those that exceed a context length."""
     documents = read_corpus_table(spark, data_dir, "documents")

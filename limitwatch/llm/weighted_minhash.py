@@ -22,7 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limitwatch.llm import shingles, tasks
-from limitwatch.llm.arrays import chain, distinct_hashes, from_lists, mix, offsets_of, ranges, to_bytes
+from limitwatch.llm.arrays import (
+    chain,
+    distinct_hashes,
+    from_lists,
+    mix,
+    offsets_of,
+    ranges,
+    to_bytes,
+)
 from limitwatch.llm.blocks import Block, Blocks, block_of, workspace
 from limitwatch.llm.components import connected_components, with_component
 from limitwatch.llm.groups import seniority, with_group_totals
@@ -97,7 +105,8 @@ def _sketch_block(
     rows, sketches = block.row_numbers(), []
     for document in np.flatnonzero(shared >= options.min_similarity * totals):
         start, stop = found.offsets[document : document + 2]
-        hashes, at, counts = np.unique(found.values[start:stop], return_index=True, return_counts=True)
+        in_order = found.values[start:stop]
+        hashes, at, counts = np.unique(in_order, return_index=True, return_counts=True)
         weights, is_shared = counts * idf[start + at], frequencies[start + at] > 1
         samples = weighted_samples(hashes, weights, options.bands * options.samples_per_band)
         bands = np.arange(options.bands, dtype=np.uint64)
@@ -231,7 +240,8 @@ def drop_near_copies(documents: DataFrame, options: NearCopies = NearCopies()) -
     """The rows that `near_duplicates` keeps, unchanged and with all their columns."""
     with workspace(documents.sparkSession, "near_duplicates") as scratch:
         blocks = Blocks.store(with_neutral_names(tasks.on_all_cores(documents)), scratch)
-        dropped = _classes(blocks, options, scratch).where("NOT kept").select(block_of("row"), "row")
+        classes = _classes(blocks, options, scratch)
+        dropped = classes.where("NOT kept").select(block_of("row"), "row")
         kept = written_copy(blocks.map_with(dropped, _without_rows, blocks.schema))
     return kept.toDF(*documents.columns)
 

@@ -24,7 +24,7 @@ ODD_ROWS = [
     (9002, ""),
     (9003, " \t\r\n"),
     (9004, "12 + 34 = 46"),
-    (9005, "ein Wort mit Lücken, 漢字 und 😀\x00"),
+    (9005, "ein Wort\u00a0mit\u2003Lücken, 漢字 und 😀\x00"),
     (9006, "twice the same row"),
     (9006, "twice the same row"),
     (9007, "one id"),

@@ -17,8 +17,9 @@ from limitwatch.runtime import Scratch, session_settings, small_table
 from tests.llm.support import connected, split
 from tests.support import assert_same_rows
 
-PIECES = ["a", "b", "é", "\x00", " ", "\n", " ", "eightlet", "x" * 63]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=20).map("".join), max_size=6)
+PIECES = ["a", "b", "é", "\x00", " ", "\n", "\u00a0", "eightlet", "x" * 63]
+TEXT = st.lists(st.sampled_from(PIECES), max_size=20).map("".join)
+TEXTS = st.lists(st.none() | TEXT, max_size=6)
 NO_MERGED_PARTITIONS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -65,7 +65,8 @@ def test_odd_vectors(spark):
     repeated = [(5, [0.0, -1.0]), (5, [0.0, -1.0]), (None, [0.0, -2.0])]
     rows = [*enumerate(unusable, 100), *chain, *extremes, *repeated]
     expected = [(vec_id, 0, vec_id, True) for vec_id in [*range(100, 112), 9]]
-    expected += [(1, 1, 1, True), (2, 2, 1, False), (3, 1, 1, False), (7, 1, 7, True), (8, 1, 7, False)]
+    expected += [(1, 1, 1, True), (2, 2, 1, False), (3, 1, 1, False)]
+    expected += [(7, 1, 7, True), (8, 1, 7, False)]
     expected += [(5, 2, 5, True), (5, 2, 5, False), (None, 2, 5, False)]
     assert_same_rows(near_duplicate_vectors(embeddings(spark, rows)), expected)
 

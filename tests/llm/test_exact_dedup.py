@@ -5,21 +5,19 @@ import random
 import re
 from collections import defaultdict
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from limitwatch import catalog
 from limitwatch.llm.bloom import RepeatFilter
 from limitwatch.llm.exact_dedup import drop_exact_copies, exact_duplicates, run_exact_dedup
 from tests.llm.support import ODD_ROWS, as_stored, by_seniority, documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 LONG = prose(random.Random(0), 100_000)
 ROWS = [
     *ODD_ROWS,
     *((number, f"text {number % 70}") for number in range(100)),
-    *((100 + number, f"a{gap}b") for number, gap in enumerate([" ", "\t\n ", "\x0b", " ", ""])),
+    *((100 + n, f"a{gap}b") for n, gap in enumerate([" ", "\t\n ", "\x0b", "\u00a0", ""])),
     (110, " a b"),
     (111, "A b"),
     (120, LONG),
@@ -37,12 +35,7 @@ def groups_of_copies() -> dict[str, list[tuple]]:
 
 
 def test_the_sample_corpus_matches_the_sql(spark, sample_dir):
-    with duckdb.connect() as database:
-        database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-        expected = database.sql(catalog.defining_sql(run_exact_dedup))
-        result = run_exact_dedup(spark, sample_dir)
-        assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+    assert_matches_sql(run_exact_dedup(spark, sample_dir), run_exact_dedup, sample_dir)
 
 
 def test_odd_rows_with_a_filter_that_needs_slices(spark):
@@ -64,7 +57,7 @@ def test_the_filter_suspects_every_repeat_and_few_others(spark):
     numbers = spark.range(50_500, numPartitions=5).select((F.col("id") % 50_000).alias("n"))
     rows = numbers.withColumn("digest", F.unhex(F.sha2(F.col("n").cast("string"), 256)))
     suspects = rows.where(RepeatFilter(rows, 50_500, 1 << 20).may_repeat())
-    repeated, unique = suspects.agg(F.count_if(F.col("n") < 500), F.count_if(F.col("n") >= 500)).first()
+    repeated, unique = suspects.selectExpr("count_if(n < 500)", "count_if(n >= 500)").first()
     assert repeated == 1000 and unique < 0.02 * 50_000
 
 

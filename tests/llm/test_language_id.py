@@ -10,7 +10,14 @@ import pytest
 from limitwatch.llm import language_id
 from limitwatch.llm.tables import read_corpus_table
 from limitwatch.runtime import small_table
-from tests.llm.support import ODD_ROWS, SYLLABLES, as_stored, documents, prose, with_clashing_columns
+from tests.llm.support import (
+    ODD_ROWS,
+    SYLLABLES,
+    as_stored,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows
 
 
@@ -32,7 +39,8 @@ def model(spark):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
-    labels = dict(read_corpus_table(spark, sample_dir, "documents").select("doc_id", "lang").collect())
+    corpus = read_corpus_table(spark, sample_dir, "documents")
+    labels = dict(corpus.select("doc_id", "lang").collect())
     rows = language_id.run_language_id(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(labels)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
@@ -42,8 +50,8 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
 
 def test_families_duel_each_other_and_languages_only_their_relatives(model):
     germanic, romance, alone = ("de", "en"), ("es", "fr"), ("xx",)
-    relatives = {(("de",), ("en",)), (("es",), ("fr",))}
-    assert model.weights.keys() == {(germanic, romance), (germanic, alone), (romance, alone)} | relatives
+    families = {(germanic, romance), (germanic, alone), (romance, alone)}
+    assert model.weights.keys() == families | {(("de",), ("en",)), (("es",), ("fr",))}
 
 
 def test_the_whole_text_decides(model):

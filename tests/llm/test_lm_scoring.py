@@ -97,7 +97,8 @@ def test_scores_equal_those_of_the_plain_model(spark, model):
 def test_the_probabilities_after_any_context_add_up_to_one(spark, model):
     known = {word.encode().lower().decode() for _, text in TRAINING for word in split(text)}
     contexts = ["", "w1", "w1 w1", "w2 w7", "w300 w1", "unheard of", "always the", "the same"]
-    rows = [(n, f"{text} {word}") for n, text in enumerate(contexts) for word in [*known, "new", ""]]
+    successors = [*known, "unknown", ""]
+    rows = [(n, f"{text} {word}") for n, text in enumerate(contexts) for word in successors]
     totals = Counter()
     for row in score_documents(documents(spark, rows), model, per_token=True).collect():
         totals[row.doc_id] += 10 ** row.token_scores[len(split(contexts[row.doc_id]))]

@@ -50,8 +50,8 @@ def classes_of_all_pairs(rows: list[tuple]) -> list[tuple]:
         common = sum(min(ours[s], theirs[s]) for s in ours.keys() & theirs.keys())
         if common / (totals[one] + totals[other] - common) >= 0.8:
             links.append((one, other))
-    roots = connected(len(rows), links)
-    return [(rows[n][0], rows[root][0], roots.count(root), n == root) for n, root in enumerate(roots)]
+    roots, ids = connected(len(rows), links), [row[0] for row in rows]
+    return [(ids[n], ids[root], roots.count(root), n == root) for n, root in enumerate(roots)]
 
 
 def test_classes_with_groups_that_need_several_tiles(spark):
@@ -67,7 +67,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(n_elemen
     rng = np.random.default_rng(0)
     hashes = rng.integers(0, 2**64, n_elements, np.uint64)
     ours, theirs = rng.uniform(0.1, 5, (2, n_elements))
-    agree = weighted_samples(hashes, ours, 4000) == weighted_samples(hashes[::-1], theirs[::-1], 4000)
+    in_reverse = weighted_samples(hashes[::-1], theirs[::-1], 4000)
+    agree = weighted_samples(hashes, ours, 4000) == in_reverse
     similarity = np.minimum(ours, theirs).sum() / np.maximum(ours, theirs).sum()
     assert agree.mean() == pytest.approx(similarity, abs=0.025)
 

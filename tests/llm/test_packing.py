@@ -37,7 +37,8 @@ def test_odd_rows_are_cut_placed_and_assembled(spark):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         for number, start in enumerate(range(0, len(ids), 64)):
             part = tuple(ids[start : start + 64])
-            expected.append((doc_id, number, start, len(part), zlib.crc32(np.array(part, "<u4")), part))
+            checksum = zlib.crc32(np.array(part, "<u4"))
+            expected.append((doc_id, number, start, len(part), checksum, part))
 
     packed = packing.pack_documents(
         documents(spark, rows), TOKENIZER, Capacity(tokens=64), with_ids=True, pieces_per_pool=200

@@ -1,6 +1,7 @@
 """Planted passages are cut from all but their first document, and nothing else is."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -18,7 +19,7 @@ SEQUENCES = st.lists(st.lists(st.integers(0, 9), max_size=30), min_size=1, max_s
 
 def laid_out(sequences: list[list[int]], width: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
     offsets = offsets_of(np.array([*map(len, sequences)]))
-    starts = [at for first, stop in zip(offsets, offsets[1:]) for at in range(first, stop - width + 1)]
+    starts = [at for first, stop in pairwise(offsets) for at in range(first, stop - width + 1)]
     return np.array(sum(sequences, []), np.uint32), offsets, starts
 
 
@@ -68,9 +69,9 @@ def test_planted_passages_among_odd_rows(spark):
     second, *_ = (planter.add(popular, is_cut=True) for _ in range(40))
     planter.add([word.upper() for word in popular], is_cut=True)
     planter.add([*popular[:35], "changed", *popular[36:]], is_cut=True)
-    for passage, is_repeat in ((shortest, True), (too_short, False), (long, True), (["la"] * 3000, True)):
+    for passage in (shortest, too_short, long, ["la"] * 3000):
         planter.add(passage, is_cut=False)
-        planter.add(passage, is_cut=is_repeat)
+        planter.add(passage, is_cut=passage != too_short)
     planter.add(words(rng, 60) * 3, is_cut=False)
     twice = (500, " ".join(words(rng, 60)))
     rows = [*planter.rows, *ODD_ROWS, twice, twice, (None, twice[1])]

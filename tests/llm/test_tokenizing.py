@@ -15,7 +15,8 @@ from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 
 BYTE_BPE, PIECE_BPE = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
-FRAGMENTS = [*"aabeetnh  ,.'s\n\t-=_é  ́中😀1İΣ\x85\x1c", "<|endoftext|>", "'ll", " " * 17]
+FRAGMENTS = [*"aabeetnh  ,.'s\n\t-=_é\u00a0\u2003\u0301中😀1İΣ\x85\x1c"]
+FRAGMENTS += ["<|endoftext|>", "'ll", " " * 17]
 ROWS = [*ODD_ROWS, (1, prose(random.Random(0), 30_000))]
 
 
@@ -37,7 +38,7 @@ def test_counts_equal_the_library_s(texts):
 
 def test_counts_of_odd_rows(spark):
     tokenizer = Tokenizer.from_file(BYTE_BPE)
-    sizes = [(doc_id, len((t or "").encode()), len(tokenizer.encode(t or ""))) for doc_id, t in ROWS]
+    sizes = [(n, len((text or "").encode()), len(tokenizer.encode(text or ""))) for n, text in ROWS]
     counted = token_counts.count_tokens(documents(spark, ROWS), BYTE_BPE, limit=4)
     assert_same_rows(counted, [(*size, size[2] > 4) for size in sizes])
     assert token_counts.count_tokens(documents(spark, []), BYTE_BPE).isEmpty()
@@ -82,7 +83,8 @@ def unigram_model(scores: dict[str, float]) -> bytes:
 
 def test_unigram_pieces_equal_the_library_s(tmp_path):
     rng = random.Random(0)
-    longer = (rng.choice(["", "▁"]) + "".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(80))
+    stems = ("".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(80))
+    longer = [rng.choice(["", "▁"]) + stem for stem in stems]
     scores = {piece: -rng.randrange(8, 80) / 8 for piece in [*"▁abc", *longer, "xa"]}
     (path := tmp_path / "unigram.model").write_bytes(unigram_model(scores))
     texts, library = jumbles([*"aaabbcc  xy"]), SentencePieceProcessor(model_file=str(path))

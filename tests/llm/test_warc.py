@@ -28,7 +28,7 @@ ODD_PAGES = [
     (None, "http://example.com/c", "<p>same é</p>"),
     (4, None, None),
     (5, "", ""),
-    (6, "http://example.com/ü b\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
+    (6, "http://x.test/ü\r\nWARC-Type: revisit", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"),
     (7, "http://example.com/twice", "<p>twice</p>"),
     (7, "http://example.com/twice", "<p>twice</p>"),
     (8, "http://example.com/long", prose(random.Random(0), 100_000)),
@@ -37,7 +37,8 @@ REVISITS = {1: 3, None: 3, 4: 5}
 
 
 def test_odd_pages_make_the_round_trip(spark, tmp_path):
-    with_clashing_columns(small_table(spark, ODD_PAGES, PAGE)).write.parquet(f"{tmp_path}/pages.parquet")
+    pages = with_clashing_columns(small_table(spark, ODD_PAGES, PAGE))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
     result = warc.run_warc_archive(spark, str(tmp_path), str(tmp_path / "web archive"))
     expected = []
     for page_id, _, html in ODD_PAGES:
@@ -67,7 +68,8 @@ def test_a_crawl_with_one_url_captured_over_and_over(spark, tmp_path):
     with Scratch(spark, "index") as scratch:
         records = scratch.table(warc.read_archives(manifest))
         stored = {row.page_id: row.payload for row in records.collect()}
-        index = capture_histories(records, scratch, lines_per_range=30).orderBy("position").collect()
+        histories = capture_histories(records, scratch, lines_per_range=30)
+        index = histories.orderBy("position").collect()
 
     is_response = [len(html) < 4 or n >= 393 for n, _, html, _ in crawl]
     assert stored == {n: html.encode() if is_response[n] else None for n, _, html, _ in crawl}
