@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import resources
 
 from pyspark.sql import DataFrame
@@ -16,10 +16,10 @@ _PREFIX = "run_"
 Job = Callable[..., DataFrame]
 
 
-def jobs() -> dict[str, Job]:
-    """Every function `run_<name>(spark, data_dir, ...)` of the library, by that name."""
+def jobs(packages: Iterable[str] = PACKAGES) -> dict[str, Job]:
+    """Every function `run_<name>(spark, data_dir, ...)` in these subpackages, by that name."""
     found = {}
-    for package_name in PACKAGES:
+    for package_name in packages:
         package = importlib.import_module(f"{__package__}.{package_name}")
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(entry.name)

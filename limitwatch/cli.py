@@ -5,13 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from limitwatch import catalog
 from limitwatch.session import build_session
 from limitwatch.sources.store import StoredTable
 
-_SHOWN_ROWS = 30
+_SHOWN_ROWS, _SHOWN_CHARACTERS = 30, 200
+_PURPOSE = "Measure and audit a credit-limit offer campaign."
 
 
 def _add_job(commands: argparse._SubParsersAction, name: str, job: catalog.Job) -> None:
@@ -27,29 +28,32 @@ def _add_job(commands: argparse._SubParsersAction, name: str, job: catalog.Job)
         command.add_argument(flag, default=parameter.default, help="default: %(default)s", **shape)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, catalog.Job], purpose: str) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
-    parser = argparse.ArgumentParser(
-        prog="limitwatch", description="Measure and audit a credit-limit offer campaign."
-    )
+    parser = argparse.ArgumentParser(prog="limitwatch", description=purpose)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in sorted(catalog.jobs().items()):
+    for name, job in sorted(jobs.items()):
         _add_job(commands, name, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print the top of its result.
+def main(
+    arguments: Sequence[str] | None = None,
+    packages: Sequence[str] = catalog.PACKAGES,
+    purpose: str = _PURPOSE,
+) -> None:
+    """Run one of the jobs in `packages` and print the top of its result.
 
     A job that stores tables is handed `--out-dir`. A plain report is stored there under its name.
     """
-    options = vars(build_parser().parse_args(arguments))
+    jobs = catalog.jobs(packages)
+    options = vars(build_parser(jobs, purpose).parse_args(arguments))
     name, out_dir = options.pop("job"), options.pop("out_dir")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(options.pop("master"))
-    job = catalog.jobs()[name]
+    job = jobs[name]
     if "out_dir" in inspect.signature(job).parameters:
         result = job(spark, out_dir=out_dir, **options)
     else:
@@ -58,4 +62,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
             table = StoredTable(spark, f"{out_dir}/{name}")
             table.replace(result)
             result = table.read()
-    result.show(_SHOWN_ROWS, truncate=False)
+    result.show(_SHOWN_ROWS, truncate=_SHOWN_CHARACTERS)

@@ -30,7 +30,8 @@ def _calendar(base: DataFrame, call_record: DataFrame, start: str, days: int) ->
 
     def on_day(table: DataFrame, date: str, kind: str) -> DataFrame:
         day = F.datediff(date, F.lit(start).cast("date"))
-        dated = table.where((F.col(date) > F.lit(LAST_PLACEHOLDER_DATE).cast("date")) & (day < days))
+        is_real = F.col(date) > F.lit(LAST_PLACEHOLDER_DATE).cast("date")
+        dated = table.where(is_real & (day < days))
         return dated.groupBy(day.alias("day")).agg(F.count("*").alias(kind))
 
     counts = stack(on_day(call_record, "call_date", "calls"), on_day(base, "offer_date", "offers"))

@@ -101,19 +101,20 @@ def _tallied_in_place(
     """
     account = Window.partitionBy(ACCOUNT)
     is_further = F.row_number().over(account.orderBy(ACCOUNT)) > 1
-    letters = by_account(letter, *LETTER_COLUMNS).withColumn("_further_letter", is_further)
-    changes = by_account(change_record, "credit_limit_after").withColumn("_further_change", is_further)
+    letters = by_account(letter, *LETTER_COLUMNS, is_further.alias("_further_letter"))
+    changes = by_account(change_record, "credit_limit_after", is_further.alias("_further_change"))
     first_letter, first_change = (~holds(F.col(f"_further_{log}")) for log in ("letter", "change"))
 
     def count(condition: Column) -> Column:
         return F.count(F.when(condition, True)).over(account)
 
     limits = _tally(first_letter & is_approved(), is_wrong_limit(), None, count)
+    tallies = [limits.alias("mismatch_flag"), *_letter_tallies(first_change & is_decided(), count)]
     return (
         base.join(by_account(decision, *DECISION_COLUMNS), ACCOUNT, "left")
         .join(letters, ACCOUNT, "left")
         .join(changes, ACCOUNT, "left")
-        .select("*", limits.alias("mismatch_flag"), *_letter_tallies(first_change & is_decided(), count))
+        .select("*", *tallies)
         .where(first_change)
     )
 

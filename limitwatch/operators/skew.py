@@ -43,7 +43,7 @@ def hot_accounts(*tables: DataFrame, powers: Sequence[int] | None = None) -> Dat
     """
     spark, sides = tables[0].sparkSession, range(len(tables))
     slice_rows = int(spark.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
-    keys = stack(*(by_account(table, F.lit(side).alias("side")) for side, table in enumerate(tables)))
+    keys = stack(*(by_account(tables[side], F.lit(side).alias("side")) for side in sides))
     counts = [F.greatest(F.count_if(F.col("side") == side), F.lit(1)) for side in sides]
     joined = math.prod(map(F.pow, counts, powers or [1] * len(tables)))
     most = F.array_max(F.array(*counts))

@@ -49,8 +49,8 @@ def take_pending(
         pending = log.where(at > value(done))
         taken = table.progress["taken"]
         if not is_serial_number and log.where(at <= value(done)).count() > taken:
-            is_current = last_rows.progress == table.progress
-            if is_current and log.where(at < value(done)).count() + last_rows.read().count() == taken:
+            earlier = log.where(at < value(done)).count()
+            if last_rows.progress == table.progress and earlier + last_rows.read().count() == taken:
                 pending = pending.union(log.where(at == value(done)).exceptAll(last_rows.read()))
             else:
                 _log.warning("%s: rows arrived before %s; starting over", table.path, done)

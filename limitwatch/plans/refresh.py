@@ -1,9 +1,9 @@
 """Keep a stored monitoring report current by recomputing only the accounts with new log rows.
 
 The offer list is taken as fixed. Each log has a mark: a load time, and how many of its rows from
-before and at that time are in the report. Rows that turn up at or behind a mark change these counts,
-and so are not missed. Each stored row carries the number of the refresh that computed it, 0 for the
-first build.
+before and at that time are in the report. Rows that turn up at or behind a mark change these
+counts, and so are not missed. Each stored row carries the number of the refresh that computed it, 0
+for the first build.
 """
 
 from __future__ import annotations

@@ -24,7 +24,12 @@ class PublishedTable:
     """The table `name` in `out_dir`. It has one writer at a time."""
 
     def __init__(
-        self, spark: SparkSession, out_dir: str, name: str, split_by: str, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        name: str,
+        split_by: str,
+        file_format: str = "parquet",
     ):
         self._live = Location(spark, f"{out_dir}/{name}")
         self._retired = Location(spark, f"{out_dir}/_retired/{name}")
@@ -60,7 +65,6 @@ class PublishedTable:
                 if (self._live / name).exists():
                     (self._live / name).move_to(retired / name)
                 folder.move_to(self._live / name)
-        for name in self._live.names():
-            is_covered = name.startswith(f"{self._split_by}=") if only is None else unquote(name) in only
-            if is_covered and name not in staged:
+        for name in self._live.names() - staged.keys():
+            if name.startswith(f"{self._split_by}=") and (only is None or unquote(name) in only):
                 (self._live / name).move_to(retired / name)

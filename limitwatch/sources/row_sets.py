@@ -36,7 +36,11 @@ class RowSet:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType | str, split_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType | str,
+        split_by: str | None = None,
     ):
         self._spark = spark
         self._folder = Location(spark, path)

@@ -40,7 +40,7 @@ def _always_fits(found: T.DataType, wanted: T.DataType) -> bool:
 def _conversion(
     column: str, found: T.DataType, wanted: T.DataType, date_format: str
 ) -> tuple[Column, Column] | None:
-    """The column in the wanted type and whether that loses its value, or None if it has no such form."""
+    """The column in the wanted type and whether that loses its value; None for a foreign type."""
     given = F.col(column)
     if _digits(found) and _digits(wanted):
         value = given.try_cast(wanted)

@@ -67,11 +67,10 @@ def deliver(folder: Path, tables: Mapping[str, Rows]) -> str:
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in (*TABLES, "documents"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

@@ -79,7 +79,8 @@ def test_each_of_many_segments_is_scored_at_its_own_rate(spark):
     offers, calls, day, rates = [], [], date(2024, 1, 1), np.linspace(0.1, 0.9, 40)
     for segment, rate in enumerate(rates):
         accounts = range(1000 * segment, 1000 * segment + 400 - 5 * segment)
-        offers += [(a, Decimal(900), Decimal(90), day, str(segment), day, None, 700) for a in accounts]
+        terms = Decimal(900), Decimal(90), day, str(segment), day, None, 700
+        offers += [(account, *terms) for account in accounts]
         calls += [(account, day) for account in accounts[: round(rate * len(accounts))]]
     profiles = propensity.offer_profiles(table(spark, "base", offers))
     profiles = propensity.with_response(profiles, table(spark, "call_record", calls))

@@ -46,7 +46,8 @@ def test_hot_accounts_are_found_by_their_exact_size_however_many_they_are(spark)
 
 
 def test_an_account_that_is_large_only_once_joined_is_spread_by_default(spark):
-    logs = [spark.range(300).select(F.lit(7).alias("acct_num"), F.col("id").alias(c)) for c in "abc"]
+    rows = [(7, number) for number in range(300)]
+    logs = [small_table(spark, rows, f"acct_num bigint, {name} int") for name in "abc"]
     hub = spark.range(10, numPartitions=1).toDF("acct_num")
     assert largest_task_share(skew.join_by_account(hub, optional=logs)) < 0.3
 

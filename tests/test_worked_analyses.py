@@ -1,4 +1,4 @@
-"""The follow-up analyses on a few made-up accounts, against answers worked by hand, and their laws."""
+"""The follow-up analyses against answers worked by hand for made-up accounts, and their laws."""
 
 from collections import Counter
 from datetime import date, datetime
@@ -55,11 +55,12 @@ def test_limit_error_exposure(run):
 def test_limit_error_corrections(run):
     corrected = [change(1, 1500, jan(2)), change(1, 1400), change(1, 1500, jan(8))]
     spoiled_again = [change(2, 1400), change(2, 1500), change(2, 1600, jan(9))]
+    others = [change(3, 1), change(3, 1500, None), change(4, 1400)]
     corrections = run(
         "limit_error_corrections",
         base=[*map(offer, (1, 2, 3, 4)), offer(4, 400)],
         decision=[*map(approval, (1, 2, 3, 4))],
-        change_record=[*corrected, *spoiled_again, change(3, 1), change(3, 1500, None), change(4, 1400)],
+        change_record=[*corrected, *spoiled_again, *others],
     )
     expected = [
         (1, jan(3), jan(8), 5, 1500, False),
@@ -86,9 +87,10 @@ def test_account_audit_summary(run):
 
 
 def test_decision_letter_match(run):
+    appealed = [(1, "DL", jan(5)), (1, "PN", jan(5)), approval(1, jan(9))]
     matches = run(
         "decision_letter_match",
-        decision=[(1, "DL", jan(5)), (1, "PN", jan(5)), approval(1, jan(9)), approval(2), (2, None, jan(7))],
+        decision=[*appealed, approval(2), (2, None, jan(7))],
         letter=[letter(1, day) for day in (jan(4), jan(7), jan(7), jan(9), None)],
     )
     expected = [
@@ -105,7 +107,11 @@ def test_approval_rate_cube(run):
         base=[offer(1, segment="travel", risk=749), offer(2, risk=700), offer(3, risk=300)],
         decision=[approval(1), (1, "DL", jan(1)), approval(2), (2, "ap", jan(3)), approval(9)],
     )
-    figures = {(0, "travel"): (2, 1, 0.5, 0.5), (0, None): (2, 1, 0.5, 0), (4, None): (4, 2, 0.5, 0.25)}
+    figures = {
+        (0, "travel"): (2, 1, 0.5, 0.5),
+        (0, None): (2, 1, 0.5, 0),
+        (4, None): (4, 2, 0.5, 0.25),
+    }
     expected = [
         (no_segment + no_band + no_month, segment, band, month, *values)
         for (no_segment, segment), values in figures.items()
@@ -123,7 +129,7 @@ def test_limit_error_causes(run):
         decision=[*map(approval, range(7))],
         change_record=[*map(change, range(7), limits), change(1, 1000, jan(9)), change(7, 1000)],
     )
-    once = {"raised_twice": 500, "offer_only": 1000, "tenfold": 13500, "cents": "0.01", "other": 266}
+    once = dict(raised_twice=500, offer_only=1000, tenfold=13500, cents="0.01", other=266)
     expected = [(cause, 1, 1, jan(3), jan(3), Decimal(amount)) for cause, amount in once.items()]
     assert_same_rows(causes, [*expected, ("not_raised", 2, 1, jan(3), jan(9), 1000)])
 
@@ -159,12 +165,13 @@ def test_audit_across_reissues(run):
         letter=[letter(3, jan(4))],
         change_record=[change(3, 1400)],
     )
-    expected = [(3, 1, 1, 1, 1, True, False, False, False), (7, 1, 0, 0, 0, False, True, False, True)]
-    assert_same_rows(summary, expected)
+    followed = (3, 1, 1, 1, 1, True, False, False, False)
+    assert_same_rows(summary, [followed, (7, 1, 0, 0, 0, False, True, False, True)])
 
 
 def test_hidden_wrong_letters(run):
-    spellings = [("ae001", "French"), ("RE002", " ENGLISH"), ("AE001", "French"), ("ae002", "french")]
+    not_hidden = [("AE001", "French"), ("ae002", "french")]
+    spellings = [("ae001", "French"), ("RE002", " ENGLISH"), *not_hidden]
     hidden = run("hidden_wrong_letters", letter=[letter(1, jan(1), *pair) for pair in spellings])
     expected = [(1, jan(1), "ae001", "French", "AE002"), (1, jan(1), "RE002", " ENGLISH", "RE001")]
     assert_same_rows(hidden, expected)
@@ -176,7 +183,8 @@ def results(spark, data_dir: str, *names: str) -> list[list]:
 
 def test_repeating_input_rows_changes_no_finding(spark, tangled_dir, tmp_path):
     repeated = {name: rows + rows[::3] for name, rows in tangled_campaign(seed=1).items()}
-    names = "account_audit_summary", "limit_error_exposure", "limit_error_corrections", "limit_error_causes"
+    errors = [f"limit_error_{name}" for name in ("exposure", "corrections", "causes")]
+    names = ["account_audit_summary", *errors]
     summary, *others = results(spark, tangled_dir, *names)
     summary_again, *others_again = results(spark, write_tables(tmp_path, repeated), *names)
     assert {(row[0], *row[5:]) for row in summary} == {(row[0], *row[5:]) for row in summary_again}
@@ -192,8 +200,8 @@ def test_subtotals_agree_and_no_letter_is_counted_twice(spark, tangled_dir):
 
 
 def test_the_separate_checks_name_the_accounts_that_the_report_flags(spark, tangled_dir):
-    names = "monitoring_report", "limit_mismatches", "limit_mismatch_amounts", "wrong_language_letters"
-    report, *lists = results(spark, tangled_dir, *names)
+    names = "limit_mismatches", "limit_mismatch_amounts", "wrong_language_letters"
+    report, *lists = results(spark, tangled_dir, "monitoring_report", *names)
     mismatches, amounts, letters = ({row.acct_num for row in rows} for rows in lists)
     assert mismatches == amounts == {row.acct_num for row in report if row.mismatch_flag == "1"}
     decided = [row for row in report if row.decision_status is not None]
