@@ -16,7 +16,7 @@ from limitwatch.functions.checks import (
     is_wrong_language,
     is_wrong_limit,
 )
-from limitwatch.operators.accounts import ACCOUNT, by_account, offer_columns, stack
+from limitwatch.operators.accounts import ACCOUNT, offer_columns, stack, with_account
 from limitwatch.operators.letters import (
     DECISION_COLUMNS,
     LETTER_COLUMNS,
@@ -30,6 +30,16 @@ from limitwatch.sources.tables import read_tables
 REPORT_TABLES = ("base", "decision", "letter", "change_record")
 FLAG_COLUMNS = ("mismatch_flag", "missing_letter_flag", "wrong_letter_flag")
 _LOG_COLUMNS = (*DECISION_COLUMNS, *LETTER_COLUMNS)
+_FEW_COPIES = 1000
+
+
+def _narrowed(decision: DataFrame, letter: DataFrame, change_record: DataFrame) -> list[DataFrame]:
+    """The rows and columns of the three logs that a report can show, keyed by `acct_num`."""
+    return [
+        with_account(decision, *DECISION_COLUMNS),
+        with_account(letter, *LETTER_COLUMNS),
+        with_account(change_record, "credit_limit_after"),
+    ]
 
 
 def monitoring_report(
@@ -52,11 +62,7 @@ def monitoring_report(
     `among`, a list of distinct `acct_num`, limits the report to those accounts.
     """
     offer = offer_columns(base, beside=(*_LOG_COLUMNS, "credit_limit_after", *FLAG_COLUMNS))
-    logs = [
-        by_account(decision, *DECISION_COLUMNS),
-        by_account(letter, *LETTER_COLUMNS),
-        by_account(change_record, "credit_limit_after"),
-    ]
+    logs = _narrowed(decision, letter, change_record)
     return join_by_account(base, optional=logs, among=among).select(
         *offer,
         *_LOG_COLUMNS,
@@ -101,8 +107,6 @@ def _tallied_in_place(
     """
     account = Window.partitionBy(ACCOUNT)
     is_further = F.row_number().over(account.orderBy(ACCOUNT)) > 1
-    letters = by_account(letter, *LETTER_COLUMNS, is_further.alias("_further_letter"))
-    changes = by_account(change_record, "credit_limit_after", is_further.alias("_further_change"))
     first_letter, first_change = (~holds(F.col(f"_further_{log}")) for log in ("letter", "change"))
 
     def count(condition: Column) -> Column:
@@ -111,9 +115,9 @@ def _tallied_in_place(
     limits = _tally(first_letter & is_approved(), is_wrong_limit(), None, count)
     tallies = [limits.alias("mismatch_flag"), *_letter_tallies(first_change & is_decided(), count)]
     return (
-        base.join(by_account(decision, *DECISION_COLUMNS), ACCOUNT, "left")
-        .join(letters, ACCOUNT, "left")
-        .join(changes, ACCOUNT, "left")
+        base.join(decision, ACCOUNT, "left")
+        .join(letter.withColumn("_further_letter", is_further), ACCOUNT, "left")
+        .join(change_record.withColumn("_further_change", is_further), ACCOUNT, "left")
         .select("*", *tallies)
         .where(first_change)
     )
@@ -129,7 +133,7 @@ def _tallied_apart(
     letter_list = decided_letters(base, decision, letter)
     return join_by_account(
         base,
-        optional=[by_account(decision, *DECISION_COLUMNS), by_account(letter, *LETTER_COLUMNS)],
+        optional=[decision, letter],
         summaries=[
             limit_list.groupBy(ACCOUNT).agg(limits.alias("mismatch_flag")),
             letter_list.groupBy(ACCOUNT).agg(*_letter_tallies(every_row, F.count_if)),
@@ -148,6 +152,17 @@ def _with_copies(tallied: DataFrame, offer: list[Column]) -> DataFrame:
     return tallied.select(*offer, *_LOG_COLUMNS, *flags, copies.alias("_copies"))
 
 
+def _multiplied_out(counted: DataFrame) -> DataFrame:
+    """Repeat rows where they are, but shuffle apart the few that have many copies.
+
+    Both parts read the same shuffle files.
+    """
+    copies = F.col("_copies")
+    copy = F.explode(F.array_repeat(F.lit(True), copies.cast("int")))
+    few = counted.where(copies <= _FEW_COPIES).withColumn("_copies", copy).drop("_copies")
+    return stack(few, repeat_rows(counted.where(copies > _FEW_COPIES), "_copies"))
+
+
 def monitoring_report_composed(
     base: DataFrame, decision: DataFrame, letter: DataFrame, change_record: DataFrame
 ) -> DataFrame:
@@ -161,21 +176,16 @@ def monitoring_report_composed(
     Ordinary accounts take one shuffle of each table. Hot ones are spread over the cluster.
     """
     offer = offer_columns(base, beside=(*_LOG_COLUMNS, "credit_limit_after", *FLAG_COLUMNS))
-    tables = [
-        base,
-        by_account(decision, *DECISION_COLUMNS),
-        by_account(letter, *LETTER_COLUMNS),
-        by_account(change_record, "credit_limit_after"),
-    ]
-    parts = []
-    if (hot := hot_accounts(*tables, powers=(4, 4, 3, 1))) is not None:
-        marked = [mark_hot(table, hot).drop("_hot_slices") for table in tables]
-        tables = [table.where("_hot_side IS NULL").drop("_hot_side") for table in marked]
-        large = [table.where("_hot_side IS NOT NULL").drop("_hot_side") for table in marked]
-        parts.append(repeat_rows(_with_copies(_tallied_apart(*large), offer), "_copies"))
-    copy = F.explode(F.array_repeat(F.lit(True), F.col("_copies").cast("int")))
-    ordinary = _with_copies(_tallied_in_place(*tables), offer).withColumn("_copies", copy)
-    return stack(ordinary.drop("_copies"), *parts)
+    tables = [base, *_narrowed(decision, letter, change_record)]
+    if (hot := hot_accounts(*tables)) is None:
+        return _multiplied_out(_with_copies(_tallied_in_place(*tables), offer))
+    marked = [mark_hot(table, hot).drop("_hot_slices") for table in tables]
+    ordinary = [table.where("_hot_side IS NULL").drop("_hot_side") for table in marked]
+    large = [table.where("_hot_side IS NOT NULL").drop("_hot_side") for table in marked]
+    return stack(
+        _multiplied_out(_with_copies(_tallied_in_place(*ordinary), offer)),
+        repeat_rows(_with_copies(_tallied_apart(*large), offer), "_copies"),
+    )
 
 
 def run_monitoring_report_composed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,28 +34,25 @@ class _Side(NamedTuple):
     join_type: str
 
 
-def hot_accounts(*tables: DataFrame, powers: Sequence[int] | None = None) -> DataFrame | None:
+def hot_accounts(*tables: DataFrame) -> DataFrame | None:
     """All accounts whose rows, joined across the tables, are too many for one task; or None.
 
-    They are found from exact counts of the key columns. `powers` says how often each table enters
-    the join, if not once. `_hot_side` is the number of the table that holds most rows of
-    `_hot_account`, and `_hot_slices` the number of tasks it deserves.
+    They are found from exact counts of the key columns. `_hot_side` is the number of the table that
+    holds most rows of `_hot_account`, and `_hot_slices` the number of tasks it deserves.
     """
     spark, sides = tables[0].sparkSession, range(len(tables))
     slice_rows = int(spark.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
     keys = stack(*(by_account(tables[side], F.lit(side).alias("side")) for side in sides))
     counts = [F.greatest(F.count_if(F.col("side") == side), F.lit(1)) for side in sides]
-    joined = math.prod(map(F.pow, counts, powers or [1] * len(tables)))
+    joined = math.prod(counts, start=F.lit(1.0))
     most = F.array_max(F.array(*counts))
     hot = (
         keys.groupBy(F.col(ACCOUNT).alias("_hot_account"))
         .agg(
             (F.array_position(F.array(*counts), most) - 1).alias("_hot_side"),
             F.ceil(F.least(joined / slice_rows, most)).alias("_hot_slices"),
-            joined.alias("_joined"),
         )
-        .where(F.col("_joined") > slice_rows)
-        .drop("_joined")
+        .where(F.col("_hot_slices") > 1)
     )
     found = hot.orderBy("_hot_account").take(SHORT_LIST + 1)
     if not found:

@@ -41,7 +41,6 @@ def test_no_python_no_cross_join_and_no_forced_broadcast(plan, name):
     ("name", "shuffles"),
     [
         ("monitoring_report", 4),
-        ("monitoring_report_composed", 4),
         ("limit_mismatches", 3),
         ("decided_limit_changes", 3),
         ("letter_timing_all", 3),
@@ -58,6 +57,15 @@ def test_number_of_shuffles(plan, name, shuffles):
     assert plan(name).count("Exchange ") == shuffles
 
 
+def test_the_composed_report_reads_and_shuffles_each_table_once(spark, sample_dir, capsys):
+    fixed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, fixed):
+        REPORTS["monitoring_report_composed"](spark, sample_dir).explain()
+    printed = capsys.readouterr().out
+    # The fifth shuffle is that of the rows with many copies.
+    assert (printed.count("FileScan"), printed.count("- Exchange")) == (4, 5)
+
+
 def test_filters_and_column_choices_reach_the_files(plan):
     assert "EqualTo(decision_status,AP)" in plan("limit_mismatch_amounts")
     assert "EqualTo(language,French)" in plan("wrong_language_letters")
