@@ -33,7 +33,6 @@ from limitwatch.llm.arrays import (
     owners,
     portions,
     ranges,
-    run_offsets,
     sums,
     to_bytes,
     to_lists,
@@ -168,24 +167,22 @@ def _matching_runs(
     return runs[has_both_ends & (common[runs] >= width - options.slack)]
 
 
-def _is_cut_whole(is_repeat: np.ndarray, width: int) -> np.ndarray:
-    """Whether the repeated runs together cover all of the run that starts at each position."""
-    repeats = np.flatnonzero(is_repeat)
-    _, starts, stops = merge_spans(repeats, repeats + width)
-    is_covered = np.zeros(len(is_repeat), bool)
-    is_covered[ranges(starts, stops - starts - width + 1)] = True
-    return is_covered
+def _stretches(is_start: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last start of each stretch that the marked runs cover without a gap."""
+    runs = np.flatnonzero(is_start)
+    _, starts, stops = merge_spans(runs, runs + width)
+    return starts, stops - width
 
 
 def _verify(options: Passages, regions: pa.Table, candidates: pa.Table) -> tasks.Columns:
-    """The starts of the runs of a block that are repeats, and of those that are still in doubt."""
+    """The stretches of a block that are repeats, and those that were tried but are not covered."""
     if not len(candidates):
         return []
     regions = regions.sort_by("region")
     candidates = candidates.sort_by([("source_id", "descending")], null_placement="at_start")
     tokens, offsets = _tokens(regions)
     from_text = offsets[:-1] - regions["start"].to_numpy()
-    source, was_tried, done = np.full(len(tokens), -1), np.zeros(len(tokens), bool), 0
+    source, is_doubted, done = np.full(len(tokens), -1), np.zeros(len(tokens), bool), 0
     for some in _steps(candidates):
         theirs, bounds = _tokens(some)
         region = np.searchsorted(regions["region"].to_numpy(), some["region"].to_numpy())
@@ -193,20 +190,18 @@ def _verify(options: Passages, regions: pa.Table, candidates: pa.Table) -> tasks
         places = ranges(from_text[region] + start, np.diff(bounds))
         runs = _matching_runs(tokens[places], theirs, bounds, options)
         np.maximum.at(source, places[runs], done + owners(bounds)[runs])
-        was_tried[ranges(from_text[region] + first, last - first + 1)] = True
+        is_doubted[ranges(from_text[region] + first, last - first + 1)] = True
         done += len(some)
-    is_repeat = source >= 0
-    is_doubted = was_tried & ~_is_cut_whole(is_repeat, options.width)
-    bounds = run_offsets(is_repeat, is_doubted)
-    is_told = (is_repeat | is_doubted)[bounds[:-1]]
-    first, stop = bounds[:-1][is_told], bounds[1:][is_told]
+    first, last = repeats = _stretches(source >= 0, options.width)
+    is_doubted[ranges(first, last - first + 1)] = False
+    first, last = np.hstack([repeats, _stretches(is_doubted, options.width)])
     region = np.searchsorted(offsets, first, "right") - 1
     return (
         *regions.select(["region", "row"]).take(region).columns,
         first - from_text[region],
-        stop - 1 - from_text[region],
+        last - from_text[region],
         candidates["source_id"].take(np.maximum(source[first], 0)),
-        is_repeat[first],
+        source[first] >= 0,
     )
 
 
@@ -222,12 +217,14 @@ def _candidates(intervals: DataFrame, scratch: Scratch) -> DataFrame:
     # Stored, so that Spark can split the join at the signatures of a very common passage.
     earliest = scratch.table(intervals.groupBy("signature").agg(*summary).where("holders > 1"))
     shift = F.col("source.anchor") - F.col("anchor")
-    return (
+    candidates = scratch.table(
         intervals.join(earliest, "signature")
         .where(F.col("source.age.row") != F.col("row"))
         .groupBy("row", "region", F.col("source.region").alias("origin"), shift.alias("shift"))
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
+    scratch.release(earliest)
+    return candidates
 
 
 def _verdicts(candidates: DataFrame, regions: DataFrame, options: Passages) -> DataFrame:
@@ -283,6 +280,7 @@ def _repeats(blocks: Blocks, options: Passages, scratch: Scratch) -> DataFrame:
     if not verdicts.where("NOT is_repeat").isEmpty():
         contested = scratch.table(_contested(regions, intervals, verdicts, options.width, scratch))
         verdicts = verdicts.union(_search(contested, _by_content, options, scratch)[1])
+    scratch.release(frequencies, regions, intervals)
     return verdicts.where("is_repeat")
 
 
