@@ -63,7 +63,8 @@ def signature_intervals(
     """Group the passages of `width` tokens by their min-hashes under all of the seeds.
 
     Under one seed, the compact windows cut the passages' starts into intervals. Joining the
-    intervals of all seeds leaves those within which no min-hash changes.
+    intervals of all seeds leaves those within which no min-hash changes. Neighbours with the same
+    signature, as in a text that keeps repeating itself, become one.
     """
     firsts, lasts, centres = [], [], []
     for seed in seeds:
@@ -76,4 +77,6 @@ def signature_intervals(
     last = reduce(np.minimum, map(np.take, lasts, covering))
     anchors = [*map(np.take, centres, covering)]
     signature = reduce(chain, (tokens[at] for at in anchors), np.full(len(first), seeds[0]))
-    return Intervals(signature.view(np.int64), anchors[0], first, last)
+    is_new = starts_run(signature) | (first != np.roll(last, 1) + 1)
+    heads = (column[is_new] for column in (signature.view(np.int64), anchors[0], first))
+    return Intervals(*heads, last[np.roll(is_new, -1)])
