@@ -14,10 +14,13 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 
-from limitwatch.llm.arrays import chain, find, offsets_of, run_offsets
+from limitwatch.llm.arrays import chain, find, offsets_of, ranges
 
 _UNKNOWN_PENALTY = 10.0
 _NEVER = -np.inf
+# Longer words seldom share their length, and a step for one word has too little to vectorise.
+_LONGEST_BATCHED = 48
+_CHARACTERS_PER_STRETCH = 1 << 16
 
 Stages = list[tuple[int, float]]
 
@@ -92,9 +95,10 @@ class Segmenter:
         lattice = self._lattice(points, offsets)
         chosen = np.full(len(points), -1)
         lengths = np.diff(offsets)
-        by_length = np.argsort(lengths, kind="stable")
-        for equal in np.split(by_length, run_offsets(lengths[by_length])[1:-1]):
-            self._search(lattice, offsets[equal], lengths[equal[0]], chosen)
+        is_long = lengths > _LONGEST_BATCHED
+        for length in np.unique(lengths[~is_long]):
+            self._search(lattice, offsets[:-1][lengths == length], length, chosen)
+        self._search_in_turn(lattice, offsets[:-1][is_long], lengths[is_long], chosen)
         ends = np.flatnonzero(chosen >= 0)
         return chosen[ends], points[ends], np.searchsorted(ends, offsets)
 
@@ -161,3 +165,36 @@ class Segmenter:
             at, sizes = starts[words] + ends - 1, back[words, ends]
             chosen[at] = lattice[at, sizes - 1]
             words, ends = words[ends > sizes], (ends - sizes)[ends > sizes]
+
+    def _search_in_turn(
+        self, lattice: np.ndarray, starts: np.ndarray, lengths: np.ndarray, chosen: np.ndarray
+    ) -> None:
+        """The same search for very long words, which are walked one after the other."""
+        characters, word_starts = ranges(starts, lengths), set(offsets_of(lengths).tolist())
+        best, back, last = ([first] * (len(characters) + 1) for first in (_NEVER, 0, -1))
+        for done in range(0, len(characters), _CHARACTERS_PER_STRETCH):
+            stretch = characters[done : done + _CHARACTERS_PER_STRETCH]
+            rows, columns = np.nonzero(lattice[stretch, ::-1] >= 0)
+            sizes = self._longest - columns
+            pieces = lattice[stretch[rows], sizes - 1]
+            merging = self._merging_pairs(lattice, stretch[rows] - sizes, pieces)
+            steps = done + rows + 1, sizes, pieces, self._scores[pieces]
+            for end, size, piece, total in zip(*(column.tolist() for column in steps)):
+                if end - size not in word_starts:
+                    total += _NEVER if (last[end - size], piece) in merging else best[end - size]
+                if total > best[end]:
+                    best[end], back[end], last[end] = total, size, piece
+        end = len(characters)
+        while end:
+            chosen[characters[end - 1]], end = last[end], end - back[end]
+
+    def _merging_pairs(self, lattice: np.ndarray, borders: np.ndarray, after: np.ndarray) -> set:
+        """The pairs of neighbours at these borders that cannot both be on a path."""
+        if not self._by_merging:
+            return set()
+        steps, columns = np.nonzero((lattice[borders] >= 0) & (borders >= 0)[:, None])
+        before = lattice[borders[steps], columns].astype(np.int64)
+        _, distinct = np.unique(before << 32 | after[steps], return_index=True)
+        before, steps = before[distinct], steps[distinct]
+        merges = ~self._stay_apart(lattice, borders[steps], before, after[steps])
+        return set(zip(before[merges].tolist(), after[steps][merges].tolist()))

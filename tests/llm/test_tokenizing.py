@@ -28,7 +28,8 @@ def jumbles(fragments: list[str], count: int = 2000) -> list[str]:
 @pytest.fixture(scope="module")
 def texts(sample_dir) -> list[str]:
     sample = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
-    return [*sample[:200], *jumbles(FRAGMENTS), "a" * 1500, " " * 999, "漢字" * 2000]
+    unspaced = ["a" * 70_001, " " * 999, "漢字" * 2000, *("".join(t.split()) for t in sample[:20])]
+    return [*sample[:200], *jumbles(FRAGMENTS), *unspaced]
 
 
 def test_counts_equal_the_library_s(texts):
@@ -87,7 +88,8 @@ def test_unigram_pieces_equal_the_library_s(tmp_path):
     longer = [rng.choice(["", "▁"]) + stem for stem in stems]
     scores = {piece: -rng.randrange(8, 80) / 8 for piece in [*"▁abc", *longer, "xa"]}
     (path := tmp_path / "unigram.model").write_bytes(unigram_model(scores))
-    texts, library = jumbles([*"aaabbcc  xy"]), SentencePieceProcessor(model_file=str(path))
+    texts = jumbles([*"aaabbcc  xy"]) + jumbles(["abc", "ba", "cc"], 200)
+    library = SentencePieceProcessor(model_file=str(path))
     codec = sentence_pieces.PieceCodec(str(path))
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == library.encode(texts)
