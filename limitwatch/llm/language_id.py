@@ -44,7 +44,7 @@ MAX_LANGUAGES = 300
 _FEATURE_BITS = 12
 _N_FEATURES = 1 << _FEATURE_BITS
 _GRAM_BYTES = (2, 3, 4)
-_TEXTS_PER_BATCH = 128
+_TEXTS_PER_BATCH, _BYTES_PER_STEP = 128, 1 << 16
 _FOLDS, _HELD_OUT_FOLD = 4, 2
 _PENALTY, _TOLERANCE, _MAX_EPOCHS = 1.0, 1e-3, 100
 # A win by the machine's full margin of 1 counts as 95% sure.
@@ -59,14 +59,16 @@ Duel = tuple[Side, Side]
 
 def text_features(texts: pa.Array) -> np.ndarray:
     """Per text, the square roots of the shares of its hashed byte n-grams: a unit vector."""
-    features = np.empty((len(texts), _N_FEATURES), np.float32)
+    features = np.zeros((len(texts), _N_FEATURES), np.float32)
     for row, text in enumerate(pc.utf8_lower(texts).cast(pa.large_binary()).to_pylist()):
         letters = b" %b   " % (text or b"").translate(_LETTERS)
         four_from = np.ndarray(len(letters) - 3, "<u4", letters, strides=(1,))
-        four_from = four_from[four_from & 0xFFFF != 0x2020]
-        grams = np.concatenate([four_from & ((1 << 8 * size) - 1) for size in _GRAM_BYTES])
-        cells = (grams * np.uint32(0x9E3779B1)) >> (32 - _FEATURE_BITS)
-        features[row] = np.bincount(cells, minlength=_N_FEATURES)
+        for done in range(0, len(four_from), _BYTES_PER_STEP):
+            fours = four_from[done : done + _BYTES_PER_STEP]
+            fours = fours[fours & 0xFFFF != 0x2020]
+            grams = np.concatenate([fours & ((1 << 8 * size) - 1) for size in _GRAM_BYTES])
+            cells = (grams * np.uint32(0x9E3779B1)) >> (32 - _FEATURE_BITS)
+            features[row] += np.bincount(cells, minlength=_N_FEATURES)
     return np.sqrt(features / np.maximum(features.sum(axis=1, keepdims=True), 1))
 
 
