@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial, reduce
 
 import numpy as np
@@ -231,10 +232,13 @@ def train_katz_model(
 def run_lm_scoring(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, order: int = ORDER
 ) -> DataFrame:
-    """Score every document under an n-gram model that never saw a seventh of them."""
+    """Score every document under an n-gram model that never saw a seventh of them.
+
+    Each run stores its model in a new folder, where `KatzModel.load` can open it.
+    """
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = is_held_out(_FOLDS, _HELD_OUT_FOLD)
-    folder = f"{output_folder(spark, out_dir, 'language_model')}/katz_model"
+    folder = f"{output_folder(spark, out_dir, 'language_model')}/katz-{uuid.uuid4().hex[:8]}"
     model = train_katz_model(documents.where(~held_out), folder, order)
     return score_documents(documents, model).select(
         "doc_id",
