@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -54,10 +55,10 @@ class Block(NamedTuple):
         return (self.number << _ROW_BITS) + np.arange(len(self.rows))
 
 
-def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+def _pack(block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[tasks.Columns]:
     first = TaskContext.get().partitionId() << _BLOCK_BITS
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    for number, rows in enumerate(tasks.text_batches(batches, BLOCK_BYTES, 1 << _ROW_BITS), first):
+    for number, rows in enumerate(tasks.text_batches(batches, block_bytes, 1 << _ROW_BITS), first):
         content = pa.BufferOutputStream()
         with pa.ipc.new_stream(content, rows.schema, options=options) as writer:
             writer.write_batch(rows)
@@ -82,10 +83,12 @@ class Blocks:
     n_bytes: int
 
     @classmethod
-    def store(cls, documents: DataFrame, scratch: Scratch) -> Blocks:
+    def store(
+        cls, documents: DataFrame, scratch: Scratch, block_bytes: int = BLOCK_BYTES
+    ) -> Blocks:
         """Store rows that have `doc_id`, `text` and any other columns."""
         schema = "block long, doc_ids array<long>, n_bytes long, content binary"
-        table = scratch.table(tasks.map_partitions(documents, _pack, schema))
+        table = scratch.table(tasks.map_partitions(documents, partial(_pack, block_bytes), schema))
         n_rows, n_bytes = table.agg(F.sum(F.size("doc_ids")), F.sum("n_bytes")).first()
         return cls(table, documents.schema, n_rows or 0, n_bytes or 0)
 

@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from limitwatch.llm import parcels, tasks
 from limitwatch.llm.arrays import find, offsets_of, starts_run, sums, to_lists
 from limitwatch.llm.blocks import Block, Blocks, workspace
-from limitwatch.llm.ngrams import ENTRY, Grams, ngram_keys, unpack_entries
+from limitwatch.llm.ngrams import Entries, Grams, ngram_keys
 from limitwatch.llm.tables import ids_and_texts
-from limitwatch.runtime import output_folder
+from limitwatch.runtime import Scratch, output_folder
 from limitwatch.sources.files import Location
 
 # N-grams take several times the room of their text. Each step therefore runs in up to this many
@@ -39,10 +39,17 @@ MAX_WAVES = 6
 MIN_WAVE_BYTES = 128 << 20
 # Even a count that is not discounted gives up this much, so that every context can back off.
 LEAST_FREED = 0.01
-_ANSWERED = ("count", "backoff")
+_BLOCK_BYTES_FOR_ALL_ORDERS = 8 << 20
+_ANSWER = f"{parcels.ADDRESS}, counts binary, backoffs binary"
 _SCORE = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
+def store_texts(documents: DataFrame, order: int, scratch: Scratch) -> Blocks:
+    """Blocks that hold the same number of n-grams, whatever the order."""
+    texts = ids_and_texts(tasks.on_all_cores(documents))
+    return Blocks.store(texts, scratch, _BLOCK_BYTES_FOR_ALL_ORDERS // order)
+
+
 def n_waves(blocks: Blocks, wave_bytes: int) -> int:
     return min(max(1, math.ceil(blocks.n_bytes / wave_bytes)), MAX_WAVES)
 
@@ -119,17 +126,21 @@ def _ask(model: KatzModel, block: Block) -> tasks.Columns:
 def _look_up(shard: pa.Table, requests: pa.Table) -> tasks.Columns:
     if not len(requests):
         return []
-    absent = np.zeros(1, ENTRY)
-    entries = np.concatenate([*map(unpack_entries, shard["entries"].to_pylist()), absent])
-    places = find(entries["key"][:-1].copy(), parcels.contents(requests, "keys", np.uint64))
-    return parcels.reply(requests, *(entries[name].copy()[places] for name in _ANSWERED))
+    wanted = parcels.contents(requests, "keys", np.uint64)
+    counts, backoffs = np.zeros(len(wanted), np.int64), np.zeros(len(wanted))
+    for entries in map(Entries.unpack, shard["entries"].to_pylist()):
+        places = find(entries.keys, wanted)
+        held = np.flatnonzero(places >= 0)
+        counts[held], backoffs[held] = entries.counts[places[held]], entries.backoffs[places[held]]
+    return parcels.reply(requests, counts, backoffs)
 
 
 def _score_block(
     model: KatzModel, per_token: bool, block: Block, replies: pa.Table
 ) -> tasks.Columns:
     grams = Grams.of(block.rows["text"], model.order)
-    counts, backoffs = (parcels.answers(replies, name, ENTRY[name]) for name in _ANSWERED)
+    counts = parcels.answers(replies, "counts", np.int64)
+    backoffs = parcels.answers(replies, "backoffs", np.float64)
 
     def log_probability(level: int, positions: np.ndarray) -> np.ndarray:
         count = counts[grams.places[level, positions]]
@@ -167,14 +178,13 @@ def score_documents(
     spark = documents.sparkSession
     result = output_folder(spark, None, "scores")
     schema = f"{_SCORE}, token_scores array<double>" if per_token else _SCORE
-    answer = ", ".join([parcels.ADDRESS, *(f"{name} binary" for name in _ANSWERED)])
     with workspace(spark, "scoring") as scratch, model.table_name(spark) as table:
-        blocks = Blocks.store(ids_and_texts(tasks.on_all_cores(documents)), scratch)
+        blocks = store_texts(documents, model.order, scratch)
         waves = n_waves(blocks, wave_bytes)
         for wave in range(waves):
             some = blocks.where(wave_of("block", waves) == wave)
             requests = some.map(partial(_ask, model), f"{parcels.ADDRESS}, keys binary")
-            replies = tasks.map_cogroups(spark.table(table), requests, "shard", _look_up, answer)
+            replies = tasks.map_cogroups(spark.table(table), requests, "shard", _look_up, _ANSWER)
             scores = some.map_with(replies, partial(_score_block, model, per_token), schema)
             scores.write.mode("append").parquet(result)
     return spark.read.parquet(result)

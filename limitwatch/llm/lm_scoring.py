@@ -27,18 +27,11 @@ from limitwatch.llm.katz_model import (
     freed_by_count,
     n_waves,
     score_documents,
+    store_texts,
     wave_of,
 )
-from limitwatch.llm.ngrams import (
-    ENTRY,
-    MAX_ORDER,
-    Grams,
-    ngram_keys,
-    order_of,
-    pack_entries,
-    unpack_entries,
-)
-from limitwatch.llm.tables import ids_and_texts, is_held_out, read_corpus_table
+from limitwatch.llm.ngrams import MAX_ORDER, Entries, Grams, ngram_keys, order_of
+from limitwatch.llm.tables import is_held_out, read_corpus_table
 from limitwatch.runtime import output_folder
 from limitwatch.sources.files import Location
 
@@ -46,7 +39,7 @@ ORDER = 3
 # Counts above this are trusted as they are.
 LARGEST_DISCOUNTED = 5
 _FOLDS, _HELD_OUT_FOLD = 7, 2
-_TEXT_BYTES_PER_SHARD_AND_ORDER = 8 << 20
+_SHARD_BYTES_FOR_ALL_ORDERS = 6 << 20
 # A spectrum holds an order's total count, the number of its n-grams with each count from 1 to one
 # past the largest discounted, and the number of all others.
 _SPECTRUM_SIZE = LARGEST_DISCOUNTED + 3
@@ -103,11 +96,10 @@ def _count_shard(order: int, min_count: int, received: pa.Table) -> tasks.Column
     spectra = np.bincount(cells, minlength=(order + 1) * _SPECTRUM_SIZE).reshape(order + 1, -1)
     spectra[:, 0] = np.bincount(orders, counts, order + 1)
     is_kept = (orders < 3) | (counts >= min_count)
-    entries = np.zeros(is_kept.sum(), ENTRY)
-    entries["key"], entries["count"] = keys[is_kept], counts[is_kept]
+    entries = Entries(keys[is_kept], counts[is_kept], np.zeros(is_kept.sum()))
     blanks = [None] * (len(received) - 1)
     replies = parcels.reply(received, (counts * is_kept)[places])
-    return *replies, [pack_entries(entries), *blanks], [spectra[1:].ravel().tolist(), *blanks]
+    return *replies, [entries.pack(), *blanks], [spectra[1:].ravel().tolist(), *blanks]
 
 
 def _counted(blocks: Blocks, order: int, min_count: int, wave: int, waves: int) -> DataFrame:
@@ -119,7 +111,7 @@ def _counted(blocks: Blocks, order: int, min_count: int, wave: int, waves: int)
 
 
 def _n_shards(blocks: Blocks, order: int) -> int:
-    return blocks.shards(_TEXT_BYTES_PER_SHARD_AND_ORDER // order)
+    return blocks.shards(_SHARD_BYTES_FOR_ALL_ORDERS // order)
 
 
 def _discounted_model(counted: DataFrame, folder: str, order: int, n_shards: int) -> KatzModel:
@@ -160,15 +152,15 @@ def _context_sums(model: KatzModel, block: Block, replies: pa.Table) -> tasks.Co
 
 def _with_backoffs(shard: pa.Table, sums: pa.Table) -> tasks.Columns:
     """Finish a shard: what a context frees goes to the words that it leaves to the shorter one."""
-    entries = unpack_entries(shard["entries"][0].as_py())
+    entries = Entries.unpack(shard["entries"][0].as_py())
     contexts, places = distinct_hashes(parcels.contents(sums, "keys", np.uint64))
     kept, taken = (
         np.bincount(places, parcels.contents(sums, name, np.float64)) for name in ("kept", "taken")
     )
-    at = find(entries["key"].copy(), contexts)
-    freed, untaken = np.maximum([1 - kept / entries["count"][at], 1 - taken], np.finfo(float).eps)
-    entries["backoff"][at] = np.log10(freed / untaken)
-    return shard["shard"], [pack_entries(entries)]
+    at = find(entries.keys, contexts)
+    freed, untaken = np.maximum([1 - kept / entries.counts[at], 1 - taken], np.finfo(float).eps)
+    entries.backoffs[at] = np.log10(freed / untaken)
+    return shard["shard"], [entries.pack()]
 
 
 def _summed(
@@ -202,7 +194,7 @@ def train_katz_model(
     if Location(spark, folder).names():
         raise FileExistsError(f"{folder} is not empty")
     with workspace(spark, "ngrams") as scratch:
-        blocks = Blocks.store(ids_and_texts(tasks.on_all_cores(documents)), scratch)
+        blocks = store_texts(documents, order, scratch)
         waves = n_waves(blocks, wave_bytes)
         counts = [
             scratch.table(_counted(blocks, order, min_count, wave, waves), split_by="wave")

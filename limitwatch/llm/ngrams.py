@@ -20,9 +20,6 @@ MAX_ORDER = 7
 _ORDER_BITS = np.uint64(MAX_ORDER)
 _END, *_STARTS = mix(np.arange(MAX_ORDER + 1, dtype=np.uint64)) & ~_ORDER_BITS
 
-# An n-gram's count, and the log10 of its backoff weight as a context.
-ENTRY = np.dtype([("key", "<u8"), ("count", "<i8"), ("backoff", "<f8")])
-
 
 def order_of(keys: np.ndarray) -> np.ndarray:
     """The number of tokens in each n-gram, which its key carries. A start mark has 0."""
@@ -62,15 +59,24 @@ class Grams(NamedTuple):
         return ranges(self.offsets[:-1] + 1, np.diff(self.offsets) - 1)
 
 
-def pack_entries(entries: np.ndarray) -> bytes:
-    """Compress entries that are sorted by key: the gaps between keys, and like bytes together."""
-    gaps = entries.copy()
-    gaps["key"][1:] = np.diff(entries["key"])
-    return zstandard.compress(gaps.view(np.uint8).reshape(-1, ENTRY.itemsize).T.tobytes(), 1)
+class Entries(NamedTuple):
+    """Sorted n-gram keys, their counts, and the log10 of their backoff weights as contexts."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    backoffs: np.ndarray
 
+    def pack(self) -> bytes:
+        """Compress them: keys by their gaps, and each column with its like bytes together."""
+        columns = np.diff(self.keys, prepend=np.uint64(0)), self.counts, self.backoffs
+        planes = (column.view(np.uint8).reshape(-1, 8).T.tobytes() for column in columns)
+        return zstandard.compress(b"".join(planes), 1)
 
-def unpack_entries(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(ENTRY.itemsize, -1)
-    entries = planes.T.flatten().view(ENTRY)
-    entries["key"] = np.cumsum(entries["key"])
-    return entries
+    @classmethod
+    def unpack(cls, packed: bytes) -> Entries:
+        planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(3, 8, -1)
+        columns = np.zeros((3, planes.shape[2], 8), np.uint8)
+        for column, byte in np.argwhere(planes.max(axis=2, initial=0)):
+            columns[column, :, byte] = planes[column, byte]
+        gaps, counts, backoffs = columns.reshape(3, -1)
+        return cls(np.cumsum(gaps.view("<u8")), counts.view("<i8"), backoffs.view("<f8"))
