@@ -51,9 +51,9 @@ def _is_stars(links: DataFrame) -> bool:
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Map each `node` to the smallest node it can reach, its `component`, unless that is itself.
 
-    `links` has two columns of node numbers. In each round every node hooks to its smallest
-    neighbour and all links move up to those, which halves the depth of the trees. Every round is
-    stored, so a lost executor costs part of one round. Spark splits the joins at a large star.
+    `links` has two columns of node numbers. In each pass every node hooks to its smallest
+    neighbour and all links move up to those, which halves the depth of the trees. Every pass is
+    stored, so a lost executor costs part of one pass. Spark splits the joins at a large star.
     """
     links = _contracted(links.toDF("node", "parent"), scratch)
     while not _is_stars(links):

@@ -216,7 +216,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row: `doc_id`, `lang_pred` and `score`, from the whole text alone.
 
     A text that is null or has no letter is `und` with score 0, and so is every text if the model
-    has learned nothing. Null and repeated ids pass through, and no rows give no rows.
+    has learned nothing. Null and repeated ids pass through, other columns are ignored, and no rows
+    give no rows. Languages that tie exactly go by the alphabet.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return tasks.map_texts(

@@ -15,7 +15,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def input_version(table: DataFrame) -> str:
     """A value that changes whenever a file of the table is added, removed or rewritten."""
-    file = F.xxhash64(*(f"_metadata.file_{name}" for name in ("path", "size", "modification_time")))
+    about = table.metadataColumn("_metadata")
+    file = F.xxhash64(*(about[f"file_{name}"] for name in ("path", "size", "modification_time")))
     return str(table.select(file.alias("file")).distinct().agg(F.bit_xor("file")).first()[0])
 
 

@@ -34,7 +34,7 @@ ODD_ROWS = [
     (-(2**63), "It's <|endoftext|>the  smallest\n\nid <s>"),
 ]
 # Names that the jobs use for their own columns.
-CLASHING = ("row", "block", "digest", "salt", "place", "kept", "score", "spans", "n_words", "a.b")
+CLASHING = ("row", "block", "digest", "salt", "place", "kept", "score", "spans", "_metadata", "a.b")
 
 
 def words(rng: random.Random, count: int, language: str = "en") -> list[str]:
