@@ -47,15 +47,16 @@ def _input_stamp(spark: SparkSession, data_dir: str, names: Iterable[str]) -> in
 def partitioned_by_account(tables: dict[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
     """Shuffle each table by account once and hold it, so that no join shuffles it again.
 
-    A table with a hot account stays as it is, since each join has to slice that account anyway.
+    With a hot account the tables stay as they are, since each join then slices them its own way.
     """
+    if hot_accounts(*tables.values()) is not None:
+        yield tables
+        return
     spark = next(iter(tables.values())).sparkSession
     with ExitStack() as held:
 
         def hold(table: DataFrame) -> DataFrame:
             account = account_column(table)
-            if hot_accounts(table) is not None:
-                return table
             rows = held.enter_context(cached(table.repartition(shuffle_partitions(spark), account)))
             # Spark plans with the layout of a cached table only once it has been computed.
             rows.count()
