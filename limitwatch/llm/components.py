@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from limitwatch.llm import tasks
 from limitwatch.runtime import Scratch
 
+LINKS_PER_TASK = 500_000
 _BATCHES_PER_CONTRACTION = 50
 
 
@@ -37,8 +39,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[tasks.Columns]:
 
 
 def _contracted(links: DataFrame, scratch: Scratch) -> DataFrame:
-    nearby = links.hint("rebalance", "node")
-    return scratch.table(tasks.map_partitions(nearby, _contract, "node long, parent long"))
+    return scratch.table(tasks.map_partitions(links, _contract, "node long, parent long"))
 
 
 def _is_stars(links: DataFrame) -> bool:
@@ -48,20 +49,25 @@ def _is_stars(links: DataFrame) -> bool:
     return ends.groupBy("end").agg(is_inner.alias("is_inner")).where("is_inner").count() == 0
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(
+    links: DataFrame, scratch: Scratch, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """Map each `node` to the smallest node it can reach, its `component`, unless that is itself.
 
     `links` has two columns of node numbers. In each pass every node hooks to its smallest
-    neighbour and all links move up to those, which halves the depth of the trees. Every pass is
-    stored, so a lost executor costs part of one pass. Spark splits the joins at a large star.
+    neighbour and all links move up to those, which halves the depth of the trees. Each task also
+    contracts the links that it holds, so fewer and fuller tasks save passes. Every pass is stored,
+    so a lost executor costs part of one pass. Spark splits the joins at a large star.
     """
-    links = _contracted(links.toDF("node", "parent"), scratch)
+    links = scratch.table(links.toDF("node", "parent"))
+    n_tasks = max(1, math.ceil(links.count() / links_per_task))
+    links = _contracted(links.coalesce(n_tasks), scratch)
     while not _is_stars(links):
         hooks = scratch.table(links.groupBy("node").agg(F.min("parent").alias("hook")))
         hooked = links.join(hooks, "node").join(hooks.toDF("parent", "above"), "parent", "left")
         lower = F.when(F.col("parent") == F.col("hook"), F.col("node")).otherwise(F.col("hook"))
         moved = hooked.select(lower.alias("node"), F.coalesce("above", "parent").alias("parent"))
-        before, links = links, _contracted(moved, scratch)
+        before, links = links, _contracted(moved.repartition(n_tasks), scratch)
         scratch.release(before, hooks)
     return links.toDF("node", "component")
 

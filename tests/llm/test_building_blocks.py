@@ -74,9 +74,9 @@ def test_components_within_a_task():
 def test_components_across_tasks(spark):
     links = tangled_graph()
     expected = [(node, root) for node, root in enumerate(connected(400, links)) if node != root]
-    with session_settings(spark, NO_MERGED_PARTITIONS), Scratch(spark, "graph") as scratch:
-        found = connected_components(small_table(spark, links, "a long, b long"), scratch)
-        assert_same_rows(found, expected)
+    table = small_table(spark, links, "a long, b long").repartition(3)
+    with Scratch(spark, "graph") as scratch:
+        assert_same_rows(connected_components(table, scratch, links_per_task=120), expected)
 
 
 def test_a_group_of_all_rows_gets_its_totals_in_many_tasks(spark):
