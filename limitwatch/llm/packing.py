@@ -36,11 +36,12 @@ _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 class Capacity:
     """What a sequence can hold, and how much the unused share of each capacity weighs.
 
-    `attention` defaults to the cost of one piece that fills the sequence.
+    Left out, `documents` and `attention` are the most that the tokens allow: pieces of one token
+    each, and one piece that fills the sequence. They then steer the choice but cost no sequences.
     """
 
     tokens: int = 2048
-    documents: int = 256
+    documents: int | None = None
     attention: int | None = None
     weights: tuple[float, float, float] = (1.0, 1e-6, 1e-6)
 
@@ -49,8 +50,9 @@ class Capacity:
             raise ValueError("every capacity must be at least 1")
 
     def limits(self) -> np.ndarray:
+        documents = self.tokens if self.documents is None else self.documents
         attention = self.tokens**2 if self.attention is None else self.attention
-        return np.array([self.tokens, self.documents, attention], np.float64)
+        return np.array([self.tokens, documents, attention], np.float64)
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:

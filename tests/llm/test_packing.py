@@ -57,6 +57,10 @@ def test_the_sample_corpus_needs_hardly_more_sequences_than_its_tokens_fill(spar
     assert len({piece.sequence_id for piece in pieces}) <= 1.01 * fewest
 
 
+def test_no_rows_give_no_rows(spark):
+    assert packing.pack_documents(documents(spark, []), TOKENIZER).isEmpty()
+
+
 def test_every_capacity_holds():
     lengths = np.random.default_rng(0).integers(1, 50, 1000)
     sequences, _ = best_fit(lengths, Capacity(100, 4, 2500, weights=(1, 1, 1)))

@@ -117,6 +117,10 @@ def test_in_a_patchwork_all_exact_repeats_go_and_only_near_ones(spark):
         earlier.update(runs)
 
 
+def test_no_rows_give_no_rows(spark):
+    assert repeated_passages(documents(spark, [])).isEmpty()
+
+
 def test_a_passage_must_be_longer_than_a_shingle():
     with pytest.raises(ValueError, match="longer than a shingle"):
         Passages(min_words=5)
