@@ -12,6 +12,8 @@ _STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The reports share many stages. The default of 100 would have them compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
