@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limitwatch.operators.accounts import ACCOUNT, by_account, column_named, stack
@@ -25,6 +26,7 @@ _DEFAULT_ROWS_PER_SLICE = 1_000_000
 # A list of hot accounts up to this length travels with the plan. A longer one is a written table.
 SHORT_LIST = 10_000
 _COPIES_PER_CHUNK = 10_000
+_NONE_HOT = "limitwatch.noneHot"
 
 _log = logging.getLogger(__name__)
 
@@ -34,6 +36,19 @@ class _Side(NamedTuple):
     join_type: str
 
 
+@contextmanager
+def none_hot(spark: SparkSession) -> Iterator[None]:
+    """Spare joins their search, for a job that has searched all its tables and found nothing.
+
+    It holds for the calling thread and for what that runs `side_by_side`.
+    """
+    spark.sparkContext.setLocalProperty(_NONE_HOT, "true")
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_NONE_HOT, None)
+
+
 def hot_accounts(*tables: DataFrame) -> DataFrame | None:
     """All accounts whose rows, joined across the tables, are too many for one task; or None.
 
@@ -41,6 +56,8 @@ def hot_accounts(*tables: DataFrame) -> DataFrame | None:
     holds most rows of `_hot_account`, and `_hot_slices` the number of tasks it deserves.
     """
     spark, sides = tables[0].sparkSession, range(len(tables))
+    if spark.sparkContext.getLocalProperty(_NONE_HOT):
+        return None
     slice_rows = int(spark.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
     keys = stack(*(by_account(tables[side], F.lit(side).alias("side")) for side in sides))
     counts = [F.greatest(F.count_if(F.col("side") == side), F.lit(1)) for side in sides]

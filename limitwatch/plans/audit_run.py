@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from limitwatch.operators import decisions, letters, limits, monitoring, response
 from limitwatch.operators.accounts import account_column
 from limitwatch.operators.quality import preview_table
-from limitwatch.operators.skew import hot_accounts
+from limitwatch.operators.skew import hot_accounts, none_hot
 from limitwatch.runtime import cached, output_folder, shuffle_partitions, side_by_side, small_table
 from limitwatch.sources.store import StoredTable
 from limitwatch.sources.tables import read_audited_tables, table_path
@@ -47,13 +47,18 @@ def _input_stamp(spark: SparkSession, data_dir: str, names: Iterable[str]) -> in
 def partitioned_by_account(tables: dict[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
     """Shuffle each table by account once and hold it, so that no join shuffles it again.
 
-    With a hot account the tables stay as they are, since each join then slices them its own way.
+    Log rows without an account match nothing, and are left out. With a hot account nothing is
+    held, since each join then slices the tables its own way.
     """
+    spark = tables["base"].sparkSession
+    tables = {
+        name: rows if name == "base" else rows.dropna(subset=account_column(rows))
+        for name, rows in tables.items()
+    }
     if hot_accounts(*tables.values()) is not None:
         yield tables
         return
-    spark = next(iter(tables.values())).sparkSession
-    with ExitStack() as held:
+    with none_hot(spark), ExitStack() as held:
 
         def hold(table: DataFrame) -> DataFrame:
             account = account_column(table)
@@ -74,7 +79,7 @@ def run_campaign_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = read_audited_tables(spark, data_dir)
     out_dir = output_folder(spark, out_dir, "campaign_audit")
     stamp = _input_stamp(spark, data_dir, tables)
-    available = dict(tables)
+    available, for_joins = dict(tables), {}
 
     def store(folder: str, compute: Callable[[], DataFrame]) -> StoredTable:
         stored = StoredTable(spark, f"{out_dir}/{folder}")
@@ -87,7 +92,8 @@ def run_campaign_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def store_result(name: str) -> tuple[str, int]:
         report, inputs = RESULTS[name]
-        available[name] = store(name, lambda: report(*map(available.get, inputs))).read()
+        sources = for_joins if len(inputs) > 1 else available
+        available[name] = store(name, lambda: report(*map(sources.get, inputs))).read()
         return name, available[name].count()
 
     def deliver() -> DataFrame:
@@ -95,7 +101,7 @@ def run_campaign_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
         counts: dict[str, int] = {}
         joined = {name: tables[name] for name in monitoring.REPORT_TABLES}
         with partitioned_by_account(joined) as partitioned:
-            available.update(partitioned)
+            for_joins.update(partitioned)
             while missing := [name for name in RESULTS if name not in counts]:
                 ready = [name for name in missing if available.keys() >= set(RESULTS[name][1])]
                 counts.update(side_by_side(spark, store_result, ready))

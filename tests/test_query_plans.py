@@ -7,7 +7,7 @@ import re
 import pytest
 
 from limitwatch import catalog
-from limitwatch.operators.accounts import account_column
+from limitwatch.operators.accounts import account_column, stack
 from limitwatch.operators.monitoring import REPORT_TABLES, monitoring_report
 from limitwatch.plans import audit_run, publish
 from limitwatch.runtime import Scratch, session_settings
@@ -92,6 +92,9 @@ def test_tables_bucketed_by_account_are_joined_without_a_shuffle(spark, tangled_
 
 def test_the_audit_s_joins_need_no_shuffle_of_their_own(spark, tangled_dir, capsys):
     tables = dict(zip(REPORT_TABLES, read_tables(spark, tangled_dir, *REPORT_TABLES)))
+    # Rows without an account would be billions if they were joined to each other.
+    blanks = spark.range(1000).select()
+    tables = {name: stack(rows, blanks) for name, rows in tables.items()}
     joins = [entry for entry in audit_run.RESULTS.values() if len(entry[1]) > 1]
     no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     with no_broadcasts, audit_run.partitioned_by_account(tables) as held:
