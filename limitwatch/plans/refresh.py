@@ -1,8 +1,8 @@
 """Keep a stored monitoring report current by recomputing only the accounts with new log rows.
 
-The offer list is taken as fixed. Each log has a mark: a load time, and how many of its rows from
-before and at that time are in the report. Rows that turn up at or behind a mark change these
-counts, and so are not missed. Each stored row carries the number of the refresh that computed it, 0
+The offer list is taken as fixed. Each log has a mark: a load time, and how many rows of each day up
+to that time are in the report. A row that turns up at or behind the mark changes one of these
+counts, and so is not missed. Each stored row carries the number of the refresh that computed it, 0
 for the first build.
 """
 
@@ -35,37 +35,36 @@ def current_report(spark: SparkSession, out_dir: str) -> MergedTable:
 
 class _Mark(NamedTuple):
     time: str
-    rows_before: int
-    rows_at: int
+    rows_by_period: dict[str, int]
 
 
 def _instant(time: str) -> Column:
     return F.lit(time).cast("timestamp_ntz")
 
 
-def _mark_at(log: DataFrame, time: str) -> _Mark:
+def _period(time: str) -> Column:
+    """A row's day of loading. The instant `time` is a period by itself; later rows have none."""
     loaded_at = F.col("loaded_at")
-    counts = F.count_if(loaded_at < _instant(time)), F.count_if(loaded_at == _instant(time))
-    return _Mark(time, *log.agg(*counts).first())
+    day = loaded_at.cast("date").cast("string")
+    return F.when(loaded_at < _instant(time), day).when(loaded_at == _instant(time), "at the mark")
+
+
+def _mark_at(log: DataFrame, time: str) -> _Mark:
+    return _Mark(time, dict(log.groupBy(_period(time).alias("period")).count().dropna().collect()))
 
 
 def _news(log: DataFrame, mark: _Mark) -> tuple[DataFrame, _Mark]:
-    """Rows that include all those that the mark does not cover, and the log's new mark."""
-    now = _mark_at(log, mark.time)
+    """The rows beyond the mark and those of periods that have changed, and the log's new mark."""
+    changed = dict(_mark_at(log, mark.time).rows_by_period.items() - mark.rows_by_period.items())
+    is_new = (F.col("loaded_at") > _instant(mark.time)) | _period(mark.time).isin(list(changed))
     latest = log.agg(F.greatest(F.max("loaded_at"), _instant(mark.time)).cast("string")).first()[0]
-    if now.rows_before > mark.rows_before:
-        rows = log
-    elif now.rows_at > mark.rows_at:
-        rows = log.where(F.col("loaded_at") >= _instant(mark.time))
-    else:
-        rows = log.where(F.col("loaded_at") > _instant(mark.time))
-    return by_account(rows), _mark_at(log, latest)
+    return by_account(log.where(is_new)), _mark_at(log, latest)
 
 
 def build_report(table: MergedTable, base: DataFrame, *logs: DataFrame, cutoff: str) -> None:
     """Store the report from the decisions, letters and changes loaded before `cutoff`."""
     logs = [log.where(F.col("loaded_at") < _instant(cutoff)) for log in logs]
-    marks = side_by_side(base.sparkSession, lambda log: _Mark(cutoff, log.count(), 0), logs)
+    marks = side_by_side(base.sparkSession, lambda log: _mark_at(log, cutoff), logs)
     report = monitoring_report(base, *logs).withColumn("refresh_no", F.lit(0))
     table.replace(report, refresh_no=0, marks=marks)
 
@@ -74,8 +73,8 @@ def refresh_report(table: MergedTable, base: DataFrame, *logs: DataFrame) -> Non
     """Replace the rows of the accounts that newly loaded log rows name, and record the progress.
 
     Rows and progress are committed together: a stopped refresh has no effect, and a repeated one
-    finds nothing to do. A new row with an old load time cannot be told from the old rows, so it
-    costs a refresh of all the accounts in its log.
+    finds nothing to do. A new row with an old load time cannot be told from the other rows of its
+    day, so their accounts are recomputed too.
     """
     spark = base.sparkSession
     known = zip(logs, map(_Mark._make, table.progress["marks"]))
