@@ -6,13 +6,14 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from limitwatch.runtime import side_by_side
 from limitwatch.sources.files import Location
 from limitwatch.sources.row_sets import add_files
 from limitwatch.sources.schemas import TABLES
 from limitwatch.sources.store import StoredTable
-from limitwatch.sources.tables import read_table, table_path
+from limitwatch.sources.tables import conform, read_table, table_path
 
 # A backlog is taken in about this many batches, so that a stop loses only part of the work, and
 # in more if a batch would exceed the byte limit.
@@ -37,14 +38,21 @@ def read_feed(
     that were already passed on, the call fails.
     """
     log = read_table(spark, data_dir, name).select(*columns)
-    folder = table_path(data_dir, name)
-    if not Location(spark, folder).is_folder():
-        folder = _cut_into_pieces(log, Location(spark, folder), f"{work_dir}/archives/{name}")
+    source = Location(spark, table_path(data_dir, name))
+    if source.is_folder():
+        as_delivered = spark.read.parquet(source.path).schema
+        return conform(_follow(spark, source, as_delivered, batch_bytes), name).select(*columns)
+    pieces = source.at(_cut_into_pieces(log, source, f"{work_dir}/archives/{name}"))
+    return _follow(spark, pieces, TABLES[name].schema(*columns), batch_bytes)
+
+
+def _follow(
+    spark: SparkSession, folder: Location, schema: T.StructType, batch_bytes: int | None
+) -> DataFrame:
     if batch_bytes is None:
-        backlog = Location(spark, folder).size()
-        batch_bytes = min(backlog // BACKLOG_BATCHES + 1, MAX_BATCH_BYTES)
-    reader = spark.readStream.schema(TABLES[name].schema(*columns))
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+        batch_bytes = min(folder.size() // BACKLOG_BATCHES + 1, MAX_BATCH_BYTES)
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder.path)
 
 
 def read_feeds(

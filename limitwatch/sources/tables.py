@@ -58,7 +58,8 @@ def conform(table: DataFrame, name: str, date_format: str | None = None) -> Data
     of any size are accepted, and dates as text in `date_format`, which defaults to the setting
     `DATE_FORMAT` or else `yyyy-MM-dd`. Where a type alone does not rule out a loss, all values are
     checked at once, because an amount that lost a cent or a date that became null would be reported
-    as a fault of the campaign. Floating-point amounts are refused for the same reason.
+    as a fault of the campaign. Floating-point amounts are refused for the same reason. A stream
+    cannot be checked ahead, and stops at the first such value.
     """
     spec = TABLES[name]
     date_format = date_format or table.sparkSession.conf.get(DATE_FORMAT, "yyyy-MM-dd")
@@ -74,7 +75,10 @@ def conform(table: DataFrame, name: str, date_format: str | None = None) -> Data
             continue
         if conversion := _conversion(column, has, wanted, date_format):
             converted[column], is_lost = conversion
-            if not _always_fits(has, wanted):
+            if table.isStreaming:
+                refusal = F.raise_error(f"table {name}: a {column} is no {wanted.simpleString()}")
+                converted[column] = F.when(is_lost, refusal).otherwise(converted[column])
+            elif not _always_fits(has, wanted):
                 losses[column] = F.min(F.when(is_lost, F.col(column).cast("string")))
         else:
             problems.append(f"{column} is {has.simpleString()}, not {wanted.simpleString()}")

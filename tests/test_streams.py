@@ -117,6 +117,13 @@ def test_a_one_file_log_may_grow_but_not_shrink(spark, tmp_path):
         counts_with(2, 3)
 
 
+def test_a_feed_of_other_types_is_converted(spark, tmp_path):
+    delivered = spark.range(3).selectExpr("int(id) AS acct_num", "'2024-01-01' AS call_date")
+    delivered.write.parquet(f"{tmp_path}/call_record.parquet")
+    counts = call_feed.run_stream_daily_responders(spark, tmp_path, tmp_path / "out")
+    assert_same_rows(counts, [(date(2024, 1, 1), 3, 3)])
+
+
 def test_a_table_from_another_checkpoint_is_refused(spark, tangled_dir, tmp_path):
     StoredTable(spark, tmp_path / "weekly_rates/table").replace(spark.range(1), batch_id=5)
     with pytest.raises(StreamingQueryException, match="holds batches up to 5"):
