@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from limitwatch.operators.reissues import current_account_numbers
-from limitwatch.runtime import output_folder
+from limitwatch.runtime import Scratch, output_folder
 from limitwatch.sources.store import StoredTable
 from limitwatch.sources.tables import read_table
 
@@ -14,7 +14,8 @@ def run_resolve_reissued_accounts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the current number of every retired account, so that logs can be matched to offers."""
-    mapping = current_account_numbers(read_table(spark, data_dir, "account_reissue"))
+    account_reissue = read_table(spark, data_dir, "account_reissue")
     table = StoredTable(spark, f"{output_folder(spark, out_dir, 'reissues')}/account_numbers")
-    table.replace(mapping)
+    with Scratch(spark, "walks") as scratch, scratch.enclosing():
+        table.replace(current_account_numbers(account_reissue))
     return table.read()

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_ACTIONS = 8
 
+_enclosing_scratch: ContextVar[str | None] = ContextVar("enclosing_scratch", default=None)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -60,7 +63,8 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """Where a job stores its tables: `out_dir`, or else a new folder in the shared one."""
     if out_dir:
         return str(out_dir).rstrip("/")
-    return f"{shared_folder(spark)}/limitwatch/{job}-{uuid.uuid4().hex}"
+    parent = _enclosing_scratch.get() or f"{shared_folder(spark)}/limitwatch"
+    return f"{parent}/{job}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -97,6 +101,15 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self._folder.remove()
 
+    @contextmanager
+    def enclosing(self) -> Iterator[None]:
+        """Take in the results of jobs that are run without an `out_dir`, so that they go too."""
+        before = _enclosing_scratch.set(self._folder.path)
+        try:
+            yield
+        finally:
+            _enclosing_scratch.reset(before)
+
     def new_path(self) -> str:
         """A path that nothing uses yet."""
         return (self._folder / uuid.uuid4().hex).path
