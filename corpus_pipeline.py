@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from limitwatch.llm import exact_dedup, language_id, packing, substring_dedup, weighted_minhash
 from limitwatch.llm.tables import input_version, read_corpus_table, tokenizer_path
-from limitwatch.runtime import output_folder
+from limitwatch.runtime import Scratch, output_folder
 from limitwatch.sources.store import StoredTable
 
 
@@ -63,6 +63,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         table, source = StoredTable(spark, f"{folder}/{name}"), input_version(docs)
         if table.progress.get("source") != source:
-            table.replace(stage(spark, docs, sf_dir), source=source)
+            with Scratch(spark, name) as scratch, scratch.enclosing():
+                table.replace(stage(spark, docs, sf_dir), source=source)
         docs = table.read()
     return docs
