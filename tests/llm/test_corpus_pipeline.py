@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from limitwatch.runtime import small_table
+from limitwatch.runtime import shared_folder, small_table
+from limitwatch.sources.files import Location
 from limitwatch.sources.store import StoredTable
 from tests.llm.support import SYLLABLES, prose, with_clashing_columns
 from tests.support import assert_same_rows, stopped_at_commit
@@ -58,6 +59,9 @@ def test_what_remains_is_packed_and_no_finished_stage_runs_again(spark, folder):
     assert len(list(folder.glob("out/*/commits/*.json"))) == len(corpus_pipeline.STAGES)
 
 
-def test_no_documents_pass_through_every_stage(spark, tmp_path):
+def test_no_documents_pass_through_every_stage_and_leave_no_scratch_behind(spark, tmp_path):
     table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    shared = Location(spark, shared_folder(spark)) / "limitwatch"
+    before = shared.names()
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").isEmpty()
+    assert shared.names() == before
