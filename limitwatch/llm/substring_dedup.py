@@ -45,7 +45,7 @@ from limitwatch.llm.words import Hashes, shingle_hashes, word_spans
 from limitwatch.runtime import Scratch, written_copy
 
 _SHINGLES_PER_STEP = 1 << 17
-_REGION = "row long, doc_id long, start int, shingles binary"
+_REGION = "row long, doc_id long, start int, last_start int, shingles binary"
 _INTERVAL = "signature long, region long, row long, doc_id long, anchor int, first int, last int"
 _VERDICT = "region long, row long, first int, last int, source_id long, is_repeat boolean"
 _CUT = (
@@ -103,6 +103,7 @@ def _regions(options: Passages, block: Block, messages: pa.Table) -> tasks.Colum
         block.row_numbers()[document],
         block.rows["doc_id"].take(document),
         starts - found.offsets[document],
+        stops - width - found.offsets[document],
         from_bytes(tokens, offsets_of(stops - starts)),
     )
 
@@ -210,21 +211,24 @@ def _shingles_of_runs(first: Column, last: Column, width: int) -> Column:
     return F.substring("shingles", 4 * (first - F.col("start")) + 1, 4 * (last - first + width))
 
 
-def _candidates(intervals: DataFrame, scratch: Scratch) -> DataFrame:
-    """The runs to compare with an earliest holder: a stretch per two regions and shift."""
+def _signed(regions: DataFrame, sign: Callable, options: Passages) -> DataFrame:
+    return tasks.map_partitions(regions, partial(_intervals, sign, options), _INTERVAL)
+
+
+def _followers(intervals: DataFrame, scratch: Scratch) -> DataFrame:
+    """The intervals whose signature an earlier document has, with the earliest as `source`."""
     holder = F.struct(seniority().alias("age"), "region", "anchor")
     summary = F.min(holder).alias("source"), F.count("*").alias("holders")
     # Stored, so that Spark can split the join at the signatures of a very common passage.
     earliest = scratch.table(intervals.groupBy("signature").agg(*summary).where("holders > 1"))
-    shift = F.col("source.anchor") - F.col("anchor")
-    candidates = scratch.table(
-        intervals.join(earliest, "signature")
-        .where(F.col("source.age.row") != F.col("row"))
-        .groupBy("row", "region", F.col("source.region").alias("origin"), shift.alias("shift"))
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    )
-    scratch.release(earliest)
-    return candidates
+    return intervals.join(earliest, "signature").where(F.col("source.age.row") != F.col("row"))
+
+
+def _candidates(followers: DataFrame) -> DataFrame:
+    """The runs to verify: one stretch for each two regions and shift between them."""
+    shift = (F.col("source.anchor") - F.col("anchor")).alias("shift")
+    pairs = followers.groupBy("row", "region", F.col("source.region").alias("origin"), shift)
+    return pairs.agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
 def _verdicts(candidates: DataFrame, regions: DataFrame, options: Passages) -> DataFrame:
@@ -234,8 +238,8 @@ def _verdicts(candidates: DataFrame, regions: DataFrame, options: Passages) -> D
     """
     sources = regions.drop("row").withColumnsRenamed({"region": "origin", "doc_id": "source_id"})
     shift = F.col("shift")
-    latest = F.col("start") + F.shiftright(F.length("shingles"), 2) - options.width
-    first, last = F.greatest("first", F.col("start") - shift), F.least("last", latest - shift)
+    first = F.greatest("first", F.col("start") - shift)
+    last = F.least("last", F.col("last_start") - shift)
     theirs = F.when(first <= last, _shingles_of_runs(first + shift, last + shift, options.width))
     fetched = candidates.join(sources, "origin").select(
         block_of("row"),
@@ -250,15 +254,6 @@ def _verdicts(candidates: DataFrame, regions: DataFrame, options: Passages) -> D
     return tasks.map_cogroups(targets, fetched, "block", partial(_verify, options), _VERDICT)
 
 
-def _search(
-    regions: DataFrame, sign: Callable, options: Passages, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The regions' intervals under one way of signing them, and the verdicts on their runs."""
-    signed = tasks.map_partitions(regions, partial(_intervals, sign, options), _INTERVAL)
-    intervals = scratch.table(signed)
-    return intervals, scratch.table(_verdicts(_candidates(intervals, scratch), regions, options))
-
-
 def _contested(
     regions: DataFrame, intervals: DataFrame, verdicts: DataFrame, width: int, scratch: Scratch
 ) -> DataFrame:
@@ -271,17 +266,30 @@ def _contested(
     return regions.join(extents, "region").withColumns(part).select(*regions.columns)
 
 
+def _verbatim(regions: DataFrame, options: Passages, scratch: Scratch) -> DataFrame:
+    """The runs that equal an earlier one. Those that start close enough to overlap are joined."""
+    runs = _followers(scratch.table(_signed(regions, _by_content, options)), scratch)
+    return runs.groupBy("row", F.floor(F.col("first") / options.width)).agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.min_by("source.age.doc_id", "first").alias("source_id"),
+    )
+
+
 def _repeats(blocks: Blocks, options: Passages, scratch: Scratch) -> DataFrame:
-    """The `first` and `last` start of each stretch of repeated runs, by `row`."""
+    """The `first` and `last` start of each stretch of repeated runs, its `row` and `source_id`."""
     frequencies = scratch.table(shingles.document_frequencies(blocks, options.shingle_words))
     regions = blocks.map_with(frequencies, partial(_regions, options), _REGION)
     regions = scratch.table(regions.withColumn("region", F.monotonically_increasing_id()))
-    intervals, verdicts = _search(regions, _by_bands, options, scratch)
+    intervals = scratch.table(_signed(regions, _by_bands, options))
+    candidates = scratch.table(_candidates(_followers(intervals, scratch)))
+    verdicts = scratch.table(_verdicts(candidates, regions, options))
+    repeats = verdicts.where("is_repeat").select("row", "first", "last", "source_id")
     if not verdicts.where("NOT is_repeat").isEmpty():
         contested = scratch.table(_contested(regions, intervals, verdicts, options.width, scratch))
-        verdicts = verdicts.union(_search(contested, _by_content, options, scratch)[1])
-    scratch.release(frequencies, regions, intervals)
-    return verdicts.where("is_repeat")
+        repeats = repeats.union(_verbatim(contested, options, scratch).select(*repeats.columns))
+    scratch.release(frequencies, regions, intervals, candidates)
+    return repeats
 
 
 def _cut(min_words: int, block: Block, repeats: pa.Table) -> tasks.Columns:

@@ -72,6 +72,7 @@ def test_planted_passages_among_odd_rows(spark):
     for passage in (shortest, too_short, long, ["la"] * 3000):
         planter.add(passage, is_cut=False)
         planter.add(passage, is_cut=passage != too_short)
+    planter.add(["la"] * 50_000, is_cut=True)
     planter.add(words(rng, 60) * 3, is_cut=False)
     twice = (500, " ".join(words(rng, 60)))
     rows = [*planter.rows, *ODD_ROWS, twice, twice, (None, twice[1])]
