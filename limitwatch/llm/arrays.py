@@ -56,7 +56,7 @@ def starts_run(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
-def run_offsets(*columns: np.ndarray) -> np.ndarray:
+def equal_runs(*columns: np.ndarray) -> np.ndarray:
     """The offsets of the runs of equal rows."""
     return np.append(np.flatnonzero(starts_run(*columns)), len(columns[0]))
 

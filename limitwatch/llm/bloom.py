@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from limitwatch.llm import tasks
-from limitwatch.llm.arrays import from_bytes, run_offsets, to_bytes
+from limitwatch.llm.arrays import equal_runs, from_bytes, to_bytes
 
 # With three marks per row, about one unique row in a hundred is taken for a repeat.
 CELLS_PER_ROW = 12
@@ -33,7 +33,7 @@ def _mark(n_cells: int, batch: pa.RecordBatch) -> tasks.Columns:
     """The batch's marks by shard. Marks beyond a cell's second add nothing and are not sent."""
     cells, counts = np.unique(_cells(batch["digest"], n_cells), return_counts=True)
     shards, places = np.divmod(np.repeat(cells, np.minimum(counts, 2)), CELLS_PER_SHARD)
-    offsets = run_offsets(shards)
+    offsets = equal_runs(shards)
     return shards[offsets[:-1]], from_bytes(places.astype(np.int32), offsets)
 
 

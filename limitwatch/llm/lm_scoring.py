@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limitwatch.llm import parcels, tasks
-from limitwatch.llm.arrays import distinct_hashes, find, run_offsets
+from limitwatch.llm.arrays import distinct_hashes, equal_runs, find
 from limitwatch.llm.blocks import Block, Blocks, workspace
 from limitwatch.llm.katz_model import (
     MIN_WAVE_BYTES,
@@ -83,7 +83,7 @@ def good_turing_discounts(spectrum: np.ndarray) -> list[float]:
 def _count_block(order: int, n_shards: int, wave: int, waves: int, block: Block) -> tasks.Columns:
     keys = ngram_keys(block.rows["text"], order)[0].ravel()
     keys = np.sort(keys[(np.arange(n_shards) % waves == wave)[parcels.shard_of(keys, n_shards)]])
-    runs = run_offsets(keys)
+    runs = equal_runs(keys)
     return parcels.send(block.number, n_shards, keys[runs[:-1]], np.diff(runs).astype(np.int32))
 
 

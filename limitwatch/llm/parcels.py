@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
 
-from limitwatch.llm.arrays import from_bytes, run_offsets, to_bytes
+from limitwatch.llm.arrays import equal_runs, from_bytes, to_bytes
 from limitwatch.llm.tasks import Columns
 
 ADDRESS = "shard long, block long"
@@ -25,7 +25,7 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
 def send(block: int, n_shards: int, sorted_keys: np.ndarray, *values: np.ndarray) -> Columns:
     """The parcels of a block: their `ADDRESS`, the keys, and a column for each kind of value."""
     shards = shard_of(sorted_keys, n_shards)
-    offsets = run_offsets(shards)
+    offsets = equal_runs(shards)
     packed = (from_bytes(column, offsets) for column in (sorted_keys, *values))
     return shards[offsets[:-1]], np.full(len(offsets) - 1, block), *packed
 

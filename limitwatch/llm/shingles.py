@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from limitwatch.llm import parcels, tasks
-from limitwatch.llm.arrays import distinct_hashes, hash_order, owners, run_offsets, starts_run, sums
+from limitwatch.llm.arrays import distinct_hashes, equal_runs, hash_order, owners, starts_run, sums
 from limitwatch.llm.blocks import Block, Blocks
 from limitwatch.llm.words import Hashes, shingle_hashes, word_hashes
 
@@ -28,7 +28,7 @@ def _count_in_block(width: int, n_shards: int, block: Block) -> tasks.Columns:
     shingles = block_shingles(block, width)
     order = hash_order(shingles.values)
     hashes, documents = shingles.values[order], owners(shingles.offsets)[order]
-    runs = run_offsets(hashes)
+    runs = equal_runs(hashes)
     counts = sums(starts_run(hashes, documents), runs).astype(np.uint16)
     return parcels.send(block.number, n_shards, hashes[runs[:-1]], counts)
 
