@@ -33,7 +33,7 @@ def tokens(text: str | None) -> list:
 class PlainKatz:
     """A trigram model straight from the formulas."""
 
-    def __init__(self, texts):
+    def __init__(self, texts, min_count: int = 2):
         self.counts = Counter(
             tuple(sequence[end - size : end])
             for sequence in map(tokens, texts)
@@ -44,7 +44,7 @@ class PlainKatz:
         self.totals, self.kept = Counter(), defaultdict(dict)
         for gram, count in self.counts.items():
             self.totals[gram[:-1]] += count
-            if len(gram) < 3 or count > 1:
+            if len(gram) < 3 or count >= min_count:
                 self.kept[gram[:-1]][gram[-1]] = self.discounted(len(gram), count)
         self.backoff = cache(self._backoff)
 
@@ -94,6 +94,14 @@ def test_scores_equal_those_of_the_plain_model(spark, model):
     assert any(share < 1 for share in model.discounts[1])
 
 
+def test_a_model_may_keep_the_trigrams_seen_once(spark, tmp_path):
+    full = train_katz_model(documents(spark, TRAINING), str(tmp_path), min_count=1)
+    plain = PlainKatz([text for _, text in TRAINING], min_count=1)
+    rows = [*TRAINING[:50], (400, zipf_text(random.Random(-1), 500))]
+    found = dict(score_documents(documents(spark, rows), full).select("doc_id", "score").collect())
+    assert found == pytest.approx({doc_id: plain.score(text) for doc_id, text in rows}, rel=1e-9)
+
+
 def test_the_probabilities_after_any_context_add_up_to_one(spark, model):
     known = {word.encode().lower().decode() for _, text in TRAINING for word in split(text)}
     contexts = ["", "w1", "w1 w1", "w2 w7", "w300 w1", "unheard of", "always the", "the same"]
