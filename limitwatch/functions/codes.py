@@ -4,6 +4,10 @@
 APPROVED = "AP"
 DECLINED = "DL"
 
+# Kinds of correction to the offer list.
+UPSERT = "upsert"
+DELETE = "delete"
+
 # Languages of card holders.
 ENGLISH = "English"
 FRENCH = "French"

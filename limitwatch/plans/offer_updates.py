@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limitwatch.functions.checks import holds
+from limitwatch.functions.codes import DELETE, UPSERT
 from limitwatch.operators.accounts import ACCOUNT, latest_offers
 from limitwatch.operators.sequences import AccountSequence, Following, Previous, RunningTotal
 from limitwatch.operators.skew import hot_accounts
@@ -14,7 +15,6 @@ from limitwatch.runtime import output_folder
 from limitwatch.sources.store import MergedTable, StoredTable
 from limitwatch.sources.tables import read_table, read_tables
 
-UPSERT, DELETE = "upsert", "delete"
 # An entry of the stored list. The first two decide which entry wins; nulls lose.
 _ENTRY_COLUMNS = ("updated_at", "update_id", "deleted", "credit_limit", "offer_amount")
 

@@ -47,6 +47,7 @@ def test_no_python_no_cross_join_and_no_forced_broadcast(plan, name):
         ("account_audit_summary", 1),
         ("flag_changes_since_cutoff", 1),
         ("approvals_without_change", 1),
+        ("audit_terms_in_force", 4),
         ("call_episodes", 2),
         ("decision_letter_match", 2),
         ("account_timeline", 2),
