@@ -7,6 +7,8 @@ which has no join and costs the same however the rows are spread over accounts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,17 +29,21 @@ _ROW_COUNTS = ("offers", "decisions", "letters", "changes")
 # Later than any day number: no letter answers a decision that is due then.
 _NEVER = 2**31 - 1
 
+# Gives the least, or the greatest, value of a column of `audit_entries` by its name.
+Extreme = Callable[[str], Column]
+
 
-def _entries(
+def audit_entries(
     base: DataFrame, decision: DataFrame, letter: DataFrame, change_record: DataFrame, *keep: Column
 ) -> DataFrame:
     """The four tables' rows, each cut to what the checks compare; `keep` is read from the logs."""
     offer, decided, mailed, changed = (F.lit(i).alias("source") for i in range(len(_ROW_COUNTS)))
     due = F.coalesce(F.when(is_decided(), F.unix_date("decision_date")), F.lit(_NEVER))
     sent = F.coalesce(F.unix_date("letter_trigger_date"), F.lit(-_NEVER))
+    outcome = is_decided().alias("decided"), is_approved().alias("approved")
     return stack(
-        by_account(base, offer, target_limit().alias("target")),
-        with_account(decision, decided, due.alias("due"), is_approved().alias("approved"), *keep),
+        by_account(base, offer, F.lit(True).alias("offered"), target_limit().alias("target")),
+        with_account(decision, decided, due.alias("due"), *outcome, *keep),
         with_account(letter, mailed, sent.alias("sent"), is_wrong_language().alias("wrong"), *keep),
         with_account(change_record, changed, F.col("credit_limit_after").alias("limit"), *keep),
     )
@@ -47,16 +53,9 @@ def _row_counts() -> list[Column]:
     return [F.count_if(F.col("source") == i).alias(name) for i, name in enumerate(_ROW_COUNTS)]
 
 
-def _faults(seen: Column) -> dict[str, Column]:
-    """Aggregates: whether any report row has each fault, given the log rows that are `seen`."""
-
-    def least(name: str) -> Column:
-        return F.min(F.when(seen, F.col(name)))
-
-    def greatest(name: str) -> Column:
-        return F.max(F.when(seen, F.col(name)))
-
-    some_differ = (F.min("target") != greatest("limit")) | (F.max("target") != least("limit"))
+def any_faults(least: Extreme = F.min, greatest: Extreme = F.max) -> dict[str, Column]:
+    """Whether any report row has each fault, given the extremes of an account's entries."""
+    some_differ = (least("target") != greatest("limit")) | (greatest("target") != least("limit"))
     return {
         "mismatch": holds(greatest("approved") & some_differ),
         "missing_letter": ~holds(least("sent") >= greatest("due")),
@@ -64,6 +63,11 @@ def _faults(seen: Column) -> dict[str, Column]:
     }
 
 
+def is_never_notified(least: Extreme = F.min, greatest: Extreme = F.max) -> Column:
+    """Whether all report rows lack a letter, given the extremes of an account's entries."""
+    return ~holds(greatest("sent") >= least("due"))
+
+
 def account_audit_summary(
     base: DataFrame, decision: DataFrame, letter: DataFrame, change_record: DataFrame
 ) -> DataFrame:
@@ -72,13 +76,13 @@ def account_audit_summary(
     `never_notified` means that all of its report rows lack a letter, not just some.
     """
     return (
-        _entries(base, decision, letter, change_record)
+        audit_entries(base, decision, letter, change_record)
         .where(F.col(ACCOUNT).isNotNull())
         .groupBy(ACCOUNT)
         .agg(
             *_row_counts(),
-            *(found.alias(f"any_{fault}") for fault, found in _faults(F.lit(True)).items()),
-            (~holds(F.max("sent") >= F.min("due"))).alias("never_notified"),
+            *(found.alias(f"any_{fault}") for fault, found in any_faults().items()),
+            is_never_notified().alias("never_notified"),
         )
         .where(F.col("offers") > 0)
     )
@@ -113,8 +117,13 @@ def flag_changes_since_cutoff(
     come out of one pass over the tables.
     """
     loaded_earlier = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
-    entries = _entries(base, decision, letter, change_record, loaded_earlier.alias("earlier"))
-    then, now = _faults(F.col("earlier")), _faults(F.lit(True))
+    entries = audit_entries(base, decision, letter, change_record, loaded_earlier.alias("earlier"))
+
+    def seen_then(name: str) -> Column:
+        return F.when(F.col("offered") | F.col("earlier"), F.col(name))
+
+    then = any_faults(lambda name: F.min(seen_then(name)), lambda name: F.max(seen_then(name)))
+    now = any_faults()
     directions = [
         F.when(now[fault] > then[fault], "raised")
         .when(now[fault] < then[fault], "cleared")
@@ -145,7 +154,7 @@ def report_fanout(
 
     An offer without an account matches nothing, so each counts as an account of its own.
     """
-    entries = _entries(base, decision, letter, change_record)
+    entries = audit_entries(base, decision, letter, change_record)
     shapes = entries.groupBy(ACCOUNT).agg(*_row_counts()).where(F.col("offers") > 0)
     unnamed, offers = F.col(ACCOUNT).isNull(), F.col("offers")
     shapes = shapes.withColumns(
