@@ -7,11 +7,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from limitwatch.operators import decisions, letters, limits, monitoring, response
 from limitwatch.operators.accounts import account_column
@@ -19,7 +18,7 @@ from limitwatch.operators.quality import preview_table
 from limitwatch.operators.skew import hot_accounts, none_hot
 from limitwatch.runtime import cached, output_folder, shuffle_partitions, side_by_side, small_table
 from limitwatch.sources.store import StoredTable
-from limitwatch.sources.tables import read_audited_tables, table_path
+from limitwatch.sources.tables import input_stamp, read_audited_tables
 
 # Each result's report, and the source tables or stored results it takes. The heaviest start first.
 RESULTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
@@ -36,13 +35,6 @@ RESULTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
 _MANIFEST = "result_name string, row_count bigint"
 
 
-def _input_stamp(spark: SparkSession, data_dir: str, names: Iterable[str]) -> int:
-    """A number that changes when a source file is added, removed or rewritten. No file is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    files = listing.load([table_path(data_dir, name) for name in names])
-    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
-
-
 @contextmanager
 def partitioned_by_account(tables: dict[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
     """Shuffle each table by account once and hold it, so that no join shuffles it again.
@@ -70,15 +62,18 @@ def partitioned_by_account(tables: dict[str, DataFrame]) -> Iterator[dict[str, D
         yield dict(zip(tables, side_by_side(spark, hold, tables.values())))
 
 
-def run_campaign_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_campaign_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, date_format: str = ""
+) -> DataFrame:
     """Run the nine audit reports, store each in full, and return the manifest.
 
     All five tables are checked before anything is written. A restart keeps the results that were
-    completed from the same source files and computes the rest.
+    completed from the same source files and computes the rest. Dates that come as text are read in
+    `date_format`, or else in the session's.
     """
-    tables = read_audited_tables(spark, data_dir)
+    tables = read_audited_tables(spark, data_dir, date_format)
     out_dir = output_folder(spark, out_dir, "campaign_audit")
-    stamp = _input_stamp(spark, data_dir, tables)
+    stamp = input_stamp(spark, data_dir, tables, date_format)
     available, for_joins = dict(tables), {}
 
     def store(folder: str, compute: Callable[[], DataFrame]) -> StoredTable:

@@ -59,6 +59,16 @@ class Location:
         finally:
             stream.close()
 
+    def parquet_schema(self) -> str:
+        """The columns and types in the footer of a Parquet file, as text."""
+        parquet = self._spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._target, self._system.getConf())
+        reader = parquet.ParquetFileReader.open(file)
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
     def create_text(self, name: str, text: str) -> None:
         """Add a file to this folder. It appears whole or not at all, and replaces nothing."""
         draft, final = self / f"_draft-{uuid.uuid4().hex}", self / name

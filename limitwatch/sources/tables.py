@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
+from functools import partial, reduce
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from limitwatch.runtime import side_by_side
+from limitwatch.sources.files import Location
 from limitwatch.sources.schemas import AUDITED_TABLES, TABLES
 
 # The session setting that says how dates are written where they come as text.
@@ -23,6 +30,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def _date_format(spark: SparkSession, given: str | None) -> str:
+    return given or spark.conf.get(DATE_FORMAT, "yyyy-MM-dd")
+
+
 def _digits(kind: T.DataType) -> tuple[int, int] | None:
     """The digits of an exact number type before and after the point; None for other types."""
     if isinstance(kind, T.DecimalType):
@@ -31,6 +42,8 @@ def _digits(kind: T.DataType) -> tuple[int, int] | None:
 
 
 def _always_fits(found: T.DataType, wanted: T.DataType) -> bool:
+    if found == T.NullType() or (found, wanted) == (T.DateType(), T.TimestampNTZType()):
+        return True
     has, needs = _digits(found), _digits(wanted)
     if not (has and needs) or has[1] > needs[1]:
         return False
@@ -42,6 +55,8 @@ def _conversion(
 ) -> tuple[Column, Column] | None:
     """The column in the wanted type and whether that loses its value; None for a foreign type."""
     given = F.col(column)
+    if _always_fits(found, wanted):
+        return given.cast(wanted), F.lit(False)
     if _digits(found) and _digits(wanted):
         value = given.try_cast(wanted)
         return value, ~value.try_cast(found).eqNullSafe(given)
@@ -62,7 +77,7 @@ def conform(table: DataFrame, name: str, date_format: str | None = None) -> Data
     cannot be checked ahead, and stops at the first such value.
     """
     spec = TABLES[name]
-    date_format = date_format or table.sparkSession.conf.get(DATE_FORMAT, "yyyy-MM-dd")
+    date_format = _date_format(table.sparkSession, date_format)
     found = {field.name.lower(): field for field in table.schema}
     declared = {column: found[column] for column in spec.columns if column in found}
     respelled = {field.name: column for column, field in declared.items() if field.name != column}
@@ -93,19 +108,68 @@ def conform(table: DataFrame, name: str, date_format: str | None = None) -> Data
     return table.withColumns(converted) if converted else table
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One checked table from a folder of Parquet tables."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), name)
+def conform_all(
+    deliveries: Iterable[DataFrame], name: str, date_format: str | None = None
+) -> DataFrame:
+    """The rows of several deliveries of one table, each checked and converted by `conform`."""
+    converted = (conform(delivery, name, date_format) for delivery in deliveries)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), converted)
+
 
+def read_deliveries(spark: SparkSession, data_dir: str, name: str) -> list[DataFrame]:
+    """A table's files as they are, with one DataFrame for each set of column types among them."""
+    path = table_path(data_dir, name)
+    whole = spark.read.parquet(path)
+    files = sorted(map(unquote, whole.inputFiles()))
+    schemas = side_by_side(spark, lambda file: Location(spark, file).parquet_schema(), files)
+    alike = defaultdict(list)
+    for schema, file in zip(schemas, files):
+        alike[schema].append(file)
+    if len(alike) <= 1:
+        return [whole]
+    return [spark.read.option("basePath", path).parquet(*group) for group in alike.values()]
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, date_format: str | None = None
+) -> DataFrame:
+    """One checked table from a folder of Parquet tables. Its files may differ in their types.
+
+    The executors compare the files' types. Only if these conflict are the files sorted by type.
+    """
+    try:
+        deliveries = [spark.read.parquet(table_path(data_dir, name), mergeSchema=True)]
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        deliveries = read_deliveries(spark, data_dir, name)
+    return conform_all(deliveries, name, date_format)
+
+
+def read_tables(
+    spark: SparkSession, data_dir: str, *names: str, date_format: str | None = None
+) -> list[DataFrame]:
     """Several checked tables, in the order asked for. Their files are listed concurrently."""
-    return side_by_side(spark, lambda name: read_table(spark, data_dir, name), names)
+    return side_by_side(spark, lambda name: read_table(spark, data_dir, name, date_format), names)
 
 
-def read_audited_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def read_audited_tables(
+    spark: SparkSession, data_dir: str, date_format: str | None = None
+) -> dict[str, DataFrame]:
     """The offer list and the four logs, by name."""
-    return dict(zip(AUDITED_TABLES, read_tables(spark, data_dir, *AUDITED_TABLES)))
+    tables = read_tables(spark, data_dir, *AUDITED_TABLES, date_format=date_format)
+    return dict(zip(AUDITED_TABLES, tables))
+
+
+def input_stamp(
+    spark: SparkSession, data_dir: str, names: Iterable[str], date_format: str | None = None
+) -> int:
+    """A number that changes with the tables' files or with their date format. No file is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = listing.load([table_path(data_dir, name) for name in names])
+    reading = F.lit(_date_format(spark, date_format))
+    stamp = F.bit_xor(F.xxhash64("path", "length", "modificationTime", reading))
+    return files.agg(stamp).first()[0]
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
