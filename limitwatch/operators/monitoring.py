@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,12 +33,18 @@ _LOG_COLUMNS = (*DECISION_COLUMNS, *LETTER_COLUMNS)
 _FEW_COPIES = 1000
 
 
-def _narrowed(decision: DataFrame, letter: DataFrame, change_record: DataFrame) -> list[DataFrame]:
+def _narrowed(
+    decision: DataFrame, letter: DataFrame, change_record: DataFrame, carry: Sequence[str] = ()
+) -> list[DataFrame]:
     """The rows and columns of the three logs that a report can show, keyed by `acct_num`."""
+
+    def narrow(log: DataFrame, *shown: str) -> DataFrame:
+        return with_account(log, *shown, *(name for name in carry if name in log.columns))
+
     return [
-        with_account(decision, *DECISION_COLUMNS),
-        with_account(letter, *LETTER_COLUMNS),
-        with_account(change_record, "credit_limit_after"),
+        narrow(decision, *DECISION_COLUMNS),
+        narrow(letter, *LETTER_COLUMNS),
+        narrow(change_record, "credit_limit_after"),
     ]
 
 
@@ -48,6 +54,7 @@ def monitoring_report(
     letter: DataFrame,
     change_record: DataFrame,
     among: DataFrame | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Every offer with its decisions, letters, limit changes and three flags, each '1' or '0'.
 
@@ -59,14 +66,15 @@ def monitoring_report(
     All columns of the offer list are passed on. Nothing is deduplicated: two decisions and three
     letters give six rows. `account_audit_summary` has the same findings in one row per account.
 
-    `among`, a list of distinct `acct_num`, limits the report to those accounts.
+    `among`, a list of distinct `acct_num`, limits the report to those accounts. `carry` names
+    further columns to show, each of which one of the logs has.
     """
-    offer = offer_columns(base, beside=(*_LOG_COLUMNS, "credit_limit_after", *FLAG_COLUMNS))
-    logs = _narrowed(decision, letter, change_record)
+    shown = (*_LOG_COLUMNS, "credit_limit_after", *carry)
+    offer = offer_columns(base, beside=(*shown, *FLAG_COLUMNS))
+    logs = _narrowed(decision, letter, change_record, carry)
     return join_by_account(base, optional=logs, among=among).select(
         *offer,
-        *_LOG_COLUMNS,
-        "credit_limit_after",
+        *shown,
         flag(is_approved() & is_wrong_limit()).alias("mismatch_flag"),
         flag(~holds(is_notified())).alias("missing_letter_flag"),
         flag(is_wrong_language()).alias("wrong_letter_flag"),

@@ -50,7 +50,8 @@ def _is_trailer() -> Column:
     return holds(F.col("line_text").startswith(TRAILER))
 
 
-def _is_data_line() -> Column:
+def is_data_line() -> Column:
+    """The line is neither its file's header nor a trailer."""
     return (F.col("line_no") != 1) & ~_is_trailer()
 
 
@@ -64,7 +65,7 @@ def extract_control_totals(extract_line: DataFrame) -> DataFrame:
     declared = F.when(_is_trailer(), parse_digits(F.substr("line_text", F.lit(len(TRAILER) + 1))))
     numbers = extract_line.groupBy("file_name", "line_no").agg(
         F.count("*").alias("rows"),
-        F.count_if(_is_data_line()).alias("data_lines"),
+        F.count_if(is_data_line()).alias("data_lines"),
         F.bool_or(_is_trailer()).alias("has_trailer"),
         F.max_by(declared, trailer_id).alias("declared"),
     )
@@ -111,7 +112,7 @@ def parse_extract_lines(extract_line: DataFrame) -> DataFrame:
     texts = {field: F.col(f"{field}_text") for field in _FIELD_READERS}
     values = {f: read(texts[f]) if read else texts[f] for f, read in _FIELD_READERS.items()}
     lines = (
-        extract_line.where(_is_data_line())
+        extract_line.where(is_data_line())
         .withColumn("pieces", pieces)
         .withColumns({f"{field}_text": _field_text(field) for field in texts})
         .withColumns(values)
@@ -136,8 +137,10 @@ def loaded_table(spark: SparkSession, out_dir: str, name: str) -> StoredTable:
     return StoredTable(spark, f"{out_dir}/extracts/{name}")
 
 
-def _column_names(feed: str) -> dict[str, str]:
-    return dict(zip(FEED_FIELDS[feed], TABLES[feed].required, strict=True))
+def typed_columns(feed: str) -> list[Column]:
+    """The parsed fields of a feed's lines, under its table's own column names."""
+    names = zip(FEED_FIELDS[feed], TABLES[feed].required, strict=True)
+    return [F.col(field).alias(column) for field, column in names]
 
 
 def _refuse_changed_lines(parsed: DataFrame, tables: list[StoredTable]) -> None:
@@ -168,7 +171,7 @@ def load_extracts(extract_line: DataFrame, out_dir: str) -> None:
         if name == QUARANTINE:
             columns = [*TABLES["extract_line"].required, "reject_reason", "line_hash"]
         else:
-            columns = [*LINE_COLUMNS, *(F.col(f).alias(c) for f, c in _column_names(name).items())]
+            columns = [*LINE_COLUMNS, *typed_columns(name)]
         rows, table = parsed.where(F.col("destination") == name).select(*columns), tables[name]
         table.append(rows.join(table.read(), _LINE_KEY, "left_anti") if table.exists else rows)
 
