@@ -18,7 +18,7 @@ from limitwatch.sources.store import StoredTable
 from limitwatch.sources.tables import read_table, read_tables
 
 
-def _export(rows: DataFrame, out_dir: str, name: str, split_by: str) -> DataFrame:
+def export_list(rows: DataFrame, out_dir: str, name: str, split_by: str) -> DataFrame:
     """Write one folder per value of a column, and return the rows as read back from the files."""
     table = PublishedTable(rows.sparkSession, out_dir, name, split_by, file_format="csv")
     # Rebalancing gives a small folder one file and still spreads a large one over many tasks.
@@ -55,7 +55,7 @@ def run_export_resend_list(
 ) -> DataFrame:
     """Export the letters to print again in the right language, one folder per language."""
     owed = resend_list(read_table(spark, data_dir, "letter"))
-    return _export(owed, output_folder(spark, out_dir, "resend"), "resend_list", "language")
+    return export_list(owed, output_folder(spark, out_dir, "resend"), "resend_list", "language")
 
 
 def non_responders(base: DataFrame, call_record: DataFrame, decision: DataFrame) -> DataFrame:
@@ -88,4 +88,4 @@ def run_export_reminder_list(
         silent = scratch.table(non_responders(*tables))
         StoredTable(spark, f"{out_dir}/unusable_offers").replace(silent.where(~is_usable))
         reminders = silent.where(is_usable).drop("credit_limit", "problem")
-        return _export(reminders, out_dir, "reminder_list", "offer_date")
+        return export_list(reminders, out_dir, "reminder_list", "offer_date")
