@@ -5,9 +5,10 @@
 2. Compact windows group the regions' passages into intervals that share a band of min-hashes.
 3. Each interval is joined to the earliest one with its signature, and its passages are verified
    shingle by shingle. That settles a passage of any number of documents in linear time.
-4. The earliest holder of a signature may have only part of a passage. Wherever words are left over
-   like that, all holders of the signature are searched again, with every hash of a passage as its
-   signature. So no word-for-word repeat is ever missed, and no group is compared pair by pair.
+4. The earliest holder of a signature may have only part of a passage. Wherever words are left over,
+   ever more earlier holders are tried, until the words are cut or no holder is left.
+5. A signature can line up a text that repeats itself wrongly. What is still left is therefore
+   searched with every hash of a run as its signature, so no word-for-word repeat is ever missed.
 """
 
 from __future__ import annotations
@@ -20,12 +21,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from limitwatch.llm import shingles, tasks
 from limitwatch.llm.arrays import (
+    equal_runs,
     from_bytes,
     merge_spans,
     mix,
@@ -39,15 +41,16 @@ from limitwatch.llm.arrays import (
 )
 from limitwatch.llm.blocks import Block, Blocks, block_of, workspace
 from limitwatch.llm.compact_windows import Intervals, signature_intervals
-from limitwatch.llm.groups import seniority
+from limitwatch.llm.groups import seniority, with_group_totals
 from limitwatch.llm.tables import read_corpus_table, with_neutral_names
 from limitwatch.llm.words import Hashes, shingle_hashes, word_spans
 from limitwatch.runtime import Scratch, written_copy
 
 _SHINGLES_PER_STEP = 1 << 17
+_FIRST_TRIES, _GROWTH_OF_TRIES = 8, 64
 _REGION = "row long, doc_id long, start int, last_start int, shingles binary"
 _INTERVAL = "signature long, region long, row long, doc_id long, anchor int, first int, last int"
-_VERDICT = "region long, row long, first int, last int, source_id long, is_repeat boolean"
+_REPEAT = "region long, row long, first int, last int, source_id long"
 _CUT = (
     "n_words long, removed_words long, "
     "spans array<struct<first_word: long, n_words: long, source_id: long>>"
@@ -108,14 +111,15 @@ def _regions(options: Passages, block: Block, messages: pa.Table) -> tasks.Colum
     )
 
 
-def _tokens(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = to_bytes(rows["shingles"])
+def _tokens(rows: pa.RecordBatch, column: str = "shingles") -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = to_bytes(rows[column])
     return data.view(np.uint32), offsets // 4
 
 
-def _steps(rows: pa.Table | pa.RecordBatch) -> Iterator:
-    for first, stop in portions(_tokens(rows)[1], _SHINGLES_PER_STEP, len(rows)):
-        yield rows.slice(first, stop - first)
+def _steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in batches:
+        for first, stop in portions(_tokens(rows)[1], _SHINGLES_PER_STEP, len(rows)):
+            yield rows.slice(first, stop - first)
 
 
 def _by_bands(tokens: np.ndarray, offsets: np.ndarray, options: Passages) -> Iterator[Intervals]:
@@ -130,10 +134,15 @@ def _by_content(tokens: np.ndarray, offsets: np.ndarray, options: Passages) -> I
     yield Intervals(contents.values.view(np.int64), runs, runs, runs)
 
 
+def _by_shingle(tokens: np.ndarray, offsets: np.ndarray, options: Passages) -> Iterator[Intervals]:
+    runs = equal_runs(tokens, owners(offsets))
+    yield Intervals(tokens[runs[:-1]].astype(np.int64), runs[:-1], runs[:-1], runs[1:] - 1)
+
+
 def _intervals(
     sign: Callable, options: Passages, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[tasks.Columns]:
-    for regions in (step for batch in batches for step in _steps(batch)):
+    for regions in _steps(batches):
         tokens, offsets = _tokens(regions)
         for signature, *positions in sign(tokens, offsets, options):
             region = np.searchsorted(offsets, positions[0], "right") - 1
@@ -168,42 +177,30 @@ def _matching_runs(
     return runs[has_both_ends & (common[runs] >= width - options.slack)]
 
 
-def _stretches(is_start: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last start of each stretch that the marked runs cover without a gap."""
-    runs = np.flatnonzero(is_start)
-    _, starts, stops = merge_spans(runs, runs + width)
-    return starts, stops - width
-
-
-def _verify(options: Passages, regions: pa.Table, candidates: pa.Table) -> tasks.Columns:
-    """The stretches of a block that are repeats, and those that were tried but are not covered."""
-    if not len(candidates):
-        return []
-    regions = regions.sort_by("region")
-    candidates = candidates.sort_by([("source_id", "descending")], null_placement="at_start")
-    tokens, offsets = _tokens(regions)
-    from_text = offsets[:-1] - regions["start"].to_numpy()
-    source, is_doubted, done = np.full(len(tokens), -1), np.zeros(len(tokens), bool), 0
-    for some in _steps(candidates):
-        theirs, bounds = _tokens(some)
-        region = np.searchsorted(regions["region"].to_numpy(), some["region"].to_numpy())
-        first, last, start = (some[name].to_numpy() for name in ("first", "last", "start"))
-        places = ranges(from_text[region] + start, np.diff(bounds))
-        runs = _matching_runs(tokens[places], theirs, bounds, options)
-        np.maximum.at(source, places[runs], done + owners(bounds)[runs])
-        is_doubted[ranges(from_text[region] + first, last - first + 1)] = True
-        done += len(some)
-    first, last = repeats = _stretches(source >= 0, options.width)
-    is_doubted[ranges(first, last - first + 1)] = False
-    first, last = np.hstack([repeats, _stretches(is_doubted, options.width)])
-    region = np.searchsorted(offsets, first, "right") - 1
-    return (
-        *regions.select(["region", "row"]).take(region).columns,
-        first - from_text[region],
-        last - from_text[region],
-        candidates["source_id"].take(np.maximum(source[first], 0)),
-        source[first] >= 0,
-    )
+def _lined_up(candidates: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Both sides padded to the same places, their offsets, and each pair's start in our text."""
+    sides = [
+        (*_tokens(candidates, column), candidates[start].to_numpy())
+        for column, start in (("shingles", "start"), ("theirs", "their_start"))
+    ]
+    first = np.minimum(*(start for _, _, start in sides))
+    offsets = offsets_of(np.maximum(*(start + np.diff(own) for _, own, start in sides)) - first)
+    ours, theirs = np.full(offsets[-1], -1), np.full(offsets[-1], -2)
+    for padded, (tokens, own, start) in zip((ours, theirs), sides):
+        padded[ranges(offsets[:-1] + start - first, np.diff(own))] = tokens
+    return ours, theirs, offsets, first
+
+
+def _verify(options: Passages, batches: Iterable[pa.RecordBatch]) -> Iterator[tasks.Columns]:
+    """The stretches that are repeats, for a bounded number of shingles at a time."""
+    for candidates in _steps(batches):
+        ours, theirs, offsets, text_starts = _lined_up(candidates)
+        runs = _matching_runs(ours, theirs, offsets, options)
+        _, starts, stops = merge_spans(runs, runs + options.width)
+        pair = np.searchsorted(offsets, starts, "right") - 1
+        to_text = (text_starts - offsets[:-1])[pair]
+        region, row, source = candidates.select(["region", "row", "source_id"]).take(pair).columns
+        yield region, row, starts + to_text, stops - options.width + to_text, source
 
 
 def _shingles_of_runs(first: Column, last: Column, width: int) -> Column:
@@ -215,52 +212,140 @@ def _signed(regions: DataFrame, sign: Callable, options: Passages) -> DataFrame:
     return tasks.map_partitions(regions, partial(_intervals, sign, options), _INTERVAL)
 
 
-def _followers(intervals: DataFrame, scratch: Scratch) -> DataFrame:
-    """The intervals whose signature an earlier document has, with the earliest as `source`."""
-    holder = F.struct(seniority().alias("age"), "region", "anchor")
-    summary = F.min(holder).alias("source"), F.count("*").alias("holders")
+def _holder() -> Column:
+    return F.struct(seniority().alias("age"), "region", "anchor")
+
+
+def _with_earliest(intervals: DataFrame, scratch: Scratch) -> DataFrame:
+    """The intervals whose signature has several `holders`, with the earliest as `source`."""
+    summary = F.min(_holder()).alias("source"), F.count("*").alias("holders")
     # Stored, so that Spark can split the join at the signatures of a very common passage.
     earliest = scratch.table(intervals.groupBy("signature").agg(*summary).where("holders > 1"))
-    return intervals.join(earliest, "signature").where(F.col("source.age.row") != F.col("row"))
+    return intervals.join(earliest, "signature")
 
 
-def _candidates(followers: DataFrame) -> DataFrame:
-    """The runs to verify: one stretch for each two regions and shift between them."""
-    shift = (F.col("source.anchor") - F.col("anchor")).alias("shift")
-    pairs = followers.groupBy("row", "region", F.col("source.region").alias("origin"), shift)
-    return pairs.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+def _followers(intervals: DataFrame, scratch: Scratch) -> DataFrame:
+    """The intervals whose signature an earlier document has, with the earliest as `source`."""
+    return _with_earliest(intervals, scratch).where("source.age.row != row")
 
 
-def _verdicts(candidates: DataFrame, regions: DataFrame, options: Passages) -> DataFrame:
-    """Bring each source's shingles to the block of its target, and verify them there.
+def _copies(regions: DataFrame, scratch: Scratch) -> DataFrame:
+    """The regions that equal one of an earlier document, each as a repeat."""
+    digests = scratch.table(regions.withColumn("shingles", F.unhex(F.sha2("shingles", 256))))
+    totals = with_group_totals(digests, "shingles", "region", source=(F.min, seniority()))
+    return totals.where("source.row != row").selectExpr(
+        "region", "row", "start AS first", "last_start AS last", "source.doc_id AS source_id"
+    )
 
-    A source's region may end before the stretch does. Its `shingles` line up with `start`.
-    """
+
+def _part(first: Column, last: Column, width: int, *names: str) -> Iterator[Column]:
+    """The start and shingles of what a region has of the runs from `first` to `last`."""
+    first, last = F.greatest(first, "start"), F.least(last, "last_start")
+    return (c.alias(name) for c, name in zip((first, _shingles_of_runs(first, last, width)), names))
+
+
+def _verified(
+    pairs: DataFrame, regions: DataFrame, options: Passages, scratch: Scratch
+) -> DataFrame:
+    """The repeats in intervals with a `source`. Two regions are compared once for each shift."""
+    shift = (F.col("source.anchor") - F.col("anchor")).alias("shift")
+    shifts = pairs.select("region", F.col("source.region").alias("origin"), shift).distinct()
+    extents = regions.selectExpr("region", "start AS first", "last_start AS last")
+    candidates = scratch.table(shifts.join(extents, "region"))
     sources = regions.drop("row").withColumnsRenamed({"region": "origin", "doc_id": "source_id"})
-    shift = F.col("shift")
-    first = F.greatest("first", F.col("start") - shift)
-    last = F.least("last", F.col("last_start") - shift)
-    theirs = F.when(first <= last, _shingles_of_runs(first + shift, last + shift, options.width))
-    fetched = candidates.join(sources, "origin").select(
-        block_of("row"),
-        "region",
-        "first",
-        "last",
-        "source_id",
-        first.alias("start"),
-        theirs.alias("shingles"),
+    first, last, shift = map(F.col, ("first", "last", "shift"))
+    drift = options.slack
+    overlap = {
+        "first": F.greatest(first, F.col("start") - shift) - drift,
+        "last": F.least(last, F.col("last_start") - shift) + drift,
+    }
+    theirs = _part(first + shift, last + shift, options.width, "their_start", "theirs")
+    ours = _part(first, last, options.width, "start", "shingles")
+    both = (
+        candidates.join(sources, "origin")
+        .withColumns(overlap)
+        .select("region", "source_id", "first", "last", *theirs)
+        .join(regions, "region")
+        .select("region", "row", "source_id", "their_start", "theirs", *ours)
+    )
+    repeats = scratch.table(tasks.map_partitions(both, partial(_verify, options), _REPEAT))
+    scratch.release(candidates)
+    return repeats
+
+
+def _doubts(regions: DataFrame, repeats: DataFrame, options: Passages) -> DataFrame:
+    """The regions with words left. If their cut is one stretch, it runs `since` and `until`."""
+    in_order = Window.partitionBy("region").orderBy("first")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    follows_gap = F.col("first") > F.max("last").over(so_far) + options.min_words
+    is_one_stretch = F.count_if("follows_gap") == 0
+    cuts = (
+        repeats.withColumn("follows_gap", follows_gap)
+        .groupBy("region")
+        .agg(
+            F.when(is_one_stretch, F.min("first")).alias("since"),
+            F.when(is_one_stretch, F.max("last")).alias("until"),
+        )
     )
-    targets = regions.select(block_of("row"), "*")
-    return tasks.map_cogroups(targets, fetched, "block", partial(_verify, options), _VERDICT)
+    has_words_left = "since IS NULL OR start < since OR last_start > until"
+    return regions.join(cuts, "region", "left").where(has_words_left).select(*cuts.columns)
+
+
+def _leads(
+    doubts: DataFrame, regions: DataFrame, intervals: DataFrame, options: Passages
+) -> DataFrame:
+    """The intervals through which a source for the words left in a region would be found.
+
+    A repeat shares its first and last shingle. So where only the ends of a region are left, a
+    source must have one of their shingles, which spares trying all holders of a common passage.
+    """
+    with_ends = doubts.where("since IS NOT NULL")
+    singles = _signed(regions.join(with_ends, "region", "semi"), _by_shingle, options)
+    is_left = (F.col("first") < F.col("since")) | (F.col("last") >= F.col("until") + options.width)
+    ends = singles.join(with_ends, "region").where(is_left).select(*intervals.columns)
+    return ends.unionByName(intervals.join(doubts.where("since IS NULL"), "region", "semi"))
+
+
+def _with_other_holders(
+    repeats: DataFrame,
+    doubts: DataFrame,
+    regions: DataFrame,
+    intervals: DataFrame,
+    options: Passages,
+    scratch: Scratch,
+) -> DataFrame:
+    """Add the repeats of all other earlier holders.
+
+    Each pass tries a larger share of a signature's holders. A region leaves once it is cut whole
+    or has met all of them, so that few regions meet every holder of a common signature.
+    """
+    tries = _FIRST_TRIES
+    while not doubts.isEmpty():
+        leads = scratch.table(_leads(doubts, regions, intervals, options))
+        signatures = intervals.join(doubts, "region").select("signature").distinct()
+        rivals = intervals.join(signatures, "signature").select("region").distinct()
+        held = intervals.union(_signed(regions.join(rivals, "region"), _by_shingle, options))
+        held = scratch.table(held.join(leads.select("signature").distinct(), "signature"))
+        holders = _with_earliest(held, scratch)
+        followers = holders.join(leads, ["signature", "region", "anchor"], "semi")
+        followers = scratch.table(followers.where("source.age.row != row").drop("source"))
+        turn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / (1 << 32) * F.col("holders")
+        tried = holders.where((turn < tries) | (F.col("source.region") == F.col("region")))
+        pairs = followers.join(tried.select("signature", _holder().alias("source")), "signature")
+        pairs = pairs.where(F.col("source.age") < seniority())
+        repeats = repeats.union(_verified(pairs, regions, options, scratch))
+        unfinished = regions.join(followers.where(F.col("holders") > tries), "region", "semi")
+        doubts = scratch.table(_doubts(unfinished, repeats, options))
+        scratch.release(leads, held, followers)
+        tries *= _GROWTH_OF_TRIES
+    return repeats
 
 
 def _contested(
-    regions: DataFrame, intervals: DataFrame, verdicts: DataFrame, width: int, scratch: Scratch
+    regions: DataFrame, intervals: DataFrame, signatures: DataFrame, width: int
 ) -> DataFrame:
-    """The parts of the regions that share a signature with a run that is still in doubt."""
-    doubts = verdicts.where("NOT is_repeat").selectExpr("region", "first AS since", "last AS until")
-    doubted = intervals.join(doubts, "region").where("first <= until AND last >= since")
-    holders = intervals.join(scratch.table(doubted.select("signature").distinct()), "signature")
+    """The parts of the regions that have one of the signatures."""
+    holders = intervals.join(signatures, "signature")
     extents = holders.groupBy("region").agg(F.min("first").alias("lo"), F.max("last").alias("hi"))
     part = {"start": F.col("lo"), "shingles": _shingles_of_runs(F.col("lo"), F.col("hi"), width)}
     return regions.join(extents, "region").withColumns(part).select(*regions.columns)
@@ -280,15 +365,24 @@ def _repeats(blocks: Blocks, options: Passages, scratch: Scratch) -> DataFrame:
     """The `first` and `last` start of each stretch of repeated runs, its `row` and `source_id`."""
     frequencies = scratch.table(shingles.document_frequencies(blocks, options.shingle_words))
     regions = blocks.map_with(frequencies, partial(_regions, options), _REGION)
-    regions = scratch.table(regions.withColumn("region", F.monotonically_increasing_id()))
+    all_regions = scratch.table(regions.withColumn("region", F.monotonically_increasing_id()))
+    copies = scratch.table(_copies(all_regions, scratch))
+    regions = all_regions.join(copies, "region", "anti")
+    scratch.release(frequencies)
     intervals = scratch.table(_signed(regions, _by_bands, options))
-    candidates = scratch.table(_candidates(_followers(intervals, scratch)))
-    verdicts = scratch.table(_verdicts(candidates, regions, options))
-    repeats = verdicts.where("is_repeat").select("row", "first", "last", "source_id")
-    if not verdicts.where("NOT is_repeat").isEmpty():
-        contested = scratch.table(_contested(regions, intervals, verdicts, options.width, scratch))
+    followers = _followers(intervals, scratch)
+    repeats = _verified(followers, all_regions, options, scratch)
+    tried = all_regions.join(scratch.table(followers.select("region").distinct()), "region")
+    doubts = scratch.table(_doubts(tried, repeats, options))
+    repeats = _with_other_holders(repeats, doubts, all_regions, intervals, options, scratch)
+    doubted = followers.join(scratch.table(_doubts(tried, repeats, options)), "region")
+    doubted = doubted.where("since IS NULL OR first < since OR last > until")
+    signatures = scratch.table(doubted.select("signature").distinct())
+    repeats = repeats.union(copies).drop("region")
+    if not signatures.isEmpty():
+        contested = scratch.table(_contested(all_regions, intervals, signatures, options.width))
         repeats = repeats.union(_verbatim(contested, options, scratch).select(*repeats.columns))
-    scratch.release(frequencies, regions, intervals, candidates)
+    scratch.release(all_regions, intervals)
     return repeats
 
 

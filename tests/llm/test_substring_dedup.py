@@ -97,6 +97,20 @@ def test_passages_whose_earliest_holders_have_only_a_part_are_still_found(spark)
     assert_same_rows(found.select("doc_id", "text"), planter.remaining)
 
 
+def test_near_repeats_are_found_behind_many_holders_of_a_part(spark):
+    planter = Planter()
+    rng = planter.rng
+    for passage in [words(rng, 60) for _ in range(8)]:
+        for at in range(21):
+            decoy = words(rng, 30) + passage[at : at + 40] + words(rng, 30)
+            planter.add(decoy, is_cut=False)
+            planter.add(decoy, is_cut=True)
+        planter.add(passage, is_cut=False)
+        planter.add([*passage[:30], "changed", *passage[31:]], is_cut=True)
+    found = repeated_passages(documents(spark, planter.rows))
+    assert_same_rows(found.select("doc_id", "text"), planter.remaining)
+
+
 def test_in_a_patchwork_all_exact_repeats_go_and_only_near_ones(spark):
     rng = random.Random(0)
     cloth, texts = words(rng, 600), []
