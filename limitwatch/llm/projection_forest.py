@@ -6,13 +6,16 @@ fits into a task, the task grows the rest of it and compares the vectors within
 
 A node whose vectors are about as close as linked ones is not cut, whatever its size: any cut would
 part pairs that belong together.
+
+The denser a node, the more pairs its cut parts. Each vector therefore carries the chance that one
+linked to it is still in its node, and gets more trees until their chances add up to the recall.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from statistics import NormalDist
 
@@ -28,6 +31,9 @@ from limitwatch.runtime import Scratch
 _LEVELS_PER_PASS = 5
 # Far more than single precision can be off by, so that it rules out no link.
 _ROUNDING = 1e-3
+_DEVIATIONS = np.linspace(-6, 6, 1201)
+_NORMAL_CDF = np.array([*map(NormalDist().cdf, _DEVIATIONS)])
+_PLACED = "leaf long, row long, tree int, chance double"
 
 
 @dataclass(frozen=True)
@@ -55,7 +61,7 @@ class Forest:
         return math.sqrt(2 - 2 * self.min_cosine)
 
     def n_trees(self, n_vectors: int) -> int:
-        """The trees it takes to reach `recall`, which are more the deeper they have to be."""
+        """The trees that evenly spread vectors need for `recall`: more, the deeper they are."""
         normal, gap = NormalDist(), 2 * self.spill / self.link_distance
         depth = math.log(self.leaf_size / max(n_vectors, 1), normal.cdf(self.spill))
         if depth <= 0:
@@ -65,6 +71,17 @@ class Forest:
         return math.ceil(math.log(1 - self.recall, max(1 - stays_together, 1e-9)))
 
 
+def _chance_to_follow(side: np.ndarray, spread: np.ndarray | float, forest: Forest) -> np.ndarray:
+    """For vectors in the lower half of a cut, the chance that one at `min_cosine` is there too.
+
+    A vector that spills shares its chance out between the halves, so that its leaves add up.
+    """
+    correlation = 1 - (forest.link_distance / spread) ** 2 / 2
+    edge = np.where(side < -forest.spill, forest.spill, 0)
+    deviations = (edge - correlation * side) / np.sqrt(1 - correlation**2)
+    return np.interp(deviations, _DEVIATIONS, _NORMAL_CDF)
+
+
 def unit_vectors(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long, finite vectors other than zero, scaled to length 1 in double precision."""
     vectors = from_lists(embeddings)[0].astype(np.float64).reshape(len(embeddings), -1)
@@ -106,67 +123,117 @@ def _descend(
     """Send the vectors of large nodes down as many levels as their size calls for."""
     for rows, along in _projected(level, batches):
         centres = from_lists(rows["centres"])[0].reshape(len(rows), -1)
-        sides = (along - centres) / rows["spread"].to_numpy()[:, None]
+        spreads, chances = rows["spread"].to_numpy(), rows["chance"].to_numpy()
+        sides = (along - centres) / spreads[:, None]
         depths = np.log2(rows["size"].to_numpy() / forest.vectors_per_task) + 1
         members, nodes = np.arange(len(rows)), rows["node"].to_numpy().view(np.uint64)
         for step in range(_LEVELS_PER_PASS):
             side, is_cut = sides[members, step], depths[members] > step
             left, right = ~is_cut | (side <= forest.spill), is_cut & (side >= -forest.spill)
             nodes = np.append(chain(nodes[left], np.uint64(0)), chain(nodes[right], np.uint64(1)))
+            follows = _chance_to_follow(np.stack([side, -side]), spreads[members], forest)
+            chances = (chances * np.where(is_cut, follows, 1))[np.stack([left, right])]
             members = np.append(members[left], members[right])
-        yield *rows.select(["row", "embedding", "tree"]).take(members).columns, nodes.view(np.int64)
+        carried = rows.select(["row", "embedding", "tree"]).take(members)
+        yield *carried.columns, chances, nodes.view(np.int64)
 
 
-def _leaves(vectors: np.ndarray, forest: Forest, seed: int) -> Iterator[np.ndarray]:
-    random, pending = np.random.default_rng(seed), [np.arange(len(vectors))]
+def _leaves(
+    vectors: np.ndarray, forest: Forest, seed: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The members of each leaf, and for each the chance that a linked vector came along."""
+    random = np.random.default_rng(seed)
+    pending = [(np.arange(len(vectors)), np.ones(len(vectors)))]
     while pending:
-        members = pending.pop()
+        members, chances = pending.pop()
         held = vectors[members]
         spread = math.sqrt(held.var(axis=0).sum())
         if len(members) > forest.leaf_size and spread > forest.link_distance:
             along = held @ random.normal(size=held.shape[1])
-            side = (along - np.median(along)) / spread
-            halves = members[side <= forest.spill], members[side >= -forest.spill]
-            if max(map(len, halves)) <= 0.75 * len(members):
-                pending += halves
+            sides = np.outer([1, -1], (along - np.median(along)) / spread)
+            halves = sides <= forest.spill
+            if halves.sum(axis=1).max() <= 0.75 * len(members):
+                chances = chances * _chance_to_follow(sides, spread, forest)
+                pending += [(members[half], chance[half]) for half, chance in zip(halves, chances)]
                 continue
-        yield members
+        yield members, chances
 
 
 def _search_subtree(forest: Forest, members: pa.Table) -> tasks.Columns:
-    """Grow a subtree, and report the vectors that may have a link in each of its leaves."""
+    """Grow a subtree, and report the vectors that may have a link in each of its leaves.
+
+    Every vector is also reported once without a leaf, with its chance in the whole subtree.
+    """
     members = members.sort_by("row")
     vectors = unit_vectors(members["embedding"]).astype(np.float32)
     node, linked = members["node"].to_numpy()[:1].view(np.uint64), []
-    for leaf in _leaves(vectors, forest, int(node[0])):
+    chances = np.zeros(len(members))
+    for leaf, chance in _leaves(vectors, forest, int(node[0])):
         is_close = vectors[leaf] @ vectors[leaf].T >= forest.min_cosine - _ROUNDING
         linked.append(leaf[is_close.sum(axis=1) > 1])
+        chances[leaf] += chance
     names = chain(node, np.arange(len(linked), dtype=np.uint64) + 2).view(np.int64)
-    return np.repeat(names, [*map(len, linked)]), members["row"].take(np.concatenate(linked))
-
+    names = np.repeat(names, [*map(len, linked)])
+    reported = np.concatenate([*linked, np.arange(len(members))])
+    return (
+        pa.concat_arrays([pa.array(names), pa.nulls(len(members), pa.int64())]),
+        *members.select(["row", "tree"]).take(reported).columns,
+        np.append(np.zeros(len(names)), chances * members["chance"].to_numpy()),
+    )
 
-def candidate_leaves(vectors: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
-    """Each `leaf` with every `row` that may have a link in it.
 
-    `vectors` has a unique `row` and an `embedding`. Each length of vector has trees of its own.
-    """
-    trees = F.explode(F.sequence(F.lit(1), F.lit(forest.n_trees(vectors.count()))))
-    members = vectors.select("row", "embedding", trees.alias("tree"))
+def _grow(vectors: DataFrame, trees: range, forest: Forest, scratch: Scratch) -> DataFrame:
+    """The leaves of these trees, and parts that add up to the `chance` of each `row` and `tree`."""
+    tree = F.explode(F.sequence(F.lit(trees[0]), F.lit(trees[-1])))
+    members = vectors.select("row", "embedding", tree.alias("tree"), F.lit(1.0).alias("chance"))
     members = members.withColumn("node", F.xxhash64("tree", F.size("embedding")))
     fits = F.col("size") <= forest.vectors_per_task
     is_tight = F.col("spread") <= forest.link_distance
-    level, found = 0, []
+    level, found, passes = 0, [], []
     while True:
         nodes = scratch.table(_node_summaries(members, level))
         subtrees = members.join(nodes.where(fits), "node", "semi")
-        search = partial(_search_subtree, forest)
-        found.append(tasks.map_groups(subtrees, "node", search, "leaf long, row long"))
-        found.append(members.join(nodes.where(~fits & is_tight), "node").select("node", "row"))
+        found.append(tasks.map_groups(subtrees, "node", partial(_search_subtree, forest), _PLACED))
+        tight = members.join(nodes.where(~fits & is_tight), "node")
+        found.append(tight.select("node", "row", "tree", "chance"))
         large = nodes.where(~fits & ~is_tight)
         if large.isEmpty():
-            return scratch.table(reduce(DataFrame.union, found))
+            placed = scratch.table(reduce(DataFrame.union, found))
+            scratch.release(*passes)
+            return placed
         descend = partial(_descend, forest, level)
         members = scratch.table(
             tasks.map_partitions(members.join(large, "node"), descend, members.schema)
         )
+        passes.append(members)
         level += _LEVELS_PER_PASS
+
+
+def _short_of_recall(vectors: DataFrame, placed: DataFrame, forest: Forest) -> DataFrame:
+    """The vectors that need more trees. `missed` is the log chance that all so far miss a link."""
+    missed = F.log(F.greatest(1 - F.sum("chance"), F.lit(1e-300)))
+    by_tree = placed.groupBy("row", "tree").agg(missed.alias("by_tree"))
+    by_row = by_tree.groupBy("row").agg(F.sum("by_tree").alias("by_trees"))
+    summed = vectors.join(by_row, "row").withColumn("missed", F.col("missed") + F.col("by_trees"))
+    # The search for a pair ends with either of its vectors, so each gets half of the allowance.
+    return summed.where(F.col("missed") > math.log((1 - forest.recall) / 2)).drop("by_trees")
+
+
+def candidate_leaves(vectors: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
+    """Each `leaf` with every `row` that may have a link in it.
+
+    `vectors` has a unique `row` and an `embedding`. Each length of vector has trees of its own.
+    """
+    vectors = vectors.select("row", "embedding", F.lit(0.0).alias("missed"))
+    trees, found = range(1, forest.n_trees(vectors.count()) + 1), []
+    while True:
+        placed = _grow(vectors, trees, forest, scratch)
+        found.append(placed.where("leaf IS NOT NULL").select("leaf", "row"))
+        before, vectors = vectors, scratch.table(_short_of_recall(vectors, placed, forest))
+        if len(found) > 1:
+            scratch.release(before)
+        if not (n_vectors := vectors.count()):
+            return reduce(DataFrame.union, found)
+        if n_vectors <= forest.vectors_per_task:
+            forest = replace(forest, leaf_size=forest.vectors_per_task)
+        trees = range(trees.stop, trees.stop + forest.n_trees(n_vectors))

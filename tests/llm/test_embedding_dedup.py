@@ -58,6 +58,19 @@ def test_pairs_at_the_threshold_are_found_and_none_below_it(searched):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_pairs_at_the_threshold_are_found_inside_a_dense_cluster(spark):
+    """All vectors share three quarters of their square length, so their mean cosine is 0.75."""
+    rng = np.random.default_rng(0)
+    own = unit(rng.normal(size=(1500, 4 * SIZE)))
+    own = np.concatenate([own, turned(rng, own, (0.9001 - 0.75) / 0.25)])
+    vectors = np.column_stack([np.full(len(own), math.sqrt(0.75)), 0.5 * own])
+    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist())), SMALL_TASKS)
+    n_links = found.orderBy("vec_id").toPandas().n_links
+    expected = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    assert (n_links <= expected).all()
+    assert int(n_links.sum()) >= 0.99 * int(expected.sum())
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     chain = [(n, [math.cos(0.4 * n), math.sin(0.4 * n)]) for n in (1, 2, 3)]
