@@ -226,12 +226,13 @@ def run_lm_scoring(
 ) -> DataFrame:
     """Score every document under an n-gram model that never saw a seventh of them.
 
-    Each run stores its model in a new folder, where `KatzModel.load` can open it.
+    The model keeps every n-gram, however rare. Each run stores it in a new folder, where
+    `KatzModel.load` can open it.
     """
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = is_held_out(_FOLDS, _HELD_OUT_FOLD)
     folder = f"{output_folder(spark, out_dir, 'language_model')}/katz-{uuid.uuid4().hex[:8]}"
-    model = train_katz_model(documents.where(~held_out), folder, order)
+    model = train_katz_model(documents.where(~held_out), folder, order, min_count=1)
     return score_documents(documents, model).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -102,6 +102,16 @@ def test_a_model_may_keep_the_trigrams_seen_once(spark, tmp_path):
     assert found == pytest.approx({doc_id: plain.score(text) for doc_id, text in rows}, rel=1e-9)
 
 
+def test_a_corpus_is_scored_with_the_trigrams_seen_once(spark, tmp_path):
+    corpus = TRAINING[:200]
+    stored = documents(spark, corpus).select("doc_id", "text")
+    stored.write.parquet(str(tmp_path / "documents.parquet"))
+    learned = [text for doc_id, text in corpus if zlib.crc32(str(doc_id).encode()) % 7 != 2]
+    plain = PlainKatz(learned, min_count=1)
+    found = dict(run_lm_scoring(spark, str(tmp_path)).select("doc_id", "score").collect())
+    assert found == pytest.approx({doc_id: plain.score(text) for doc_id, text in corpus}, rel=1e-9)
+
+
 def test_the_probabilities_after_any_context_add_up_to_one(spark, model):
     known = {word.encode().lower().decode() for _, text in TRAINING for word in split(text)}
     contexts = ["", "w1", "w1 w1", "w2 w7", "w300 w1", "unheard of", "always the", "the same"]
