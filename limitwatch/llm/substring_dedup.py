@@ -1,6 +1,6 @@
 """Cut passages out of documents if an earlier document has nearly the same passage.
 
-1. Only stretches in which nearly all shingles also occur in another document can hold a repeat.
+1. Only stretches in which enough shingles also occur in another document can hold a repeat.
    These regions are found from document frequencies over the whole corpus.
 2. Compact windows group the regions' passages into intervals that share a band of min-hashes.
 3. Each interval is joined to the earliest one with its signature, and its passages are verified
@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from limitwatch.llm import shingles, tasks
 from limitwatch.llm.arrays import (
+    chain,
     equal_runs,
     from_bytes,
     merge_spans,
@@ -61,9 +62,10 @@ _CUT = (
 class Passages:
     """What counts as a repeated passage, and how it is searched for.
 
-    A run of `min_words` words repeats another if their shingles have a Jaccard similarity of at
-    least `min_similarity`, and its first and last shingle are among those they share. With the
-    default bands, runs at the threshold share a signature 98 times in 100.
+    A passage of `min_words` words or more repeats another if their shingles, once lined up, have a
+    Jaccard similarity of at least `min_similarity`, and its first and last shingle are among those
+    they share. Passages are found through their runs of exactly `min_words` words. With the default
+    bands, runs at the threshold share a signature 98 times in 100.
     """
 
     min_words: int = 50
@@ -91,15 +93,28 @@ def _run_starts(offsets: np.ndarray, width: int) -> np.ndarray:
     return ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
 
 
+def _farthest_ends(sequence: np.ndarray, unshared: np.ndarray, least_share: float) -> np.ndarray:
+    """For each shared shingle, the last of its sequence up to which `least_share` are shared.
+
+    `unshared` counts the shingles between each shared one and the one before it.
+    """
+    bounds, losses = equal_runs(sequence), unshared.copy()
+    sizes = np.diff(bounds)
+    # Going on into the next sequence loses more than both sequences can make up for.
+    losses[bounds[:-1]] = np.ceil((sizes + np.roll(sizes, 1)) / least_share)
+    deficit = least_share * np.cumsum(losses) - (1 - least_share) * np.arange(len(sequence))
+    least_ahead = np.minimum.accumulate(deficit[::-1])[::-1]
+    return np.searchsorted(least_ahead, deficit + (1 - least_share + 1e-6), "right") - 1
+
+
 def _regions(options: Passages, block: Block, messages: pa.Table) -> tasks.Columns:
-    """The stretches of a block's texts that are made of runs which could be repeats."""
+    """The stretches of a block's texts that are made of passages which could be repeats."""
     found, width = shingles.block_shingles(block, options.shingle_words), options.width
-    is_shared = shingles.read_frequencies(found, messages) > 1
-    runs = _run_starts(found.offsets, width)
-    runs = runs[is_shared[runs] & is_shared[runs + width - 1]]
-    shared_before = offsets_of(is_shared)
-    runs = runs[shared_before[runs + width] - shared_before[runs] >= width - options.slack]
-    _, starts, stops = merge_spans(runs, runs + width)
+    shared = np.flatnonzero(shingles.read_frequencies(found, messages) > 1)
+    unshared = np.diff(shared, prepend=0) - 1
+    ends = shared[_farthest_ends(owners(found.offsets)[shared], unshared, options.min_similarity)]
+    is_long = ends - shared >= width - 1
+    _, starts, stops = merge_spans(shared[is_long], ends[is_long] + 1)
     document = np.searchsorted(found.offsets, starts, "right") - 1
     tokens = found.values[ranges(starts, stops - starts)].astype(np.uint32)
     return (
@@ -151,15 +166,14 @@ def _intervals(
             yield signature, *holders.columns, *(at + to_text for at in positions)
 
 
-def _matching_runs(
-    ours: np.ndarray, theirs: np.ndarray, offsets: np.ndarray, options: Passages
+def _near_partners(
+    ours: np.ndarray, theirs: np.ndarray, pair: np.ndarray, options: Passages
 ) -> np.ndarray:
-    """In pairs of equally long stretches, the starts of the runs where ours repeats theirs.
+    """The place of each of our shingles among theirs, or -1.
 
     Shingles are paired one to one, nearest first. They may be out of line by up to the slack, which
     is as far as insertions and deletions can push them in a run that still matches.
     """
-    width, pair = options.width, owners(offsets)
     is_taken = ours == theirs
     partner = np.where(is_taken, np.arange(len(ours)), -1)
     for drift in (sign * size for size in range(1, options.slack + 1) for sign in (1, -1)):
@@ -167,16 +181,64 @@ def _matching_runs(
         tried = np.clip(single + drift, 0, len(ours) - 1)
         fits = (pair[tried] == pair[single]) & (theirs[tried] == ours[single]) & ~is_taken[tried]
         partner[single[fits]], is_taken[tried[fits]] = tried[fits], True
-    paired = np.flatnonzero(partner >= 0)
+    return partner
+
+
+def _all_partners(
+    ours: np.ndarray, theirs: np.ndarray, pair: np.ndarray, near: np.ndarray
+) -> np.ndarray:
+    """Also pair the equal shingles that are further out of line, in the order of the texts."""
+    is_free, partner, keys = theirs >= 0, near.copy(), []
+    is_free[near[near >= 0]] = False
+    single, free = np.flatnonzero((near < 0) & (ours >= 0)), np.flatnonzero(is_free)
+    for tokens, places in ((ours, single), (theirs, free)):
+        names = (pair[places] << 32 | tokens[places]).view(np.uint64)
+        order, occurrence = np.argsort(names, kind="stable"), np.empty_like(names)
+        counts = np.diff(equal_runs(names[order]))
+        occurrence[order] = ranges(np.zeros_like(counts), counts)
+        keys.append(chain(mix(names), occurrence))
+    _, of_ours, of_theirs = np.intersect1d(*keys, return_indices=True)
+    partner[single[of_ours]] = free[of_theirs]
+    return partner
+
+
+def _matching_runs(partner: np.ndarray, offsets: np.ndarray, options: Passages) -> np.ndarray:
+    """The starts of the runs where our side repeats theirs."""
+    width, paired = options.width, np.flatnonzero(partner >= 0)
     enters = np.maximum(np.maximum(paired, partner[paired]) - width + 1, 0)
     leaves = np.minimum(paired, partner[paired]) + 1
-    changes = np.bincount(enters, minlength=len(ours) + 1)
-    common = np.cumsum(changes - np.bincount(leaves, minlength=len(ours) + 1))
+    changes = np.bincount(enters, minlength=len(partner) + 1)
+    common = np.cumsum(changes - np.bincount(leaves, minlength=len(partner) + 1))
     runs = _run_starts(offsets, width)
     has_both_ends = (partner[runs] >= 0) & (partner[runs + width - 1] >= 0)
     return runs[has_both_ends & (common[runs] >= width - options.slack)]
 
 
+def _matching_passages(partner: np.ndarray, pair: np.ndarray, options: Passages) -> np.ndarray:
+    """The starts and stops of what passages of any length cover where our side repeats theirs."""
+    ours = np.flatnonzero(partner >= 0)
+    theirs = partner[ours]
+    unshared = np.diff(ours, prepend=0) + np.abs(np.diff(theirs, prepend=0)) - 2
+    end = _farthest_ends(pair[ours], unshared, options.min_similarity)
+    is_long = np.minimum(ours[end] - ours, theirs[end] - theirs) >= options.width - 1
+    return np.stack(merge_spans(ours[is_long], ours[end[is_long]] + 1)[1:])
+
+
+def _matches(
+    ours: np.ndarray, theirs: np.ndarray, offsets: np.ndarray, options: Passages
+) -> tuple[np.ndarray, np.ndarray]:
+    """In pairs of equally long stretches, the starts and stops of what ours repeats of theirs."""
+    pair = owners(offsets)
+    near = _near_partners(ours, theirs, pair, options)
+    runs = _matching_runs(near, offsets, options)
+    found = [np.stack(merge_spans(runs, runs + options.width)[1:])]
+    # Far partners bridge long insertions, but a stray one can spoil a passage, so both are judged.
+    for partner in (near, _all_partners(ours, theirs, pair, near)):
+        found.append(_matching_passages(partner, pair, options))
+    spans = np.hstack(found)
+    return merge_spans(*spans[:, np.argsort(spans[0])])[1:]
+
+
 def _lined_up(candidates: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Both sides padded to the same places, their offsets, and each pair's start in our text."""
     sides = [
@@ -195,8 +257,7 @@ def _verify(options: Passages, batches: Iterable[pa.RecordBatch]) -> Iterator[ta
     """The stretches that are repeats, for a bounded number of shingles at a time."""
     for candidates in _steps(batches):
         ours, theirs, offsets, text_starts = _lined_up(candidates)
-        runs = _matching_runs(ours, theirs, offsets, options)
-        _, starts, stops = merge_spans(runs, runs + options.width)
+        starts, stops = _matches(ours, theirs, offsets, options)
         pair = np.searchsorted(offsets, starts, "right") - 1
         to_text = (text_starts - offsets[:-1])[pair]
         region, row, source = candidates.select(["region", "row", "source_id"]).take(pair).columns
@@ -254,7 +315,9 @@ def _verified(
     candidates = scratch.table(shifts.join(extents, "region"))
     sources = regions.drop("row").withColumnsRenamed({"region": "origin", "doc_id": "source_id"})
     first, last, shift = map(F.col, ("first", "last", "shift"))
-    drift = options.slack
+    shorter = F.least(last - first, F.col("last_start") - F.col("start")) + options.width
+    # As far as insertions can push the shingles out of line in a passage that still matches.
+    drift = F.ceil(shorter * (1 / options.min_similarity - 1)).cast("int")
     overlap = {
         "first": F.greatest(first, F.col("start") - shift) - drift,
         "last": F.least(last, F.col("last_start") - shift) + drift,

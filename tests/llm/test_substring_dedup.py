@@ -1,7 +1,7 @@
 """Planted passages are cut from all but their first document, and nothing else is."""
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -111,6 +111,35 @@ def test_near_repeats_are_found_behind_many_holders_of_a_part(spark):
     assert_same_rows(found.select("doc_id", "text"), planter.remaining)
 
 
+def test_a_long_passage_is_judged_as_a_whole(spark):
+    planter = Planter()
+    # Words in all, words taken from the middle, and words put there, with the Jaccard similarity.
+    edits = [(100, 2, 2, 90 / 102), (58, 2, 2, 48 / 60), (57, 2, 2, 47 / 59), (100, 6, 6, 86 / 106)]
+    edits += [(100, 7, 7, 85 / 107), (90, 0, 10, 82 / 100), (100, 10, 0, 82 / 100)]
+    edits += [(90, 0, 13, 82 / 103)]
+    for size, taken, put, similarity in edits:
+        passage, at = words(planter.rng, size), (size - taken) // 2
+        planter.add(passage, is_cut=False)
+        edited = passage[:at] + words(planter.rng, put, "de") + passage[at + taken :]
+        planter.add(edited, is_cut=similarity >= 0.8)
+    found = repeated_passages(documents(spark, planter.rows))
+    assert_same_rows(found.select("doc_id", "text"), planter.remaining)
+
+
+def in_similar_passages(text: list[str], others: list[list[str]]) -> set[int]:
+    """The words of all passages with shared ends and a Jaccard similarity of 0.8 to another's."""
+    ours, *earlier = ([*zip(*(some[at:] for at in range(5)))] for some in (text, *others))
+    found = set()
+    for theirs in earlier:
+        ends = [(i, j) for i, own in enumerate(ours) for j, its in enumerate(theirs) if own == its]
+        for (first, start), (last, end) in combinations(ends, 2):
+            if min(last - first, end - start) >= 45:
+                one, other = set(ours[first : last + 1]), set(theirs[start : end + 1])
+                if 5 * len(one & other) >= 4 * len(one | other):
+                    found.update(range(first, last + 5))
+    return found
+
+
 def test_in_a_patchwork_all_exact_repeats_go_and_only_near_ones(spark):
     rng = random.Random(0)
     cloth, texts = words(rng, 600), []
@@ -128,7 +157,7 @@ def test_in_a_patchwork_all_exact_repeats_go_and_only_near_ones(spark):
             for least in (46, 41)
         )
         cut = {span.first_word + word for span in row.spans for word in range(span.n_words)}
-        assert exact <= cut <= near
+        assert exact <= cut <= near | in_similar_passages(text, texts[: row.doc_id])
         earlier.update(runs)
 
 
