@@ -72,7 +72,8 @@ def signature_intervals(
         firsts.append(np.maximum(windows.left, windows.centre - width + 1))
         lasts.append(np.minimum(windows.centre, windows.right - width))
         centres.append(windows.centre)
-    first = np.unique(np.concatenate(firsts))
+    first = np.sort(np.concatenate(firsts))
+    first = first[starts_run(first)]
     covering = [np.searchsorted(starts, first, "right") - 1 for starts in firsts]
     last = reduce(np.minimum, map(np.take, lasts, covering))
     anchors = [*map(np.take, centres, covering)]

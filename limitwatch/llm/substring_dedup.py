@@ -5,10 +5,12 @@
 2. Compact windows group the regions' passages into intervals that share a band of min-hashes.
 3. Each interval is joined to the earliest one with its signature, and its passages are verified
    shingle by shingle. That settles a passage of any number of documents in linear time.
-4. The earliest holder of a signature may have only part of a passage. Wherever words are left over,
-   ever more earlier holders are tried, until the words are cut or no holder is left.
-5. A signature can line up a text that repeats itself wrongly. What is still left is therefore
-   searched with every hash of a run as its signature, so no word-for-word repeat is ever missed.
+4. The earliest holder of a signature may have only part of a passage. A region with words left
+   therefore meets all earlier holders of its signatures, and those that could cut more are judged.
+5. A signature can line up a text that repeats itself wrongly. What is left is therefore also
+   searched by the hash of every run, so no word-for-word repeat is ever missed.
+
+Regions meet their sources in tiles of bounded size. No pair of texts is ever shuffled or stored.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +29,8 @@ from pyspark.sql import types as T
 
 from limitwatch.llm import shingles, tasks
 from limitwatch.llm.arrays import (
-    chain,
-    equal_runs,
     from_bytes,
     merge_spans,
-    mix,
     offsets_of,
     owners,
     portions,
@@ -41,80 +40,36 @@ from limitwatch.llm.arrays import (
     to_lists,
 )
 from limitwatch.llm.blocks import Block, Blocks, block_of, workspace
-from limitwatch.llm.compact_windows import Intervals, signature_intervals
 from limitwatch.llm.groups import seniority, with_group_totals
+from limitwatch.llm.passage_tiles import (
+    REPEAT,
+    SHINGLES_PER_STEP,
+    further_repeats,
+    repeats_of_leads,
+    tokens_of,
+)
+from limitwatch.llm.passages import Passages, by_bands, possible_repeats
 from limitwatch.llm.tables import read_corpus_table, with_neutral_names
-from limitwatch.llm.words import Hashes, shingle_hashes, word_spans
+from limitwatch.llm.words import word_spans
 from limitwatch.runtime import Scratch, written_copy
 
-_SHINGLES_PER_STEP = 1 << 17
-_FIRST_TRIES, _GROWTH_OF_TRIES = 8, 64
+_SLICE_SHINGLES = 1 << 19
+_FAMILY_SHINGLES = 1 << 16
+_MIN_WAVE_BYTES = 256 << 20
+_TASK_BYTES = 8 << 20
 _REGION = "row long, doc_id long, start int, last_start int, shingles binary"
-_INTERVAL = "signature long, region long, row long, doc_id long, anchor int, first int, last int"
-_REPEAT = "region long, row long, first int, last int, source_id long"
+_INTERVAL = "signature long, region long, row long, doc_id long, anchor int"
 _CUT = (
     "n_words long, removed_words long, "
     "spans array<struct<first_word: long, n_words: long, source_id: long>>"
 )
 
 
-@dataclass(frozen=True)
-class Passages:
-    """What counts as a repeated passage, and how it is searched for.
-
-    A passage of `min_words` words or more repeats another if their shingles, once lined up, have a
-    Jaccard similarity of at least `min_similarity`, and its first and last shingle are among those
-    they share. Passages are found through their runs of exactly `min_words` words. With the default
-    bands, runs at the threshold share a signature 98 times in 100.
-    """
-
-    min_words: int = 50
-    min_similarity: float = shingles.MIN_SIMILARITY
-    shingle_words: int = shingles.SHINGLE_WORDS
-    bands: int = 4
-    hashes_per_band: int = 2
-
-    def __post_init__(self):
-        if self.min_words <= self.shingle_words:
-            raise ValueError("a passage must be longer than a shingle")
-
-    @property
-    def width(self) -> int:
-        """The shingles of one run."""
-        return self.min_words - self.shingle_words + 1
-
-    @property
-    def slack(self) -> int:
-        """How many of them may have no partner."""
-        return math.floor(self.width * (1 - self.min_similarity) / (1 + self.min_similarity) + 1e-9)
-
-
-def _run_starts(offsets: np.ndarray, width: int) -> np.ndarray:
-    return ranges(offsets[:-1], np.maximum(np.diff(offsets) - width + 1, 0))
-
-
-def _farthest_ends(sequence: np.ndarray, unshared: np.ndarray, least_share: float) -> np.ndarray:
-    """For each shared shingle, the last of its sequence up to which `least_share` are shared.
-
-    `unshared` counts the shingles between each shared one and the one before it.
-    """
-    bounds, losses = equal_runs(sequence), unshared.copy()
-    sizes = np.diff(bounds)
-    # Going on into the next sequence loses more than both sequences can make up for.
-    losses[bounds[:-1]] = np.ceil((sizes + np.roll(sizes, 1)) / least_share)
-    deficit = least_share * np.cumsum(losses) - (1 - least_share) * np.arange(len(sequence))
-    least_ahead = np.minimum.accumulate(deficit[::-1])[::-1]
-    return np.searchsorted(least_ahead, deficit + (1 - least_share + 1e-6), "right") - 1
-
-
 def _regions(options: Passages, block: Block, messages: pa.Table) -> tasks.Columns:
     """The stretches of a block's texts that are made of passages which could be repeats."""
     found, width = shingles.block_shingles(block, options.shingle_words), options.width
     shared = np.flatnonzero(shingles.read_frequencies(found, messages) > 1)
-    unshared = np.diff(shared, prepend=0) - 1
-    ends = shared[_farthest_ends(owners(found.offsets)[shared], unshared, options.min_similarity)]
-    is_long = ends - shared >= width - 1
-    _, starts, stops = merge_spans(shared[is_long], ends[is_long] + 1)
+    starts, stops = possible_repeats(shared, owners(found.offsets)[shared], options)
     document = np.searchsorted(found.offsets, starts, "right") - 1
     tokens = found.values[ranges(starts, stops - starts)].astype(np.uint32)
     return (
@@ -126,168 +81,20 @@ def _regions(options: Passages, block: Block, messages: pa.Table) -> tasks.Colum
     )
 
 
-def _tokens(rows: pa.RecordBatch, column: str = "shingles") -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = to_bytes(rows[column])
-    return data.view(np.uint32), offsets // 4
-
-
 def _steps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
-        for first, stop in portions(_tokens(rows)[1], _SHINGLES_PER_STEP, len(rows)):
+        for first, stop in portions(tokens_of(rows)[1], SHINGLES_PER_STEP, len(rows)):
             yield rows.slice(first, stop - first)
 
 
-def _by_bands(tokens: np.ndarray, offsets: np.ndarray, options: Passages) -> Iterator[Intervals]:
-    seeds = mix(np.arange(options.bands * options.hashes_per_band, dtype=np.uint64))
-    for band in seeds.reshape(options.bands, -1):
-        yield signature_intervals(tokens, offsets, options.width, band)
-
-
-def _by_content(tokens: np.ndarray, offsets: np.ndarray, options: Passages) -> Iterator[Intervals]:
-    runs = _run_starts(offsets, options.width)
-    contents = shingle_hashes(Hashes(mix(tokens.astype(np.uint64)), offsets), options.width)
-    yield Intervals(contents.values.view(np.int64), runs, runs, runs)
-
-
-def _by_shingle(tokens: np.ndarray, offsets: np.ndarray, options: Passages) -> Iterator[Intervals]:
-    runs = equal_runs(tokens, owners(offsets))
-    yield Intervals(tokens[runs[:-1]].astype(np.int64), runs[:-1], runs[:-1], runs[1:] - 1)
-
-
-def _intervals(
-    sign: Callable, options: Passages, batches: Iterable[pa.RecordBatch]
-) -> Iterator[tasks.Columns]:
+def _intervals(options: Passages, batches: Iterable[pa.RecordBatch]) -> Iterator[tasks.Columns]:
     for regions in _steps(batches):
-        tokens, offsets = _tokens(regions)
-        for signature, *positions in sign(tokens, offsets, options):
-            region = np.searchsorted(offsets, positions[0], "right") - 1
+        tokens, offsets = tokens_of(regions)
+        for intervals in by_bands(tokens, offsets, options):
+            region = np.searchsorted(offsets, intervals.anchor, "right") - 1
             to_text = (regions["start"].to_numpy() - offsets[:-1])[region]
             holders = regions.select(["region", "row", "doc_id"]).take(region)
-            yield signature, *holders.columns, *(at + to_text for at in positions)
-
-
-def _near_partners(
-    ours: np.ndarray, theirs: np.ndarray, pair: np.ndarray, options: Passages
-) -> np.ndarray:
-    """The place of each of our shingles among theirs, or -1.
-
-    Shingles are paired one to one, nearest first. They may be out of line by up to the slack, which
-    is as far as insertions and deletions can push them in a run that still matches.
-    """
-    is_taken = ours == theirs
-    partner = np.where(is_taken, np.arange(len(ours)), -1)
-    for drift in (sign * size for size in range(1, options.slack + 1) for sign in (1, -1)):
-        single = np.flatnonzero(partner < 0)
-        tried = np.clip(single + drift, 0, len(ours) - 1)
-        fits = (pair[tried] == pair[single]) & (theirs[tried] == ours[single]) & ~is_taken[tried]
-        partner[single[fits]], is_taken[tried[fits]] = tried[fits], True
-    return partner
-
-
-def _all_partners(
-    ours: np.ndarray, theirs: np.ndarray, pair: np.ndarray, near: np.ndarray
-) -> np.ndarray:
-    """Also pair the equal shingles that are further out of line, in the order of the texts."""
-    is_free, partner, keys = theirs >= 0, near.copy(), []
-    is_free[near[near >= 0]] = False
-    single, free = np.flatnonzero((near < 0) & (ours >= 0)), np.flatnonzero(is_free)
-    for tokens, places in ((ours, single), (theirs, free)):
-        names = (pair[places] << 32 | tokens[places]).view(np.uint64)
-        order, occurrence = np.argsort(names, kind="stable"), np.empty_like(names)
-        counts = np.diff(equal_runs(names[order]))
-        occurrence[order] = ranges(np.zeros_like(counts), counts)
-        keys.append(chain(mix(names), occurrence))
-    _, of_ours, of_theirs = np.intersect1d(*keys, return_indices=True)
-    partner[single[of_ours]] = free[of_theirs]
-    return partner
-
-
-def _matching_runs(partner: np.ndarray, offsets: np.ndarray, options: Passages) -> np.ndarray:
-    """The starts of the runs where our side repeats theirs."""
-    width, paired = options.width, np.flatnonzero(partner >= 0)
-    enters = np.maximum(np.maximum(paired, partner[paired]) - width + 1, 0)
-    leaves = np.minimum(paired, partner[paired]) + 1
-    changes = np.bincount(enters, minlength=len(partner) + 1)
-    common = np.cumsum(changes - np.bincount(leaves, minlength=len(partner) + 1))
-    runs = _run_starts(offsets, width)
-    has_both_ends = (partner[runs] >= 0) & (partner[runs + width - 1] >= 0)
-    return runs[has_both_ends & (common[runs] >= width - options.slack)]
-
-
-def _matching_passages(partner: np.ndarray, pair: np.ndarray, options: Passages) -> np.ndarray:
-    """The starts and stops of what passages of any length cover where our side repeats theirs."""
-    ours = np.flatnonzero(partner >= 0)
-    theirs = partner[ours]
-    unshared = np.diff(ours, prepend=0) + np.abs(np.diff(theirs, prepend=0)) - 2
-    end = _farthest_ends(pair[ours], unshared, options.min_similarity)
-    is_long = np.minimum(ours[end] - ours, theirs[end] - theirs) >= options.width - 1
-    return np.stack(merge_spans(ours[is_long], ours[end[is_long]] + 1)[1:])
-
-
-def _matches(
-    ours: np.ndarray, theirs: np.ndarray, offsets: np.ndarray, options: Passages
-) -> tuple[np.ndarray, np.ndarray]:
-    """In pairs of equally long stretches, the starts and stops of what ours repeats of theirs."""
-    pair = owners(offsets)
-    near = _near_partners(ours, theirs, pair, options)
-    runs = _matching_runs(near, offsets, options)
-    found = [np.stack(merge_spans(runs, runs + options.width)[1:])]
-    # Far partners bridge long insertions, but a stray one can spoil a passage, so both are judged.
-    for partner in (near, _all_partners(ours, theirs, pair, near)):
-        found.append(_matching_passages(partner, pair, options))
-    spans = np.hstack(found)
-    return merge_spans(*spans[:, np.argsort(spans[0])])[1:]
-
-
-def _lined_up(candidates: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Both sides padded to the same places, their offsets, and each pair's start in our text."""
-    sides = [
-        (*_tokens(candidates, column), candidates[start].to_numpy())
-        for column, start in (("shingles", "start"), ("theirs", "their_start"))
-    ]
-    first = np.minimum(*(start for _, _, start in sides))
-    offsets = offsets_of(np.maximum(*(start + np.diff(own) for _, own, start in sides)) - first)
-    ours, theirs = np.full(offsets[-1], -1), np.full(offsets[-1], -2)
-    for padded, (tokens, own, start) in zip((ours, theirs), sides):
-        padded[ranges(offsets[:-1] + start - first, np.diff(own))] = tokens
-    return ours, theirs, offsets, first
-
-
-def _verify(options: Passages, batches: Iterable[pa.RecordBatch]) -> Iterator[tasks.Columns]:
-    """The stretches that are repeats, for a bounded number of shingles at a time."""
-    for candidates in _steps(batches):
-        ours, theirs, offsets, text_starts = _lined_up(candidates)
-        starts, stops = _matches(ours, theirs, offsets, options)
-        pair = np.searchsorted(offsets, starts, "right") - 1
-        to_text = (text_starts - offsets[:-1])[pair]
-        region, row, source = candidates.select(["region", "row", "source_id"]).take(pair).columns
-        yield region, row, starts + to_text, stops - options.width + to_text, source
-
-
-def _shingles_of_runs(first: Column, last: Column, width: int) -> Column:
-    """The part of a region's `shingles` under the runs that start from `first` to `last`."""
-    return F.substring("shingles", 4 * (first - F.col("start")) + 1, 4 * (last - first + width))
-
-
-def _signed(regions: DataFrame, sign: Callable, options: Passages) -> DataFrame:
-    return tasks.map_partitions(regions, partial(_intervals, sign, options), _INTERVAL)
-
-
-def _holder() -> Column:
-    return F.struct(seniority().alias("age"), "region", "anchor")
-
-
-def _with_earliest(intervals: DataFrame, scratch: Scratch) -> DataFrame:
-    """The intervals whose signature has several `holders`, with the earliest as `source`."""
-    summary = F.min(_holder()).alias("source"), F.count("*").alias("holders")
-    # Stored, so that Spark can split the join at the signatures of a very common passage.
-    earliest = scratch.table(intervals.groupBy("signature").agg(*summary).where("holders > 1"))
-    return intervals.join(earliest, "signature")
-
-
-def _followers(intervals: DataFrame, scratch: Scratch) -> DataFrame:
-    """The intervals whose signature an earlier document has, with the earliest as `source`."""
-    return _with_earliest(intervals, scratch).where("source.age.row != row")
+            yield intervals.signature, *holders.columns, intervals.anchor + to_text
 
 
 def _copies(regions: DataFrame, scratch: Scratch) -> DataFrame:
@@ -299,154 +106,138 @@ def _copies(regions: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _part(first: Column, last: Column, width: int, *names: str) -> Iterator[Column]:
-    """The start and shingles of what a region has of the runs from `first` to `last`."""
-    first, last = F.greatest(first, "start"), F.least(last, "last_start")
-    return (c.alias(name) for c, name in zip((first, _shingles_of_runs(first, last, width)), names))
-
+def _followers(intervals: DataFrame, scratch: Scratch) -> DataFrame:
+    """The regions with signatures of earlier documents, and as `elder` the earliest of those.
 
-def _verified(
-    pairs: DataFrame, regions: DataFrame, options: Passages, scratch: Scratch
-) -> DataFrame:
-    """The repeats in intervals with a `source`. Two regions are compared once for each shift."""
+    `leads` names the earliest holder of each signature, once for each shift between the two texts.
+    """
+    holder = F.struct(seniority().alias("age"), "region", "anchor")
+    summary = F.min(holder).alias("source"), F.count("*").alias("holders")
+    # Stored, so that Spark can split the join at the signatures of a very common passage.
+    earliest = scratch.table(intervals.groupBy("signature").agg(*summary).where("holders > 1"))
     shift = (F.col("source.anchor") - F.col("anchor")).alias("shift")
-    shifts = pairs.select("region", F.col("source.region").alias("origin"), shift).distinct()
-    extents = regions.selectExpr("region", "start AS first", "last_start AS last")
-    candidates = scratch.table(shifts.join(extents, "region"))
-    sources = regions.drop("row").withColumnsRenamed({"region": "origin", "doc_id": "source_id"})
-    first, last, shift = map(F.col, ("first", "last", "shift"))
-    shorter = F.least(last - first, F.col("last_start") - F.col("start")) + options.width
-    # As far as insertions can push the shingles out of line in a passage that still matches.
-    drift = F.ceil(shorter * (1 / options.min_similarity - 1)).cast("int")
-    overlap = {
-        "first": F.greatest(first, F.col("start") - shift) - drift,
-        "last": F.least(last, F.col("last_start") - shift) + drift,
-    }
-    theirs = _part(first + shift, last + shift, options.width, "their_start", "theirs")
-    ours = _part(first, last, options.width, "start", "shingles")
-    both = (
-        candidates.join(sources, "origin")
-        .withColumns(overlap)
-        .select("region", "source_id", "first", "last", *theirs)
-        .join(regions, "region")
-        .select("region", "row", "source_id", "their_start", "theirs", *ours)
+    leads = F.collect_set(F.struct(F.col("source.region").alias("origin"), shift))
+    followers = scratch.table(
+        intervals.join(earliest, "signature")
+        .where("source.age.row != row")
+        .groupBy("region")
+        .agg(F.min("source.age").alias("age"), leads.alias("leads"))
+        .select("region", F.coalesce("age.doc_id", "age.row").alias("elder"), "leads")
     )
-    repeats = scratch.table(tasks.map_partitions(both, partial(_verify, options), _REPEAT))
-    scratch.release(candidates)
-    return repeats
+    scratch.release(earliest)
+    return followers
 
 
 def _doubts(regions: DataFrame, repeats: DataFrame, options: Passages) -> DataFrame:
-    """The regions with words left. If their cut is one stretch, it runs `since` and `until`."""
+    """The regions with words left, their `elder`, and the `cuts` that they have so far."""
     in_order = Window.partitionBy("region").orderBy("first")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, -1)
     follows_gap = F.col("first") > F.max("last").over(so_far) + options.min_words
-    is_one_stretch = F.count_if("follows_gap") == 0
     cuts = (
         repeats.withColumn("follows_gap", follows_gap)
         .groupBy("region")
         .agg(
-            F.when(is_one_stretch, F.min("first")).alias("since"),
-            F.when(is_one_stretch, F.max("last")).alias("until"),
+            F.count_if("follows_gap").alias("gaps"),
+            F.min("first").alias("since"),
+            F.max("last").alias("until"),
+            F.collect_set(F.struct("first", "last")).alias("cuts"),
         )
     )
-    has_words_left = "since IS NULL OR start < since OR last_start > until"
-    return regions.join(cuts, "region", "left").where(has_words_left).select(*cuts.columns)
+    has_words_left = "cuts IS NULL OR gaps > 0 OR start < since OR last_start > until"
+    doubts = regions.join(cuts, "region", "left").where(has_words_left)
+    return doubts.select("region", "elder", "cuts")
 
 
-def _leads(
-    doubts: DataFrame, regions: DataFrame, intervals: DataFrame, options: Passages
-) -> DataFrame:
-    """The intervals through which a source for the words left in a region would be found.
+def _earlier_holders(doubts: DataFrame, intervals: DataFrame) -> DataFrame:
+    """For each `family`, the regions that have a signature before one of its members has it."""
+    wanted = intervals.join(doubts.select("region", "family"), "region")
+    wanted = wanted.groupBy("signature", "family").agg(F.max(seniority()).alias("latest"))
+    return intervals.join(wanted, "signature").where(seniority() < F.col("latest"))
 
-    A repeat shares its first and last shingle. So where only the ends of a region are left, a
-    source must have one of their shingles, which spares trying all holders of a common passage.
-    """
-    with_ends = doubts.where("since IS NOT NULL")
-    singles = _signed(regions.join(with_ends, "region", "semi"), _by_shingle, options)
-    is_left = (F.col("first") < F.col("since")) | (F.col("last") >= F.col("until") + options.width)
-    ends = singles.join(with_ends, "region").where(is_left).select(*intervals.columns)
-    return ends.unionByName(intervals.join(doubts.where("since IS NULL"), "region", "semi"))
-
-
-def _with_other_holders(
-    repeats: DataFrame,
-    doubts: DataFrame,
-    regions: DataFrame,
-    intervals: DataFrame,
-    options: Passages,
-    scratch: Scratch,
-) -> DataFrame:
-    """Add the repeats of all other earlier holders.
 
-    Each pass tries a larger share of a signature's holders. A region leaves once it is cut whole
-    or has met all of them, so that few regions meet every holder of a common signature.
-    """
-    tries = _FIRST_TRIES
-    while not doubts.isEmpty():
-        leads = scratch.table(_leads(doubts, regions, intervals, options))
-        signatures = intervals.join(doubts, "region").select("signature").distinct()
-        rivals = intervals.join(signatures, "signature").select("region").distinct()
-        held = intervals.union(_signed(regions.join(rivals, "region"), _by_shingle, options))
-        held = scratch.table(held.join(leads.select("signature").distinct(), "signature"))
-        holders = _with_earliest(held, scratch)
-        followers = holders.join(leads, ["signature", "region", "anchor"], "semi")
-        followers = scratch.table(followers.where("source.age.row != row").drop("source"))
-        turn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / (1 << 32) * F.col("holders")
-        tried = holders.where((turn < tries) | (F.col("source.region") == F.col("region")))
-        pairs = followers.join(tried.select("signature", _holder().alias("source")), "signature")
-        pairs = pairs.where(F.col("source.age") < seniority())
-        repeats = repeats.union(_verified(pairs, regions, options, scratch))
-        unfinished = regions.join(followers.where(F.col("holders") > tries), "region", "semi")
-        doubts = scratch.table(_doubts(unfinished, repeats, options))
-        scratch.release(leads, held, followers)
-        tries *= _GROWTH_OF_TRIES
-    return repeats
-
-
-def _contested(
-    regions: DataFrame, intervals: DataFrame, signatures: DataFrame, width: int
-) -> DataFrame:
-    """The parts of the regions that have one of the signatures."""
-    holders = intervals.join(signatures, "signature")
-    extents = holders.groupBy("region").agg(F.min("first").alias("lo"), F.max("last").alias("hi"))
-    part = {"start": F.col("lo"), "shingles": _shingles_of_runs(F.col("lo"), F.col("hi"), width)}
-    return regions.join(extents, "region").withColumns(part).select(*regions.columns)
-
-
-def _verbatim(regions: DataFrame, options: Passages, scratch: Scratch) -> DataFrame:
-    """The runs that equal an earlier one. Those that start close enough to overlap are joined."""
-    runs = _followers(scratch.table(_signed(regions, _by_content, options)), scratch)
-    return runs.groupBy("row", F.floor(F.col("first") / options.width)).agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.min_by("source.age.doc_id", "first").alias("source_id"),
-    )
+def _slices(shingle_count: str) -> Column:
+    return F.ceil(F.col(shingle_count) / _SLICE_SHINGLES)
+
+
+@dataclass(frozen=True)
+class _Tiling:
+    """Brings regions and their sources together, shuffling about `wave_bytes` at a time."""
+
+    regions: DataFrame
+    options: Passages
+    scratch: Scratch
+    wave_bytes: int
+
+    def _sized(self, rows: DataFrame) -> DataFrame:
+        size = F.col("last_start") - F.col("start") + self.options.width
+        return rows.join(self.regions.select("region", size.alias("size")), "region")
+
+    def in_families(self, targets: DataFrame) -> DataFrame:
+        """Add a `family`. Regions with the same `elder` mostly need the same sources."""
+        total = self._sized(targets).agg(F.sum("size")).first()[0] or 1
+        families = math.ceil(total / _FAMILY_SHINGLES)
+        return targets.withColumn("family", F.pmod(F.xxhash64("elder"), F.lit(families)))
+
+    def repeats(self, targets: DataFrame, sources: DataFrame, search: Callable) -> DataFrame:
+        """Search each slice of a family's targets against each slice of its sources."""
+        sources = sources.select("family", "region").distinct().withColumn("is_source", F.lit(True))
+        targets = targets.drop("elder").withColumn("is_source", F.lit(False))
+        members = targets.unionByName(sources, allowMissingColumns=True)
+        members = self.scratch.table(self._sized(members))
+        families = self.scratch.table(
+            members.groupBy("family").agg(
+                F.sum(F.when(~F.col("is_source"), F.col("size"))).alias("ours"),
+                F.sum(F.when(F.col("is_source"), F.col("size"))).alias("theirs"),
+            )
+        )
+        dealt = F.col("ours") * _slices("theirs") + F.col("theirs") * _slices("ours")
+        n_bytes = 4 * (families.agg(F.sum(dealt)).first()[0] or 1)
+        waves = math.ceil(n_bytes / self.wave_bytes)
+        cores = members.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(cores, math.ceil(n_bytes / waves / _TASK_BYTES))
+
+        def slices(side: str, is_own: Column) -> Column:
+            own = F.array(F.pmod(F.xxhash64("shingles"), _slices(side)))
+            return F.explode(F.when(is_own, own).otherwise(F.sequence(F.lit(0), _slices(side) - 1)))
+
+        tiles = (
+            members.join(families, "family")
+            .join(self.regions, "region")
+            .withColumn("our_slice", slices("ours", ~F.col("is_source")))
+            .withColumn("their_slice", slices("theirs", F.col("is_source")))
+            .withColumn("tile", F.xxhash64("family", "our_slice", "their_slice"))
+            .select("tile", "row", "doc_id", "start", "shingles", *targets.drop("family").columns)
+        )
+        search, found = partial(search, self.options), []
+        for wave in range(waves):
+            some = tiles.where(F.pmod("tile", F.lit(waves)) == wave).repartition(n_tasks, "tile")
+            found.append(self.scratch.table(tasks.map_groups(some, "tile", search, REPEAT)))
+        self.scratch.release(members, families)
+        return reduce(DataFrame.union, found)
 
 
 def _repeats(blocks: Blocks, options: Passages, scratch: Scratch) -> DataFrame:
     """The `first` and `last` start of each stretch of repeated runs, its `row` and `source_id`."""
     frequencies = scratch.table(shingles.document_frequencies(blocks, options.shingle_words))
     regions = blocks.map_with(frequencies, partial(_regions, options), _REGION)
-    all_regions = scratch.table(regions.withColumn("region", F.monotonically_increasing_id()))
-    copies = scratch.table(_copies(all_regions, scratch))
-    regions = all_regions.join(copies, "region", "anti")
+    regions = scratch.table(regions.withColumn("region", F.monotonically_increasing_id()))
     scratch.release(frequencies)
-    intervals = scratch.table(_signed(regions, _by_bands, options))
-    followers = _followers(intervals, scratch)
-    repeats = _verified(followers, all_regions, options, scratch)
-    tried = all_regions.join(scratch.table(followers.select("region").distinct()), "region")
-    doubts = scratch.table(_doubts(tried, repeats, options))
-    repeats = _with_other_holders(repeats, doubts, all_regions, intervals, options, scratch)
-    doubted = followers.join(scratch.table(_doubts(tried, repeats, options)), "region")
-    doubted = doubted.where("since IS NULL OR first < since OR last > until")
-    signatures = scratch.table(doubted.select("signature").distinct())
-    repeats = repeats.union(copies).drop("region")
-    if not signatures.isEmpty():
-        contested = scratch.table(_contested(all_regions, intervals, signatures, options.width))
-        repeats = repeats.union(_verbatim(contested, options, scratch).select(*repeats.columns))
-    scratch.release(all_regions, intervals)
-    return repeats
+    copies = scratch.table(_copies(regions, scratch))
+    originals = regions.join(copies, "region", "anti")
+    sign = partial(_intervals, options)
+    intervals = scratch.table(tasks.map_partitions(originals, sign, _INTERVAL))
+    tiling = _Tiling(regions, options, scratch, max(blocks.n_bytes // 2, _MIN_WAVE_BYTES))
+
+    followers = tiling.in_families(_followers(intervals, scratch))
+    origins = followers.select("family", F.explode("leads.origin").alias("region"))
+    repeats = tiling.repeats(followers, origins, repeats_of_leads)
+    doubts = scratch.table(_doubts(regions.join(followers, "region"), repeats, options))
+    if not doubts.isEmpty():
+        doubts = tiling.in_families(doubts)
+        holders = _earlier_holders(doubts, intervals)
+        repeats = repeats.union(tiling.repeats(doubts, holders, further_repeats))
+    scratch.release(regions, intervals)
+    return repeats.union(copies).drop("region")
 
 
 def _cut(min_words: int, block: Block, repeats: pa.Table) -> tasks.Columns:

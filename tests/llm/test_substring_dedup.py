@@ -8,9 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from limitwatch.llm import substring_dedup
 from limitwatch.llm.arrays import mix, offsets_of
 from limitwatch.llm.compact_windows import compact_windows, signature_intervals
 from limitwatch.llm.substring_dedup import Passages, repeated_passages
+from limitwatch.runtime import Scratch
 from tests.llm.support import ODD_ROWS, documents, split, words
 from tests.support import assert_same_rows
 
@@ -161,6 +163,37 @@ def test_in_a_patchwork_all_exact_repeats_go_and_only_near_ones(spark):
         earlier.update(runs)
 
 
+def edited_copies(count: int) -> list[tuple[int, str]]:
+    """Made-up texts: one passage again and again, each time with its own words missing."""
+    rng = random.Random(0)
+    passage = words(rng, 240)
+    edited = ([word for word in passage[70:] if rng.random() > 0.08] for _ in range(count))
+    return [(doc_id, " ".join(passage[:70] + rest)) for doc_id, rest in enumerate(edited)]
+
+
+def test_a_crowd_of_near_copies_stores_no_row_per_pair(spark, monkeypatch):
+    store, repeats = Scratch.table, []
+
+    def counting(scratch, rows, split_by=None):
+        stored = store(scratch, rows, split_by)
+        if "source_id" in stored.columns:
+            repeats.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "table", counting)
+    found = repeated_passages(documents(spark, edited_copies(150)))
+    assert found.where("removed_words >= 70").count() == 149
+    assert 149 <= sum(repeats) <= 5 * 150
+
+
+def test_many_tiles_and_waves_cut_the_same_words_as_one(spark, monkeypatch):
+    rows = documents(spark, edited_copies(60))
+    whole = repeated_passages(rows).select("doc_id", "text").collect()
+    monkeypatch.setattr(substring_dedup, "_SLICE_SHINGLES", 2000)
+    monkeypatch.setattr(substring_dedup, "_MIN_WAVE_BYTES", 200_000)
+    assert_same_rows(repeated_passages(rows).select("doc_id", "text"), [*map(tuple, whole)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert repeated_passages(documents(spark, [])).isEmpty()
 
