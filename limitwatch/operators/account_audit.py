@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from limitwatch.functions.checks import (
@@ -22,6 +22,7 @@ from limitwatch.functions.checks import (
 from limitwatch.operators.accounts import ACCOUNT, by_account, stack, with_account
 from limitwatch.operators.monitoring import REPORT_TABLES
 from limitwatch.operators.reissues import current_account_numbers, under_current_numbers
+from limitwatch.runtime import dealt_out, tasks_for
 from limitwatch.sources.tables import read_tables
 
 FAULTS = ("mismatch", "missing_letter", "wrong_letter")
@@ -49,6 +50,12 @@ def audit_entries(
     )
 
 
+def _per_account(entries: DataFrame, tasks: int | None = None) -> GroupedData:
+    """Group in tasks of bounded size. A busy account stays spread until each part is reduced."""
+    tasks = tasks or tasks_for(entries)
+    return dealt_out(entries, tasks, ACCOUNT, F.spark_partition_id()).groupBy(ACCOUNT)
+
+
 def _row_counts() -> list[Column]:
     return [F.count_if(F.col("source") == i).alias(name) for i, name in enumerate(_ROW_COUNTS)]
 
@@ -69,16 +76,20 @@ def is_never_notified(least: Extreme = F.min, greatest: Extreme = F.max) -> Colu
 
 
 def account_audit_summary(
-    base: DataFrame, decision: DataFrame, letter: DataFrame, change_record: DataFrame
+    base: DataFrame,
+    decision: DataFrame,
+    letter: DataFrame,
+    change_record: DataFrame,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Per offered account: its rows in each table, and which faults its report rows have.
 
-    `never_notified` means that all of its report rows lack a letter, not just some.
+    `never_notified` means that all of its report rows lack a letter, not just some. `tasks`, from
+    `tasks_for`, spares counting tables that are costly to compute.
     """
+    entries = audit_entries(base, decision, letter, change_record)
     return (
-        audit_entries(base, decision, letter, change_record)
-        .where(F.col(ACCOUNT).isNotNull())
-        .groupBy(ACCOUNT)
+        _per_account(entries.where(F.col(ACCOUNT).isNotNull()), tasks)
         .agg(
             *_row_counts(),
             *(found.alias(f"any_{fault}") for fault, found in any_faults().items()),
@@ -100,7 +111,8 @@ def audit_across_reissues(account_reissue: DataFrame, *tables: DataFrame) -> Dat
     plain audit then reports letters as missing that were sent, and overlooks wrong limits.
     """
     mapping = current_account_numbers(account_reissue)
-    return account_audit_summary(*(under_current_numbers(table, mapping) for table in tables))
+    renumbered = (under_current_numbers(table, mapping) for table in tables)
+    return account_audit_summary(*renumbered, tasks=tasks_for(*tables))
 
 
 def run_audit_across_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +143,7 @@ def flag_changes_since_cutoff(
         for fault in FAULTS
     ]
     return (
-        entries.where(F.col(ACCOUNT).isNotNull())
-        .groupBy(ACCOUNT)
+        _per_account(entries.where(F.col(ACCOUNT).isNotNull()))
         .agg(*_row_counts(), *directions)
         .where(F.col("offers") > 0)
         .unpivot(ACCOUNT, list(FAULTS), "fault", "direction")
@@ -155,7 +166,7 @@ def report_fanout(
     An offer without an account matches nothing, so each counts as an account of its own.
     """
     entries = audit_entries(base, decision, letter, change_record)
-    shapes = entries.groupBy(ACCOUNT).agg(*_row_counts()).where(F.col("offers") > 0)
+    shapes = _per_account(entries).agg(*_row_counts()).where(F.col("offers") > 0)
     unnamed, offers = F.col(ACCOUNT).isNull(), F.col("offers")
     shapes = shapes.withColumns(
         {

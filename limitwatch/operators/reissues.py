@@ -84,8 +84,9 @@ def under_current_numbers(table: DataFrame, mapping: DataFrame) -> DataFrame:
     """
     rows = table.withColumnRenamed(account_column(table), ACCOUNT)
     current = mapping.select(F.col("old_account_number").alias(ACCOUNT), "current_account_number")
+    # Few numbers are retired, each once: hashing them spares every task a sort of the table's rows.
     return (
-        join_by_account(rows, summaries=[current])
+        join_by_account(rows, summaries=[current.hint("shuffle_hash")])
         .withColumn(ACCOUNT, F.coalesce("current_account_number", ACCOUNT))
         .drop("current_account_number")
     )
