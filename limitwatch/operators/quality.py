@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from limitwatch.functions.aggregates import total
 from limitwatch.operators.accounts import ACCOUNT, by_account, stack
-from limitwatch.runtime import side_by_side, small_table
+from limitwatch.runtime import dealt_out, side_by_side, small_table, tasks_for
 from limitwatch.sources.tables import read_audited_tables
 
 PREVIEW_ROWS = 20
@@ -97,7 +97,9 @@ def key_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def distinct_rows(name: str, table: DataFrame) -> DataFrame:
-        copies = table.groupBy(*_content_columns(table)).agg(F.count("*").alias("_copies"))
+        content = _content_columns(table)
+        rows = dealt_out(table, tasks_for(table), *content)
+        copies = rows.groupBy(*content).agg(F.count("*").alias("_copies"))
         return by_account(copies, F.col("_copies").alias(name))
 
     accounts = (

@@ -12,6 +12,7 @@ GROUPINGS = [
     "account_audit_summary",
     "audit_across_reissues",
     "flag_changes_since_cutoff",
+    "key_integrity",
     "report_fanout",
 ]
 
