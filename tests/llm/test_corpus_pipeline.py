@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from limitwatch.runtime import shared_folder, small_table
+from limitwatch.runtime import Scratch, shared_folder, small_table
 from limitwatch.sources.files import Location
 from limitwatch.sources.store import StoredTable
 from tests.llm.support import SYLLABLES, prose, with_clashing_columns
@@ -59,6 +59,25 @@ def test_what_remains_is_packed_and_no_finished_stage_runs_again(spark, folder):
     assert len(list(folder.glob("out/*/commits/*.json"))) == len(corpus_pipeline.STAGES)
 
 
+def test_cutting_a_common_passage_stores_no_row_per_pair_of_documents(spark, monkeypatch):
+    store, repeats = Scratch.table, []
+
+    def counting(scratch, rows, split_by=None):
+        stored = store(scratch, rows, split_by)
+        if "source_id" in stored.columns:
+            repeats.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "table", counting)
+    # Made-up texts: one passage, each time with other words missing after its first 70.
+    rng = random.Random(0)
+    texts = ([f"w{at}" for at in range(240) if at < 70 or rng.random() > 0.08] for _ in range(150))
+    docs = small_table(spark, enumerate(map(" ".join, texts)), "doc_id long, text string")
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert left.where(F.col("text").contains("w0 w1 ")).count() == 1
+    assert 149 <= sum(repeats) <= 5 * 150
+
+
 def test_no_documents_pass_through_every_stage_and_leave_no_scratch_behind(spark, tmp_path):
     table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     shared = Location(spark, shared_folder(spark)) / "limitwatch"
