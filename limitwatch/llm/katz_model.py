@@ -50,8 +50,9 @@ def store_texts(documents: DataFrame, order: int, scratch: Scratch) -> Blocks:
     return Blocks.store(texts, scratch, _BLOCK_BYTES_FOR_ALL_ORDERS // order)
 
 
-def n_waves(blocks: Blocks, wave_bytes: int) -> int:
-    return min(max(1, math.ceil(blocks.n_bytes / wave_bytes)), MAX_WAVES)
+def n_waves(blocks: Blocks, wave_bytes: int, shuffles: int = 1) -> int:
+    """The waves of a step that holds this many shuffles of its n-grams at once."""
+    return min(max(1, math.ceil(shuffles * blocks.n_bytes / wave_bytes)), shuffles * MAX_WAVES)
 
 
 def wave_of(column: str, waves: int) -> Column:
@@ -180,7 +181,7 @@ def score_documents(
     schema = f"{_SCORE}, token_scores array<double>" if per_token else _SCORE
     with workspace(spark, "scoring") as scratch, model.table_name(spark) as table:
         blocks = store_texts(documents, model.order, scratch)
-        waves = n_waves(blocks, wave_bytes)
+        waves = n_waves(blocks, wave_bytes, shuffles=2)
         for wave in range(waves):
             some = blocks.where(wave_of("block", waves) == wave)
             requests = some.map(partial(_ask, model), f"{parcels.ADDRESS}, keys binary")

@@ -6,6 +6,8 @@
    one c-th of both each time, so no task needs to see all successors of a context.
 3. The shards total these sums, and their ratio is the backoff weight that makes each context's
    probabilities add up to exactly 1.
+
+Hashes do not compress, so after step 1 a context goes by its place among those of its shard.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limitwatch.llm import parcels, tasks
-from limitwatch.llm.arrays import distinct_hashes, equal_runs, find
+from limitwatch.llm.arrays import distinct_hashes, equal_runs, offsets_of, to_bytes
 from limitwatch.llm.blocks import Block, Blocks, workspace
 from limitwatch.llm.katz_model import (
     MIN_WAVE_BYTES,
@@ -43,7 +45,9 @@ _SHARD_BYTES_FOR_ALL_ORDERS = 6 << 20
 # A spectrum holds an order's total count, the number of its n-grams with each count from 1 to one
 # past the largest discounted, and the number of all others.
 _SPECTRUM_SIZE = LARGEST_DISCOUNTED + 3
-_COUNTED = f"{parcels.ADDRESS}, counts binary, entries binary, spectra array<long>"
+_COUNTED = f"{parcels.ADDRESS}, counts binary, contexts binary, entries binary, spectra array<long>"
+# The shards' own rows are stored beside the waves of replies, and outlast them.
+_OWN_WAVE = -1
 
 # All columns of `run_lm_scoring` but the model's own score, for a DuckDB that is given `crc32`.
 BASE_SCORES_SQL = r"""
@@ -88,7 +92,7 @@ def _count_block(order: int, n_shards: int, wave: int, waves: int, block: Block)
 
 
 def _count_shard(order: int, min_count: int, received: pa.Table) -> tasks.Columns:
-    """Tell each block its counts. The first reply also carries the shard's entries and spectra."""
+    """Tell each block its counts and contexts. A last row has the shard's entries and spectra."""
     keys, places = distinct_hashes(parcels.contents(received, "keys", np.uint64))
     counts = np.bincount(places, parcels.contents(received, "counts", np.int32)).astype(np.int64)
     orders = order_of(keys)
@@ -97,9 +101,19 @@ def _count_shard(order: int, min_count: int, received: pa.Table) -> tasks.Column
     spectra[:, 0] = np.bincount(orders, counts, order + 1)
     is_kept = (orders < 3) | (counts >= min_count)
     entries = Entries(keys[is_kept], counts[is_kept], np.zeros(is_kept.sum()))
-    blanks = [None] * (len(received) - 1)
-    replies = parcels.reply(received, (counts * is_kept)[places])
-    return *replies, [entries.pack(), *blanks], [spectra[1:].ravel().tolist(), *blanks]
+    is_context = orders < order
+    asked = is_context[places]
+    offsets = offsets_of(asked)[to_bytes(received["keys"])[1] // 8]
+    contexts = parcels.pack_places(offsets_of(is_context & is_kept)[places[asked]], offsets)
+    shards, blocks, answers = parcels.reply(received, (counts * is_kept)[places])
+    blanks = [None] * len(received)
+    return (
+        pa.repeat(shards[0], len(received) + 1),
+        [*blocks.to_pylist(), None],
+        *(pa.concat_arrays([column, pa.nulls(1, column.type)]) for column in (answers, contexts)),
+        [*blanks, entries.pack()],
+        [*blanks, spectra[1:].ravel().tolist()],
+    )
 
 
 def _counted(blocks: Blocks, order: int, min_count: int, wave: int, waves: int) -> DataFrame:
@@ -107,7 +121,8 @@ def _counted(blocks: Blocks, order: int, min_count: int, wave: int, waves: int)
     count = partial(_count_block, order, _n_shards(blocks, order), wave, waves)
     counts = blocks.map(count, f"{parcels.ADDRESS}, keys binary, counts binary")
     counted = tasks.map_groups(counts, "shard", partial(_count_shard, order, min_count), _COUNTED)
-    return counted.withColumn("wave", wave_of("block", waves))
+    answered = F.when(F.isnull("block"), _OWN_WAVE).otherwise(wave_of("block", waves))
+    return counted.withColumn("wave", answered)
 
 
 def _n_shards(blocks: Blocks, order: int) -> int:
@@ -147,17 +162,25 @@ def _context_sums(model: KatzModel, block: Block, replies: pa.Table) -> tasks.Co
         np.add.at(taken, context, lower / count)
         lower = discounted / counts[context]
     used = np.flatnonzero(taken)
-    return parcels.send(block.number, model.n_shards, grams.keys[used], kept[used], taken[used])
+    contexts = np.zeros(len(grams.keys), np.int64)
+    in_order = replies.select(["shard", "contexts"]).sort_by("shard")
+    contexts[order_of(grams.keys) < model.order] = parcels.unpack_places(in_order, "contexts")
+    *address, keys, kept, taken = parcels.send(
+        block.number, model.n_shards, grams.keys[used], kept[used], taken[used]
+    )
+    return *address, parcels.pack_places(contexts[used], to_bytes(keys)[1] // 8), kept, taken
 
 
-def _with_backoffs(shard: pa.Table, sums: pa.Table) -> tasks.Columns:
+def _with_backoffs(order: int, shard: pa.Table, sums: pa.Table) -> tasks.Columns:
     """Finish a shard: what a context frees goes to the words that it leaves to the shorter one."""
     entries = Entries.unpack(shard["entries"][0].as_py())
-    contexts, places = distinct_hashes(parcels.contents(sums, "keys", np.uint64))
+    places = parcels.unpack_places(sums, "contexts")
+    used = np.flatnonzero(np.bincount(places))
     kept, taken = (
-        np.bincount(places, parcels.contents(sums, name, np.float64)) for name in ("kept", "taken")
+        np.bincount(places, parcels.contents(sums, name, np.float64))[used]
+        for name in ("kept", "taken")
     )
-    at = find(entries.keys, contexts)
+    at = np.flatnonzero(order_of(entries.keys) < order)[used]
     freed, untaken = np.maximum([1 - kept / entries.counts[at], 1 - taken], np.finfo(float).eps)
     entries.backoffs[at] = np.log10(freed / untaken)
     return shard["shard"], [entries.pack()]
@@ -167,8 +190,8 @@ def _summed(
     blocks: Blocks, counted: DataFrame, model: KatzModel, wave: int, waves: int
 ) -> DataFrame:
     """The sums of one wave of the blocks, with the `wave` of the shard that they are for."""
-    replies = counted.where(F.col("wave") == wave).select("shard", "block", "counts")
-    schema = f"{parcels.ADDRESS}, keys binary, kept binary, taken binary"
+    replies = counted.where(F.col("wave") == wave).select("shard", "block", "counts", "contexts")
+    schema = f"{parcels.ADDRESS}, contexts binary, kept binary, taken binary"
     some = blocks.where(wave_of("block", waves) == wave)
     sums = some.map_with(replies, partial(_context_sums, model), schema)
     return sums.withColumn("wave", F.col("shard") % waves)
@@ -202,21 +225,23 @@ def train_katz_model(
         ]
         all_counts = reduce(DataFrame.union, counts)
         model = _discounted_model(all_counts, folder, order, _n_shards(blocks, order))
-        sums = [
-            scratch.table(_summed(blocks, all_counts, model, wave, waves), split_by="wave")
-            for wave in range(waves)
-        ]
+        sums = []
+        for wave in range(waves):
+            summed = _summed(blocks, all_counts, model, wave, waves)
+            sums.append(scratch.table(summed, split_by="wave"))
+            scratch.release_part("wave", wave, *counts)
         scratch.release(blocks.table)
         with model.table_name(spark) as table:
             for wave, counted in enumerate(counts):
                 tasks.map_cogroups(
-                    counted.where("entries IS NOT NULL").select("shard", "entries"),
+                    counted.where(F.col("wave") == _OWN_WAVE).select("shard", "entries"),
                     reduce(DataFrame.union, sums).where(F.col("wave") == wave),
                     "shard",
-                    _with_backoffs,
+                    partial(_with_backoffs, order),
                     "shard long, entries binary",
                 ).write.insertInto(table)
                 scratch.release(counted)
+                scratch.release_part("wave", wave, *sums)
     model.save(spark)
     return model
 

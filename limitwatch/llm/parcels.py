@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
 
-from limitwatch.llm.arrays import equal_runs, from_bytes, to_bytes
+from limitwatch.llm.arrays import equal_runs, from_bytes, offsets_of, to_bytes
 from limitwatch.llm.tasks import Columns
 
 ADDRESS = "shard long, block long"
@@ -35,6 +35,20 @@ def contents(parcels: pa.Table, column: str, kind: DTypeLike) -> np.ndarray:
     return to_bytes(parcels[column])[0].view(kind)
 
 
+def pack_places(places: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A column of ascending numbers per parcel, held as their gaps, which compress well."""
+    gaps, heads = np.diff(places, prepend=0), offsets[:-1][np.diff(offsets) > 0]
+    gaps[heads] = places[heads]
+    return from_bytes(gaps.astype(np.int32), offsets)
+
+
+def unpack_places(parcels: pa.Table, column: str) -> np.ndarray:
+    """The numbers in a column from `pack_places`, end to end."""
+    data, offsets = to_bytes(parcels[column])
+    totals = offsets_of(data.view(np.int32))
+    return totals[1:] - np.repeat(totals[offsets[:-1] // 4], np.diff(offsets) // 4)
+
+
 def reply(parcels: pa.Table, *answers: np.ndarray) -> Columns:
     """Parcels back to the senders. Each answer has a value per key of `contents`."""
     offsets = to_bytes(parcels["keys"])[1] // 8

@@ -5,12 +5,15 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pytest
 
 from limitwatch.llm.katz_model import KatzModel, score_documents
 from limitwatch.llm.lm_scoring import BASE_SCORES_SQL, run_lm_scoring, train_katz_model
+from limitwatch.runtime import Scratch
 from tests.llm.support import ODD_ROWS, documents, split
 
 START, END = ("start",), ("end",)
@@ -94,6 +97,26 @@ def test_scores_equal_those_of_the_plain_model(spark, model):
     assert any(share < 1 for share in model.discounts[1])
 
 
+def test_sums_for_backoff_take_less_disk_than_the_hashes_of_their_contexts(
+    spark, tmp_path, monkeypatch
+):
+    store, sizes = Scratch.table, []
+
+    def measuring(scratch, rows, split_by=None):
+        stored = store(scratch, rows, split_by)
+        if "taken" in stored.columns:
+            files = (Path(unquote(urlparse(name).path)) for name in stored.inputFiles())
+            sizes.extend(file.stat().st_size for file in files)
+        return stored
+
+    monkeypatch.setattr(Scratch, "table", measuring)
+    texts = [[f"w{doc_id}x{at}" for at in range(1000)] for doc_id in range(100)]
+    contexts = {pair for text in texts for pair in zip(text, text[1:])}
+    rows = documents(spark, list(enumerate(map(" ".join, texts))))
+    train_katz_model(rows, str(tmp_path), min_count=1)
+    assert 0 < sum(sizes) < 8 * len(contexts)
+
+
 def test_a_model_may_keep_the_trigrams_seen_once(spark, tmp_path):
     full = train_katz_model(documents(spark, TRAINING), str(tmp_path), min_count=1)
     plain = PlainKatz([text for _, text in TRAINING], min_count=1)
