@@ -7,6 +7,8 @@ of nulls, ties and repeated rows; no rows give no rows, and further columns are
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,14 +58,23 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Take `documents` through all stages, storing each as Parquet and reading it back.
 
     A run that was stopped goes on after its last complete stage if it is given the same `out_dir`.
-    If the files of `documents` have changed since, it starts again.
+    If the files of `documents` have changed since, it starts again. Without an `out_dir`, a stage's
+    rows are held only until the next stage is stored.
     """
     folder = output_folder(spark, out_dir, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        table, source = StoredTable(spark, f"{folder}/{name}"), input_version(docs)
-        if table.progress.get("source") != source:
-            with Scratch(spark, name) as scratch, scratch.enclosing():
-                table.replace(stage(spark, docs, sf_dir), source=source)
-        docs = table.read()
+    with ExitStack() as earlier:
+        for name, stage in STAGES:
+            with ExitStack() as current:
+                if out_dir or name == STAGES[-1][0]:
+                    path = f"{folder}/{name}"
+                else:
+                    path = current.enter_context(Scratch(spark, name)).new_path()
+                table, source = StoredTable(spark, path), input_version(docs)
+                if table.progress.get("source") != source:
+                    with Scratch(spark, name) as scratch, scratch.enclosing():
+                        table.replace(stage(spark, docs, sf_dir), source=source)
+                docs = table.read()
+                earlier.close()
+                earlier.enter_context(current.pop_all())
     return docs

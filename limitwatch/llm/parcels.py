@@ -7,6 +7,8 @@ in the same order, without the keys. A key reaches its shard once per block, how
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
@@ -15,6 +17,51 @@ from limitwatch.llm.arrays import equal_runs, from_bytes, offsets_of, to_bytes
 from limitwatch.llm.tasks import Columns
 
 ADDRESS = "shard long, block long"
+NUMBERS = "struct<narrow: binary, wide: binary>"
+
+
+class Numbers(NamedTuple):
+    """Packs 64-bit numbers into `n_bytes` each. Those that need more are listed apart, in full.
+
+    Numbers that are `ascending` within each parcel are held as their gaps.
+    """
+
+    n_bytes: int
+    ascending: bool = False
+
+    @property
+    def _too_wide(self) -> np.uint64:
+        return np.uint64((1 << 8 * self.n_bytes) - 1)
+
+    def pack(self, numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """A column of `NUMBERS`, with a row for each sequence."""
+        held = numbers = numbers.view(np.uint64)
+        if self.ascending:
+            held, heads = np.empty_like(numbers), offsets[:-1][np.diff(offsets) > 0]
+            np.subtract(numbers[1:], numbers[:-1], out=held[1:])
+            held[heads] = numbers[heads]
+        wide = np.flatnonzero(held >= self._too_wide)
+        narrow = np.ndarray(len(held), f"V{self.n_bytes}", held, strides=(8,)).copy()
+        narrow[wide] = b"\xff" * self.n_bytes
+        fields = from_bytes(narrow, offsets), from_bytes(held[wide], np.searchsorted(wide, offsets))
+        return pa.StructArray.from_arrays(fields, ["narrow", "wide"])
+
+    def unpack(
+        self, column: pa.Array | pa.ChunkedArray, kind: DTypeLike = np.int64
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all rows, end to end, and the rows' offsets."""
+        (narrow, offsets), (wide, _) = map(to_bytes, column.flatten())
+        padded, offsets = np.append(narrow, np.zeros(8, np.uint8)), offsets // self.n_bytes
+        held = np.ndarray(offsets[-1], "<u8", padded, strides=(self.n_bytes,)) & self._too_wide
+        held[np.flatnonzero(held == self._too_wide)] = wide.view(np.uint64)
+        if self.ascending:
+            heads = offsets[:-1][np.diff(offsets) > 0]
+            held[heads[1:]] -= np.add.reduceat(held, heads)[:-1]
+            np.cumsum(held, out=held)
+        return held.view(kind), offsets
+
+
+KEYS, COUNTS = Numbers(6, ascending=True), Numbers(1)
 
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:

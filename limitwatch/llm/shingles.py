@@ -9,9 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from limitwatch.llm import parcels, tasks
+from limitwatch.llm import tasks
 from limitwatch.llm.arrays import distinct_hashes, equal_runs, hash_order, owners, starts_run, sums
 from limitwatch.llm.blocks import Block, Blocks
+from limitwatch.llm.parcels import ADDRESS, COUNTS, KEYS, NUMBERS, shard_of
 from limitwatch.llm.words import Hashes, shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 5
@@ -29,23 +30,28 @@ def _count_in_block(width: int, n_shards: int, block: Block) -> tasks.Columns:
     order = hash_order(shingles.values)
     hashes, documents = shingles.values[order], owners(shingles.offsets)[order]
     runs = equal_runs(hashes)
-    counts = sums(starts_run(hashes, documents), runs).astype(np.uint16)
-    return parcels.send(block.number, n_shards, hashes[runs[:-1]], counts)
+    keys, counts = hashes[runs[:-1]], sums(starts_run(hashes, documents), runs)
+    shards = shard_of(keys, n_shards)
+    offsets = equal_runs(shards)
+    address = shards[offsets[:-1]], np.full(len(offsets) - 1, block.number)
+    return *address, KEYS.pack(keys, offsets), COUNTS.pack(counts, offsets)
 
 
 def _add_up(received: pa.Table) -> tasks.Columns:
-    _, places = distinct_hashes(parcels.contents(received, "keys", np.uint64))
-    totals = np.bincount(places, parcels.contents(received, "counts", np.uint16))
-    return parcels.reply(received, totals.astype(np.float32)[places])
+    keys, offsets = KEYS.unpack(received["keys"], np.uint64)
+    _, places = distinct_hashes(keys)
+    totals = np.bincount(places, COUNTS.unpack(received["counts"])[0]).astype(np.int64)
+    return received["shard"], received["block"], COUNTS.pack(totals[places], offsets)
 
 
 def document_frequencies(blocks: Blocks, width: int) -> DataFrame:
     """Messages that tell each block the document frequency of every shingle in it."""
     count = partial(_count_in_block, width, blocks.shards(_TEXT_BYTES_PER_SHARD))
-    counts = blocks.map(count, f"{parcels.ADDRESS}, keys binary, counts binary")
-    return tasks.map_groups(counts, "shard", _add_up, f"{parcels.ADDRESS}, frequencies binary")
+    counts = blocks.map(count, f"{ADDRESS}, keys {NUMBERS}, counts {NUMBERS}")
+    return tasks.map_groups(counts, "shard", _add_up, f"{ADDRESS}, frequencies {NUMBERS}")
 
 
 def read_frequencies(shingles: Hashes, messages: pa.Table) -> np.ndarray:
     """The document frequency at each position of a block's shingles."""
-    return parcels.answers(messages, "frequencies", np.float32)[distinct_hashes(shingles.values)[1]]
+    frequencies, _ = COUNTS.unpack(messages.sort_by("shard")["frequencies"])
+    return frequencies.astype(np.float32)[distinct_hashes(shingles.values)[1]]

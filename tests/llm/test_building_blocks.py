@@ -1,6 +1,7 @@
 """The array and graph helpers agree with plain Python."""
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from limitwatch.llm import arrays
+from limitwatch.llm import arrays, parcels
 from limitwatch.llm.components import connected_components, smallest_reachable
 from limitwatch.llm.groups import with_group_totals
 from limitwatch.llm.word_memo import WordMemo, spaced_words
@@ -20,6 +21,7 @@ from tests.support import assert_same_rows
 PIECES = ["a", "b", "é", "\x00", " ", "\n", "\u00a0", "eightlet", "x" * 63]
 TEXT = st.lists(st.sampled_from(PIECES), max_size=20).map("".join)
 TEXTS = st.lists(st.none() | TEXT, max_size=6)
+NUMBER = st.integers(0, 2**64 - 1) | st.sampled_from([0, 254, 255, 256, 2**48 - 1, 2**64 - 1])
 NO_MERGED_PARTITIONS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -46,6 +48,16 @@ def test_hashes_that_differ_only_in_their_lowest_bits_are_sorted():
     assert (arrays.hash_order(hashes) == np.argsort(hashes, kind="stable")).all()
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(NUMBER, max_size=6), max_size=4))
+def test_packed_numbers_of_any_size_come_back_from_parcels_in_any_order(sequences):
+    numbers = np.array(sum(sequences, []), np.uint64)
+    offsets = arrays.offsets_of(np.array([*map(len, sequences)], np.int64))
+    for packing in (parcels.KEYS, parcels.COUNTS):
+        found, bounds = packing.unpack(packing.pack(numbers, offsets)[::-1], np.uint64)
+        assert [found[start:stop].tolist() for start, stop in pairwise(bounds)] == sequences[::-1]
+
+
 def test_portions_keep_within_their_limits_but_for_an_oversized_sequence():
     offsets = arrays.offsets_of(np.array([4, 4, 4, 99, 0, 0, 0, 0, 1]))
     assert list(arrays.portions(offsets, 10, 3)) == [(0, 2), (2, 3), (3, 4), (4, 7), (7, 9)]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from limitwatch import runtime
 from limitwatch.runtime import Scratch, shared_folder, small_table
 from limitwatch.sources.files import Location
 from limitwatch.sources.store import StoredTable
@@ -78,6 +79,28 @@ def test_cutting_a_common_passage_stores_no_row_per_pair_of_documents(spark, mon
     assert 149 <= sum(repeats) <= 5 * 150
 
 
+def test_dropping_near_copies_leaves_no_copy_of_the_texts_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runtime, "shared_folder", lambda spark: str(tmp_path))
+    kept = corpus_pipeline.drop_near_copies(spark, table(spark, AFTER["exact_dedup"]), "")
+    assert_same_rows(kept, table(spark, AFTER["near_dedup"]))
+    left = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < left < sum(len(text) for _, text, _ in AFTER["near_dedup"]) / 20
+
+
+def test_a_run_without_a_folder_holds_only_the_stage_that_it_reads(spark, folder, monkeypatch):
+    inputs = []
+
+    def passing_on(spark, docs, sf_dir):
+        inputs.append(Location(spark, docs.inputFiles()[0]))
+        assert not any(file.exists() for file in inputs[1:-1])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, passing_on) for name in AFTER])
+    found = corpus_pipeline.run(spark, str(folder))
+    assert_same_rows(found, table(spark, AFTER["language_id"] + LETTERLESS))
+    assert [file.exists() for file in inputs] == [True, False, False, False]
+
+
 def test_no_documents_pass_through_every_stage_and_leave_no_scratch_behind(spark, tmp_path):
     table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     shared = Location(spark, shared_folder(spark)) / "limitwatch"

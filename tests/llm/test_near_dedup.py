@@ -8,8 +8,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from limitwatch.llm.weighted_minhash import NearCopies, near_duplicates, weighted_samples
-from tests.llm.support import ODD_ROWS, by_seniority, connected, documents, split, words
+from limitwatch.llm.weighted_minhash import (
+    NearCopies,
+    drop_near_copies,
+    near_duplicates,
+    weighted_samples,
+)
+from tests.llm.support import ODD_ROWS, as_stored, by_seniority, connected, documents, split, words
 from tests.support import assert_same_rows
 
 
@@ -62,6 +67,14 @@ def test_classes_with_groups_that_need_several_tiles(spark):
     assert_same_rows(found, expected)
 
 
+def test_dropping_tells_apart_the_rows_that_share_an_id(spark):
+    rng = random.Random(0)
+    first, second, third = (" ".join(words(rng, 100)) for _ in range(3))
+    kept = [(1, first), (2, second), (None, third), (3, None), (4, "漢字 und 😀\x00")]
+    copies = [*kept, (2, f"{first} more"), (None, f"{second} more"), (None, first), (5, "")]
+    assert_same_rows(drop_near_copies(documents(spark, copies + kept)), as_stored(kept))
+
+
 @pytest.mark.parametrize("n_elements", [3, 600])
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(n_elements):
     rng = np.random.default_rng(0)
