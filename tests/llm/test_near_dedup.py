@@ -4,10 +4,13 @@ import math
 import random
 from collections import Counter
 from itertools import combinations
+from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from limitwatch.llm.blocks import BLOCK_BYTES, Blocks, workspace
 from limitwatch.llm.weighted_minhash import (
     NearCopies,
     drop_near_copies,
@@ -86,5 +89,16 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(n_elemen
     assert agree.mean() == pytest.approx(similarity, abs=0.025)
 
 
+def test_a_task_writes_and_reads_its_texts_a_few_blocks_at_a_time(spark):
+    # Made-up texts of hashes, which hardly compress.
+    text = "array_join(transform(sequence(1, 100), n -> sha2(concat(id, ' ', n), 512)), ' ')"
+    rows = spark.range(5000, numPartitions=1).selectExpr("id AS doc_id", f"{text} AS text")
+    with workspace(spark, "blocks") as scratch:
+        [file] = Blocks.store(rows, scratch).table.inputFiles()
+        stored = pq.read_metadata(unquote(urlparse(file).path))
+    sizes = [stored.row_group(at).total_byte_size for at in range(stored.num_row_groups)]
+    assert max(sizes) < 3 * BLOCK_BYTES and sum(sizes) > 6 * BLOCK_BYTES
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
