@@ -105,6 +105,23 @@ def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[places] == wanted, places, -1)
 
 
+def find_hashes(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Like `find`, for evenly spread keys of up to 63 bits, whose values say where to look."""
+    if not len(sorted_keys):
+        return np.full(len(wanted), -1)
+    sorted_keys, wanted = sorted_keys.view(np.int64), wanted.view(np.int64)
+    low, high = sorted_keys[[0, -1]].tolist()
+    shift = max((high - low).bit_length() - len(sorted_keys).bit_length(), 0)
+    sought = np.clip(wanted, low, high)
+    places = offsets_of(np.bincount((sorted_keys - low) >> shift))[(sought - low) >> shift]
+    behind = np.flatnonzero(sorted_keys[places] < sought)
+    while len(behind):
+        places[behind] = tried = places[behind] + 1
+        behind = behind.compress(sorted_keys[tried] < sought[behind])
+    places[sorted_keys[places] != wanted] = -1
+    return places
+
+
 def portions(offsets: np.ndarray, max_size: int, max_count: int) -> Iterator[tuple[int, int]]:
     """Cut sequences into stretches (first, stop) within both limits; an oversized one is alone."""
     first = 0

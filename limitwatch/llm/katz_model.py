@@ -6,7 +6,8 @@
 What the discounts d take from single words is the probability of an unknown word.
 
 The model is a table with one row per range of n-gram hashes, bucketed by that range. Texts send
-their n-grams to the table, which is itself never shuffled, broadcast or collected.
+their n-grams to the table, which is itself never shuffled, broadcast or collected. They ask for
+the counts first, and then for alpha of just those contexts that they back off from.
 """
 
 from __future__ import annotations
@@ -17,46 +18,61 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import product
 from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limitwatch.llm import parcels, tasks
-from limitwatch.llm.arrays import find, offsets_of, starts_run, sums, to_lists
-from limitwatch.llm.blocks import Block, Blocks, workspace
-from limitwatch.llm.ngrams import Entries, Grams, ngram_keys
+from limitwatch.llm.arrays import find_hashes, from_bytes, offsets_of, starts_run, sums, to_lists
+from limitwatch.llm.blocks import PARTS, Block, Blocks, part_of, workspace
+from limitwatch.llm.ngrams import Entries, Grams, Shards
+from limitwatch.llm.parcels import ADDRESS, COUNTS, KEYS, NUMBERS
 from limitwatch.llm.tables import ids_and_texts
 from limitwatch.runtime import Scratch, output_folder
 from limitwatch.sources.files import Location
 
 # N-grams take several times the room of their text. Each step therefore runs in up to this many
 # waves, of at least this much text, and only one wave's shuffle files exist at a time.
-MAX_WAVES = 6
+MAX_WAVES = PARTS
 MIN_WAVE_BYTES = 128 << 20
 # Even a count that is not discounted gives up this much, so that every context can back off.
 LEAST_FREED = 0.01
+TEXT_BYTES_PER_SHARD = 6 << 20
+SHARD = "shard long, entries array<binary>, backoffs binary"
 _BLOCK_BYTES_FOR_ALL_ORDERS = 8 << 20
-_ANSWER = f"{parcels.ADDRESS}, counts binary, backoffs binary"
+_DRAFT = (
+    f"{ADDRESS}, keys {NUMBERS}, doc_ids array<long>, n_tokens binary, n_known binary, "
+    "base_scores binary, logs binary, slots binary, places binary"
+)
 _SCORE = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 def store_texts(documents: DataFrame, order: int, scratch: Scratch) -> Blocks:
     """Blocks that hold the same number of n-grams, whatever the order."""
     texts = ids_and_texts(tasks.on_all_cores(documents))
-    return Blocks.store(texts, scratch, _BLOCK_BYTES_FOR_ALL_ORDERS // order)
+    return Blocks.store(texts, scratch, _BLOCK_BYTES_FOR_ALL_ORDERS // order, in_parts=True)
 
 
-def n_waves(blocks: Blocks, wave_bytes: int, shuffles: int = 1) -> int:
-    """The waves of a step that holds this many shuffles of its n-grams at once."""
-    return min(max(1, math.ceil(shuffles * blocks.n_bytes / wave_bytes)), shuffles * MAX_WAVES)
+def n_waves(blocks: Blocks, wave_bytes: int) -> int:
+    """The waves of a step over the n-grams of these blocks."""
+    return min(max(1, math.ceil(blocks.n_bytes / wave_bytes)), MAX_WAVES)
 
 
-def wave_of(column: str, waves: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(waves))
+def in_wave(wave: int, waves: int) -> Column:
+    """Whether the `part` of the blocks is of this wave."""
+    return F.col("part").isin(*range(wave, PARTS, waves))
+
+
+def release_wave(scratch: Scratch, wave: int, waves: int, *tables: DataFrame) -> None:
+    """Remove this wave's parts from tables that are split by `part`."""
+    for part in range(wave, PARTS, waves):
+        scratch.release_part("part", part, *tables)
 
 
 def freed_by_count(discounts: list[float]) -> np.ndarray:
@@ -69,11 +85,12 @@ class KatzModel:
     """Where a model's table lies, and the few numbers that go with it.
 
     `discounts[n - 1][c]` is the share of a count of c that an n-gram keeps; the last holds for all
-    larger counts. `unknown_count` is what the words give up together.
+    larger counts. `unknown_count` is what the words give up together. The n-grams of each length
+    lie in `shards_per_level` shards.
     """
 
     folder: str
-    n_shards: int
+    shards_per_level: int
     n_buckets: int
     train_tokens: int
     vocabulary_size: int
@@ -84,10 +101,16 @@ class KatzModel:
     def order(self) -> int:
         return len(self.discounts)
 
+    @property
+    def shards(self) -> Shards:
+        return Shards(self.order, self.shards_per_level)
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> KatzModel:
         """Open a model whose training has finished."""
         stored = json.loads((Location(spark, folder) / "model.json").read_text())
+        if "shards_per_level" not in stored:
+            raise ValueError(f"the model in {folder} has an earlier layout; train it again")
         return cls(**stored | {"folder": folder})
 
     def save(self, spark: SparkSession) -> None:
@@ -99,7 +122,7 @@ class KatzModel:
         name = f"ngrams_{uuid.uuid4().hex}"
         location = unquote((Location(spark, self.folder) / "ngrams").uri()).replace("'", r"\'")
         spark.sql(
-            f"CREATE TABLE {name} (shard long, entries binary) USING parquet "
+            f"CREATE TABLE {name} ({SHARD}) USING parquet "
             f"CLUSTERED BY (shard) INTO {self.n_buckets} BUCKETS LOCATION '{location}'"
         )
         try:
@@ -119,48 +142,118 @@ class KatzModel:
         return kept / self.train_tokens
 
 
-def _ask(model: KatzModel, block: Block) -> tasks.Columns:
-    keys = np.sort(ngram_keys(block.rows["text"], model.order)[0], axis=None)
-    return parcels.send(block.number, model.n_shards, keys[starts_run(keys)])
+def _ask(shards: Shards, wave: int, waves: int, block: Block) -> tasks.Columns:
+    levels = shards.keys_of_wave(block.rows["text"], wave, waves)
+    levels = [keys.compress(starts_run(keys)) for keys in levels]
+    *address, offsets = shards.address(block.number, levels)
+    return *address, KEYS.pack(np.concatenate(levels), offsets)
 
 
-def _look_up(shard: pa.Table, requests: pa.Table) -> tasks.Columns:
+def _look_up_counts(shard: pa.Table, requests: pa.Table) -> tasks.Columns:
     if not len(requests):
         return []
-    wanted = parcels.contents(requests, "keys", np.uint64)
-    counts, backoffs = np.zeros(len(wanted), np.int64), np.zeros(len(wanted))
+    wanted, offsets = KEYS.unpack(requests["keys"], np.uint64)
+    counts = np.zeros(len(wanted), np.int64)
     for entries in map(Entries.unpack, shard["entries"].to_pylist()):
-        places = find(entries.keys, wanted)
-        held = np.flatnonzero(places >= 0)
-        counts[held], backoffs[held] = entries.counts[places[held]], entries.backoffs[places[held]]
-    return parcels.reply(requests, counts, backoffs)
+        counts = np.append(entries.counts, 0)[find_hashes(entries.keys, wanted)]
+    missed = np.diff(np.searchsorted(np.flatnonzero(counts == 0), offsets))
+    address = requests["shard"], requests["block"]
+    return *address, COUNTS.pack(counts, offsets), np.diff(offsets), missed
 
 
-def _score_block(
-    model: KatzModel, per_token: bool, block: Block, replies: pa.Table
-) -> tasks.Columns:
-    grams = Grams.of(block.rows["text"], model.order)
-    counts = parcels.answers(replies, "counts", np.int64)
-    backoffs = parcels.answers(replies, "backoffs", np.float64)
-
-    def log_probability(level: int, positions: np.ndarray) -> np.ndarray:
-        count = counts[grams.places[level, positions]]
-        if level == 0:
-            return np.log10(model.word_probability(count))
-        context, seen = grams.places[level - 1, positions - 1], count > 0
-        logs = np.empty(len(positions))
-        kept = count[seen] - model.freed(level, count[seen])
-        logs[seen] = np.log10(kept / counts[context[seen]])
-        logs[~seen] = backoffs[context[~seen]] + log_probability(level - 1, positions[~seen])
-        return logs
+def _counts(blocks: Blocks, model: KatzModel, table: DataFrame, waves: int) -> Iterator[DataFrame]:
+    """The counts of the blocks' n-grams, wave by wave, with how many were `asked` and `missed`.
+
+    Each wave takes its own range of the model, which is thus read once. Texts that far outgrow the
+    model are taken in turns instead, which lightens the load on each of its shards.
+    """
+    turns = min(waves, max(1, blocks.n_bytes // (TEXT_BYTES_PER_SHARD * model.shards_per_level)))
+    waves = math.ceil(waves / turns)
+    schema = f"{ADDRESS}, counts {NUMBERS}, asked long, missed long"
+    for turn, wave in product(range(turns), range(waves)):
+        ask = partial(_ask, model.shards, wave, waves)
+        requests = blocks.where(in_wave(turn, turns)).map(ask, f"{ADDRESS}, keys {NUMBERS}")
+        shards = table.where(model.shards.in_wave(wave, waves)).select("shard", "entries")
+        yield tasks.map_cogroups(shards, requests, "shard", _look_up_counts, schema)
+
 
+def _draft(model: KatzModel, per_token: bool, block: Block, replies: pa.Table) -> tasks.Columns:
+    """The block's requests for backoff weights. A last row has its scores without them.
+
+    There, `logs` has a term per token or per text. The weights that arrive at `places` are to be
+    added to the terms at `slots`.
+    """
+    grams = Grams.of(block.rows["text"], model.order)
+    counts = grams.counts(replies)
     positions, offsets = grams.predicted(), offsets_of(np.diff(grams.offsets) - 1)
-    word_counts = counts[grams.places[0, positions]]
+    probabilities, left = np.empty(len(positions)), np.arange(len(positions))
+    backing = [left[:0]] * model.order
+    for level in range(model.order - 1, 0, -1):
+        at = positions[left]
+        count, total = counts[level][at], counts[level - 1][at - 1]
+        probabilities[left] = (count - model.freed(level, count)) / np.maximum(total, 1)
+        unseen = np.flatnonzero(count == 0)
+        left = left[unseen]
+        # An unknown context leaves everything to the shorter one, and so has no weight.
+        backing[level - 1] = left[total[unseen] > 0]
+    word_counts = counts[0][positions]
+    probabilities[left] = model.word_probability(word_counts[left])
+
+    contexts, places = [], []
+    for keys, place_at, tokens in zip(grams.keys, grams.places, backing):
+        wanted, place = np.unique(place_at[positions[tokens] - 1], return_inverse=True)
+        places.append(place + sum(map(len, contexts)))
+        contexts.append(keys[wanted])
+    shards, blocks, bounds = model.shards.address(block.number, contexts)
+
     base = np.log10((word_counts + 1) / (model.train_tokens + model.vocabulary_size + 1))
-    logs = log_probability(model.order - 1, positions)
-    totals = (np.add.reduceat(values, offsets[:-1]) for values in (base, logs))
-    columns = block.rows["doc_id"], np.diff(offsets), sums(word_counts > 0, offsets), *totals
-    return (*columns, to_lists(logs, offsets)) if per_token else columns
+    logs, slots = np.log10(probabilities), np.concatenate(backing)
+    if not per_token:
+        logs = np.add.reduceat(logs, offsets[:-1])
+        slots = np.searchsorted(offsets, slots, "right") - 1
+    return tasks.stacked(
+        {"shard": shards, "block": blocks, "keys": KEYS.pack(np.concatenate(contexts), bounds)},
+        {
+            "block": [block.number],
+            "doc_ids": to_lists(block.rows["doc_id"].combine_chunks(), [0, len(block.rows)]),
+            "n_tokens": [np.diff(offsets).tobytes()],
+            "n_known": [sums(word_counts > 0, offsets).tobytes()],
+            "base_scores": [np.add.reduceat(base, offsets[:-1]).tobytes()],
+            "logs": [logs.tobytes()],
+            "slots": [slots.astype(np.int32).tobytes()],
+            "places": [np.concatenate(places).astype(np.int32).tobytes()],
+        },
+    )
+
+
+def _look_up_backoffs(shard: pa.Table, requests: pa.Table) -> tasks.Columns:
+    if not len(requests):
+        return []
+    wanted, offsets = KEYS.unpack(requests["keys"], np.uint64)
+    places = find_hashes(Entries.unpack(shard["entries"][0].as_py()).keys, wanted)
+    backoffs = np.frombuffer(zstandard.decompress(shard["backoffs"][0].as_py()), "<f8")
+    return requests["shard"], requests["block"], from_bytes(backoffs[places], offsets)
+
+
+def _finish(per_token: bool, draft: pa.Table, replies: pa.Table) -> tasks.Columns:
+    held = partial(parcels.contents, draft)
+    backoffs = parcels.answers(replies, "backoffs", np.float64)[held("places", np.int32)]
+    logs, n_tokens = held("logs", np.float64), held("n_tokens", np.int64)
+    logs = logs + np.bincount(held("slots", np.int32), backoffs, len(logs))
+    doc_ids, offsets = draft["doc_ids"][0].values, offsets_of(n_tokens)
+    columns = doc_ids, n_tokens, held("n_known", np.int64), held("base_scores", np.float64)
+    if per_token:
+        return *columns, np.add.reduceat(logs, offsets[:-1]), to_lists(logs, offsets)
+    return *columns, logs
+
+
+def _finished(drafts: DataFrame, contexts: DataFrame, per_token: bool) -> DataFrame:
+    requests = drafts.where("shard IS NOT NULL").select("shard", "block", "keys")
+    answer = f"{ADDRESS}, backoffs binary"
+    replies = tasks.map_cogroups(contexts, requests, "shard", _look_up_backoffs, answer)
+    schema = f"{_SCORE}, token_scores array<double>" if per_token else _SCORE
+    own = drafts.where("shard IS NULL").drop("shard", "keys")
+    return tasks.map_cogroups(own, replies, "block", partial(_finish, per_token), schema)
 
 
 def score_documents(
@@ -178,14 +271,23 @@ def score_documents(
     """
     spark = documents.sparkSession
     result = output_folder(spark, None, "scores")
-    schema = f"{_SCORE}, token_scores array<double>" if per_token else _SCORE
-    with workspace(spark, "scoring") as scratch, model.table_name(spark) as table:
-        blocks = store_texts(documents, model.order, scratch)
-        waves = n_waves(blocks, wave_bytes, shuffles=2)
-        for wave in range(waves):
-            some = blocks.where(wave_of("block", waves) == wave)
-            requests = some.map(partial(_ask, model), f"{parcels.ADDRESS}, keys binary")
-            replies = tasks.map_cogroups(spark.table(table), requests, "shard", _look_up, _ANSWER)
-            scores = some.map_with(replies, partial(_score_block, model, per_token), schema)
+    with workspace(spark, "scoring") as scratch, model.table_name(spark) as name:
+        blocks, table = store_texts(documents, model.order, scratch), spark.table(name)
+        waves, draft = n_waves(blocks, wave_bytes), partial(_draft, model, per_token)
+        counts = [*map(scratch.table, _counts(blocks, model, table, waves))]
+        replies = reduce(DataFrame.union, counts).withColumn("part", part_of("block"))
+        # The fewer n-grams the model lacks, the more waves can fetch their weights together.
+        share = replies.agg(F.sum("missed") / F.sum("asked")).first()[0] or 0
+        fetches = max(1, math.ceil(share * waves))
+        for fetch in range(fetches):
+            drafts = []
+            for wave in range(fetch, waves, fetches):
+                told = replies.where(in_wave(wave, waves)).select("shard", "block", "counts")
+                some = blocks.where(in_wave(wave, waves))
+                drafts.append(scratch.table(some.map_with(told, draft, _DRAFT)))
+                release_wave(scratch, wave, waves, blocks.table)
+            contexts = table.where(model.shards.has_contexts())
+            scores = _finished(reduce(DataFrame.union, drafts), contexts, per_token)
             scores.write.mode("append").parquet(result)
+            scratch.release(*drafts)
     return spark.read.parquet(result)

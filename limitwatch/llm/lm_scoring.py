@@ -12,42 +12,51 @@ Hashes do not compress, so after step 1 a context goes by its place among those
 
 from __future__ import annotations
 
+import math
 import uuid
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limitwatch.llm import parcels, tasks
-from limitwatch.llm.arrays import distinct_hashes, equal_runs, offsets_of, to_bytes
-from limitwatch.llm.blocks import Block, Blocks, workspace
+from limitwatch.llm.arrays import distinct_hashes, equal_runs, from_bytes, offsets_of
+from limitwatch.llm.blocks import Block, Blocks, part_of, workspace
 from limitwatch.llm.katz_model import (
     MIN_WAVE_BYTES,
+    SHARD,
+    TEXT_BYTES_PER_SHARD,
     KatzModel,
     freed_by_count,
+    in_wave,
     n_waves,
+    release_wave,
     score_documents,
     store_texts,
-    wave_of,
 )
-from limitwatch.llm.ngrams import MAX_ORDER, Entries, Grams, ngram_keys, order_of
+from limitwatch.llm.ngrams import MAX_ORDER, START, Entries, Grams, Shards
+from limitwatch.llm.parcels import ADDRESS, COUNTS, KEYS, NUMBERS
 from limitwatch.llm.tables import is_held_out, read_corpus_table
-from limitwatch.runtime import output_folder
+from limitwatch.runtime import Scratch, dealt_out, output_folder
 from limitwatch.sources.files import Location
 
 ORDER = 3
 # Counts above this are trusted as they are.
 LARGEST_DISCOUNTED = 5
 _FOLDS, _HELD_OUT_FOLD = 7, 2
-_SHARD_BYTES_FOR_ALL_ORDERS = 6 << 20
+_SHARDS_PER_TASK = 6
+_PLACES = parcels.Numbers(2, ascending=True)
 # A spectrum holds an order's total count, the number of its n-grams with each count from 1 to one
 # past the largest discounted, and the number of all others.
 _SPECTRUM_SIZE = LARGEST_DISCOUNTED + 3
-_COUNTED = f"{parcels.ADDRESS}, counts binary, contexts binary, entries binary, spectra array<long>"
-# The shards' own rows are stored beside the waves of replies, and outlast them.
-_OWN_WAVE = -1
+_COUNTED = (
+    f"{ADDRESS}, counts {NUMBERS}, contexts {NUMBERS}, entries array<binary>, spectra array<long>"
+)
+# The shards' own rows are stored beside the parts of the replies.
+_CONTEXTS_PART, _LONGEST_PART = -1, -2
 
 # All columns of `run_lm_scoring` but the model's own score, for a DuckDB that is given `crc32`.
 BASE_SCORES_SQL = r"""
@@ -84,60 +93,65 @@ def good_turing_discounts(spectrum: np.ndarray) -> list[float]:
     return [1.0, *np.where((shares > 0) & (shares < 1), shares, 1.0).tolist(), 1.0]
 
 
-def _count_block(order: int, n_shards: int, wave: int, waves: int, block: Block) -> tasks.Columns:
-    keys = ngram_keys(block.rows["text"], order)[0].ravel()
-    keys = np.sort(keys[(np.arange(n_shards) % waves == wave)[parcels.shard_of(keys, n_shards)]])
-    runs = equal_runs(keys)
-    return parcels.send(block.number, n_shards, keys[runs[:-1]], np.diff(runs).astype(np.int32))
+def _count_block(shards: Shards, wave: int, waves: int, block: Block) -> tasks.Columns:
+    levels, counts = [], []
+    for keys in shards.keys_of_wave(block.rows["text"], wave, waves):
+        runs = equal_runs(keys)
+        levels.append(keys[runs[:-1]])
+        counts.append(np.diff(runs))
+    *address, offsets = shards.address(block.number, levels)
+    keys, counts = np.concatenate(levels), np.concatenate(counts)
+    return *address, KEYS.pack(keys, offsets), COUNTS.pack(counts, offsets)
 
 
-def _count_shard(order: int, min_count: int, received: pa.Table) -> tasks.Columns:
+def _count_shard(shards: Shards, min_count: int, received: pa.Table) -> tasks.Columns:
     """Tell each block its counts and contexts. A last row has the shard's entries and spectra."""
-    keys, places = distinct_hashes(parcels.contents(received, "keys", np.uint64))
-    counts = np.bincount(places, parcels.contents(received, "counts", np.int32)).astype(np.int64)
-    orders = order_of(keys)
-    cells = orders * _SPECTRUM_SIZE + np.minimum(counts, _SPECTRUM_SIZE - 1)
-    spectra = np.bincount(cells, minlength=(order + 1) * _SPECTRUM_SIZE).reshape(order + 1, -1)
-    spectra[:, 0] = np.bincount(orders, counts, order + 1)
-    is_kept = (orders < 3) | (counts >= min_count)
-    entries = Entries(keys[is_kept], counts[is_kept], np.zeros(is_kept.sum()))
-    is_context = orders < order
-    asked = is_context[places]
-    offsets = offsets_of(asked)[to_bytes(received["keys"])[1] // 8]
-    contexts = parcels.pack_places(offsets_of(is_context & is_kept)[places[asked]], offsets)
-    shards, blocks, answers = parcels.reply(received, (counts * is_kept)[places])
-    blanks = [None] * len(received)
-    return (
-        pa.repeat(shards[0], len(received) + 1),
-        [*blocks.to_pylist(), None],
-        *(pa.concat_arrays([column, pa.nulls(1, column.type)]) for column in (answers, contexts)),
-        [*blanks, entries.pack()],
-        [*blanks, spectra[1:].ravel().tolist()],
+    shard = received["shard"][0].as_py()
+    level = shard // shards.per_level
+    keys, offsets = KEYS.unpack(received["keys"], np.uint64)
+    keys, places = distinct_hashes(keys)
+    counts = np.bincount(places, COUNTS.unpack(received["counts"])[0]).astype(np.int64)
+    predicted = counts[1:] if keys[0] == START else counts
+    spectra = np.zeros((shards.order, _SPECTRUM_SIZE), np.int64)
+    spectra[level] = np.bincount(np.minimum(predicted, _SPECTRUM_SIZE - 1), None, _SPECTRUM_SIZE)
+    spectra[level, 0] = predicted.sum()
+    entries, contexts = Entries(keys, counts), places.astype(np.int64)
+    if level >= 2 and min_count > 1:
+        is_kept = (counts >= min_count) | (keys == START)
+        entries, contexts = Entries(keys[is_kept], counts[is_kept]), offsets_of(is_kept)[places]
+        counts = counts * is_kept
+    is_longest = level == shards.order - 1
+    return tasks.stacked(
+        {
+            "shard": received["shard"],
+            "block": received["block"],
+            "counts": COUNTS.pack(counts.take(places), offsets),
+            "contexts": pa.nulls(len(received)) if is_longest else _PLACES.pack(contexts, offsets),
+        },
+        {"shard": [shard], "entries": [entries.pack()], "spectra": [spectra.ravel()]},
     )
 
 
-def _counted(blocks: Blocks, order: int, min_count: int, wave: int, waves: int) -> DataFrame:
-    """What one wave of the shards has counted, with the `wave` of the block that it answers."""
-    count = partial(_count_block, order, _n_shards(blocks, order), wave, waves)
-    counts = blocks.map(count, f"{parcels.ADDRESS}, keys binary, counts binary")
-    counted = tasks.map_groups(counts, "shard", partial(_count_shard, order, min_count), _COUNTED)
-    answered = F.when(F.isnull("block"), _OWN_WAVE).otherwise(wave_of("block", waves))
-    return counted.withColumn("wave", answered)
-
-
-def _n_shards(blocks: Blocks, order: int) -> int:
-    return blocks.shards(_SHARD_BYTES_FOR_ALL_ORDERS // order)
+def _counted(blocks: Blocks, shards: Shards, min_count: int, wave: int, waves: int) -> DataFrame:
+    """What one wave of the shards has counted, with the `part` of the block that it answers."""
+    count = partial(_count_block, shards, wave, waves)
+    counts = blocks.map(count, f"{ADDRESS}, keys {NUMBERS}, counts {NUMBERS}")
+    n_tasks = math.ceil(shards.order * shards.per_level / waves / _SHARDS_PER_TASK)
+    add_up = partial(_count_shard, shards, min_count)
+    counted = tasks.map_groups(dealt_out(counts, n_tasks, "shard"), "shard", add_up, _COUNTED)
+    own = F.when(shards.has_contexts(), _CONTEXTS_PART).otherwise(_LONGEST_PART)
+    return counted.withColumn("part", F.coalesce(part_of("block"), own))
 
 
-def _discounted_model(counted: DataFrame, folder: str, order: int, n_shards: int) -> KatzModel:
-    spectra = np.zeros((order, _SPECTRUM_SIZE), np.int64)
-    for cell, total in counted.select(F.posexplode("spectra")).groupBy("pos").sum("col").collect():
+def _discounted_model(counted: DataFrame, folder: str, shards: Shards) -> KatzModel:
+    spectra, own = np.zeros((shards.order, _SPECTRUM_SIZE), np.int64), counted.where("part < 0")
+    for cell, total in own.select(F.posexplode("spectra")).groupBy("pos").sum("col").collect():
         spectra.flat[cell] = total
     discounts, words = [*map(good_turing_discounts, spectra)], spectra[0].tolist()
     partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return KatzModel(
         folder=folder,
-        n_shards=n_shards,
+        shards_per_level=shards.per_level,
         n_buckets=partitions,
         train_tokens=words[0],
         vocabulary_size=sum(words[1:]),
@@ -149,52 +163,78 @@ def _discounted_model(counted: DataFrame, folder: str, order: int, n_shards: int
 def _context_sums(model: KatzModel, block: Block, replies: pa.Table) -> tasks.Columns:
     """Per context, this block's part of the count `kept` and of the lower probability `taken`."""
     grams = Grams.of(block.rows["text"], model.order)
-    counts = parcels.answers(replies, "counts", np.int64)
-    kept, taken = np.zeros((2, len(grams.keys)))
-    positions = grams.predicted()
-    lower = model.word_probability(counts[grams.places[0, positions]])
+    counts = grams.counts(replies)
+    places, _ = _PLACES.unpack(replies.select(["shard", "contexts"]).sort_by("shard")["contexts"])
+    lower, keys, sums = model.word_probability(counts[0][1:]), [], []
     for level in range(1, model.order):
-        count = counts[grams.places[level, positions]]
-        positions, lower, count = positions[count > 0], lower[count > 0], count[count > 0]
-        context = grams.places[level - 1, positions - 1]
+        count, context = counts[level][1:], grams.places[level - 1][:-1].astype(np.int64)
+        # Start marks, and n-grams that the model does not hold, add nothing.
+        occurrences = np.where(count > 0, count, np.inf)
+        occurrences[grams.offsets[1:-1] - 1] = np.inf
         discounted = count - model.freed(level, count)
-        np.add.at(kept, context, discounted / count)
-        np.add.at(taken, context, lower / count)
-        lower = discounted / counts[context]
-    used = np.flatnonzero(taken)
-    contexts = np.zeros(len(grams.keys), np.int64)
-    in_order = replies.select(["shard", "contexts"]).sort_by("shard")
-    contexts[order_of(grams.keys) < model.order] = parcels.unpack_places(in_order, "contexts")
-    *address, keys, kept, taken = parcels.send(
-        block.number, model.n_shards, grams.keys[used], kept[used], taken[used]
-    )
-    return *address, parcels.pack_places(contexts[used], to_bytes(keys)[1] // 8), kept, taken
-
-
-def _with_backoffs(order: int, shard: pa.Table, sums: pa.Table) -> tasks.Columns:
+        kept, taken = (np.bincount(context, terms / occurrences) for terms in (discounted, lower))
+        used = np.flatnonzero(taken > 0)
+        keys.append(grams.keys[level - 1][used])
+        sums.append((places[used], kept[used], taken[used]))
+        places = places[len(grams.keys[level - 1]) :]
+        lower = discounted / np.maximum(counts[level - 1][:-1], 1)
+    *address, offsets = model.shards.address(block.number, keys)
+    contexts, *totals = map(np.concatenate, zip(*sums))
+    return *address, _PLACES.pack(contexts, offsets), *(from_bytes(t, offsets) for t in totals)
+
+
+def _with_backoffs(shard: pa.Table, sums: pa.Table) -> tasks.Columns:
     """Finish a shard: what a context frees goes to the words that it leaves to the shorter one."""
-    entries = Entries.unpack(shard["entries"][0].as_py())
-    places = parcels.unpack_places(sums, "contexts")
-    used = np.flatnonzero(np.bincount(places))
+    counts = Entries.unpack(shard["entries"][0].as_py()).counts
+    places, _ = _PLACES.unpack(sums["contexts"])
     kept, taken = (
-        np.bincount(places, parcels.contents(sums, name, np.float64))[used]
+        np.bincount(places, parcels.contents(sums, name, np.float64), len(counts))
         for name in ("kept", "taken")
     )
-    at = np.flatnonzero(order_of(entries.keys) < order)[used]
-    freed, untaken = np.maximum([1 - kept / entries.counts[at], 1 - taken], np.finfo(float).eps)
-    entries.backoffs[at] = np.log10(freed / untaken)
-    return shard["shard"], [entries.pack()]
+    freed, untaken = np.maximum([1 - kept / counts, 1 - taken], np.finfo(float).eps)
+    backoffs = np.log10(freed / untaken).astype("<f8")
+    return shard["shard"], shard["entries"], [zstandard.compress(backoffs.tobytes(), 1)]
 
 
 def _summed(
     blocks: Blocks, counted: DataFrame, model: KatzModel, wave: int, waves: int
 ) -> DataFrame:
     """The sums of one wave of the blocks, with the `wave` of the shard that they are for."""
-    replies = counted.where(F.col("wave") == wave).select("shard", "block", "counts", "contexts")
-    schema = f"{parcels.ADDRESS}, contexts binary, kept binary, taken binary"
-    some = blocks.where(wave_of("block", waves) == wave)
+    replies = counted.where(in_wave(wave, waves)).select("shard", "block", "counts", "contexts")
+    schema = f"{ADDRESS}, contexts {NUMBERS}, kept binary, taken binary"
+    some = blocks.where(in_wave(wave, waves))
     sums = some.map_with(replies, partial(_context_sums, model), schema)
-    return sums.withColumn("wave", F.col("shard") % waves)
+    return sums.withColumn("wave", model.shards.wave(waves))
+
+
+def _store_contexts(
+    blocks: Blocks, counts: list[DataFrame], model: KatzModel, waves: int, scratch: Scratch
+) -> None:
+    """Add all but the longest n-grams to the model's table, with their backoff weights."""
+    counted, sums = reduce(DataFrame.union, counts), []
+    for wave in range(waves):
+        sums.append(scratch.table(_summed(blocks, counted, model, wave, waves), split_by="wave"))
+        release_wave(scratch, wave, waves, blocks.table, *counts)
+    contexts = counted.where(F.col("part") == _CONTEXTS_PART).select("shard", "entries")
+    with model.table_name(counted.sparkSession) as table:
+        for wave in range(waves):
+            tasks.map_cogroups(
+                contexts.where(model.shards.in_wave(wave, waves)),
+                reduce(DataFrame.union, sums).where(F.col("wave") == wave),
+                "shard",
+                _with_backoffs,
+                SHARD,
+            ).write.insertInto(table)
+            scratch.release_part("wave", wave, *sums)
+
+
+def _store_longest(counts: list[DataFrame], model: KatzModel, scratch: Scratch) -> None:
+    """The longest n-grams are never contexts, so they enter the table as they were counted."""
+    with model.table_name(counts[0].sparkSession) as table:
+        for counted in counts:
+            longest = counted.where(F.col("part") == _LONGEST_PART)
+            longest.select("shard", "entries", F.lit(None).cast("binary")).write.insertInto(table)
+            scratch.release_part("part", _LONGEST_PART, counted)
 
 
 def train_katz_model(
@@ -218,30 +258,18 @@ def train_katz_model(
         raise FileExistsError(f"{folder} is not empty")
     with workspace(spark, "ngrams") as scratch:
         blocks = store_texts(documents, order, scratch)
+        shards = Shards(order, blocks.shards(TEXT_BYTES_PER_SHARD))
         waves = n_waves(blocks, wave_bytes)
+        # Each wave of counting reads all texts, and has the room that the sums take later.
+        passes = math.ceil(waves / 2)
         counts = [
-            scratch.table(_counted(blocks, order, min_count, wave, waves), split_by="wave")
-            for wave in range(waves)
+            scratch.table(_counted(blocks, shards, min_count, wave, passes), split_by="part")
+            for wave in range(passes)
         ]
-        all_counts = reduce(DataFrame.union, counts)
-        model = _discounted_model(all_counts, folder, order, _n_shards(blocks, order))
-        sums = []
-        for wave in range(waves):
-            summed = _summed(blocks, all_counts, model, wave, waves)
-            sums.append(scratch.table(summed, split_by="wave"))
-            scratch.release_part("wave", wave, *counts)
-        scratch.release(blocks.table)
-        with model.table_name(spark) as table:
-            for wave, counted in enumerate(counts):
-                tasks.map_cogroups(
-                    counted.where(F.col("wave") == _OWN_WAVE).select("shard", "entries"),
-                    reduce(DataFrame.union, sums).where(F.col("wave") == wave),
-                    "shard",
-                    partial(_with_backoffs, order),
-                    "shard long, entries binary",
-                ).write.insertInto(table)
-                scratch.release(counted)
-                scratch.release_part("wave", wave, *sums)
+        model = _discounted_model(reduce(DataFrame.union, counts), folder, shards)
+        _store_longest(counts, model, scratch)
+        if order > 1:
+            _store_contexts(blocks, counts, model, waves, scratch)
     model.save(spark)
     return model
 

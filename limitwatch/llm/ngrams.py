@@ -6,53 +6,119 @@ ever a context, and an end token, which is predicted like a word.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-
-from limitwatch.llm.arrays import chain, distinct_hashes, mix, offsets_of, ranges
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from limitwatch.llm.arrays import (
+    chain,
+    distinct_hashes,
+    mix,
+    offsets_of,
+    portions,
+    ranges,
+    to_bytes,
+)
+from limitwatch.llm.parcels import COUNTS
 from limitwatch.llm.words import word_hashes
 
 MAX_ORDER = 7
-_ORDER_BITS = np.uint64(MAX_ORDER)
-_END, *_STARTS = mix(np.arange(MAX_ORDER + 1, dtype=np.uint64)) & ~_ORDER_BITS
-
-
-def order_of(keys: np.ndarray) -> np.ndarray:
-    """The number of tokens in each n-gram, which its key carries. A start mark has 0."""
-    return (keys & _ORDER_BITS).view(np.int64)
-
-
-def ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """At [n - 1, i], the key of the n-gram that ends at position i; and the texts' offsets."""
-    words = word_hashes(pc.ascii_lower(texts))
-    counts = np.diff(words.offsets)
-    offsets = offsets_of(counts + 2)
-    tokens = np.full(offsets[-1], _END)
-    tokens[ranges(offsets[:-1] + 1, counts)] = words.values
-    keys = np.empty((order, len(tokens)), np.uint64)
-    for level in range(order):
-        hashes = chain(np.roll(keys[level - 1], 1), tokens) if level else tokens
-        keys[level] = hashes & ~_ORDER_BITS | np.uint64(level + 1)
-        keys[level, offsets[:-1]] = _STARTS[level]
-    return keys, offsets
+# The key of the start mark, among the n-grams of every length.
+START = np.uint64(0)
+_KEY_BITS = 61
+_END = mix(np.zeros(1, np.uint64))[0]
+# Texts are hashed in steps whose arrays fit the processor's cache.
+_BYTES_PER_STEP = 1 << 17
+
+
+def _key_steps(texts: pa.Array, order: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """At [n - 1][i], the key of the n-gram that ends at position i; and the texts' lengths."""
+    for first, stop in portions(to_bytes(texts)[1], _BYTES_PER_STEP, len(texts)):
+        words = word_hashes(pc.ascii_lower(texts[first:stop]))
+        counts = np.diff(words.offsets)
+        offsets = offsets_of(counts + 2)
+        tokens, keys = np.full(offsets[-1], _END), []
+        tokens[ranges(offsets[:-1] + 1, counts)] = words.values
+        for level in range(order):
+            hashes = chain(np.roll(keys[level - 1], 1), tokens) if level else tokens
+            keys.append(hashes >> np.uint64(64 - _KEY_BITS))
+            keys[level][offsets[:-1]] = START
+        yield keys, counts + 2
+
+
+class Shards(NamedTuple):
+    """The n-grams of each length have `per_level` shards, each of which owns a range of keys.
+
+    The shards of single words, level 0, come first. A wave has the same range at every level.
+    """
+
+    order: int
+    per_level: int
+
+    def _bounds(self) -> np.ndarray:
+        width = (1 << _KEY_BITS) // self.per_level + 1
+        return np.arange(self.per_level + 1, dtype=np.uint64) * np.uint64(width)
+
+    def _first_and_stop(self, wave: int, waves: int) -> list[int]:
+        return [-(-self.per_level * number // waves) for number in (wave, wave + 1)]
+
+    def wave(self, waves: int) -> Column:
+        """The wave of the `shard`."""
+        return F.floor(F.col("shard") % self.per_level * waves / self.per_level)
+
+    def in_wave(self, wave: int, waves: int) -> Column:
+        """Whether the `shard` is of this wave, in a form that lets a scan skip the others."""
+        first, stop = self._first_and_stop(wave, waves)
+        levels = range(0, self.order * self.per_level, self.per_level)
+        within = (F.col("shard").between(at + first, at + stop - 1) for at in levels)
+        return reduce(operator.or_, within)
+
+    def has_contexts(self) -> Column:
+        """Whether the n-grams of the `shard` are the contexts of longer ones."""
+        return F.col("shard") < (self.order - 1) * self.per_level
+
+    def keys_of_wave(self, texts: pa.Array, wave: int, waves: int) -> list[np.ndarray]:
+        """Per level, the sorted keys that this wave owns, as often as the texts have them."""
+        low, high = self._bounds()[self._first_and_stop(wave, waves)]
+        steps = (
+            [keys.compress((keys >= low) & (keys < high)) for keys in levels]
+            for levels, _ in _key_steps(texts, self.order)
+        )
+        return [np.sort(np.concatenate(keys)) for keys in zip(*steps)]
+
+    def address(self, block: int, sorted_keys: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """The shard and block of each parcel, and its offset in the levels' keys, end to end."""
+        sizes = np.diff([np.searchsorted(keys, self._bounds()) for keys in sorted_keys]).ravel()
+        shards = np.flatnonzero(sizes)
+        return shards, np.full(len(shards), block), offsets_of(sizes[shards])
 
 
 class Grams(NamedTuple):
-    """The different n-grams of some texts, and at [n - 1, i] which of them ends at position i."""
+    """Per level, the different n-grams of some texts, and which of them ends at each position."""
 
-    keys: np.ndarray
-    places: np.ndarray
+    keys: Sequence[np.ndarray]
+    places: Sequence[np.ndarray]
     offsets: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, order: int) -> Grams:
-        keys, offsets = ngram_keys(texts, order)
-        distinct, places = distinct_hashes(keys.ravel())
-        return cls(distinct, places.reshape(order, -1), offsets)
+        steps, lengths = zip(*_key_steps(texts, order))
+        levels = (distinct_hashes(np.concatenate(keys)) for keys in zip(*steps))
+        return cls(*zip(*levels), offsets_of(np.concatenate(lengths)))
+
+    def counts(self, replies: pa.Table) -> list[np.ndarray]:
+        """Per level, the count at each position, from the shards' replies."""
+        counts, _ = COUNTS.unpack(replies.select(["shard", "counts"]).sort_by("shard")["counts"])
+        firsts = offsets_of([*map(len, self.keys)])
+        return [counts[first:].take(places) for first, places in zip(firsts, self.places)]
 
     def predicted(self) -> np.ndarray:
         """All positions but those of the start marks."""
@@ -60,23 +126,24 @@ class Grams(NamedTuple):
 
 
 class Entries(NamedTuple):
-    """Sorted n-gram keys, their counts, and the log10 of their backoff weights as contexts."""
+    """Sorted n-gram keys and their counts."""
 
     keys: np.ndarray
     counts: np.ndarray
-    backoffs: np.ndarray
 
-    def pack(self) -> bytes:
-        """Compress them: keys by their gaps, and each column with its like bytes together."""
-        columns = np.diff(self.keys, prepend=np.uint64(0)), self.counts, self.backoffs
-        planes = (column.view(np.uint8).reshape(-1, 8).T.tobytes() for column in columns)
-        return zstandard.compress(b"".join(planes), 1)
+    def pack(self) -> list[bytes]:
+        """The lower halves of the keys' gaps, which are random, and all the rest compressed."""
+        gaps = np.diff(self.keys.view(np.int64), prepend=0)
+        rest = COUNTS.pack(np.append(gaps >> 32, self.counts), np.array([0, 2 * len(gaps)]))
+        compressed = (zstandard.compress(field[0].as_py(), 1) for field in rest.flatten())
+        return [gaps.astype("<u4").tobytes(), *compressed]
 
     @classmethod
-    def unpack(cls, packed: bytes) -> Entries:
-        planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(3, 8, -1)
-        columns = np.zeros((3, planes.shape[2], 8), np.uint8)
-        for column, byte in np.argwhere(planes.max(axis=2, initial=0)):
-            columns[column, :, byte] = planes[column, byte]
-        gaps, counts, backoffs = columns.reshape(3, -1)
-        return cls(np.cumsum(gaps.view("<u8")), counts.view("<i8"), backoffs.view("<f8"))
+    def unpack(cls, packed: list[bytes]) -> Entries:
+        lower, *compressed = packed
+        fields = [[zstandard.decompress(field)] for field in compressed]
+        rest, _ = COUNTS.unpack(pa.StructArray.from_arrays(fields, ["narrow", "wide"]))
+        gaps, counts = rest.reshape(2, -1)
+        gaps <<= 32
+        gaps |= np.frombuffer(lower, "<u4")
+        return cls(np.cumsum(gaps, out=gaps).view(np.uint64), counts)

@@ -60,6 +60,11 @@ def _table_maker(spark: SparkSession, schema: Schema) -> Callable[[Columns], pa.
     return lambda columns: pa.Table.from_arrays([*columns] or [[]] * len(fields), schema=fields)
 
 
+def stacked(*kinds: dict[str, Sequence]) -> Columns:
+    """Rows of several kinds as one result, with nulls in the columns that a kind lacks."""
+    return pa.concat_tables(map(pa.table, kinds), promote_options="default").columns
+
+
 def map_partitions(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],

@@ -11,6 +11,7 @@ from urllib.parse import unquote, urlparse
 import duckdb
 import pytest
 
+from limitwatch.llm import tasks
 from limitwatch.llm.katz_model import KatzModel, score_documents
 from limitwatch.llm.lm_scoring import BASE_SCORES_SQL, run_lm_scoring, train_katz_model
 from limitwatch.runtime import Scratch
@@ -117,6 +118,24 @@ def test_sums_for_backoff_take_less_disk_than_the_hashes_of_their_contexts(
     assert 0 < sum(sizes) < 8 * len(contexts)
 
 
+def test_scoring_in_waves_reads_the_longest_ngrams_once(spark, tmp_path, monkeypatch):
+    rows = documents(spark, TRAINING)
+    full = train_katz_model(rows, str(tmp_path), min_count=1)
+    join, read = tasks.map_cogroups, Counter()
+
+    def counting(left, *others):
+        if "entries" in left.columns:
+            read.update(row.shard for row in left.select("shard").collect())
+        return join(left, *others)
+
+    monkeypatch.setattr(tasks, "map_cogroups", counting)
+    found = score_documents(rows, full, wave_bytes=8000).collect()
+    plain = PlainKatz([text for _, text in TRAINING], min_count=1)
+    expected = sorted(plain.score(text) for _, text in TRAINING)
+    assert sorted(row.score for row in found) == pytest.approx(expected, rel=1e-9)
+    assert set(read.values()) == {1, 2}
+
+
 def test_a_model_may_keep_the_trigrams_seen_once(spark, tmp_path):
     full = train_katz_model(documents(spark, TRAINING), str(tmp_path), min_count=1)
     plain = PlainKatz([text for _, text in TRAINING], min_count=1)
