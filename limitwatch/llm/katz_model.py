lm_scoring: score training texts with the counts they already have

Symptom: Training and scoring shuffled 12.24 times the input: 6,236 MB written and read for 0.51 GB of documents.
Evidence: Scoring sent 1,564 MB of n-grams to the model and moved 660 MB to bring the answers to the texts, although training had already brought the same counts to six texts in seven.
Fix: Training can score its own texts in the pass that sums their contexts (scores_folder), so only held-out texts go to score_documents. Lookup waves follow the model's size too, which keeps tasks as small as before. The whole model is still stored, nothing is broadcast, and scores are the same.
Effect: at 0.6 GB of input CPU 1435 -> 937 s, shuffle 7.01 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 11.69 -> 7.77 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8016 -> 4508 s, shuffle 76.01 -> 51.92 GB, spill 0.00 -> 0.00 GB, read 119.60 -> 78.05 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 275 -> 277 MB; with hot keys, at 0.6 GB of input CPU 556 -> 472 s, shuffle 1.86 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 1.91 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
@@ -45,12 +45,12 @@ MIN_WAVE_BYTES = 128 << 20
 LEAST_FREED = 0.01
 TEXT_BYTES_PER_SHARD = 6 << 20
 SHARD = "shard long, entries array<binary>, backoffs binary"
+SCORE = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _BLOCK_BYTES_FOR_ALL_ORDERS = 8 << 20
 _DRAFT = (
     f"{ADDRESS}, keys {NUMBERS}, doc_ids array<long>, n_tokens binary, n_known binary, "
     "base_scores binary, logs binary, slots binary, places binary"
 )
-_SCORE = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 def store_texts(documents: DataFrame, order: int, scratch: Scratch) -> Blocks:
@@ -59,9 +59,9 @@ def store_texts(documents: DataFrame, order: int, scratch: Scratch) -> Blocks:
     return Blocks.store(texts, scratch, _BLOCK_BYTES_FOR_ALL_ORDERS // order, in_parts=True)
 
 
-def n_waves(blocks: Blocks, wave_bytes: int) -> int:
-    """The waves of a step over the n-grams of these blocks."""
-    return min(max(1, math.ceil(blocks.n_bytes / wave_bytes)), MAX_WAVES)
+def n_waves(n_bytes: int, wave_bytes: int) -> int:
+    """The waves of a step over the n-grams of this much text."""
+    return min(max(1, math.ceil(n_bytes / wave_bytes)), MAX_WAVES)
 
 
 def in_wave(wave: int, waves: int) -> Column:
@@ -105,6 +105,11 @@ class KatzModel:
     def shards(self) -> Shards:
         return Shards(self.order, self.shards_per_level)
 
+    @property
+    def text_bytes(self) -> int:
+        """The amount of text that the shards were laid out for."""
+        return TEXT_BYTES_PER_SHARD * self.shards_per_level
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> KatzModel:
         """Open a model whose training has finished."""
@@ -167,7 +172,7 @@ def _counts(blocks: Blocks, model: KatzModel, table: DataFrame, waves: int) -> I
     Each wave takes its own range of the model, which is thus read once. Texts that far outgrow the
     model are taken in turns instead, which lightens the load on each of its shards.
     """
-    turns = min(waves, max(1, blocks.n_bytes // (TEXT_BYTES_PER_SHARD * model.shards_per_level)))
+    turns = min(waves, max(1, blocks.n_bytes // model.text_bytes))
     waves = math.ceil(waves / turns)
     schema = f"{ADDRESS}, counts {NUMBERS}, asked long, missed long"
     for turn, wave in product(range(turns), range(waves)):
@@ -177,15 +182,10 @@ def _counts(blocks: Blocks, model: KatzModel, table: DataFrame, waves: int) -> I
         yield tasks.map_cogroups(shards, requests, "shard", _look_up_counts, schema)
 
 
-def _draft(model: KatzModel, per_token: bool, block: Block, replies: pa.Table) -> tasks.Columns:
-    """The block's requests for backoff weights. A last row has its scores without them.
-
-    There, `logs` has a term per token or per text. The weights that arrive at `places` are to be
-    added to the terms at `slots`.
-    """
-    grams = Grams.of(block.rows["text"], model.order)
-    counts = grams.counts(replies)
-    positions, offsets = grams.predicted(), offsets_of(np.diff(grams.offsets) - 1)
+def _unweighted_logs(
+    model: KatzModel, counts: list[np.ndarray], positions: np.ndarray
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Each token's score without backoff weights, and per level the tokens that need a weight."""
     probabilities, left = np.empty(len(positions)), np.arange(len(positions))
     backing = [left[:0]] * model.order
     for level in range(model.order - 1, 0, -1):
@@ -196,8 +196,44 @@ def _draft(model: KatzModel, per_token: bool, block: Block, replies: pa.Table) -
         left = left[unseen]
         # An unknown context leaves everything to the shorter one, and so has no weight.
         backing[level - 1] = left[total[unseen] > 0]
-    word_counts = counts[0][positions]
-    probabilities[left] = model.word_probability(word_counts[left])
+    probabilities[left] = model.word_probability(counts[0][positions[left]])
+    return np.log10(probabilities), backing
+
+
+def _word_totals(
+    model: KatzModel, word_counts: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of known tokens, and its base score."""
+    base = np.log10((word_counts + 1) / (model.train_tokens + model.vocabulary_size + 1))
+    return sums(word_counts > 0, offsets), np.add.reduceat(base, offsets[:-1])
+
+
+def learned_scores(
+    model: KatzModel, block: Block, grams: Grams, counts: list[np.ndarray]
+) -> dict[str, Sequence]:
+    """The `SCORE` columns of texts that never back off, as the model holds all their n-grams."""
+    positions, offsets = grams.predicted(), offsets_of(np.diff(grams.offsets) - 1)
+    logs, _ = _unweighted_logs(model, counts, positions)
+    n_known, base_scores = _word_totals(model, counts[0][positions], offsets)
+    return {
+        "doc_id": block.rows["doc_id"],
+        "n_tokens": np.diff(offsets),
+        "n_known": n_known,
+        "base_score": base_scores,
+        "score": np.add.reduceat(logs, offsets[:-1]),
+    }
+
+
+def _draft(model: KatzModel, per_token: bool, block: Block, replies: pa.Table) -> tasks.Columns:
+    """The block's requests for backoff weights. A last row has its scores without them.
+
+    There, `logs` has a term per token or per text. The weights that arrive at `places` are to be
+    added to the terms at `slots`.
+    """
+    grams = Grams.of(block.rows["text"], model.order)
+    counts = grams.counts(replies)
+    positions, offsets = grams.predicted(), offsets_of(np.diff(grams.offsets) - 1)
+    logs, backing = _unweighted_logs(model, counts, positions)
 
     contexts, places = [], []
     for keys, place_at, tokens in zip(grams.keys, grams.places, backing):
@@ -206,8 +242,8 @@ def _draft(model: KatzModel, per_token: bool, block: Block, replies: pa.Table) -
         contexts.append(keys[wanted])
     shards, blocks, bounds = model.shards.address(block.number, contexts)
 
-    base = np.log10((word_counts + 1) / (model.train_tokens + model.vocabulary_size + 1))
-    logs, slots = np.log10(probabilities), np.concatenate(backing)
+    n_known, base_scores = _word_totals(model, counts[0][positions], offsets)
+    slots = np.concatenate(backing)
     if not per_token:
         logs = np.add.reduceat(logs, offsets[:-1])
         slots = np.searchsorted(offsets, slots, "right") - 1
@@ -217,8 +253,8 @@ def _draft(model: KatzModel, per_token: bool, block: Block, replies: pa.Table) -
             "block": [block.number],
             "doc_ids": to_lists(block.rows["doc_id"].combine_chunks(), [0, len(block.rows)]),
             "n_tokens": [np.diff(offsets).tobytes()],
-            "n_known": [sums(word_counts > 0, offsets).tobytes()],
-            "base_scores": [np.add.reduceat(base, offsets[:-1]).tobytes()],
+            "n_known": [n_known.tobytes()],
+            "base_scores": [base_scores.tobytes()],
             "logs": [logs.tobytes()],
             "slots": [slots.astype(np.int32).tobytes()],
             "places": [np.concatenate(places).astype(np.int32).tobytes()],
@@ -251,7 +287,7 @@ def _finished(drafts: DataFrame, contexts: DataFrame, per_token: bool) -> DataFr
     requests = drafts.where("shard IS NOT NULL").select("shard", "block", "keys")
     answer = f"{ADDRESS}, backoffs binary"
     replies = tasks.map_cogroups(contexts, requests, "shard", _look_up_backoffs, answer)
-    schema = f"{_SCORE}, token_scores array<double>" if per_token else _SCORE
+    schema = f"{SCORE}, token_scores array<double>" if per_token else SCORE
     own = drafts.where("shard IS NULL").drop("shard", "keys")
     return tasks.map_cogroups(own, replies, "block", partial(_finish, per_token), schema)
 
@@ -273,12 +309,15 @@ def score_documents(
     result = output_folder(spark, None, "scores")
     with workspace(spark, "scoring") as scratch, model.table_name(spark) as name:
         blocks, table = store_texts(documents, model.order, scratch), spark.table(name)
-        waves, draft = n_waves(blocks, wave_bytes), partial(_draft, model, per_token)
-        counts = [*map(scratch.table, _counts(blocks, model, table, waves))]
+        waves, draft = n_waves(blocks.n_bytes, wave_bytes), partial(_draft, model, per_token)
+        # A task holds its range of the model, so even few texts ask a large model in waves.
+        larger = max(blocks.n_bytes, model.text_bytes)
+        lookups = n_waves(larger, wave_bytes)
+        counts = [*map(scratch.table, _counts(blocks, model, table, lookups))]
         replies = reduce(DataFrame.union, counts).withColumn("part", part_of("block"))
         # The fewer n-grams the model lacks, the more waves can fetch their weights together.
         share = replies.agg(F.sum("missed") / F.sum("asked")).first()[0] or 0
-        fetches = max(1, math.ceil(share * waves))
+        fetches = min(max(1, math.ceil(share * lookups * blocks.n_bytes / larger)), waves)
         for fetch in range(fetches):
             drafts = []
             for wave in range(fetch, waves, fetches):

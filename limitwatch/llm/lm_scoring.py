@@ -7,6 +7,8 @@
 3. The shards total these sums, and their ratio is the backoff weight that makes each context's
    probabilities add up to exactly 1.
 
+Step 2 can also score the texts, which saves sending their n-grams to the shards a second time.
+
 Hashes do not compress, so after step 1 a context goes by its place among those of its shard.
 """
 
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -21,17 +24,20 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from limitwatch.llm import parcels, tasks
 from limitwatch.llm.arrays import distinct_hashes, equal_runs, from_bytes, offsets_of
 from limitwatch.llm.blocks import Block, Blocks, part_of, workspace
 from limitwatch.llm.katz_model import (
     MIN_WAVE_BYTES,
+    SCORE,
     SHARD,
     TEXT_BYTES_PER_SHARD,
     KatzModel,
     freed_by_count,
     in_wave,
+    learned_scores,
     n_waves,
     release_wave,
     score_documents,
@@ -57,6 +63,8 @@ _COUNTED = (
 )
 # The shards' own rows are stored beside the parts of the replies.
 _CONTEXTS_PART, _LONGEST_PART = -1, -2
+# The texts' scores are stored beside the waves of the sums.
+_SCORES_WAVE = -1
 
 # All columns of `run_lm_scoring` but the model's own score, for a DuckDB that is given `crc32`.
 BASE_SCORES_SQL = r"""
@@ -160,10 +168,10 @@ def _discounted_model(counted: DataFrame, folder: str, shards: Shards) -> KatzMo
     )
 
 
-def _context_sums(model: KatzModel, block: Block, replies: pa.Table) -> tasks.Columns:
+def _context_sums(
+    model: KatzModel, block: Block, grams: Grams, counts: list[np.ndarray], replies: pa.Table
+) -> dict[str, Sequence]:
     """Per context, this block's part of the count `kept` and of the lower probability `taken`."""
-    grams = Grams.of(block.rows["text"], model.order)
-    counts = grams.counts(replies)
     places, _ = _PLACES.unpack(replies.select(["shard", "contexts"]).sort_by("shard")["contexts"])
     lower, keys, sums = model.word_probability(counts[0][1:]), [], []
     for level in range(1, model.order):
@@ -178,9 +186,23 @@ def _context_sums(model: KatzModel, block: Block, replies: pa.Table) -> tasks.Co
         sums.append((places[used], kept[used], taken[used]))
         places = places[len(grams.keys[level - 1]) :]
         lower = discounted / np.maximum(counts[level - 1][:-1], 1)
-    *address, offsets = model.shards.address(block.number, keys)
-    contexts, *totals = map(np.concatenate, zip(*sums))
-    return *address, _PLACES.pack(contexts, offsets), *(from_bytes(t, offsets) for t in totals)
+    shards, blocks, offsets = model.shards.address(block.number, keys)
+    contexts, kept, taken = map(np.concatenate, zip(*sums))
+    return {
+        "shard": shards,
+        "block": blocks,
+        "contexts": _PLACES.pack(contexts, offsets),
+        "kept": from_bytes(kept, offsets),
+        "taken": from_bytes(taken, offsets),
+    }
+
+
+def _sum_block(model: KatzModel, scored: bool, block: Block, replies: pa.Table) -> tasks.Columns:
+    """The block's sums for the shards and, if `scored`, a row with the scores of each text."""
+    grams = Grams.of(block.rows["text"], model.order)
+    counts = grams.counts(replies)
+    scores = [learned_scores(model, block, grams, counts)] if scored else []
+    return tasks.stacked(_context_sums(model, block, grams, counts, replies), *scores)
 
 
 def _with_backoffs(shard: pa.Table, sums: pa.Table) -> tasks.Columns:
@@ -197,24 +219,35 @@ def _with_backoffs(shard: pa.Table, sums: pa.Table) -> tasks.Columns:
 
 
 def _summed(
-    blocks: Blocks, counted: DataFrame, model: KatzModel, wave: int, waves: int
+    blocks: Blocks, counted: DataFrame, model: KatzModel, wave: int, waves: int, scored: bool
 ) -> DataFrame:
     """The sums of one wave of the blocks, with the `wave` of the shard that they are for."""
     replies = counted.where(in_wave(wave, waves)).select("shard", "block", "counts", "contexts")
     schema = f"{ADDRESS}, contexts {NUMBERS}, kept binary, taken binary"
+    if scored:
+        schema = f"{schema}, {SCORE}"
     some = blocks.where(in_wave(wave, waves))
-    sums = some.map_with(replies, partial(_context_sums, model), schema)
-    return sums.withColumn("wave", model.shards.wave(waves))
+    sums = some.map_with(replies, partial(_sum_block, model, scored), schema)
+    return sums.withColumn("wave", F.coalesce(model.shards.wave(waves), F.lit(_SCORES_WAVE)))
 
 
 def _store_contexts(
-    blocks: Blocks, counts: list[DataFrame], model: KatzModel, waves: int, scratch: Scratch
+    blocks: Blocks,
+    counts: list[DataFrame],
+    model: KatzModel,
+    waves: int,
+    scratch: Scratch,
+    scores_folder: str | None,
 ) -> None:
     """Add all but the longest n-grams to the model's table, with their backoff weights."""
     counted, sums = reduce(DataFrame.union, counts), []
     for wave in range(waves):
-        sums.append(scratch.table(_summed(blocks, counted, model, wave, waves), split_by="wave"))
+        summed = _summed(blocks, counted, model, wave, waves, scored=bool(scores_folder))
+        sums.append(scratch.table(summed, split_by="wave"))
         release_wave(scratch, wave, waves, blocks.table, *counts)
+    if scores_folder:
+        scores = reduce(DataFrame.union, sums).where(F.col("wave") == _SCORES_WAVE)
+        scores.select(T.StructType.fromDDL(SCORE).names).write.parquet(scores_folder)
     contexts = counted.where(F.col("part") == _CONTEXTS_PART).select("shard", "entries")
     with model.table_name(counted.sparkSession) as table:
         for wave in range(waves):
@@ -243,6 +276,7 @@ def train_katz_model(
     order: int = ORDER,
     min_count: int = 2,
     wave_bytes: int = MIN_WAVE_BYTES,
+    scores_folder: str | None = None,
 ) -> KatzModel:
     """Learn from every whole `text`, and store the model in `folder`, which must be new.
 
@@ -250,16 +284,21 @@ def train_katz_model(
     is counted, but then gives its whole count to the backoff, as Katz recommends for singletons.
     A null text is empty, repeated rows count as often as they occur, and a model of no rows finds
     every token unknown, with probability 1.
+
+    A new `scores_folder` gets, as Parquet, what `score_documents` returns for these same documents.
+    Where the model keeps all their n-grams, the counts of the training are used for that.
     """
     spark = documents.sparkSession
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
     if Location(spark, folder).names():
         raise FileExistsError(f"{folder} is not empty")
+    # A model of single words has no step that tells the blocks their counts.
+    reuse_counts = order > 1 and min_count <= 1
     with workspace(spark, "ngrams") as scratch:
         blocks = store_texts(documents, order, scratch)
         shards = Shards(order, blocks.shards(TEXT_BYTES_PER_SHARD))
-        waves = n_waves(blocks, wave_bytes)
+        waves = n_waves(blocks.n_bytes, wave_bytes)
         # Each wave of counting reads all texts, and has the room that the sums take later.
         passes = math.ceil(waves / 2)
         counts = [
@@ -269,8 +308,12 @@ def train_katz_model(
         model = _discounted_model(reduce(DataFrame.union, counts), folder, shards)
         _store_longest(counts, model, scratch)
         if order > 1:
-            _store_contexts(blocks, counts, model, waves, scratch)
+            _store_contexts(
+                blocks, counts, model, waves, scratch, scores_folder if reuse_counts else None
+            )
     model.save(spark)
+    if scores_folder and not reuse_counts:
+        score_documents(documents, model, wave_bytes=wave_bytes).write.parquet(scores_folder)
     return model
 
 
@@ -285,8 +328,12 @@ def run_lm_scoring(
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = is_held_out(_FOLDS, _HELD_OUT_FOLD)
     folder = f"{output_folder(spark, out_dir, 'language_model')}/katz-{uuid.uuid4().hex[:8]}"
-    model = train_katz_model(documents.where(~held_out), folder, order, min_count=1)
-    return score_documents(documents, model).select(
+    learned = output_folder(spark, None, "scores")
+    model = train_katz_model(
+        documents.where(~held_out), folder, order, min_count=1, scores_folder=learned
+    )
+    scores = spark.read.parquet(learned).union(score_documents(documents.where(held_out), model))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

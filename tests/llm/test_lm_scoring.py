@@ -11,11 +11,12 @@ from urllib.parse import unquote, urlparse
 import duckdb
 import pytest
 
-from limitwatch.llm import tasks
+from limitwatch.llm import katz_model, tasks
 from limitwatch.llm.katz_model import KatzModel, score_documents
 from limitwatch.llm.lm_scoring import BASE_SCORES_SQL, run_lm_scoring, train_katz_model
 from limitwatch.runtime import Scratch
 from tests.llm.support import ODD_ROWS, documents, split
+from tests.support import assert_same_rows
 
 START, END = ("start",), ("end",)
 VOCABULARY = [f"w{rank}" for rank in range(1, 400)]
@@ -154,6 +155,55 @@ def test_a_corpus_is_scored_with_the_trigrams_seen_once(spark, tmp_path):
     assert found == pytest.approx({doc_id: plain.score(text) for doc_id, text in corpus}, rel=1e-9)
 
 
+def test_only_held_out_texts_ask_the_stored_model(spark, tmp_path, monkeypatch):
+    corpus = [*TRAINING, *((doc_id, None) for doc_id in range(20))]
+    stored = documents(spark, corpus).select("doc_id", "text")
+    stored.write.parquet(str(tmp_path / "documents.parquet"))
+    look_up, asking = katz_model._counts, []
+
+    def counting(blocks, *others):
+        asking.append(blocks.n_rows)
+        return look_up(blocks, *others)
+
+    monkeypatch.setattr(katz_model, "_counts", counting)
+    found = run_lm_scoring(spark, str(tmp_path), str(tmp_path / "out"))
+    assert 0 < sum(asking) == found.where("held_out").count()
+    (folder,) = (tmp_path / "out").iterdir()
+    expected = score_documents(stored, KatzModel.load(spark, str(folder)))
+    assert_same_rows(found.select(expected.columns), expected)
+
+
+@pytest.mark.parametrize(("order", "min_count"), [(1, 1), (2, 1), (4, 1), (4, 2)])
+def test_scores_from_training_equal_those_of_the_stored_model(spark, tmp_path, order, min_count):
+    rows, scores = documents(spark, TRAINING), str(tmp_path / "scores")
+    trained = train_katz_model(
+        rows, str(tmp_path / "model"), order, min_count, wave_bytes=15_000, scores_folder=scores
+    )
+    assert_same_rows(spark.read.parquet(scores), score_documents(rows, trained))
+
+
+@pytest.mark.parametrize("held_out", [[], [False], [True]])
+def test_a_corpus_may_lack_texts_to_learn_or_to_hold_out(spark, tmp_path, held_out):
+    ids = {zlib.crc32(str(doc_id).encode()) % 7 == 2: doc_id for doc_id in range(50)}
+    stored = documents(spark, [(ids[side], "a b") for side in held_out]).select("doc_id", "text")
+    stored.write.parquet(str(tmp_path / "documents.parquet"))
+    found = run_lm_scoring(spark, str(tmp_path)).select("held_out", "n_tokens", "n_known")
+    assert_same_rows(found, [(side, 3, 0 if side else 3) for side in held_out])
+
+
+def test_few_texts_ask_a_large_model_one_range_at_a_time(spark, model, monkeypatch):
+    join, read = tasks.map_cogroups, []
+
+    def counting(left, *others):
+        if left.columns == ["shard", "entries"]:
+            read.append(left.count())
+        return join(left, *others)
+
+    monkeypatch.setattr(tasks, "map_cogroups", counting)
+    score_documents(documents(spark, TRAINING[:5]), model, wave_bytes=model.text_bytes // 2)
+    assert len(read) == 2 and max(read) < sum(read) <= model.order * model.shards_per_level
+
+
 def test_the_probabilities_after_any_context_add_up_to_one(spark, model):
     known = {word.encode().lower().decode() for _, text in TRAINING for word in split(text)}
     contexts = ["", "w1", "w1 w1", "w2 w7", "w300 w1", "unheard of", "always the", "the same"]
