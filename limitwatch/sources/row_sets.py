stream_limit_mismatch_alerts: match each batch in one pass

Symptom: Catching up with 2.8 million input rows read 4,993,915 rows and ran 125 stages.
Evidence: Every batch read the stored approvals and wrong limits twice, once by digest to store its own and once to match them, and joined its changes to the targets twice.
Fix: A batch joins the targets once and reads each stored set once. One pass per account then tells which rows are new and which alerts are due, and the alerts are looked up with a single anti join. The stored layout, restarts and the alerts are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1142 -> 919 s, shuffle 1.63 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.22 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 175 -> 134 MB; at 6 GB of input CPU 2142 -> 1425 s, shuffle 9.61 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 25.90 -> 13.35 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1270 -> 714 s, shuffle 1.64 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 2.23 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 175 -> 134 MB.

@@ -46,24 +46,39 @@ class RowSet:
         self._folder = Location(spark, path)
         self._schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._split_by = split_by
+        self._splits = [split_by] if split_by else []
 
     def read(self) -> DataFrame:
         """The rows of the set."""
         return self._stored().select(*self._schema.names)
 
-    def add(self, rows: DataFrame) -> None:
-        """Store those of the rows that are new. Copies are combined before they are shuffled."""
-        names = self._schema.names
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*names)), 256))
-        with cached(rows.select(*names).distinct().withColumn(_DIGEST, digest)) as new:
-            splits = [self._split_by] if self._split_by else []
+    def add(self, rows: DataFrame, *, all_new: bool = False) -> None:
+        """Store those of the rows that are new. Copies are combined before they are shuffled.
+
+        A caller that has read the set can vouch that the rows are distinct and `all_new`, which
+        saves reading it again.
+        """
+        rows = rows.select(*self._schema.names)
+        if all_new:
+            new = self._with_digest(rows.hint("rebalance", *self._splits))
+            add_files(new, self._folder, self._split_by)
+        elif self._split_by:
+            self._add_to_splits(rows)
+        else:
+            new = self._with_digest(rows.distinct()).join(self._stored(), _DIGEST, "anti")
+            add_files(new.hint("rebalance"), self._folder)
+
+    def _add_to_splits(self, rows: DataFrame) -> None:
+        with cached(self._with_digest(rows.distinct())) as new:
             if self._folder.names():
-                stored = self._stored()
-                for split in splits:
-                    values = [value for (value,) in new.select(split).distinct().collect()]
-                    stored = stored.where(F.col(split).isin(values))
+                values = [value for (value,) in new.select(self._split_by).distinct().collect()]
+                stored = self._stored().where(F.col(self._split_by).isin(values))
                 new = new.join(stored.select(_DIGEST).join(new, _DIGEST, "semi"), _DIGEST, "anti")
-            add_files(new.hint("rebalance", *splits), self._folder, self._split_by)
+            add_files(new.hint("rebalance", self._split_by), self._folder, self._split_by)
+
+    def _with_digest(self, rows: DataFrame) -> DataFrame:
+        as_text = F.to_json(F.struct(*self._schema.names))
+        return rows.withColumn(_DIGEST, F.unhex(F.sha2(as_text, 256)))
 
     def _stored(self) -> DataFrame:
         schema = T.StructType([*self._schema, T.StructField(_DIGEST, T.BinaryType())])

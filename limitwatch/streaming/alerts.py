@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,6 +43,36 @@ def _limit_alerts(spark: SparkSession, folder: str) -> RowSet:
     return RowSet(spark, table_in(folder), _LIMIT_ALERT)
 
 
+def _evidence(targets: DataFrame, events: DataFrame, stored: DataFrame) -> DataFrame:
+    """The approvals and wrong limits to act on, given distinct events and what is `stored`.
+
+    A row `is_new` if it is not stored yet. A wrong limit `is_due` for an alert if its account is
+    approved, and either the limit or the approval is among the events.
+    """
+    approvals = events.where("is_approval").select(ACCOUNT)
+    errors = (
+        targets.join(events, ACCOUNT)
+        .select(ACCOUNT, "should_up_to", "set_limit")
+        .withColumn("mismatch", F.col("should_up_to") - F.col("set_limit"))
+        .where(F.col("mismatch") != 0)
+    )
+    both = stack(
+        stack(approvals, errors).withColumn("in_batch", F.lit(True)),
+        stored.join(accounts_of(events), ACCOUNT).withColumn("in_batch", F.lit(False)),
+    )
+    copies, account = Window.partitionBy(*errors.columns), Window.partitionBy(ACCOUNT)
+    is_approval, in_batch = F.col("mismatch").isNull(), F.col("in_batch")
+    approved = F.bool_or(is_approval).over(account)
+    approved_in_batch = F.bool_or(is_approval & in_batch).over(account)
+    return (
+        both.repartition(ACCOUNT)
+        .withColumn("is_approval", is_approval)
+        .withColumn("is_new", F.bool_and(in_batch).over(copies))
+        .withColumn("is_due", ~is_approval & (approved_in_batch | (approved & in_batch)))
+        .where("is_new OR is_due")
+    )
+
+
 def start_limit_alerts(
     targets: DataFrame,
     decisions: DataFrame,
@@ -54,31 +84,25 @@ def start_limit_alerts(
 
     `targets` comes from `distinct_targets`, best `held_for_joins`. The change may come before or
     after the approval, by any distance. The approved accounts and the wrong limits are each kept
-    in a set, and each batch is matched with both. The alerts are a set too, so none can come twice.
-    A later correction withdraws nothing.
+    in a set. A batch reads both once, to match them and to learn which of its rows they lack. The
+    alerts are a set too, so none can come twice. A later correction withdraws nothing.
     """
     spark = targets.sparkSession
     approved = RowSet(spark, f"{folder}/approved", f"{ACCOUNT} bigint")
     wrong_limits = RowSet(spark, f"{folder}/wrong_limits", _LIMIT_ALERT)
 
     def match(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch.distinct()) as events:
-            approvals = events.where("is_approval").select(ACCOUNT)
-            errors = (
-                targets.join(events, ACCOUNT)
-                .select(ACCOUNT, "should_up_to", "set_limit")
-                .withColumn("mismatch", F.col("should_up_to") - F.col("set_limit"))
-                .where(F.col("mismatch") != 0)
-            )
-            additions = {approved: approvals, wrong_limits: errors}
-            side_by_side(spark, lambda rows: rows.add(additions[rows]), additions)
-            approved_before = approved.read().join(events, ACCOUNT, "semi")
-            _limit_alerts(spark, folder).add(
-                stack(
-                    wrong_limits.read().join(approvals, ACCOUNT, "semi"),
-                    errors.join(approved_before, ACCOUNT, "semi"),
-                )
-            )
+        stored = stack(approved.read(), wrong_limits.read())
+        with (
+            cached(batch.distinct()) as events,
+            cached(_evidence(targets, events, stored)) as evidence,
+        ):
+            _limit_alerts(spark, folder).add(evidence.where("is_due"))
+            new = {
+                approved: evidence.where("is_new AND is_approval"),
+                wrong_limits: evidence.where("is_new AND NOT is_approval"),
+            }
+            side_by_side(spark, lambda rows: rows.add(new[rows], all_new=True), new)
 
     events = stack(
         with_account(decisions.where(is_approved()), F.lit(True).alias("is_approval")),

@@ -1,5 +1,6 @@
 """Monitors give the same result however their feeds are cut, stopped and resumed."""
 
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -8,11 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from limitwatch import catalog
+from limitwatch.sources import row_sets
 from limitwatch.sources.feeds import read_feed
 from limitwatch.sources.schemas import LOGS
 from limitwatch.sources.store import StoredTable
 from limitwatch.streaming import alerts, approval_rates, call_feed, overdue_letters, sinks
 from tests.support import (
+    Stopped,
     assert_matches_sql,
     assert_same_rows,
     deliver,
@@ -78,6 +81,55 @@ def test_a_wrong_limit_waits_for_its_approval(spark, tmp_path):
     assert_same_rows(raised, [(1, 1500, 1400, 100)])
 
 
+def test_a_batch_reads_each_set_of_the_limit_alerts_once(spark, tmp_path, monkeypatch):
+    data, out = tmp_path / "data", tmp_path / "out"
+    deliver(data, {"base": [(account, Decimal(1000), Decimal(500)) for account in (1, 2)]})
+    deliver(data, {"decision": [(1, "AP", None)], "change_record": [(1, Decimal(1400))]})
+    alerts.run_stream_limit_mismatch_alerts(spark, data, out)
+    read, reads = row_sets.RowSet._stored, Counter()
+
+    def counting(rows):
+        reads[Path(rows._folder.path).name] += 1
+        return read(rows)
+
+    monkeypatch.setattr(row_sets.RowSet, "_stored", counting)
+    deliver(data, {"decision": [(2, "AP", None)], "change_record": [(2, Decimal(1600))]})
+    raised = alerts.run_stream_limit_mismatch_alerts(spark, data, out)
+    assert_same_rows(raised, [(1, 1500, 1400, 100), (2, 1500, 1600, -100)])
+    # The alerts are read once more, as the result.
+    assert reads == {"approved": 1, "wrong_limits": 1, "table": 2}
+
+
+@pytest.mark.parametrize("unwritten", ["table", "approved", "wrong_limits"])
+def test_limit_alerts_survive_odd_rows_and_a_stop_between_their_sets(
+    spark, tmp_path, monkeypatch, unwritten
+):
+    data, out, job = tmp_path / "data", tmp_path / "out", alerts.run_stream_limit_mismatch_alerts
+    offers = [(account, Decimal(1000), Decimal(500)) for account in (1, 1, 2, 3, None)]
+    logs = {
+        "decision": [(account, "AP", None) for account in (1, 1, 2, 4, None)] + [(3, None, None)],
+        "change_record": [(account, Decimal(1400)) for account in (1, 1, 3, 4, None)] + [(2, None)],
+    }
+    deliver(data, logs | {"base": [*offers, (1, Decimal(1000), Decimal(400)), (4, None, None)]})
+    write = row_sets.add_files
+
+    def write_or_stop(rows, folder, split_by=None):
+        if Path(folder.path).name == unwritten:
+            raise Stopped
+        write(rows, folder, split_by)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(row_sets, "add_files", write_or_stop)
+        job(spark, data, out)
+    assert_same_rows(job(spark, data, out), [(1, 1500, 1400, 100)])
+    changes = [(account, Decimal(1400)) for account in (1, 2)]
+    deliver(data, {"decision": [(1, "AP", None), (3, "AP", None)], "change_record": changes})
+    assert_same_rows(job(spark, data, out), [(account, 1500, 1400, 100) for account in (1, 2, 3)])
+    for name, accounts in {"approved": [1, 2, 3, 4], "wrong_limits": [1, 2, 3]}.items():
+        stored = spark.read.parquet(f"{out}/limit_alerts/{name}")
+        assert sorted(row.acct_num for row in stored.collect()) == accounts
+
+
 def test_a_live_monitor_follows_its_folder_and_leaves_the_session_alone(spark, tmp_path):
     data, folder, day = tmp_path / "data", str(tmp_path / "monitor"), date(2024, 1, 1)
     deliver(data, {"call_record": [(1, day)]})
