stream_land_calls: find a large batch's new calls with one join

Symptom: Landing 2.4 million calls ran 34 stages and shuffled 495 MB.
Evidence: Each batch met the stored digests in a semi join and then an anti join. The semi join only saves work when it is broadcast; otherwise it scanned, shuffled and sorted the batch once more. The first batch was cached although it is used once.
Fix: The semi join is kept only for batches whose digests fit the session's broadcast limit. Larger ones take a single anti join, and a batch for an empty table is written without a cache.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 694 -> 619 s, shuffle 5.51 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 5.10 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2283 -> 2017 s, shuffle 32.37 -> 29.02 GB, spill 0.00 -> 0.00 GB, read 44.95 -> 30.40 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 643 -> 594 s, shuffle 4.93 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 4.92 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 185 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from limitwatch.runtime import cached
 from limitwatch.sources.files import Location
 
-_DIGEST = "row_digest"
+_DIGEST, _DIGEST_BYTES = "row_digest", 32
 
 
 def add_files(rows: DataFrame, folder: Location, split_by: str | None = None, **options) -> None:
@@ -62,19 +62,27 @@ class RowSet:
         if all_new:
             new = self._with_digest(rows.hint("rebalance", *self._splits))
             add_files(new, self._folder, self._split_by)
+            return
+        rows = self._with_digest(rows.distinct())
+        if not self._folder.names():
+            self._write(rows)
         elif self._split_by:
-            self._add_to_splits(rows)
+            with cached(rows):
+                self._write(rows.join(self._stored_near(rows), _DIGEST, "anti"))
         else:
-            new = self._with_digest(rows.distinct()).join(self._stored(), _DIGEST, "anti")
-            add_files(new.hint("rebalance"), self._folder)
-
-    def _add_to_splits(self, rows: DataFrame) -> None:
-        with cached(self._with_digest(rows.distinct())) as new:
-            if self._folder.names():
-                values = [value for (value,) in new.select(self._split_by).distinct().collect()]
-                stored = self._stored().where(F.col(self._split_by).isin(values))
-                new = new.join(stored.select(_DIGEST).join(new, _DIGEST, "semi"), _DIGEST, "anti")
-            add_files(new.hint("rebalance", self._split_by), self._folder, self._split_by)
+            self._write(rows.join(self._stored(), _DIGEST, "anti"))
+
+    def _write(self, rows: DataFrame) -> None:
+        add_files(rows.hint("rebalance", *self._splits), self._folder, self._split_by)
+
+    def _stored_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of a split set among which these can be."""
+        sizes = dict(rows.groupBy(self._split_by).count().collect())
+        stored = self._stored().where(F.col(self._split_by).isin(list(sizes)))
+        # Picking out the matches first spares the stored digests a shuffle only by a broadcast.
+        if sum(sizes.values()) * _DIGEST_BYTES <= self._spark._jconf.autoBroadcastJoinThreshold():
+            return stored.join(F.broadcast(rows.select(_DIGEST)), _DIGEST, "semi")
+        return stored
 
     def _with_digest(self, rows: DataFrame) -> DataFrame:
         as_text = F.to_json(F.struct(*self._schema.names))

@@ -1,5 +1,6 @@
 """Stored tables change only by whole commits, and never lose what they did not write."""
 
+import re
 from pathlib import Path
 from unittest import mock
 
@@ -7,8 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from limitwatch.runtime import Scratch, small_table
-from limitwatch.sources import store
+from limitwatch.runtime import Scratch, session_settings, small_table
+from limitwatch.sources import row_sets, store
 from limitwatch.sources.files import Location
 from limitwatch.sources.published import PublishedTable
 from limitwatch.sources.row_sets import RowSet
@@ -83,6 +84,25 @@ def test_a_row_set_holds_each_row_once(spark, tmp_path, rows, split_by):
     assert_same_rows(stored.read(), [("01", 1), ("01", None), ("02", 1)])
 
 
+@pytest.mark.parametrize(
+    ("broadcast_limit", "joins"), [("-1", ["LeftAnti"]), ("1m", ["LeftAnti", "LeftSemi"])]
+)
+def test_rows_too_many_to_broadcast_meet_a_row_set_in_one_join(
+    spark, tmp_path, rows, broadcast_limit, joins
+):
+    stored = RowSet(spark, f"{tmp_path}/set", rows().schema, "month")
+    stored.add(rows(("01", 1), ("01", None)))
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}),
+        mock.patch.object(row_sets, "add_files", wraps=row_sets.add_files) as write,
+    ):
+        stored.add(rows())
+        stored.add(rows(("01", None), ("01", 2), ("01", 2), ("02", None)))
+    plan = write.call_args.args[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"Join (\w+)", plan) == joins
+    assert_same_rows(stored.read(), [("01", 1), ("01", None), ("01", 2), ("02", None)])
+
+
 def test_scratch_tables_go_even_if_their_job_fails(spark, rows):
     with pytest.raises(Stopped), Scratch(spark, "job") as scratch:
         file = Location(spark, scratch.table(rows(("01", 1))).inputFiles()[0])
