stream_land_calls: read only the stored days that a batch can repeat

Symptom: A few late calls made a batch read the stored digests of their whole month.
Evidence: Landing 2,357,849 calls read 2,009,679 stored digests. The month was the only filter, and files were in no order that let Parquet skip pages.
Fix: Files are sorted by day and carry it as row_order, and a batch filters each month to the range of its own days. Files written earlier, and undated calls, are never skipped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 694 -> 619 s, shuffle 5.51 -> 4.87 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 5.10 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2283 -> 2017 s, shuffle 32.37 -> 29.02 GB, spill 0.00 -> 0.00 GB, read 44.95 -> 30.40 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 643 -> 594 s, shuffle 4.93 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 4.92 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 185 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +12,7 @@ from limitwatch.runtime import cached
 from limitwatch.sources.files import Location
 
 _DIGEST, _DIGEST_BYTES = "row_digest", 32
+_ORDER = "row_order"
 
 
 def add_files(rows: DataFrame, folder: Location, split_by: str | None = None, **options) -> None:
@@ -33,6 +34,10 @@ class RowSet:
     Each row is kept with its SHA-256 digest, and only digests are read to find out what is new.
     `split_by` names a column of few values, never null, such as a month; an addition then reads
     only the folders of its own values.
+
+    `order_by` derives a whole number from each row, such as its day. Files hold that number and are
+    sorted by it, so an addition to a split set skips the files and pages outside its own range in
+    each folder. Rows that were stored without a number are never skipped.
     """
 
     def __init__(
@@ -41,12 +46,14 @@ class RowSet:
         path: str,
         schema: T.StructType | str,
         split_by: str | None = None,
+        order_by: Column | None = None,
     ):
         self._spark = spark
         self._folder = Location(spark, path)
         self._schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._split_by = split_by
         self._splits = [split_by] if split_by else []
+        self._order_by = order_by
 
     def read(self) -> DataFrame:
         """The rows of the set."""
@@ -60,27 +67,41 @@ class RowSet:
         """
         rows = rows.select(*self._schema.names)
         if all_new:
-            new = self._with_digest(rows.hint("rebalance", *self._splits))
-            add_files(new, self._folder, self._split_by)
+            self._write(self._with_digest(self._rebalanced(rows)))
             return
         rows = self._with_digest(rows.distinct())
         if not self._folder.names():
-            self._write(rows)
+            self._write(self._rebalanced(rows))
         elif self._split_by:
             with cached(rows):
-                self._write(rows.join(self._stored_near(rows), _DIGEST, "anti"))
+                self._write(self._rebalanced(rows.join(self._stored_near(rows), _DIGEST, "anti")))
         else:
-            self._write(rows.join(self._stored(), _DIGEST, "anti"))
+            self._write(self._rebalanced(rows.join(self._stored(), _DIGEST, "anti")))
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self._splits)
 
     def _write(self, rows: DataFrame) -> None:
-        add_files(rows.hint("rebalance", *self._splits), self._folder, self._split_by)
+        if self._order_by is not None:
+            rows = rows.sortWithinPartitions(*self._splits, self._order_by)
+            rows = rows.withColumn(_ORDER, self._order_by.cast("long"))
+        add_files(rows, self._folder, self._split_by)
 
     def _stored_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of a split set among which these can be."""
-        sizes = dict(rows.groupBy(self._split_by).count().collect())
-        stored = self._stored().where(F.col(self._split_by).isin(list(sizes)))
+        order = F.lit(None) if self._order_by is None else self._order_by
+        splits = (
+            rows.groupBy(F.col(self._split_by).alias("value"))
+            .agg(F.count("*").alias("size"), F.min(order).alias("low"), F.max(order).alias("high"))
+            .collect()
+        )
+        stored = self._stored().where(F.col(self._split_by).isin([s.value for s in splits]))
+        if self._order_by is not None:
+            ranges = (f"{_ORDER} BETWEEN {s.low} AND {s.high}" for s in splits if s.low is not None)
+            stored = stored.where(" OR ".join([f"{_ORDER} IS NULL", *ranges]))
         # Picking out the matches first spares the stored digests a shuffle only by a broadcast.
-        if sum(sizes.values()) * _DIGEST_BYTES <= self._spark._jconf.autoBroadcastJoinThreshold():
+        n_bytes = sum(s.size for s in splits) * _DIGEST_BYTES
+        if n_bytes <= self._spark._jconf.autoBroadcastJoinThreshold():
             return stored.join(F.broadcast(rows.select(_DIGEST)), _DIGEST, "semi")
         return stored
 
@@ -89,6 +110,6 @@ class RowSet:
         return rows.withColumn(_DIGEST, F.unhex(F.sha2(as_text, 256)))
 
     def _stored(self) -> DataFrame:
-        schema = T.StructType([*self._schema, T.StructField(_DIGEST, T.BinaryType())])
+        schema = T.StructType([*self._schema]).add(_DIGEST, "binary").add(_ORDER, "long")
         paths = [self._folder.path] if self._folder.exists() else []
         return self._spark.read.schema(schema).parquet(*paths)

@@ -21,14 +21,15 @@ CALL_COLUMNS = (ACCOUNT, "call_date", "call_seconds", "call_note")
 
 def _landed_calls(spark: SparkSession, folder: str) -> RowSet:
     schema = TABLES["call_record"].schema(*CALL_COLUMNS).add("call_month", "string")
-    return RowSet(spark, table_in(folder), schema, split_by="call_month")
+    day = F.unix_date("call_date")
+    return RowSet(spark, table_in(folder), schema, split_by="call_month", order_by=day)
 
 
 def start_landing_calls(calls: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each call once, however often and late it is delivered, split by `call_month`.
 
-    The table is the stream's only memory. A batch reads the digests of the months that it touches,
-    and adds one file to each unless it has more than a file's worth.
+    The table is the stream's only memory. In each month that it touches, a batch reads the digests
+    from its first to its last day there, and adds one file unless it has more than a file's worth.
     """
 
     def land(batch: DataFrame, _batch_id: int) -> None:

@@ -103,6 +103,15 @@ def test_rows_too_many_to_broadcast_meet_a_row_set_in_one_join(
     assert_same_rows(stored.read(), [("01", 1), ("01", None), ("01", 2), ("02", None)])
 
 
+def test_an_ordered_row_set_finds_rows_that_were_stored_without_the_order(spark, tmp_path, rows):
+    RowSet(spark, f"{tmp_path}/set", rows().schema, "month").add(rows(("01", 1), ("01", 9)))
+    ordered = RowSet(spark, f"{tmp_path}/set", rows().schema, "month", order_by=F.col("n"))
+    later = [("01", 1), ("01", -3), ("01", None), ("02", None)]
+    for added in (later, [], later):
+        ordered.add(rows(*added))
+    assert_same_rows(ordered.read(), [*later, ("01", 9)])
+
+
 def test_scratch_tables_go_even_if_their_job_fails(spark, rows):
     with pytest.raises(Stopped), Scratch(spark, "job") as scratch:
         file = Location(spark, scratch.table(rows(("01", 1))).inputFiles()[0])

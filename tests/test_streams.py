@@ -3,12 +3,14 @@
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from limitwatch import catalog
+from limitwatch.runtime import session_settings
 from limitwatch.sources import row_sets
 from limitwatch.sources.feeds import read_feed
 from limitwatch.sources.schemas import LOGS
@@ -156,6 +158,36 @@ def test_a_flood_of_copies_lands_once_and_in_one_file_per_month(spark, tmp_path)
     assert months and all(len(list(month.glob("*.parquet"))) == 1 for month in months)
 
 
+def test_a_late_call_does_not_read_its_whole_month(spark, tmp_path, monkeypatch):
+    data, out = tmp_path / "data", tmp_path / "out"
+    month = [(n, date(2024, 1, 1 + n % 31), 60, None) for n in range(100_000)]
+    call_feed.run_stream_land_calls(spark, deliver(data, {"call_record": month}), out)
+    write, scanned = row_sets.add_files, []
+
+    def measuring(rows, *where):
+        rows.collect()
+        leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName().startswith("Scan parquet"):
+                scanned.append(leaf.metrics().apply("numOutputRows").value())
+        write(rows, *where)
+
+    monkeypatch.setattr(row_sets, "add_files", measuring)
+    deliver(data, {"call_record": [month[14], (-1, date(2024, 1, 15), 60, None), (None,) * 4]})
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert call_feed.run_stream_land_calls(spark, data, out).count() == len(month) + 2
+    assert 0 < sum(scanned) < len(month) / 2
+
+
+def test_odd_calls_land_once_when_they_come_again(spark, tmp_path):
+    days = [None, date(1, 1, 1), date(1582, 10, 10), date(1970, 1, 1), date(9999, 12, 31)]
+    calls = list(product([1, None], days, [60, None], ["", None]))
+    for delivered in (calls[::3], [], calls * 2, calls):
+        data = deliver(tmp_path / "data", {"call_record": [(*call, None) for call in delivered]})
+        landed = call_feed.run_stream_land_calls(spark, data, tmp_path / "out")
+    assert_same_rows(landed, calls)
+
+
 def test_a_one_file_log_may_grow_but_not_shrink(spark, tmp_path):
     day = date(2024, 1, 1)
 
